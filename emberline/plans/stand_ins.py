@@ -1,0 +1,56 @@
+"""Made-up readings and customers for test environments, which must not hold real figures.
+
+Every value is a keyed draw, so the same keys give the same rows on a cluster of any size.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.functions.draws import DEFAULT_SEED, integer_draw, uniform_draw
+from emberline.functions.ids import CUSTOMER_ID, SENSOR_ID
+from emberline.functions.numbers import round_half_even
+from emberline.functions.temperature import HIGHEST_MEASURABLE, LOWEST_MEASURABLE
+from emberline.functions.times import format_time
+from emberline.plans.sensors.readings import timed_readings
+from emberline.sources.inputs import read_input
+
+# The lowest and highest amounts of a made-up customer.
+INCOME_RANGE = (3000, 10000)
+LOAN_RANGE = (1000, 5000)
+
+
+def draw_readings(slots: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A raw reading for each sensor `number` and time `read_at` in `slots`."""
+    named = slots.select(
+        SENSOR_ID.format(F.col("number")).alias("sensor_id"),
+        format_time(F.col("read_at")).alias("timestamp"),
+    )
+    key = F.concat_ws("@", "sensor_id", "timestamp")
+    celsius = uniform_draw(key, "temperature", LOWEST_MEASURABLE, HIGHEST_MEASURABLE, seed)
+    return named.withColumn("temperature", celsius).withColumns(
+        {"temperature": round_half_even(F.col("temperature")), "status": F.lit("on")}
+    )
+
+
+def draw_customers(numbers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An unscored customer for each `number`."""
+    key = F.col("user_id")
+    return numbers.select(CUSTOMER_ID.format(F.col("number")).alias("user_id")).select(
+        key,
+        integer_draw(key, "income", *INCOME_RANGE, seed).cast("int").alias("income"),
+        integer_draw(key, "loan_amt", *LOAN_RANGE, seed).cast("int").alias("loan_amt"),
+    )
+
+
+def generate_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A made-up reading for each sensor and time in the logs, so that the real skew is kept."""
+    timed = timed_readings(read_input(spark, data_dir, "sensor_logs"))
+    slots = timed.select(SENSOR_ID.parse(F.col("sensor_id")).alias("number"), "read_at")
+    return draw_readings(slots.where(F.col("number").isNotNull()).distinct())
+
+
+def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A made-up, unscored customer for each customer number that is in use."""
+    customers = read_input(spark, data_dir, "customers")
+    numbers = customers.select(CUSTOMER_ID.parse(F.col("user_id")).alias("number"))
+    return draw_customers(numbers.dropna().distinct())
