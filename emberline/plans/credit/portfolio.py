@@ -24,12 +24,16 @@ def summarize_portfolio(customers: DataFrame) -> DataFrame:
         F.sum("credit_score").alias("points"),
         F.count("credit_score").alias("n_scored"),
     )
-    # A cube copies each of its input rows four times, so it gets the cells, not the customers.
-    totals = cells.cube("band", "entry_month").agg(
-        *(F.sum(name).alias(name) for name in ("n_customers", "total_loan", "total_income")),
+    figures = [
+        *(_total(name).alias(name) for name in ("n_customers", "total_loan", "total_income")),
         F.try_divide(F.sum("points"), F.sum("n_scored")).alias("mean_score"),
-    )
-    return totals.fillna("all", ["band", "entry_month"])
+    ]
+    # Grouping sets copy each of their input rows, so they get the cells rather than the customers.
+    # The grand total stands apart because it has a row even when there are no customers.
+    labels = ["band", "entry_month"]
+    subtotals = cells.groupingSets([labels, ["band"], ["entry_month"]], *labels).agg(*figures)
+    grand_total = cells.agg(*figures)
+    return subtotals.unionByName(grand_total, allowMissingColumns=True).fillna("all", labels)
 
 
 def preview_migration(customers: DataFrame, results: DataFrame) -> DataFrame:
@@ -55,7 +59,8 @@ def rank_by_score(customers: DataFrame) -> DataFrame:
         (everyone - at_or_below + 1).alias("score_rank"),
         F.try_divide(at_or_below, everyone).alias("share_at_or_below"),
     )
-    return lookup(scored, ranks, ["credit_score"])
+    ranked = lookup(scored, ranks, ["credit_score"])
+    return ranked.select(*scored.columns, "score_rank", "share_at_or_below")
 
 
 def backtest_scores(customers: DataFrame, loans: DataFrame) -> DataFrame:

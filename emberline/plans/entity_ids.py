@@ -6,6 +6,21 @@ from pyspark.sql import functions as F
 from emberline.functions.ids import CUSTOMER_ID, SENSOR_ID, IdFormat
 from emberline.sources.inputs import read_input
 
+# What `normalize_entity_ids` returns, in DuckDB SQL; the tests compare the two.
+NORMALIZE_ENTITY_IDS_SQL = """
+WITH ids AS (
+    SELECT 'sensor' AS kind, sensor_id AS raw_id, '[Ss][Ee][Nn][Ss][Oo][Rr]_' AS prefix,
+           'SENSOR_%d' AS form
+    FROM sensor_logs
+    UNION ALL SELECT 'user', user_id, '[Cc]', 'C%03d' FROM applicants),
+spellings AS (SELECT *, count(*) AS n_rows FROM ids WHERE raw_id IS NOT NULL GROUP BY ALL)
+SELECT kind, raw_id, n_rows,
+       try_cast(regexp_extract(trim(raw_id, ' '), '^' || prefix || '([0-9]{1,18})$', 1) AS BIGINT)
+           AS entity_number,
+       printf(form, entity_number) AS canonical_id
+FROM spellings
+"""
+
 
 def map_spellings(rows: DataFrame, column: str, id_format: IdFormat) -> DataFrame:
     """Each distinct id with its row count, and its number and standard form if it has one."""

@@ -12,6 +12,21 @@ from emberline.sources.lake import Lake
 
 MODEL_TABLE = "models/usual_temperatures"
 
+# What `sensor_anomaly_model` returns, in DuckDB SQL; the tests compare the two.
+SENSOR_ANOMALY_MODEL_SQL = """
+WITH stored AS (
+    SELECT sensor_id, temperature_c::DOUBLE AS celsius,
+           quantile_disc(celsius, 0.5) OVER (PARTITION BY sensor_id) AS usual_c
+    FROM sensor_readings WHERE temperature_c BETWEEN 20 AND 150),
+model AS (
+    SELECT sensor_id, usual_c, quantile_disc(abs(celsius - usual_c), 0.5) AS spread_c
+    FROM stored GROUP BY ALL HAVING count(*) >= 30)
+SELECT ds, sensor_id, timestamp, temperature, usual_c, spread_c,
+       if(temperature > usual_c, 'high', 'low') AS direction
+FROM sensor_logs JOIN model USING (sensor_id)
+WHERE status = 'on' AND isfinite(temperature) AND abs(temperature - usual_c) > 6 * spread_c
+"""
+
 
 def learn_usual_temperatures(lake: Lake, min_readings: int = 30) -> None:
     """Save each sensor's median stored temperature, and its median distance from that.
