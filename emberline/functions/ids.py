@@ -18,13 +18,14 @@ class IdFormat:
 
     def format(self, number: Column) -> Column:
         """The id of `number`. Longer numbers are never cut, and null stays null."""
-        digits = F.format_string(f"%0{self.min_digits}d", number)
-        return F.when(number.isNotNull(), F.concat(F.lit(self.prefix), digits))
+        digits = number.cast("string")
+        zeros = F.repeat(F.lit("0"), self.min_digits - F.length(digits))
+        return F.concat(F.lit(self.prefix), zeros, digits)
 
     def parse(self, raw_id: Column) -> Column:
         """The number in `raw_id`, whatever its case, padding or surrounding spaces; else null."""
         pattern = rf"(?i)\A *{re.escape(self.prefix)}(\d{{1,18}}) *\z"
-        return F.regexp_extract(raw_id, pattern, 1).try_cast("long")
+        return F.when(raw_id.rlike(pattern), F.regexp_extract(raw_id, pattern, 1).cast("long"))
 
 
 SENSOR_ID = IdFormat("SENSOR_")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-_WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
+_WHOLE_NUMBER = r"\A[+-]?\d+(?:\.0+)?\z"
 _LARGEST_EXACT_INTEGER = 2.0**53
 _HALF_PRECISION_SPLITTER = 2.0**27 + 1
 
@@ -14,7 +14,7 @@ def parse_whole_number(text: Column, as_type: str = "int") -> Column:
 
     Null for fractions, padding, grouping, exponents and numbers that do not fit `as_type`.
     """
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(as_type)
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(as_type))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -30,11 +30,11 @@ class AsOf:
 
     def last_before(self, rows: DataFrame, events: DataFrame) -> DataFrame:
         """Attach the last event strictly before each row."""
-        return self._attach(rows, events, F.max, F.col("previous"))
+        return self._attach(rows, events, F.max, F.col("previous_event"))
 
     def first_within(self, rows: DataFrame, events: DataFrame, seconds: int) -> DataFrame:
         """Attach the first event from each row's time to `seconds` later, both inclusive."""
-        nearest = F.coalesce("_event", "next")
+        nearest = F.coalesce("event", "next_event")
         in_time = nearest[self.event_time] <= add_seconds(F.col(self.row_time), seconds)
         return self._attach(rows, events, F.min, F.when(in_time, nearest))
 
@@ -46,15 +46,15 @@ class AsOf:
         timed_events = events.select(
             self.key,
             F.col(self.event_time).alias(self.row_time),
-            F.struct(self.tie_breaker, *others).alias("_event"),
+            F.struct(self.tie_breaker, *others).alias("event"),
         )
         instants = (
             timed_events.unionByName(rows.select(*instant), allowMissingColumns=True)
             .where(F.col(self.key).isNotNull() & F.col(self.row_time).isNotNull())
             .groupBy(*instant)
-            .agg(pick("_event").alias("_event"))
+            .agg(pick("event").alias("event"))
         )
         timeline = Timeline(self.key, self.row_time, self.slice_seconds)
-        matches = with_neighbours(instants, timeline, F.col("_event"))
+        matches = with_neighbours(instants, timeline, "event")
         matched = rows.join(matches.select(*instant, match.alias("_match")), instant, "left")
         return matched.select(*rows.columns, "_match.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.times import time_literal
 from emberline.operators.columns import apply_defaults
 from emberline.operators.identity import Numbered
-from emberline.operators.keyed import require_new_keys, update_by_key
+from emberline.operators.keyed import require_new_keys, update_by_key, upsert_by_key
 from emberline.sources.dated import DatedStore, days_in
 from emberline.sources.manifest import Marks
 from emberline.sources.scratch import materialize
@@ -48,7 +48,13 @@ def update_rows(table: Table, updates: DataFrame, key: str) -> None:
     `updates` is read twice, so it should be stored.
     """
     if not updates.isEmpty():
-        table.replace(update_by_key(table.read(), updates, key))
+        table.rewrite(lambda stored: update_by_key(stored, updates, key))
+
+
+def upsert_rows(table: Table, rows: DataFrame, key: str) -> None:
+    """Like `update_rows`, but with whole rows, of which those with a new key are inserted."""
+    if not rows.isEmpty():
+        table.rewrite(lambda stored: upsert_by_key(stored, rows.select(*stored.columns), key))
 
 
 def unseen_rows(

@@ -31,7 +31,7 @@ def trailing_figures(rows: DataFrame, timeline: Timeline, value: str, seconds: i
             "_offset": F.pmod("_second", F.lit(seconds)),
         }
     )
-    period = Window.partitionBy(timeline.key, "_period")
+    period = Window.partitionBy("_period", timeline.key)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     head = period.orderBy("_offset").rowsBetween(*so_far)
     tail = period.orderBy(F.desc("_offset"), "_echo").rowsBetween(*so_far)
@@ -55,9 +55,14 @@ def resample(
     Grid times between two rows at most `max_gap` seconds apart are interpolated linearly. Longer
     gaps stay open, and nothing is extrapolated.
     """
-    point = F.struct(epoch_seconds(F.col(timeline.time)).alias("second"), F.col(value))
-    spans = with_neighbours(rows, timeline, point).select(timeline.key, point.alias("own"), "next")
-    start, end = F.col("own.second"), F.col("next.second")
+    paired = with_neighbours(rows, timeline, timeline.time, value)
+    spans = paired.withColumns(
+        {
+            "_start": epoch_seconds(F.col(timeline.time)),
+            "_end": epoch_seconds(F.col(f"next_{timeline.time}")),
+        }
+    )
+    start, end = F.col("_start"), F.col("_end")
     first_tick = F.ceil(start / step)
     last_tick = F.floor(F.when(end - start <= max_gap, end - 1).otherwise(start) / step)
     ticks = spans.withColumn(
@@ -65,7 +70,7 @@ def resample(
     )
 
     second = F.col("_tick") * step
-    low, high = F.col("own")[value], F.col("next")[value]
+    low, high = F.col(value), F.col(f"next_{value}")
     between = low + (high - low) * (second - start) / (end - start)
     return ticks.select(
         timeline.key,
@@ -85,7 +90,7 @@ def smooth_exponentially(
     """
     if not 0 < weight < 1:
         raise ValueError("weight must lie strictly between 0 and 1")
-    decay, by_slice = 1 - weight, [timeline.key, SLICE]
+    decay, by_slice = 1 - weight, [SLICE, timeline.key]
     sliced = timeline.sliced(rows)
     placed = sliced.withColumn("_place", F.row_number().over(timeline.within_slice()))
     local = _with_decayed_sum(placed, by_slice, "_place", weight * F.col(value), decay)
@@ -96,7 +101,7 @@ def smooth_exponentially(
 
 def _starting_levels(sliced: DataFrame, timeline: Timeline, value: str, weight: float) -> DataFrame:
     """For each slice, the smoothed value just before it, as `_level`."""
-    decay, by_slice, across = 1 - weight, [timeline.key, SLICE], timeline.across_slices()
+    decay, by_slice, across = 1 - weight, [SLICE, timeline.key], timeline.across_slices()
     newest_first = Window.partitionBy(*by_slice).orderBy(F.desc(timeline.time))
     aged = sliced.withColumn("_age", F.row_number().over(newest_first) - 1)
     slices = aged.groupBy(*by_slice).agg(

@@ -1,22 +1,15 @@
-"""Exact robust statistics per key.
+"""Exact medians per key.
 
 They work on a histogram, so that equal values are counted where they are read and never shuffled
 one by one.
 """
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.lookup import lookup
 from emberline.sources.scratch import materialize
 
-# The most distinct values of one key that a single task is given.
-MAX_VALUES_PER_TASK = 100_000
-
-_Attach = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
-
 
 def histogram(rows: DataFrame, key: str, value: Column) -> DataFrame:
     """How often each key has each value, as `key`, `value` and `weight`; computed once."""
@@ -60,67 +53,3 @@ def median_and_spread(cells: DataFrame, key: str) -> DataFrame:
     )
     spreads = lower_median(distances, key).select(key, F.col("median").alias("spread"))
     return medians.join(spreads, key)
-
-
-def clip_outliers(
-    cells: DataFrame, key: str, deviations: float, slack: float, max_passes: int
-) -> DataFrame:
-    """Repeatedly discard each key's values that lie far from the mean of those that remain.
-
-    Far means more than `deviations` population standard deviations plus `slack`. The result has
-    `n_rows`, `n_passes` (those that discarded something) and `n_kept`, `mean`, `low` and `high`.
-
-    Keys with a bounded number of distinct values take all their passes after one shuffle. Larger
-    keys stay spread out, and each pass aggregates their figures and joins them back.
-    """
-
-    def by_window(rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        whole_key = Window.partitionBy(key)
-        return rows.withColumns({name: agg.over(whole_key) for name, agg in figures.items()})
-
-    def by_join(rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        per_key = rows.groupBy(key).agg(*(agg.alias(name) for name, agg in figures.items()))
-        return lookup(rows, materialize(per_key), [key])
-
-    def clip(rows: DataFrame, attach: _Attach) -> DataFrame:
-        rows = attach(rows, {"n_rows": F.sum("weight"), "_centre": F.min("value")})
-        rows = rows.withColumn("n_passes", F.lit(0))
-        for _ in range(max_passes):
-            rows = _discard_once(rows, attach, deviations, slack)
-        return rows.groupBy(key, "n_rows", "n_passes").agg(
-            F.sum("weight").alias("n_kept"),
-            (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("mean"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-
-    sizes = cells.groupBy(key).agg(F.count("*").alias("_values"))
-    large_keys = sizes.where(F.col("_values") > MAX_VALUES_PER_TASK)
-    if large_keys.isEmpty():
-        return clip(cells, by_window)
-    marked = lookup(cells, materialize(large_keys), [key], "left")
-    small = marked.where(F.col("_values").isNull()).drop("_values")
-    large = materialize(marked.where(F.col("_values").isNotNull()).drop("_values"))
-    return clip(small, by_window).unionByName(clip(large, by_join))
-
-
-def _discard_once(rows: DataFrame, attach: _Attach, deviations: float, slack: float) -> DataFrame:
-    # Summing distances from a nearby centre keeps the variance precise when it is tiny.
-    weight, offset = F.col("weight"), F.col("value") - F.col("_centre")
-    summed = attach(
-        rows,
-        {
-            "_count": F.sum(weight),
-            "_offsets": F.sum(weight * offset),
-            "_squares": F.sum(weight * offset * offset),
-            "_low": F.min("value"),
-            "_high": F.max("value"),
-        },
-    )
-    shift = F.col("_offsets") / F.col("_count")
-    variance = F.greatest(F.col("_squares") / F.col("_count") - shift * shift, F.lit(0.0))
-    mean, reach = F.col("_centre") + shift, deviations * F.sqrt(variance) + slack
-    discards = (mean - F.col("_low") > reach) | (F.col("_high") - mean > reach)
-    kept = summed.where(F.abs(F.col("value") - mean) <= reach)
-    moved_on = {"_centre": mean, "n_passes": F.col("n_passes") + discards.cast("int")}
-    return kept.withColumns(moved_on).select(*rows.columns)

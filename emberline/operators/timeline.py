@@ -6,14 +6,18 @@ out on one summary row per slice, of which a key has no more than the calendar a
 """
 
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.times import DAY_SECONDS, period_number
 
 SLICE = "time_slice"
 
+# For each side of a row: how to step there, and which end of another slice faces the row.
+_DIRECTIONS = [("previous", "lag", F.max_by), ("next", "lead", F.min_by)]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -28,41 +32,36 @@ class Timeline:
         # A column that cannot be null keeps joins from pushing a null check into one side only,
         # which would stop Spark from sharing this shuffle between the rows and their summaries.
         number = F.coalesce(period_number(F.col(self.time), self.slice_seconds), F.lit(0))
-        return rows.withColumn(SLICE, number).repartition(self.key, SLICE)
+        return rows.withColumn(SLICE, number).repartition(SLICE, self.key)
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice in time order."""
-        return Window.partitionBy(self.key, SLICE).orderBy(self.time)
+        # Spark sorts on the first bytes of the first column, and ids tend to share a prefix.
+        return Window.partitionBy(SLICE, self.key).orderBy(self.time)
 
     def across_slices(self) -> WindowSpec:
         """The summaries of one key's slices in time order."""
         return Window.partitionBy(self.key).orderBy(SLICE)
 
 
-def with_neighbours(rows: DataFrame, timeline: Timeline, value: Column) -> DataFrame:
-    """Add `previous` and `next`: the key's nearest non-null `value` before and after each row."""
-    sliced = timeline.sliced(rows).withColumn("_value", value)
-    valued_at = F.when(F.col("_value").isNotNull(), F.col(timeline.time))
-    edges = sliced.groupBy(timeline.key, SLICE).agg(
-        F.min_by("_value", valued_at).alias("_first"), F.max_by("_value", valued_at).alias("_last")
-    )
-    carried = edges.select(
-        timeline.key,
-        SLICE,
-        F.expr("lag(_last) IGNORE NULLS").over(timeline.across_slices()).alias("_before"),
-        F.expr("lead(_first) IGNORE NULLS").over(timeline.across_slices()).alias("_after"),
-    )
-    local = sliced.withColumns(
-        {
-            "previous": F.expr("lag(_value) IGNORE NULLS").over(timeline.within_slice()),
-            "next": F.expr("lead(_value) IGNORE NULLS").over(timeline.within_slice()),
-        }
-    )
-    return local.join(carried, [timeline.key, SLICE]).select(
-        *rows.columns,
-        F.coalesce("previous", "_before").alias("previous"),
-        F.coalesce("next", "_after").alias("next"),
-    )
+def with_neighbours(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
+    """Add `previous_<name>` and `next_<name>`: the key's nearest non-null values of each column.
+
+    Those that the caller does not use are pruned from the plan.
+    """
+    by_slice, sliced = [SLICE, timeline.key], timeline.sliced(rows)
+    edges, carried, local, nearest = [], {}, {}, {}
+    for name, (side, step, edge) in product(columns, _DIRECTIONS):
+        result = f"{side}_{name}"
+        valued_at = F.when(F.col(name).isNotNull(), F.col(timeline.time))
+        edges.append(edge(name, valued_at).alias(f"_edge_{result}"))
+        from_edges = F.expr(f"{step}(`_edge_{result}`) IGNORE NULLS")
+        carried[f"_carried_{result}"] = from_edges.over(timeline.across_slices())
+        local[result] = F.expr(f"{step}(`{name}`) IGNORE NULLS").over(timeline.within_slice())
+        nearest[result] = F.coalesce(result, f"_carried_{result}")
+    summaries = sliced.groupBy(*by_slice).agg(*edges).withColumns(carried)
+    joined = sliced.withColumns(local).join(summaries, by_slice)
+    return joined.withColumns(nearest).select(*rows.columns, *nearest)
 
 
 def with_position(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -72,6 +71,6 @@ def with_position(rows: DataFrame, timeline: Timeline) -> DataFrame:
     earlier = F.sum("_rows").over(timeline.across_slices()) - F.col("_rows")
     carried = sizes.select(timeline.key, SLICE, earlier.alias("_earlier"))
     local = sliced.withColumn("_place", F.row_number().over(timeline.within_slice()))
-    return local.join(carried, [timeline.key, SLICE]).select(
+    return local.join(carried, [SLICE, timeline.key]).select(
         *rows.columns, (F.col("_earlier") + F.col("_place")).alias("position")
     )

@@ -91,6 +91,8 @@ WHERE c.credit_score IS NULL AND income IS NOT NULL AND loan_amt IS NOT NULL
 
 SCORE_VIA_REMOTE_SERVICE_SQL = CREDIT_SCORE_BACKFILL_SQL
 
+SQL_BACKFILL_SCORES_SQL = CREDIT_SCORE_BACKFILL_SQL
+
 RESCORE_DUE_CUSTOMERS_SQL = f"""
 WITH aged AS (
     SELECT user_id, income, credit_score AS old_score,

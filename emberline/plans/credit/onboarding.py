@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from emberline.functions.times import time_literal
 from emberline.operators.admission import outrun_batches
 from emberline.operators.guards import guard_non_empty
-from emberline.operators.keyed import latest_per_key, upsert_by_key
-from emberline.operators.loading import insert_unique, truncate_reload
+from emberline.operators.keyed import latest_per_key
+from emberline.operators.loading import insert_unique, truncate_reload, upsert_rows
 from emberline.operators.lookup import lookup
 from emberline.plans.credit.applications import accept_applications, validate_applications
 from emberline.plans.credit.backfill import backfill_scores
 from emberline.plans.credit.scorers import Scorer, score_by_formula, score_customers
 from emberline.schemas import SCORE, SCORE_REQUEST
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import TRIAL_RUN_AT, Lake
+from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 from emberline.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def find_key_conflicts(applications: DataFrame, customers: DataFrame) -> DataFra
     A key is shared unless the first and the last batch that it is in are the same. So counting
     the unshared keys needs only an aggregate, and no batch is ever paired with another.
     """
-    keys = materialize(_keys_by_batch(applications, customers))
+    keys = _keys_by_batch(applications)
     batch_id = F.col("batch_id")
     unshared = (
         keys.where(F.col("user_id").isNotNull())
@@ -37,7 +37,7 @@ def find_key_conflicts(applications: DataFrame, customers: DataFrame) -> DataFra
     )
     conflicts = F.col("n_null_keys") + F.col("n_repeated_keys") + F.col("n_stored_keys")
     return (
-        _faults_by_batch(keys)
+        _faults_by_batch(keys, customers)
         .join(unshared, "batch_id", "left")
         .select(
             "batch_id",
@@ -51,6 +51,7 @@ def find_key_conflicts(applications: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
+@tidy
 def insert_scored_batches(
     lake: Lake, applications: DataFrame, scorer: Scorer = score_by_formula
 ) -> None:
@@ -60,14 +61,15 @@ def insert_scored_batches(
     turn. Refused batches are reported and block nobody. Having nobody to score is an error.
     """
     table = lake.customers()
-    keys = materialize(_keys_by_batch(applications, table.read()))
+    keys = _keys_by_batch(applications)
     guard_non_empty(keys.where("valid"), "error", "the list of valid applications")
     reason = (
         F.when(~F.col("valid"), "invalid_row")
         .when(F.col("n_repeated_keys") > 0, "repeated_key")
         .when(F.col("n_stored_keys") > 0, "stored_key")
     )
-    faulty = materialize(_faults_by_batch(keys).select("batch_id", reason.alias("reason")).dropna())
+    faults = _faults_by_batch(keys, table.read())
+    faulty = materialize(faults.select("batch_id", reason.alias("reason")).dropna())
     outrun = outrun_batches(_outside(keys, faulty), "batch_id", "user_id")
     refused = materialize(faulty.union(outrun.withColumn("reason", F.lit("key_of_earlier_batch"))))
     lake.report("refused_batches", refused)
@@ -76,14 +78,17 @@ def insert_scored_batches(
     insert_unique(table, scored.select("user_id", *SCORE.names), "user_id", lake.run_at)
 
 
+@tidy
 def reload_and_score(
     lake: Lake, applications: DataFrame, scorer: Scorer = score_by_formula
 ) -> None:
     """Replace all customers with each applicant's latest figures, unscored, then score them."""
-    truncate_reload(lake.customers(), _latest_figures(lake, applications), "user_id", lake.run_at)
+    customers = materialize(_latest_figures(lake, applications))
+    truncate_reload(lake.customers(), customers, "user_id", lake.run_at)
     backfill_scores(lake, scorer)
 
 
+@tidy
 def merge_applications(
     lake: Lake, applications: DataFrame, scorer: Scorer = score_by_formula
 ) -> None:
@@ -92,9 +97,8 @@ def merge_applications(
     Customers whose figures stand are left as they are, so running it again changes nothing.
     """
     table = lake.customers()
-    customers = table.read()
     figures = F.struct("income", "loan_amt")
-    stored = customers.select("user_id", figures.alias("stored"), "created_at")
+    stored = table.read().select("user_id", figures.alias("stored"), "created_at")
     changed = (
         _latest_figures(lake, applications)
         .join(stored, "user_id", "left")
@@ -105,8 +109,7 @@ def merge_applications(
     )
     requests = changed.select(*SCORE_REQUEST.names, created_at.alias("created_at"))
     scored = score_customers(requests, scorer)
-    if not scored.isEmpty():
-        table.replace(upsert_by_key(customers, scored.select(*customers.columns), "user_id"))
+    upsert_rows(table, scored, "user_id")
 
 
 def _latest_figures(lake: Lake, applications: DataFrame) -> DataFrame:
@@ -115,8 +118,8 @@ def _latest_figures(lake: Lake, applications: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["user_id"], ["application_id"]).drop("application_id")
 
 
-def _keys_by_batch(applications: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per batch and `user_id`: how often it applies, whether validly, and if it is stored.
+def _keys_by_batch(applications: DataFrame) -> DataFrame:
+    """One row per batch and `user_id`: how often it applies and whether validly; computed once.
 
     The amounts are those of the key's application, if it has only one.
     """
@@ -127,13 +130,13 @@ def _keys_by_batch(applications: DataFrame, customers: DataFrame) -> DataFrame:
         F.max("income").alias("income"),
         F.max("loan_amt").alias("loan_amt"),
     )
-    stored = customers.select("user_id", F.lit(True).alias("stored"))
-    return lookup(keys, stored, ["user_id"], "left")
+    return materialize(keys)
 
 
-def _faults_by_batch(keys: DataFrame) -> DataFrame:
-    keyless = F.col("user_id").isNull()
-    return keys.groupBy("batch_id").agg(
+def _faults_by_batch(keys: DataFrame, customers: DataFrame) -> DataFrame:
+    stored = customers.select("user_id", F.lit(True).alias("stored"))
+    marked, keyless = lookup(keys, stored, ["user_id"], "left"), F.col("user_id").isNull()
+    return marked.groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.when(keyless, F.col("n_rows")).otherwise(0)).alias("n_null_keys"),
         F.count("user_id").alias("n_keys"),

@@ -14,10 +14,11 @@ from emberline.functions.json_records import (
 from emberline.functions.scoring import credit_score, grade_band, result_fault
 from emberline.operators.guards import forbid
 from emberline.operators.packing import pack_records, unpack_records
+from emberline.operators.partitioning import spread
 from emberline.plans.credit.backfill import select_unscored
 from emberline.schemas import SCORE_REQUEST
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import Lake
+from emberline.sources.lake import Lake, tidy
 from emberline.sources.scratch import materialize
 from emberline.sources.table import Table
 
@@ -67,8 +68,8 @@ def answer_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     A request without results is listed once, at position 0.
     """
     accepted = F.col("reason").isNull()
-    answered = score_bodies(requests).withColumn("body", F.when(~accepted, F.col("body")))
-    answered = materialize(answered)
+    scored = score_bodies(spread(requests, "request_id"))
+    answered = materialize(scored.withColumn("body", F.when(~accepted, F.col("body"))))
     unsound = F.exists(
         "results", lambda result: result_fault(result["credit_score"], result["grade"]).isNotNull()
     )
@@ -84,10 +85,11 @@ def answer_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     return listed.select("request_id", position, accepted.alias("accepted"), "col.*")
 
 
+@tidy
 def compose_requests(lake: Lake, max_records: int = 500) -> Table:
     """Store request bodies of at most `max_records` each that cover all unscored customers."""
     table = lake.table("request_bodies")
-    table.replace(pack_records(select_unscored(lake.customers().read()), "user_id", max_records))
+    table.replace(pack_records(select_unscored(lake.customers().read()), max_records))
     return table
 
 

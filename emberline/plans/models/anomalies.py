@@ -8,7 +8,7 @@ from emberline.functions.temperature import is_plausible
 from emberline.operators.lookup import lookup
 from emberline.operators.statistics import histogram, median_and_spread
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import Lake
+from emberline.sources.lake import Lake, tidy
 
 MODEL_TABLE = "models/usual_temperatures"
 
@@ -28,6 +28,7 @@ WHERE status = 'on' AND isfinite(temperature) AND abs(temperature - usual_c) > 6
 """
 
 
+@tidy
 def learn_usual_temperatures(lake: Lake, min_readings: int = 30) -> None:
     """Save each sensor's median stored temperature, and its median distance from that.
 

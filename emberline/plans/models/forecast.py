@@ -14,6 +14,7 @@ from emberline.functions.temperature import HIGHEST_MEASURABLE, LOWEST_MEASURABL
 from emberline.functions.times import (
     HOUR_SECONDS,
     add_seconds,
+    epoch_seconds,
     from_epoch_seconds,
     period_number,
     time_literal,
@@ -33,13 +34,14 @@ def hourly_history(logs: DataFrame) -> DataFrame:
     The windows run over hours, not readings, so their size is bounded by the calendar.
     """
     hour = F.col("hour")
+    latest_then_hottest = epoch_seconds(F.col("read_at")) * HIGHEST_MEASURABLE + F.col("temperature")
     hours = (
         distinct_readings(logs)
         .groupBy("sensor_id", period_number(F.col("read_at"), HOUR_SECONDS).alias("hour"))
         .agg(
             F.avg("temperature").alias("mean_c"),
             F.count("*").alias("n_readings"),
-            F.max(F.struct("read_at", "temperature"))["temperature"].alias("closing_c"),
+            F.max_by("temperature", latest_then_hottest).alias("closing_c"),
         )
     )
     by_hour = Window.partitionBy("sensor_id").orderBy(hour)

@@ -9,7 +9,7 @@ from emberline.operators.loading import append_unseen
 from emberline.plans.sensors.readings import distinct_readings, plausible_readings
 from emberline.sources.dated import BY_DAY, DatedStore, days_in, on_days
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import Lake
+from emberline.sources.lake import Lake, tidy
 
 
 def daily_figures(readings: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def daily_figures(readings: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def refresh_daily_summary(lake: Lake, new_logs: DataFrame) -> DatedStore:
     """Bring the summary up to date with new batches, rewriting only the days that they touch.
 

@@ -42,11 +42,11 @@ def find_silences(logs: DataFrame, cut_off: datetime, longer_than: int = HOUR_SE
     """
     read_at, end = F.col("read_at"), time_literal(cut_off)
     times = timed_readings(logs).where(read_at <= end).select("sensor_id", read_at).distinct()
-    gaps = with_neighbours(times, SENSOR_TIMELINE, read_at).select(
+    gaps = with_neighbours(times, SENSOR_TIMELINE, "read_at").select(
         "sensor_id",
         read_at.alias("last_seen_at"),
-        F.col("next").alias("resumed_at"),
-        seconds_between(read_at, F.coalesce("next", end)).alias("silent_seconds"),
+        F.col("next_read_at").alias("resumed_at"),
+        seconds_between(read_at, F.coalesce("next_read_at", end)).alias("silent_seconds"),
     )
     return gaps.where(F.col("silent_seconds") > longer_than)
 
@@ -63,14 +63,14 @@ def measure_uptime(logs: DataFrame, max_seconds: int = 900) -> DataFrame:
         .groupBy("sensor_id", read_at)
         .agg(F.bool_and(state == "on").alias("on"))
     )
-    until_next = seconds_between(read_at, F.coalesce("next.read_at", read_at))
-    timed = with_neighbours(states, SENSOR_TIMELINE, F.struct(read_at, on)).withColumn(
+    until_next = seconds_between(read_at, F.coalesce("next_read_at", read_at))
+    timed = with_neighbours(states, SENSOR_TIMELINE, "read_at", "on").withColumn(
         "seconds", F.least(until_next, F.lit(max_seconds))
     )
     return timed.groupBy("sensor_id", logical_date(read_at).alias("day")).agg(
         F.sum(F.when(on, F.col("seconds")).otherwise(0)).alias("on_seconds"),
         F.sum(F.when(~on, F.col("seconds")).otherwise(0)).alias("off_seconds"),
-        F.count_if(on != F.col("previous.on")).alias("n_switches"),
+        F.count_if(on != F.col("previous_on")).alias("n_switches"),
     )
 
 

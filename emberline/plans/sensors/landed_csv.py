@@ -9,12 +9,13 @@ from emberline.functions.csv_records import has_header, record_lines, split_fiel
 from emberline.functions.ids import is_too_long
 from emberline.functions.numbers import parse_decimal
 from emberline.functions.times import parse_time
-from emberline.operators.identity import number_nested_rows
+from emberline.operators.identity import Numbered, number_nested_rows
 from emberline.operators.loading import append_rows
+from emberline.operators.partitioning import spread
 from emberline.plans.sensors.readings import project_for_load
 from emberline.schemas import CLEAN_READING
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import TRIAL_RUN_AT, Lake
+from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 from emberline.sources.scratch import materialize
 
 # Each gives the typed value of a field, or null if its text is not valid.
@@ -32,7 +33,7 @@ def parse_load_files(files: DataFrame) -> DataFrame:
     """Swap each file's `body` for its typed `records`, or else for the `reason` to refuse it."""
     body, width = F.col("body"), len(CLEAN_READING)
     fields = F.transform(record_lines(body), lambda line: split_fields(line, width))
-    parsed = files.withColumn("records", F.transform(fields, _typed_record))
+    parsed = spread(files, "file_id").withColumn("records", F.transform(fields, _typed_record))
     first_bad = F.array_position(F.transform("records", lambda record: record.isNull()), True)
     reason = F.when(~has_header(body, CLEAN_READING.names), "no header").when(
         first_bad > 0, F.format_string("record %d is invalid", first_bad)
@@ -54,6 +55,7 @@ def _typed_record(fields: Column) -> Column:
     return F.when(valid, F.struct(*values))
 
 
+@tidy
 def load_landed_files(lake: Lake, files: DataFrame) -> int:
     """Append each CSV file to the readings table wholly or not at all; return the rows added.
 
@@ -62,10 +64,9 @@ def load_landed_files(lake: Lake, files: DataFrame) -> int:
     parsed = materialize(parse_load_files(files))
     refused = F.col("reason").isNotNull()
     lake.report("refused_load_files", parsed.where(refused).drop("records"))
-    numbered = number_nested_rows(parsed.where(~refused), "file_id", "records")
-    rows = project_for_load(numbered.rows, "row_no")
-    append_rows(lake.readings(), numbered._replace(rows=rows), lake.run_at)
-    return numbered.n_rows
+    rows, n_rows = number_nested_rows(parsed.where(~refused), "file_id", "records")
+    append_rows(lake.readings(), Numbered(project_for_load(rows, "row_no"), n_rows), lake.run_at)
+    return n_rows
 
 
 def reconcile(files: DataFrame, stored: DataFrame) -> DataFrame:

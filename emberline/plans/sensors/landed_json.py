@@ -7,12 +7,13 @@ from emberline.functions.json_records import json_number, json_string, parse_rec
 from emberline.functions.temperature import is_normal
 from emberline.functions.times import parse_compact_date
 from emberline.operators.lookup import lookup
+from emberline.operators.partitioning import spread
 from emberline.plans.sensors.etl import RAW_LAYOUT, Locations, clean_batches
 from emberline.plans.sensors.readings import clean_readings
 from emberline.schemas import DOUBLE, RAW_READING, TEXT
 from emberline.sources.dated import days_in
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import Lake
+from emberline.sources.lake import Lake, tidy
 from emberline.sources.scratch import materialize
 
 _FILE_NAME = rf"(?:\A|/){RAW_LAYOUT.prefix}(\d{{8}})\.json\z"
@@ -58,12 +59,18 @@ def accept_sensor_files(lake: Lake, files: DataFrame, label: str | None = None)
 
 
 def mark_overwritten(files: DataFrame) -> DataFrame:
-    """Add `overwritten`: whether the same path was delivered again later."""
+    """Add `overwritten`: whether the same path was delivered again later.
+
+    This is worked out on the ids alone, so that the bodies need not be shuffled for it.
+    """
     last = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
-    last = materialize(last.select("file_id", F.lit(False).alias("overwritten")))
-    return lookup(files, last, ["file_id"], "left").fillna({"overwritten": True})
+    ids = files.select("file_id", F.lit(True).alias("overwritten"))
+    overwritten = materialize(ids.join(last, "file_id", "left_anti"))
+    marked = lookup(spread(files, "file_id"), overwritten, ["file_id"], "left")
+    return marked.fillna({"overwritten": False})
 
 
+@tidy
 def transform_landed_files(lake: Lake, files: DataFrame) -> Locations:
     """Replace the CSV batch of each date in `files` with the normal readings delivered for it.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.temperature import is_plausible
-from emberline.operators.statistics import clip_outliers, histogram
+from emberline.operators.clipping import Clipping
+from emberline.operators.statistics import histogram
 from emberline.plans.sensors.readings import distinct_readings
 from emberline.sources.inputs import read_input
 
@@ -14,7 +15,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 def find_normal_ranges(logs: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """The temperatures that remain of each sensor once outliers stop turning up."""
     cells = histogram(distinct_readings(logs), "sensor_id", F.col("temperature"))
-    return clip_outliers(cells, "sensor_id", deviations, 1e-6, max_passes).withColumnsRenamed(
+    return Clipping("sensor_id", deviations, max_passes).apply(cells).withColumnsRenamed(
         {
             "n_rows": "n_readings",
             "n_passes": "n_rounds",

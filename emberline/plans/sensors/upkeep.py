@@ -16,27 +16,31 @@ from emberline.plans.sensors.readings import (
     project_for_load,
 )
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import TRIAL_RUN_AT, Lake
+from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 
-_READING_KEY = ["sensor_id", "timestamp"]
+_READING_KEY = ["timestamp", "sensor_id"]
 
 
-def remove_stored_copies(lake: Lake) -> None:
+def without_copies(stored: DataFrame) -> DataFrame:
     """Of the rows equal in sensor, time and temperature, keep only the one with the lowest id.
 
     Rows without a sensor or a time cannot be told apart, and all stay.
     """
-    table = lake.readings()
-    stored = table.read()
     anonymous = F.col("sensor_id").isNull() | F.col("timestamp").isNull()
     copies = stored.groupBy(
         *_READING_KEY, F.col("temperature_c").alias("_celsius"), F.when(anonymous, F.col("id"))
     )
     others = [name for name in stored.columns if name not in _READING_KEY]
     firsts = copies.agg(*(F.min_by(name, "id").alias(name) for name in others))
-    table.replace(firsts.select(*stored.columns))
+    return firsts.select(*stored.columns)
+
+
+def remove_stored_copies(lake: Lake) -> None:
+    """Rewrite the readings table `without_copies`. A stop midway leaves it as it was."""
+    lake.readings().rewrite(without_copies)
 
 
+@tidy
 def merge_readings(lake: Lake, logs: DataFrame) -> int:
     """Append the normal readings whose sensor and time the table lacks; return how many.
 

@@ -1,8 +1,10 @@
 """The folder in which the jobs keep their tables, batches, quarantines and reports."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Self
+from functools import wraps
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,14 @@ from emberline.schemas import INPUT_TABLES
 from emberline.sources.dated import BatchLayout, DatedStore
 from emberline.sources.inputs import input_path
 from emberline.sources.location import Location
-from emberline.sources.scratch import new_folder
+from emberline.sources.scratch import new_folder, scratch_scope
 from emberline.sources.table import Table
 
 # Trial runs use a fixed clock, so that equal inputs give equal results.
 TRIAL_RUN_AT = datetime(2024, 3, 18)
 
+_Job = TypeVar("_Job", bound=Callable)
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -84,3 +88,14 @@ class Lake:
         if origin and not Location(self.spark, origin).exists():
             origin = None
         return self.table(name).create_if_absent(INPUT_TABLES[name], origin)
+
+
+def tidy(job: _Job) -> _Job:
+    """Decorate a job whose results all end up in its lake, so that it leaves no scratch files."""
+
+    @wraps(job)
+    def run(lake: Lake, *args, **kwargs):
+        with scratch_scope(lake.spark):
+            return job(lake, *args, **kwargs)
+
+    return run

@@ -1,5 +1,7 @@
 """A Parquet table in the lake whose every change happens wholly or not at all."""
 
+from collections.abc import Callable
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from emberline.operators.columns import apply_defaults, no_rows
 from emberline.sources.location import Location
 from emberline.sources.manifest import Dataset, Manifest, Marks
 
+_ORIGIN = "origin"
+
 
 class Table(Dataset):
     """Rows are written by column name. A first write to an absent table defines its schema."""
@@ -21,18 +25,13 @@ class Table(Dataset):
         """
         base = self._current()
         if base.schema is None:
-            parts = {"origin": [Location(self.spark, origin).uri()]} if origin else {}
+            parts = {_ORIGIN: [Location(self.spark, origin).uri()]} if origin else {}
             self._publish(base, schema, parts)
         return self
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned frame."""
-        current = self._published()
-        folders = [self._resolve(name) for names in current.parts.values() for name in names]
-        if not folders:
-            return no_rows(self.spark, current.schema)
-        reader = self.spark.read.schema(current.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return self._scan(self._published())
 
     def append(self, rows: DataFrame, label: str | None = None, marks: Marks | None = None) -> None:
         """Add rows, copies included. Columns left out are stored as null.
@@ -44,11 +43,17 @@ class Table(Dataset):
         schema, folder = self._write(base, rows)
         self._publish(base, schema, {**base.parts, label or folder: [folder]}, marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Make `rows` the whole content. They may be computed from this table itself."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content."""
         base = self._current()
         schema, folder = self._write(base, rows)
-        self._publish(base, schema, {folder: [folder]}, marks)
+        self._publish(base, schema, {folder: [folder]})
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows with `change` of them. Fails if another run writes in the meantime."""
+        base = self._published()
+        schema, folder = self._write(base, change(self._scan(base)))
+        self._publish(base, schema, {folder: [folder]})
 
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
@@ -56,6 +61,17 @@ class Table(Dataset):
         if base.parts:
             self._publish(base, base.schema, {})
 
+    def _scan(self, version: Manifest) -> DataFrame:
+        parts = dict(version.parts)
+        # The origin is scanned apart because it may be partitioned, which own writes are not.
+        origin = parts.pop(_ORIGIN, [])
+        written = [self._resolve(folder) for folders in parts.values() for folder in folders]
+        reader = self.spark.read.schema(version.schema)
+        scans = [reader.parquet(*folders) for folders in (origin, written) if folders]
+        if not scans:
+            return no_rows(self.spark, version.schema)
+        return reduce(DataFrame.unionByName, scans).select(*version.schema.names)
+
     def _write(self, base: Manifest, rows: DataFrame) -> tuple[StructType, str]:
         schema, folder = base.schema or rows.schema.toNullable(), self._new_write(base)
         apply_defaults(rows, schema).write.parquet(self._resolve(folder))

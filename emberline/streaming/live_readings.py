@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.temperature import is_hot, is_measured
 from emberline.functions.times import hour_start, logical_date
-from emberline.operators.keyed import latest_per_key, upsert_by_key
-from emberline.operators.loading import append_unseen
+from emberline.operators.keyed import latest_per_key
+from emberline.operators.loading import append_unseen, upsert_rows
 from emberline.plans.sensors.readings import (
     derive_fahrenheit,
     filter_normal_readings,
@@ -89,7 +89,7 @@ def start_latest_board(lake: Lake, logs: DataFrame, every: str | None = None) ->
     board = lake.table(LATEST_READINGS).create_if_absent(newest.schema)
 
     def update(batch: MicroBatch) -> None:
-        board.replace(upsert_by_key(board.read(), materialize(batch.rows), "sensor_id"))
+        upsert_rows(board, materialize(batch.rows), "sensor_id")
 
     return for_each_batch(newest, update, lake, LATEST_READINGS, every)
 

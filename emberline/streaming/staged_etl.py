@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from emberline.plans.sensors.etl import CLEAN_LAYOUT, RAW_LAYOUT, load_clean_readings
+from emberline.plans.sensors.etl import CLEAN_LAYOUT, RAW_LAYOUT, prepare_load
 from emberline.plans.sensors.readings import clean_readings
 from emberline.schemas import CLEAN_READING, RAW_READING
 from emberline.sources.dated import BatchLayout
@@ -61,7 +61,9 @@ def start_load(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     def load(batch: MicroBatch) -> None:
         if not batch.is_in(table):
-            load_clean_readings(lake, batch.rows, batch.label, batch.mark)
+            loadable, set_aside = prepare_load(batch.rows)
+            lake.quarantine("unloadable_hand_offs", set_aside, batch.label)
+            append_rows(table, loadable, lake.run_at, batch.mark)
 
     return for_each_batch(CLEAN.stream(lake), load, lake, "load", every)
 
