@@ -12,7 +12,7 @@ from emberline.cli.options import Commands, Run, data, lake, option
 
 command = Commands()
 
-output = option("--output", help="write all rows to this new Parquet folder, not a few to the screen")
+output = option("--output", help="new Parquet folder for all rows; default: show a few")
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

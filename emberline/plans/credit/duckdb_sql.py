@@ -207,7 +207,8 @@ curve AS (
            sum(good) OVER (ORDER BY credit_score) / nullif(sum(good) OVER (), 0) AS refused
     FROM scores),
 strips AS (
-    SELECT *, (refused - lag(refused, 1, 0) OVER w) * (caught + lag(caught, 1, 0) OVER w) / 2 AS area
+    SELECT *,
+           (refused - lag(refused, 1, 0) OVER w) * (caught + lag(caught, 1, 0) OVER w) / 2 AS area
     FROM curve WINDOW w AS (ORDER BY credit_score))
 SELECT credit_score, bad + good AS n_loans, bad AS n_defaults, caught AS defaults_caught,
        refused AS repaid_refused, sum(area) OVER () AS auc

@@ -45,7 +45,7 @@ def learn_usual_temperatures(lake: Lake, min_readings: int = 30) -> None:
 
 
 def flag_anomalies(lake: Lake, logs: DataFrame, spreads: float = 6) -> DataFrame:
-    """The readings of running ovens that lie more than `spreads` from what the saved model expects."""
+    """The readings of running ovens more than `spreads` away from the saved usual level."""
     celsius, usual = F.col("temperature"), F.col("usual_c")
     running = logs.where((F.col("status") == "on") & is_finite(celsius))
     modelled = lookup(running, lake.table(MODEL_TABLE).read(), ["sensor_id"])

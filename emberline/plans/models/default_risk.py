@@ -1,9 +1,9 @@
-"""A logistic model of the chance that a loan defaults, and the credit score that follows from it."""
+"""A logistic model of the chance that a loan defaults, and credit scores made from it."""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +24,11 @@ _LEAST_CHANCE = 1e-15
 
 
 def fit_default_model(lake: Lake, loans: DataFrame) -> LinearModel:
-    """Fit by unpenalized maximum likelihood on the loans with a known outcome, and save the model."""
+    """Fit by unpenalized maximum likelihood on loans with a known outcome, and save the fit."""
     known = loans.where(_has_amounts() & _has_outcome())
     guard_non_empty(known, "error", "the list of loans to learn from")
-    estimator = LogisticRegression(regParam=0.0, tol=1e-12, maxIter=200, family="binomial")
+    # This estimator takes Newton steps, so a few passes reach the optimum to full precision.
+    estimator = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=50)
     model = LinearModel.fit(estimator, known, _features(), F.col("defaulted"))
     model.save(lake.table(MODEL_TABLE))
     return model

@@ -33,8 +33,9 @@ def hourly_history(logs: DataFrame) -> DataFrame:
 
     The windows run over hours, not readings, so their size is bounded by the calendar.
     """
-    hour = F.col("hour")
-    latest_then_hottest = epoch_seconds(F.col("read_at")) * HIGHEST_MEASURABLE + F.col("temperature")
+    hour, second = F.col("hour"), epoch_seconds(F.col("read_at"))
+    # One number rather than a struct, which would make Spark sort all readings to aggregate them.
+    latest_then_hottest = second * HIGHEST_MEASURABLE + F.col("temperature")
     hours = (
         distinct_readings(logs)
         .groupBy("sensor_id", period_number(F.col("read_at"), HOUR_SECONDS).alias("hour"))

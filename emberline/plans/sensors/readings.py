@@ -46,7 +46,7 @@ def timed_readings(logs: DataFrame) -> DataFrame:
 
 
 def plausible_readings(logs: DataFrame) -> DataFrame:
-    """Sensor, time and temperature of the timed readings in the measuring range, copies included."""
+    """Sensor, time and temperature of timed readings in the measuring range, copies included."""
     measured = logs.where(is_plausible(F.col("temperature")))
     return timed_readings(measured).select("sensor_id", "read_at", "temperature")
 

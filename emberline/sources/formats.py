@@ -44,9 +44,8 @@ JSON_LINES = FileFormat("json", {**_TEXT_OPTIONS, "ignoreNullFields": "false"})
 # For reading files that each hold one array of records, on any number of lines.
 JSON_ARRAYS = FileFormat("json", {**_TEXT_OPTIONS, "multiLine": "true"})
 
-# Quoted fields may hold line breaks, so a file is read by a single task. Files are therefore
-# kept to a bounded number of records.
-CSV = FileFormat(
+# For reading CSV of other systems: each file's line end is detected.
+FOREIGN_CSV = FileFormat(
     "csv",
     {
         **_TEXT_OPTIONS,
@@ -54,9 +53,11 @@ CSV = FileFormat(
         "enforceSchema": "false",
         "escape": '"',
         "multiLine": "true",
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "2000000",
     },
 )
+
+# A fixed line end keeps those inside quoted fields as they are. Because of them a file cannot be
+# split between tasks, so its number of records is bounded.
+CSV = FileFormat("csv", {**FOREIGN_CSV.options, "lineSep": "\n", "maxRecordsPerFile": "2000000"})

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._jvm = context._jvm
-        self._path = self._hadoop("Path")(path)
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -33,10 +31,12 @@ class Location:
         """The names in this folder, in order; none if it does not exist."""
         if not self.exists():
             return []
-        paths = self._hadoop("FileUtil").stat2Paths(self._files.listStatus(self._path))
-        # Joining in the JVM takes one call, where walking the array takes several per entry.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last name in this folder that fits a glob, without fetching all of them."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -69,6 +69,3 @@ class Location:
             yield folder.toString()
         finally:
             self._files.delete(folder, True)
-
-    def _hadoop(self, class_name: str) -> JavaClass:
-        return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")

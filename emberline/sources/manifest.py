@@ -79,13 +79,13 @@ class Dataset:
         return current
 
     def _current(self) -> Manifest:
-        names = Location(self.spark, f"{self.root}/_manifests").names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
+        newest = Location(self.spark, f"{self.root}/_manifests").last_name("*.json")
+        if newest is None:
             return Manifest()
-        stored = json.loads(self._manifest_file(max(versions)).read_text())
+        version = int(newest.removesuffix(".json"))
+        stored = json.loads(self._manifest_file(version).read_text())
         schema = StructType.fromJson(stored["schema"])
-        return Manifest(max(versions), schema, stored["parts"], stored["marks"])
+        return Manifest(version, schema, stored["parts"], stored["marks"])
 
     def _publish(
         self,

@@ -1,11 +1,11 @@
 """The client of a scoring service that answers a JSON array of records with another."""
 
 import json
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -62,7 +62,7 @@ class ScoringClient:
             except (OSError, HTTPException) as error:
                 if attempt == self.retries or not _may_pass(error):
                     raise ScorerError(f"the scoring service failed: {error}") from error
-                time.sleep(self.pause * 2**attempt)
+                sleep(self.pause * 2**attempt)
         raise ValueError("retries must not be negative")
 
 

@@ -55,8 +55,8 @@ def start_matching(
         matched = APPLICATION_TO_RESULT.first_within(
             waiting.distinct(), answers.read(in_reach).select(*_RESULT), max_wait
         )
-        wait = seconds_between(submitted_at, scored_at)
-        matches.replace(matched.withColumns({"wait_seconds": wait, "day": submitted_at.cast("date")}))
+        timed = matched.withColumn("wait_seconds", seconds_between(submitted_at, scored_at))
+        matches.replace(timed.withColumn("day", submitted_at.cast("date")))
 
     return for_each_batch(events, match, lake, MATCHES, every)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from emberline.operators import lookup
 from emberline.session import build_session
 from emberline.sources.lake import Lake
 from tests.support.tables import ODD_ROWS, write_tables
@@ -54,3 +55,19 @@ def data_dir(request):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), datetime(2024, 3, 18))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the plans of large ones: nothing fits a broadcast or a single task."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 10)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

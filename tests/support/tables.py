@@ -116,7 +116,7 @@ def _sensor_files() -> list[tuple]:
     bodies += ['[{"temperature": NaN}]', "[{'temperature': 1}]", '[{"temperature": 01}]']
     bodies += ['[{"temperature": 120, "temperature": 2.5e1}]', '[{"status": "a\nb"}]']
     files = [(f"line_{index}/sensor_data_20240301.json", body) for index, body in enumerate(bodies)]
-    names = ["sensor_data_20240229.json", "a/sensor_data_20240230.json", "a/Sensor_data_20240301.json"]
+    names = ["sensor_data_20240229.json", "sensor_data_20240230.json", "Sensor_data_20240301.json"]
     names += ["a/sensor_data_20240301.json.tmp", "a/xsensor_data_20240301.json", ""]
     files += [(name, one) for name in names]
     files += [("b/sensor_data_20240302.json", body) for body in (one, "broken")]
@@ -128,10 +128,13 @@ def _load_files() -> list[tuple]:
     once = "SENSOR_2,2024-02-12 12:00:00,30.0,on,86.0"
     twice = "SENSOR_3,2024-02-12 12:00:00,25.03,on,77.054"
     never = '"a,""b""",2024-03-10 02:30:00,-1.5e1,"",.5'
-    good = [[once], [twice], [twice, twice], [never], [once, never], [",,,,"], [f"{FIFTY},,+7.,\r,1"]]
+    good = [[once], [twice], [twice, twice], [never], [once, never]]
+    good += [[",,,,"], [f"{FIFTY},,+7.,\r,1"]]
     bad = ["a,,1,on", "a,,1,on,2,3", f"{TOO_LONG},,1,on,2", "a,2024-02-30 00:00:00,1,on,2", " "]
-    bad += ["a,,NaN,on,2", "a,,1,on, 2", 'a,,"1,5",on,2', '"a"b,,1,on,2', 'a,,1,"x\ny",2', "a,,1d,,"]
-    bodies = ["\n".join([CSV_HEADER, *lines, ""]) for lines in good + [[once, line] for line in bad]]
+    bad += ["a,,NaN,on,2", "a,,1,on, 2", 'a,,"1,5",on,2', '"a"b,,1,on,2', 'a,,1,"x\ny",2']
+    bad += ["a,,1d,,"]
+    files = good + [[once, line] for line in bad]
+    bodies = ["\n".join([CSV_HEADER, *lines, ""]) for lines in files]
     bodies += ["", "\n", once, CSV_HEADER, CSV_HEADER + "\r\n", f"\n{CSV_HEADER}\n{once}"]
     bodies += [f"{CSV_HEADER}\r\n\r\n{never}\r\n\n{once}", f"{CSV_HEADER},extra\n{once}"]
     return [(1000 - 7 * index, "line_1/a.csv", LANDED, body) for index, body in enumerate(bodies)]
@@ -207,10 +210,10 @@ def _score_updates() -> list[tuple]:
 
 def _loan_outcomes() -> list[tuple]:
     users = ["C003", "C004", "C006", FIFTY, "", "C001", "unknown", None]
-    loans = [
-        (user, date(2023, 1 + i % 12, 1), 1000 + 977 * i % 9000, 500 + 313 * i % 4000, int(i % 3 == 0))
-        for i, user in enumerate(users * 6)
-    ]
+    loans = []
+    for i, user in enumerate(users * 6):
+        amounts = 1000 + 977 * i % 9000, 500 + 313 * i % 4000
+        loans.append((user, date(2023, 1 + i % 12, 1), *amounts, int(i % 3 == 0)))
     loans += [("C003", None, 1, 1, 1), ("C003", date(2023, 10, 1), 0, 5, 0)]
     loans += [("C004", date(2023, 10, 1), 1, 2**31 - 1, outcome) for outcome in (None, 2)]
     return [(index, *loan) for index, loan in enumerate(loans)]

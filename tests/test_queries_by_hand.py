@@ -1,4 +1,4 @@
-"""Queries that parse, iterate or leave something open, against row-by-row Python and their rules."""
+"""Queries that parse, iterate or leave something open, against plain Python and their rules."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -48,6 +48,11 @@ def test_query_matches_python(spark, data_dir, query):
     assert_rows(query(spark, data_dir), expected, tolerance=1e-12)
 
 
+@pytest.mark.parametrize("query", BY_HAND, ids=lambda query: query.__name__)
+def test_the_plan_for_large_inputs_matches_python_too(spark, odd_dir, as_if_large, query):
+    test_query_matches_python(spark, odd_dir, query)
+
+
 @pytest.mark.parametrize("query", APPENDS, ids=lambda query: query.__name__)
 def test_appends_keep_stored_rows_and_continue_their_ids(spark, data_dir, query):
     table, stored = query(spark, data_dir), sql_rows("FROM sensor_readings", data_dir)
