@@ -93,8 +93,9 @@ def shift_date(day: Column, days: int) -> Column:
 
 
 def compact_date(day: Column) -> Column:
-    """`day` as the label that file names carry."""
-    return F.date_format(day, COMPACT_DATE_FORMAT)
+    """`day` as the label that file names carry. Arithmetic is much cheaper than `date_format`."""
+    digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.lpad(digits.cast("string"), len(COMPACT_DATE_FORMAT), "0")
 
 
 def parse_compact_date(label: Column) -> Column:

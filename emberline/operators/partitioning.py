@@ -1,13 +1,18 @@
-"""Giving every core a share of work that is heavy per row."""
+"""Giving every core a share of the work without shuffling large inputs."""
 
 from pyspark.sql import DataFrame
 
 
+def is_spread(scan: DataFrame) -> bool:
+    """Whether a scan has enough splits to keep most cores busy, as any large one has."""
+    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition by the unique `key`, but only if the scan has fewer splits than there are cores.
+    """Repartition by the unique `key`, unless the scan `is_spread` already.
 
     Spark sizes splits by compressed bytes, and text bodies compress so well that minutes of
-    parsing can fit into one. A large input has enough splits and is never shuffled.
+    parsing can fit into one.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if is_spread(scan) else scan.repartition(cores, key)

@@ -22,16 +22,8 @@ def trailing_figures(rows: DataFrame, timeline: Timeline, value: str, seconds: i
     But a trailing window is the start of one fixed period plus the end of the one before. So each
     row is echoed into the next period, and two running aggregates give the result in linear time.
     """
-    second = epoch_seconds(F.col(timeline.time))
-    placed = rows.withColumn("_second", second).withColumn("_echo", F.explode(F.lit([0, 1])))
-    is_echo = F.col("_echo") == 1
-    placed = placed.withColumns(
-        {
-            "_period": F.floor(F.col("_second") / seconds) + F.col("_echo"),
-            "_offset": F.pmod("_second", F.lit(seconds)),
-        }
-    )
-    period = Window.partitionBy("_period", timeline.key)
+    placed, is_echo = _echoed(rows, timeline, seconds), F.col("_echo") == 1
+    period = Window.partitionBy("_period", SLICE, timeline.key)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     head = period.orderBy("_offset").rowsBetween(*so_far)
     tail = period.orderBy(F.desc("_offset"), "_echo").rowsBetween(*so_far)
@@ -47,6 +39,26 @@ def trailing_figures(rows: DataFrame, timeline: Timeline, value: str, seconds: i
     return placed.withColumns(figures).where(~is_echo).select(*rows.columns, *figures)
 
 
+def _echoed(rows: DataFrame, timeline: Timeline, seconds: int) -> DataFrame:
+    """Each row at its `_offset` in its own `_period`, and again as an `_echo` in the next.
+
+    Echoes are made after the shuffle, so only the last period of a slice is shuffled twice.
+    """
+    periods_per_slice = max(1, timeline.slice_seconds // seconds)
+    own_period = F.floor(F.col("_second") / seconds)
+    slices = F.sequence(*(F.floor((own_period + step) / periods_per_slice) for step in (0, 1)))
+    return (
+        rows.withColumn("_second", epoch_seconds(F.col(timeline.time)))
+        .select(*rows.columns, F.explode(slices).alias(SLICE))
+        .repartition(SLICE, timeline.key)
+        .withColumn("_second", epoch_seconds(F.col(timeline.time)))
+        .withColumn("_offset", F.pmod("_second", F.lit(seconds)))
+        .withColumn("_echo", F.explode(F.lit([0, 1])))
+        .withColumn("_period", own_period + F.col("_echo"))
+        .where(F.floor(F.col("_period") / periods_per_slice) == F.col(SLICE))
+    )
+
+
 def resample(
     rows: DataFrame, timeline: Timeline, value: str, step: int, max_gap: int
 ) -> DataFrame:

@@ -31,7 +31,10 @@ class LinearModel:
         """Fit one of MLlib's linear estimators."""
         vectors = array_to_vector(F.array(*features.values()))
         examples = rows.select(vectors.alias("features"), label.cast("double").alias("label"))
-        fitted = estimator.fit(examples)
+        try:
+            fitted = estimator.fit(examples.persist())
+        finally:
+            examples.unpersist()
         return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
 
     @classmethod

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 
 from emberline.functions.temperature import is_hot, is_measured, is_normal
 from emberline.functions.times import logical_date, parse_time
+from emberline.operators.partitioning import is_spread
 from emberline.schemas import RAW_READING
 from emberline.sources.dated import BatchLayout, DatedStore, Day, days_in, on_days
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import Lake
 
 
+def store_batches(lake: Lake, logs: DataFrame, days: Sequence[Day] | None = None) -> DatedStore:
+    """Store the readings of these dates, or of all, as one Parquet batch per date.
+
+    Each of the dates is replaced, also by nothing, and no other date is touched.
+    """
+    store, raw = lake.dated("sensor_logs"), on_days(logs, "ds", days)
+    store.replace(raw.select("ds", *RAW_READING.names), days or (), clustered=is_spread(raw))
+    return store
+
+
 def fetch_with_week_before(store: DatedStore, run_date: date) -> DataFrame:
     """The batch of `run_date` and that of seven days earlier; no other date is read."""
     return store.read([run_date, run_date - timedelta(days=7)])
@@ -101,9 +112,8 @@ def refile_by_event_date(lake: Lake, logs: DataFrame) -> DatedStore:
 
 def scan_dated_batch(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored batches of one date, by default the last, and of a week before it."""
-    store = Lake.trial(spark, data_dir).dated("sensor_logs")
-    logs = read_input(spark, data_dir, "sensor_logs")
-    stored = store.replace(logs.select("ds", *RAW_READING.names))
+    store = store_batches(Lake.trial(spark, data_dir), read_input(spark, data_dir, "sensor_logs"))
+    stored = store.days()
     if not stored:
         return store.read()
     return fetch_with_week_before(store, run_date or date.fromisoformat(stored[-1]))
