@@ -1,11 +1,12 @@
 """The command line: one command per job, so that any scheduler can run them."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from emberline.cli import credit, inspection, sensors, streams
+from emberline.cli import credit, inspection, samples, sensors, streams
 from emberline.cli.options import Run
 from emberline.session import build_session
 from emberline.sources.scratch import scratch_scope
@@ -15,7 +16,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="emberline", description="Oven sensor ETL and credit scoring.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (sensors, credit, streams, inspection):
+    for module in (sensors, credit, streams, inspection, samples):
         module.command.add_to(subparsers)
     return parser
 
@@ -23,6 +24,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failure raises, so the process ends with a status other than 0."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("emberline").setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope(spark):
         args.job(Run(spark, args))

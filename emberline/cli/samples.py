@@ -1,0 +1,35 @@
+"""The command that makes up input tables, for trying the jobs out."""
+
+from datetime import date, datetime, time
+
+from pyspark.sql import functions as F
+
+from emberline.cli.options import Commands, Run, option
+from emberline.functions.times import DAY_SECONDS, PLANT_UTC_OFFSET
+from emberline.operators.columns import apply_defaults
+from emberline.plans.stand_ins import draw_customers, draw_readings, regular_slots
+from emberline.schemas import CUSTOMERS
+from emberline.sources.inputs import input_path
+
+command = Commands()
+
+
+@command(
+    option("folder", help="where to write sensor_logs and customers; they must not exist"),
+    option("--date", type=date.fromisoformat, required=True, help="logical date of the readings"),
+    option("--sensors", type=int, default=10, help="number of sensors"),
+    option("--step", type=int, default=DAY_SECONDS, help="seconds between a sensor's readings"),
+    option("--customers", type=int, default=50, help="number of unscored customers"),
+)
+def make_sample(run: Run) -> None:
+    """Write a day of made-up readings and some made-up customers."""
+    args = run.args
+    start, ticks = datetime.combine(args.date, time(PLANT_UTC_OFFSET)), DAY_SECONDS // args.step
+    readings = draw_readings(regular_slots(run.spark, args.sensors, start, ticks, args.step))
+    customers = draw_customers(run.spark.range(1, args.customers + 1).toDF("number"))
+    tables = {
+        "sensor_logs": readings.withColumn("ds", F.lit(args.date)),
+        "customers": apply_defaults(customers, CUSTOMERS),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(input_path(args.folder, name))

@@ -95,7 +95,7 @@ def flag_anomalies(run: Run) -> None:
     run.lake.report("anomalies", anomalies.flag_anomalies(run.lake, logs))
 
 
-@command(data, lake, dates, database)
+@command(lake, dates, database)
 def sql_load_readings(run: Run) -> None:
-    """Append the normal readings of logical dates to a SQL database."""
-    load_into_database(run.lake, run.database, on_days(run.read("sensor_logs"), "ds", run.days))
+    """Append CSV batches to a SQL database's readings table."""
+    load_into_database(run.lake, run.database, etl.clean_batches(run.lake).read(run.days))

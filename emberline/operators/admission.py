@@ -4,7 +4,7 @@ Batches are taken in order. One is admitted unless an admitted batch before it h
 keys, and a refused batch holds nothing. So a batch's fate can hang on a chain of earlier ones.
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +59,14 @@ def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
 def _settle_in_order(claims: DataFrame) -> DataFrame:
     """The admitted batches among at most `MAX_CLAIMS_PER_TASK` claims."""
 
-    def admit(group: pd.DataFrame) -> pd.DataFrame:
+    def admit(group: pa.Table) -> pa.Table:
         wanted, taken, admitted = {}, set(), []
-        for batch, key in zip(group["batch"], group["key"]):
+        for batch, key in zip(group["batch"].to_pylist(), group["key"].to_pylist()):
             wanted.setdefault(batch, []).append(key)
         for batch in sorted(wanted):
             if taken.isdisjoint(wanted[batch]):
                 taken.update(wanted[batch])
                 admitted.append(batch)
-        return pd.DataFrame({"batch": admitted})
+        return pa.table({"batch": pa.array(admitted, group["batch"].type)})
 
-    return claims.groupBy().applyInPandas(admit, claims.select("batch").schema)
+    return claims.groupBy().applyInArrow(admit, claims.select("batch").schema)

@@ -18,15 +18,13 @@ def apply_defaults(
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"columns {unknown} are not among {schema.names}")
-    values = {**(defaults or {}), **{name: F.col(name) for name in rows.columns}}
-    return rows.select(
-        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-    )
+    missing = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
+    return rows.withColumns(missing).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and prunes from joins and unions."""
-    return apply_defaults(spark.range(0).select(), schema).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def one_row(spark: SparkSession, **values: float | int | str | None) -> DataFrame:

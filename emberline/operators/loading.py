@@ -10,6 +10,7 @@ from emberline.functions.times import time_literal
 from emberline.operators.columns import apply_defaults
 from emberline.operators.identity import Numbered
 from emberline.operators.keyed import require_new_keys, update_by_key, upsert_by_key
+from emberline.operators.lookup import narrowed
 from emberline.sources.dated import DatedStore, days_in
 from emberline.sources.manifest import Marks
 from emberline.sources.scratch import materialize
@@ -65,12 +66,12 @@ def unseen_rows(
     Rows with equal keys must be copies. As copies share their date, only the batches of those
     dates are searched, however long the history is.
     """
-    day = store.layout.date_column
     distinct = materialize(rows.distinct())
-    days = days_in(distinct, day)
+    days = days_in(distinct, store.layout.date_column)
     if not store.exists():
         return distinct, days
-    return distinct.join(store.read(days), [day, *keys], "left_anti"), days
+    seen = narrowed(store.read(days), distinct.select(*keys))
+    return distinct.join(seen, list(keys), "left_anti"), days
 
 
 def append_unseen(store: DatedStore, rows: DataFrame, keys: Sequence[str]) -> list[str]:

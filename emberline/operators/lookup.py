@@ -1,4 +1,8 @@
-"""Joining many rows to a table with one row per key, when a few keys may hold most of the rows."""
+"""Joins that move as little as they can, and in which a few keys may hold most of the rows.
+
+Nothing is broadcast on a guess: a side is either measured first or bounded by construction. Both
+sides are therefore read more than once, and should be stored or cheap to compute.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -16,6 +20,8 @@ MAX_HOT_KEYS = 10_000
 
 _FIELD_BYTES = 16
 
+How = Literal["inner", "left"]
+
 
 def measured_bytes(table: DataFrame) -> int:
     """How much memory the rows of a flat table take, measured on all of them."""
@@ -27,26 +33,50 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """Add to each of `rows` the columns of the one row of `table` that has its keys.
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a join with `wanted`, a frame of keys, from shuffling all of a large `table`.
 
-    A table that is measured to be small is broadcast, and the rows stay where they are. Otherwise
-    only the entries of the hot keys are broadcast, and the rows of all other keys are shuffled.
-    Spark's own skew handling would not do: it stands back when an aggregate on the same keys
-    precedes or follows the join.
+    If the keys are few, the rows that match none are dropped where they are read. Otherwise the
+    table is returned as it is.
+    """
+    if not _fits(wanted):
+        return table
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: How = "inner") -> DataFrame:
+    """Add to each of `rows` the columns of the one row of `table` that has its keys.
 
-    Both sides are read more than once, so they should be stored or cheap to compute.
+    The rows stay where they are if the table is small, or if the part of it that they need is.
     """
     keys = list(keys)
-    if measured_bytes(table) <= BROADCAST_BYTES:
+    if _fits(table):
         return rows.join(F.broadcast(table), keys, how)
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    needed = narrowed(table, counts.select(*keys))
+    if needed is not table:
+        needed = materialize(needed)
+        if _fits(needed):
+            return rows.join(F.broadcast(needed), keys, how)
+    return _join_around_hot_keys(rows, needed, counts, how)
+
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+def _fits(table: DataFrame) -> bool:
+    return measured_bytes(table) <= BROADCAST_BYTES
+
+
+def _join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, how: How
+) -> DataFrame:
+    """Broadcast only the entries of the hot keys, and shuffle the rows of all other keys.
+
+    A key is hot if it holds over 1 / `MAX_HOT_KEYS` of the rows, so there cannot be more of them.
+    Spark's own skew handling would not do: it stands back when an aggregate on the same keys
+    precedes or follows the join.
+    """
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    hot_keys = F.broadcast(counts.where(F.col("_rows") > total / MAX_HOT_KEYS).drop("_rows"))
+    keys = hot_keys.columns
     marked = rows.join(hot_keys.withColumn("_hot", F.lit(True)), keys, "left")
     # Null keys match nothing, and would all be shuffled to the same task.
     stays = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
@@ -54,10 +84,3 @@ def lookup(
     in_place = marked.where(stays).join(hot_entries, keys, how)
     shuffled = marked.where(~stays).join(table, keys, how)
     return in_place.unionByName(shuffled).drop("_hot")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that each hold over 1 / `MAX_HOT_KEYS` of the rows; there cannot be more."""
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*keys)

@@ -83,8 +83,7 @@ def reload_and_score(
     lake: Lake, applications: DataFrame, scorer: Scorer = score_by_formula
 ) -> None:
     """Replace all customers with each applicant's latest figures, unscored, then score them."""
-    customers = materialize(_latest_figures(lake, applications))
-    truncate_reload(lake.customers(), customers, "user_id", lake.run_at)
+    truncate_reload(lake.customers(), _latest_figures(lake, applications), "user_id", lake.run_at)
     backfill_scores(lake, scorer)
 
 
@@ -97,13 +96,16 @@ def merge_applications(
     Customers whose figures stand are left as they are, so running it again changes nothing.
     """
     table = lake.customers()
-    figures = F.struct("income", "loan_amt")
-    stored = table.read().select("user_id", figures.alias("stored"), "created_at")
-    changed = (
-        _latest_figures(lake, applications)
-        .join(stored, "user_id", "left")
-        .where(~figures.eqNullSafe(F.col("stored")))
+    stored = table.read().select(
+        "user_id",
+        F.col("income").alias("old_income"),
+        F.col("loan_amt").alias("old_loan"),
+        "created_at",
+        F.lit(True).alias("stored"),
     )
+    paired = lookup(_latest_figures(lake, applications), stored, ["user_id"], "left")
+    unchanged = (F.col("income") == F.col("old_income")) & (F.col("loan_amt") == F.col("old_loan"))
+    changed = paired.where(~unchanged.eqNullSafe(True))
     created_at = F.when(F.col("stored").isNull(), time_literal(lake.run_at)).otherwise(
         F.col("created_at")
     )
@@ -113,9 +115,10 @@ def merge_applications(
 
 
 def _latest_figures(lake: Lake, applications: DataFrame) -> DataFrame:
-    """Each applicant's amounts from their last valid application."""
+    """Each applicant's amounts from their last valid application; computed once."""
     valid = accept_applications(lake, applications).select(*SCORE_REQUEST.names, "application_id")
-    return latest_per_key(valid, ["user_id"], ["application_id"]).drop("application_id")
+    latest = latest_per_key(valid, ["user_id"], ["application_id"])
+    return materialize(latest.drop("application_id"))
 
 
 def _keys_by_batch(applications: DataFrame) -> DataFrame:

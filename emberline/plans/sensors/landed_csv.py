@@ -14,6 +14,7 @@ from emberline.operators.loading import append_rows
 from emberline.operators.partitioning import spread
 from emberline.plans.sensors.readings import project_for_load
 from emberline.schemas import CLEAN_READING
+from emberline.sources.dated import days_in, is_on
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 from emberline.sources.scratch import materialize
@@ -72,19 +73,22 @@ def load_landed_files(lake: Lake, files: DataFrame) -> int:
 def reconcile(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell from the readings table whether each file was loaded once, twice, in part or never.
 
-    Both sides are counted by reading before they are joined, so copies never multiply.
+    Both sides are counted by reading before they are joined, so copies never multiply, and stored
+    rows of other days are left out before that.
     """
     records = parse_load_files(files).select(
         "file_id", F.array_size("records").alias("n_records"), F.inline_outer("records")
     )
-    reading = F.struct(*_READING_KEY).alias("reading")
-    in_files = (
+    in_files = materialize(
         project_for_load(records, "file_id", "n_records")
-        .groupBy("file_id", "n_records", reading)
+        .groupBy("file_id", "n_records", *_READING_KEY)
         .agg(F.count_if(F.col("n_records") > 0).alias("in_file"))
     )
-    in_table = stored.groupBy(*_READING_KEY).agg(F.count("*").alias("in_table"))
-    matched = in_files.join(in_table.select(reading, "in_table"), "reading", "left")
+    day = F.col("timestamp").cast("date")
+    in_reach = stored.where(day.isNull() | is_on(day, days_in(in_files, day)))
+    in_table = in_reach.groupBy(*_READING_KEY).agg(F.count("*").alias("in_table"))
+    same_reading = [in_files[name].eqNullSafe(in_table[name]) for name in _READING_KEY]
+    matched = in_files.join(in_table, same_reading, "left")
 
     def records_where(condition: Column) -> Column:
         counted = F.sum(F.when(condition, F.col("in_file")).otherwise(0))

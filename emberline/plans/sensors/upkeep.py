@@ -15,6 +15,7 @@ from emberline.plans.sensors.readings import (
     filter_normal_readings,
     project_for_load,
 )
+from emberline.sources.dated import days_in, is_on
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 
@@ -60,8 +61,10 @@ def merge_readings(lake: Lake, logs: DataFrame) -> int:
     candidates = normal.where(F.col("reason").isNull()).select(
         "sensor_id", F.col("timestamp").try_cast("timestamp_ntz"), "ds", "temperature"
     )
-    table = lake.readings()
-    stored_keys = table.read().select(*_READING_KEY).distinct()
+    # Only stored rows of the same days can match, so the rest of the history is not shuffled.
+    table, day = lake.readings(), F.col("timestamp").cast("date")
+    in_reach = table.read().where(is_on(day, days_in(candidates, day)))
+    stored_keys = in_reach.select(*_READING_KEY).distinct()
     winners = latest_per_key(candidates, _READING_KEY, order_by=["ds", "temperature"])
     new = winners.join(stored_keys, _READING_KEY, "left_anti")
     numbered = assign_identity(project_for_load(derive_fahrenheit(new)))

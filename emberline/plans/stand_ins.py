@@ -3,14 +3,16 @@
 Every value is a keyed draw, so the same keys give the same rows on a cluster of any size.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.draws import DEFAULT_SEED, integer_draw, uniform_draw
 from emberline.functions.ids import CUSTOMER_ID, SENSOR_ID
-from emberline.functions.numbers import round_half_even
+from emberline.functions.numbers import floor_divide, round_half_even
 from emberline.functions.temperature import HIGHEST_MEASURABLE, LOWEST_MEASURABLE
-from emberline.functions.times import format_time
+from emberline.functions.times import add_seconds, format_time, time_literal
 from emberline.plans.sensors.readings import timed_readings
 from emberline.sources.inputs import read_input
 
@@ -19,6 +21,16 @@ INCOME_RANGE = (3000, 10000)
 LOAN_RANGE = (1000, 5000)
 
 
+def regular_slots(
+    spark: SparkSession, sensors: int, start: datetime, ticks: int, step: int
+) -> DataFrame:
+    """The sensor numbers from 1 to `sensors`, each at `ticks` times `step` seconds apart."""
+    slot = F.col("id")
+    read_at = add_seconds(time_literal(start), floor_divide(slot, sensors) * step)
+    slots = spark.range(sensors * ticks)
+    return slots.select((slot % sensors + 1).alias("number"), read_at.alias("read_at"))
+
+
 def draw_readings(slots: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A raw reading for each sensor `number` and time `read_at` in `slots`."""
     named = slots.select(

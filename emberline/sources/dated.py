@@ -75,7 +75,7 @@ class DatedStore(Dataset):
     """Batches by date. A write changes all its dates at once, and leaves other files untouched."""
 
     def __init__(self, spark: SparkSession, root: str, layout: BatchLayout = BatchLayout()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, f"{layout.format.source} store by {layout.date_column}")
         self.layout = layout
 
     def days(self) -> list[str]:
@@ -142,7 +142,7 @@ class DatedStore(Dataset):
 
 def days_in(rows: DataFrame, day: Column | str) -> list[str]:
     """The distinct ISO dates of a column. Their number is bounded by the calendar."""
-    distinct = rows.select(day).toDF("day").distinct().select(F.col("day").cast("string"))
+    distinct = rows.select(day).toDF("day").dropna().distinct().select(F.col("day").cast("string"))
     return sorted(row.day for row in distinct.collect())
 
 

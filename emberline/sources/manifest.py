@@ -6,6 +6,7 @@ changed nothing, and readers of the previous version are never disturbed.
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -20,6 +21,8 @@ Marks = Mapping[str, int | str]
 
 WRITE_COLUMN = "write"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -36,11 +39,13 @@ class Manifest:
 
 
 class Dataset:
-    """What tables and dated stores share: a root folder with writes and manifests in it."""
+    """What tables and dated stores share: a root folder with writes and manifests in it.
+
+    `kind` says how the files are arranged. It is kept with them, so that they cannot be misread.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, kind: str = "table"):
+        self.spark, self.root, self.kind = spark, root.rstrip("/"), kind
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
@@ -84,6 +89,8 @@ class Dataset:
             return Manifest()
         version = int(newest.removesuffix(".json"))
         stored = json.loads(self._manifest_file(version).read_text())
+        if stored["kind"] != self.kind:
+            raise ValueError(f"{self.root} holds a {stored['kind']}, not a {self.kind}")
         schema = StructType.fromJson(stored["schema"])
         return Manifest(version, schema, stored["parts"], stored["marks"])
 
@@ -95,12 +102,14 @@ class Dataset:
         marks: Marks | None = None,
     ) -> None:
         stored = {
+            "kind": self.kind,
             "schema": schema.jsonValue(),
             "parts": parts,
             "marks": {**base.marks, **(marks or {})},
         }
         if not self._manifest_file(base.version + 1).create_text(json.dumps(stored, indent=1)):
             raise ConcurrentWriteError(f"{self.root} changed after version {base.version}")
+        _log.info("Published version %d of %s", base.version + 1, self.root)
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_manifests/{version:010d}.json")

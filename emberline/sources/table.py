@@ -26,7 +26,7 @@ class Table(Dataset):
         base = self._current()
         if base.schema is None:
             parts = {_ORIGIN: [Location(self.spark, origin).uri()]} if origin else {}
-            self._publish(base, schema, parts)
+            self._publish(base, schema.toNullable(), parts)
         return self
 
     def read(self) -> DataFrame:

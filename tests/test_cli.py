@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from emberline.plans.credit.database import CUSTOMERS_TABLE
 from emberline.plans.credit.duckdb_sql import CREDIT_SCORE_BACKFILL_SQL, SCORE_RANGES_SQL
 from emberline.plans.sensors.database import READINGS_TABLE
 from emberline.plans.sensors.duckdb_sql import LOADABLE_ROWS_SQL, ROWS_AFTER_LOAD_SQL
-from emberline.plans.sensors.etl import clean_batches
+from emberline.plans.sensors.etl import clean_batches, raw_batches
 from emberline.sources.database import embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import CSV_HEADER
@@ -82,7 +83,7 @@ def test_folders_of_delivered_files_are_transformed_and_loaded(run, lake, tmp_pa
 )
 def test_a_command_writes_its_table(run, lake, line, written):
     run(line)
-    assert lake.table(written).exists()
+    assert list(Path(lake.path(written)).rglob("*.parquet"))
 
 
 def test_a_backfilled_table_can_be_exported(spark, run, odd_dir, tmp_path):
@@ -92,8 +93,10 @@ def test_a_backfilled_table_can_be_exported(spark, run, odd_dir, tmp_path):
 
 
 def test_the_database_commands(spark, run, odd_dir):
+    run("extract DATA LAKE")
+    run("transform LAKE")
     with embedded_database(spark) as database:
-        for line in ("reload-customers DATA", "backfill-scores LAKE", "load-readings DATA LAKE"):
+        for line in ("reload-customers DATA", "backfill-scores LAKE", "load-readings LAKE"):
             run(f"sql-{line} --jdbc-url {database.url} --max-connections 2")
         assert_matches_sql(database.read(CUSTOMERS_TABLE), CREDIT_SCORE_BACKFILL_SQL, odd_dir)
         readings = database.read(READINGS_TABLE).drop("id", "created_at")
@@ -105,3 +108,12 @@ def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path):
     assert {"sensor_etl", "stream_match_responses", "train_default_model"} <= listed.keys()
     run(f"query score_ranges DATA --output {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), SCORE_RANGES_SQL, odd_dir)
+
+
+def test_a_made_up_sample_feeds_both_daily_jobs(run, lake, tmp_path):
+    sample = tmp_path / "sample"
+    run(f"make-sample {sample} --date 2026-04-09 --sensors 3 --step 3600")
+    run(f"sensor-etl --data {sample} --lake {lake.root} --date 2026-04-09")
+    run(f"backfill-scores --lake {lake.root} --origin {sample}")
+    assert raw_batches(lake).read().count() == 72 > lake.readings().read().count() > 0
+    assert lake.customers().read().where("credit_score BETWEEN 330 AND 700").count() == 50

@@ -51,6 +51,12 @@ def test_reading_an_absent_table_is_an_error(lake):
         lake.table("absent").read()
 
 
+def test_a_dated_store_cannot_be_misread_as_a_table(spark, lake):
+    lake.dated("logs").replace(logs(spark, (MONDAY, 1.0)))
+    with pytest.raises(ValueError, match="holds a parquet store by ds, not a table"):
+        lake.table("logs").read()
+
+
 def test_a_partitioned_origin_is_read_but_never_changed(spark, lake, tmp_path):
     origin = str(tmp_path / "origin")
     logs(spark, (MONDAY, 1.0), (TUESDAY, 2.0)).write.partitionBy("ds").parquet(origin)

@@ -7,6 +7,7 @@ import pytest
 from emberline.plans.credit import formula_reports, portfolio, results
 from emberline.plans.models import anomalies
 from emberline.plans.sensors import conversions, daily, incidents, landed_csv, landed_json, trends
+from emberline.sources.inputs import read_input
 from tests.support.compare import plan_of
 
 ROW_BY_ROW = [
@@ -78,4 +79,5 @@ def test_the_daily_top_ten_is_cut_before_the_shuffle(spark, small_dir):
 def test_a_body_is_checked_once_and_its_fields_are_read_once(spark, small_dir):
     audit = plan_of(landed_json.sensor_file_audit(spark, small_dir))
     assert audit.count("StructField(_seal,") == audit.count("StructField(sensor_id,Variant") == 1
-    assert plan_of(landed_csv.reconcile_loads(spark, small_dir)).count("regexp_extract_all(") == 1
+    parsed = landed_csv.parse_load_files(read_input(spark, small_dir, "load_files"))
+    assert plan_of(parsed).count("regexp_extract_all(") == 1

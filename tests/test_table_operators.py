@@ -24,7 +24,7 @@ from emberline.operators.totals import running_totals
 from emberline.operators.validation import required, validate_records
 from emberline.schemas import SCORE_REQUEST
 from tests.support import by_hand
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.tables import frame
 
 
@@ -37,6 +37,14 @@ def test_lookup_equals_a_join_when_the_table_is_too_large_to_broadcast(spark, as
     assert_rows(lookup.lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
+    table = spark.range(10_000).withColumn("square", F.col("id") * F.col("id"))
+    found = lookup.lookup(frame(spark, [(3,), (3,), (-1,)], "id long"), table, ["id"], "left")
+    assert_rows(found, [(3, 9), (3, 9), (-1, None)])
+    assert "hashpartitioning" not in plan_of(found)
+
+
 def test_a_table_is_measured_by_its_texts_too(spark):
     table = spark.range(10).withColumn("text", F.repeat(F.lit("한"), 1000))
     assert 30_000 < lookup.measured_bytes(table) < 31_000
