@@ -12,7 +12,7 @@ from emberline.plans.credit.duckdb_sql import CREDIT_SCORE_BACKFILL_SQL, SCORE_R
 from emberline.plans.sensors.database import READINGS_TABLE
 from emberline.plans.sensors.duckdb_sql import LOADABLE_ROWS_SQL, ROWS_AFTER_LOAD_SQL
 from emberline.plans.sensors.etl import clean_batches, raw_batches
-from emberline.sources.database import embedded_database
+from emberline.sources.embedded import embedded_database
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import CSV_HEADER
 
