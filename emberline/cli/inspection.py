@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from argparse import Action, ArgumentParser
 from collections.abc import Callable
 from importlib import import_module
 
@@ -27,14 +28,21 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
-@command()
-def queries(run: Run) -> None:
-    """List the queries and what each returns."""
-    for name, function in find_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+class _ListQueries(Action):
+    """Like `--help`, this prints and exits before a session is started."""
 
+    def __call__(self, parser: ArgumentParser, *_: object) -> None:
+        for name, function in find_queries().items():
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        parser.exit()
 
-@command(option("name", choices=find_queries(), metavar="NAME"), data, output)
+
+@command(
+    option("name", choices=find_queries(), metavar="NAME"),
+    option("--list", action=_ListQueries, nargs=0, help="list the queries and what each returns"),
+    data,
+    output,
+)
 def query(run: Run) -> None:
     """Run a query over a folder of input tables, which it never changes."""
     _deliver(find_queries()[run.args.name](run.spark, run.args.data), run.args.output)

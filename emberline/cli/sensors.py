@@ -4,7 +4,15 @@ import json
 
 from emberline.cli.options import Commands, Run, data, database, dates, lake, on_empty, option
 from emberline.plans.models import anomalies
-from emberline.plans.sensors import batches, daily, etl, landed_csv, landed_json, upkeep
+from emberline.plans.sensors import (
+    batches,
+    daily,
+    etl,
+    landed_csv,
+    landed_json,
+    reconciliation,
+    upkeep,
+)
 from emberline.plans.sensors.database import load_into_database
 from emberline.sources.dated import on_days
 from emberline.sources.landing import read_landed_files
@@ -56,6 +64,16 @@ def load_files(run: Run) -> None:
     print(json.dumps({"rows": landed_csv.load_landed_files(run.lake, files)}))
 
 
+@command(location, lake, option("--repair", action="store_true", help="first add what is missing"))
+def reconcile_files(run: Run) -> None:
+    """Report which delivered CSV files the readings table holds once, twice, in part or not."""
+    files = read_landed_files(run.spark, run.args.location)
+    if run.args.repair:
+        reconciliation.append_missing_readings(run.lake, files)
+    verdicts = reconciliation.reconcile(files, run.lake.readings().read())
+    run.lake.report("reconciled_files", files.select("file_id", "path").join(verdicts, "file_id"))
+
+
 @command(data, lake, dates)
 def merge_readings(run: Run) -> None:
     """Append only the normal readings that the table lacks."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.lookup import lookup
+from emberline.operators.totals import running_totals
 from emberline.sources.scratch import materialize
 
 # The most claims that a single task is given to settle in order.
@@ -44,8 +45,9 @@ def _unrivalled(claims: DataFrame) -> DataFrame:
 
 def _earliest(claims: DataFrame) -> DataFrame:
     """The claims of the first whole batches that fit one task. No later batch can affect them."""
-    head = claims.select("batch").orderBy("batch").limit(MAX_CLAIMS_PER_TASK)
-    return claims.where(F.col("batch") < head.agg(F.max("batch")).first()[0])
+    sizes = running_totals(claims.groupBy("batch").count(), ["batch"], ["count"]).rows
+    fitting = sizes.where(F.col("count_before") + F.col("count") <= MAX_CLAIMS_PER_TASK)
+    return claims.where(F.col("batch") <= fitting.agg(F.max("batch")).first()[0])
 
 
 def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:

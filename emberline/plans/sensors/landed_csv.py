@@ -1,4 +1,4 @@
-"""CSV files handed to the load stage: loading them, and checking that earlier loads happened."""
+"""CSV files handed to the load stage, each of which is loaded wholly or not at all."""
 
 from datetime import datetime
 
@@ -14,7 +14,6 @@ from emberline.operators.loading import append_rows
 from emberline.operators.partitioning import spread
 from emberline.plans.sensors.readings import project_for_load
 from emberline.schemas import CLEAN_READING
-from emberline.sources.dated import days_in, is_on
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 from emberline.sources.scratch import materialize
@@ -27,7 +26,6 @@ _FIELD_READERS = {
     "status": lambda text: text,
     "temperature_f": parse_decimal,
 }
-_READING_KEY = ["sensor_id", "timestamp", "temperature_c"]
 
 
 def parse_load_files(files: DataFrame) -> DataFrame:
@@ -70,45 +68,6 @@ def load_landed_files(lake: Lake, files: DataFrame) -> int:
     return n_rows
 
 
-def reconcile(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell from the readings table whether each file was loaded once, twice, in part or never.
-
-    Both sides are counted by reading before they are joined, so copies never multiply, and stored
-    rows of other days are left out before that.
-    """
-    records = parse_load_files(files).select(
-        "file_id", F.array_size("records").alias("n_records"), F.inline_outer("records")
-    )
-    in_files = materialize(
-        project_for_load(records, "file_id", "n_records")
-        .groupBy("file_id", "n_records", *_READING_KEY)
-        .agg(F.count_if(F.col("n_records") > 0).alias("in_file"))
-    )
-    day = F.col("timestamp").cast("date")
-    in_reach = stored.where(day.isNull() | is_on(day, days_in(in_files, day)))
-    in_table = in_reach.groupBy(*_READING_KEY).agg(F.count("*").alias("in_table"))
-    same_reading = [in_files[name].eqNullSafe(in_table[name]) for name in _READING_KEY]
-    matched = in_files.join(in_table, same_reading, "left")
-
-    def records_where(condition: Column) -> Column:
-        counted = F.sum(F.when(condition, F.col("in_file")).otherwise(0))
-        return F.when(F.col("n_records").isNotNull(), counted)
-
-    per_file = matched.groupBy("file_id", "n_records").agg(
-        records_where(F.col("in_table") > 0).alias("n_stored"),
-        records_where(F.col("in_table") > F.col("in_file")).alias("n_doubled"),
-    )
-    verdict = (
-        F.when(F.col("n_records").isNull(), "unloadable")
-        .when(F.col("n_records") == 0, "empty")
-        .when(F.col("n_stored") == 0, "missing")
-        .when(F.col("n_stored") < F.col("n_records"), "partial")
-        .when(F.col("n_doubled") > 0, "doubled")
-        .otherwise("loaded")
-    )
-    return per_file.withColumns({"n_records": F.col("n_records").cast("long"), "verdict": verdict})
-
-
 def sensor_load_stage(
     spark: SparkSession, data_dir: str, run_at: datetime = TRIAL_RUN_AT
 ) -> DataFrame:
@@ -116,9 +75,3 @@ def sensor_load_stage(
     lake = Lake.trial(spark, data_dir, run_at)
     load_landed_files(lake, read_input(spark, data_dir, "load_files"))
     return lake.readings().read()
-
-
-def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each handed-over CSV file, with how much of it the readings table holds."""
-    files = read_input(spark, data_dir, "load_files")
-    return reconcile(files, read_input(spark, data_dir, "sensor_readings"))

@@ -12,10 +12,11 @@ from emberline.functions.times import TIME_FORMAT
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source together with its options. Each side ignores those of the other."""
+    """A Spark data source with its options, and those that only writers get."""
 
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         """A reader of this format with a declared schema."""
@@ -23,7 +24,7 @@ class FileFormat:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of `rows` in this format."""
-        return rows.write.format(self.source).options(**self.options)
+        return rows.write.format(self.source).options(**self.options, **self.write_options)
 
     def stream_reader(self, spark: SparkSession, schema: StructType) -> DataStreamReader:
         """Like `reader`, for files as they appear."""
@@ -31,24 +32,26 @@ class FileFormat:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Like `writer`, for a stream."""
-        return rows.writeStream.format(self.source).options(**self.options)
+        return rows.writeStream.format(self.source).options(**self.options, **self.write_options)
 
 
-_TEXT_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": TIME_FORMAT}
+_STRICT = {"mode": "FAILFAST"}
+# Readers go without: Spark's default parser takes this format too, and is far quicker.
+_PLAIN_TIMES = {"timestampNTZFormat": TIME_FORMAT}
 
 PARQUET = FileFormat("parquet")
 
 # One record per line, so that a large file is read by many tasks.
-JSON_LINES = FileFormat("json", {**_TEXT_OPTIONS, "ignoreNullFields": "false"})
+JSON_LINES = FileFormat("json", _STRICT, {**_PLAIN_TIMES, "ignoreNullFields": "false"})
 
 # For reading files that each hold one array of records, on any number of lines.
-JSON_ARRAYS = FileFormat("json", {**_TEXT_OPTIONS, "multiLine": "true"})
+JSON_ARRAYS = FileFormat("json", {**_STRICT, "multiLine": "true"})
 
 # For reading CSV of other systems: each file's line end is detected.
 FOREIGN_CSV = FileFormat(
     "csv",
     {
-        **_TEXT_OPTIONS,
+        **_STRICT,
         "header": "true",
         "enforceSchema": "false",
         "escape": '"',
@@ -60,4 +63,8 @@ FOREIGN_CSV = FileFormat(
 
 # A fixed line end keeps those inside quoted fields as they are. Because of them a file cannot be
 # split between tasks, so its number of records is bounded.
-CSV = FileFormat("csv", {**FOREIGN_CSV.options, "lineSep": "\n", "maxRecordsPerFile": "2000000"})
+CSV = FileFormat(
+    "csv",
+    {**FOREIGN_CSV.options, "lineSep": "\n"},
+    {**_PLAIN_TIMES, "maxRecordsPerFile": "2000000"},
+)

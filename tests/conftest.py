@@ -9,6 +9,7 @@ import pytest
 from emberline.operators import lookup
 from emberline.session import build_session
 from emberline.sources.lake import Lake
+from emberline.sources.scratch import scratch_scope
 from tests.support.tables import ODD_ROWS, write_tables
 
 
@@ -22,7 +23,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

@@ -60,6 +60,14 @@ def test_folders_of_delivered_files_are_transformed_and_loaded(run, lake, tmp_pa
     assert json.loads(run(f"load-files {tmp_path}/csv LAKE")) == {"rows": 1}
 
 
+def test_a_missing_file_is_found_and_repaired_once(run, lake, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/batch.csv").write_text(f"{CSV_HEADER}\nS,,1,on,33.8\n")
+    for flag, verdict in [("", "missing"), ("--repair", "loaded"), ("--repair", "loaded")]:
+        run(f"reconcile-files {tmp_path}/csv LAKE {flag}")
+        assert_rows(lake.table("reports/reconciled_files").read().select("verdict"), [(verdict,)])
+
+
 @pytest.mark.parametrize(
     "line, written",
     [
@@ -103,8 +111,10 @@ def test_the_database_commands(spark, run, odd_dir):
         assert_matches_sql(readings, LOADABLE_ROWS_SQL, odd_dir)
 
 
-def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path):
-    listed = dict(line.split(": ", 1) for line in run("queries").splitlines())
+def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query --list")
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert {"sensor_etl", "stream_match_responses", "train_default_model"} <= listed.keys()
     run(f"query score_ranges DATA --output {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), SCORE_RANGES_SQL, odd_dir)

@@ -17,6 +17,7 @@ from emberline.plans.sensors import (
     landed_csv,
     landed_json,
     profiles,
+    reconciliation,
     trends,
     upkeep,
 )
@@ -29,7 +30,7 @@ BY_HAND = {
     landed_json.sensor_file_audit: (by_hand.file_audit, ["sensor_files"]),
     landing.stream_sensor_files: (by_hand.raw_records, ["sensor_files"]),
     landed_csv.sensor_load_stage: (by_hand.table_after_load, ["load_files", "sensor_readings"]),
-    landed_csv.reconcile_loads: (by_hand.reconciled, ["load_files", "sensor_readings"]),
+    reconciliation.reconcile_loads: (by_hand.reconciled, ["load_files", "sensor_readings"]),
     request_bodies.score_request_bodies: (by_hand.request_results, ["score_requests"]),
     trends.smooth_temperature: (by_hand.smoothed, [duckdb_sql.SERIES]),
     profiles.sensor_normal_ranges: (by_hand.normal_ranges, [duckdb_sql.DISTINCT]),
@@ -63,6 +64,19 @@ def test_appends_keep_stored_rows_and_continue_their_ids(spark, data_dir, query)
     assert new_ids == list(range(last_id + 1, last_id + 1 + len(new_ids)))
 
 
+def test_a_repair_adds_each_missing_reading_once(spark, data_dir):
+    files = sql_rows("FROM load_files", data_dir)
+    stored = sql_rows("FROM sensor_readings", data_dir)
+    delivered = {record[:3] for *_, body in files for record in by_hand.csv_records(body) or []}
+    missing = delivered - {row[1:4] for row in stored}
+
+    table = reconciliation.repair_failed_loads(spark, data_dir)
+    readings = table.select("sensor_id", "timestamp", "temperature_c")
+    assert_rows(readings, [*(row[1:4] for row in stored), *missing])
+    verdicts = {row[-1] for row in by_hand.reconciled(files, rows_of(table))}
+    assert verdicts.isdisjoint({"missing", "partial"})
+
+
 def test_batches_are_inserted_as_if_one_after_another(spark, data_dir):
     applied, customers = sql_rows("FROM applicants", data_dir), sql_rows("FROM customers", data_dir)
     if not applied:
@@ -73,6 +87,10 @@ def test_batches_are_inserted_as_if_one_after_another(spark, data_dir):
     assert_rows(table, by_hand.table_after_insert(applied, customers))
 
 
+def test_large_inputs_are_inserted_the_same_way(spark, odd_dir, as_if_large):
+    test_batches_are_inserted_as_if_one_after_another(spark, odd_dir)
+
+
 def test_the_database_generates_ids_and_insert_times(spark, data_dir):
     table = database.sql_append_readings(spark, data_dir)
     assert_matches_sql(table.drop("id", "created_at"), duckdb_sql.LOADABLE_ROWS_SQL, data_dir)

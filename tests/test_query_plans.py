@@ -6,7 +6,15 @@ import pytest
 
 from emberline.plans.credit import formula_reports, portfolio, results
 from emberline.plans.models import anomalies
-from emberline.plans.sensors import conversions, daily, incidents, landed_csv, landed_json, trends
+from emberline.plans.sensors import (
+    conversions,
+    daily,
+    incidents,
+    landed_csv,
+    landed_json,
+    reconciliation,
+    trends,
+)
 from emberline.sources.inputs import read_input
 from tests.support.compare import plan_of
 
@@ -32,7 +40,7 @@ JOINING = [
     results.score_at_application,
     portfolio.score_percentiles,
     portfolio.grade_migration,
-    landed_csv.reconcile_loads,
+    reconciliation.reconcile_loads,
     anomalies.sensor_anomaly_model,
 ]
 
