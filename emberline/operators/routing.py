@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.logic import fails
+
 Work = Callable[[DataFrame], DataFrame]
 
 
@@ -22,7 +24,7 @@ def route_rows(
     branches, remaining = {}, rows
     for name, condition in conditions.items():
         branches[name] = remaining.where(condition)
-        remaining = remaining.where(~condition | condition.isNull())
+        remaining = remaining.where(fails(condition))
     branches[otherwise] = remaining
     return {name: branch.withColumn("branch", F.lit(name)) for name, branch in branches.items()}
 

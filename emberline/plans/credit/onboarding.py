@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.logic import fails
 from emberline.functions.times import time_literal
 from emberline.operators.admission import outrun_batches
 from emberline.operators.guards import guard_non_empty
@@ -105,7 +106,7 @@ def merge_applications(
     )
     paired = lookup(_latest_figures(lake, applications), stored, ["user_id"], "left")
     unchanged = (F.col("income") == F.col("old_income")) & (F.col("loan_amt") == F.col("old_loan"))
-    changed = paired.where(~unchanged.eqNullSafe(True))
+    changed = paired.where(fails(unchanged))
     created_at = F.when(F.col("stored").isNull(), time_literal(lake.run_at)).otherwise(
         F.col("created_at")
     )

@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.logic import fails
 from emberline.functions.scoring import SCORE_CAP, grade_band
 from emberline.operators.guards import guard_non_empty
 from emberline.plans.credit.backfill import select_unscored, store_scores
@@ -83,7 +84,7 @@ def backfill_with_model(lake: Lake) -> DataFrame:
     Customers without two positive amounts are outside the model, and are reported instead.
     """
     unscored = select_unscored(lake.customers().read())
-    lake.report("customers_outside_model", unscored.where(~_has_amounts().eqNullSafe(True)))
+    lake.report("customers_outside_model", unscored.where(fails(_has_amounts())))
     scorer = model_scorer(LinearModel.load(lake.table(MODEL_TABLE)))
     scored = score_customers(unscored.where(_has_amounts()), scorer)
     store_scores(lake, scored)

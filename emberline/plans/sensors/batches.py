@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.logic import fails
 from emberline.functions.temperature import is_hot, is_measured, is_normal
 from emberline.functions.times import logical_date, parse_time
 from emberline.operators.partitioning import is_spread
@@ -87,7 +88,7 @@ def quarantine_rejects(
         .when(F.isnan(celsius), "not_a_number")
         .otherwise("overheat")
     )
-    rejects = on_days(logs, "ds", days).where(celsius.isNull() | ~is_normal(celsius))
+    rejects = on_days(logs, "ds", days).where(fails(is_normal(celsius)))
     store = lake.dated("quarantine/rejected_readings")
     store.replace(
         rejects.select("ds", *RAW_READING.names, reason.alias("reason")),
