@@ -80,8 +80,8 @@ def _count_on_both_sides(files: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("temperature_f").alias("temperature_f"),
         )
     )
-    day = F.col("timestamp").cast("date")
-    in_reach = stored.where(day.isNull() | is_on(day, days_in(in_files, day)))
+    on_their_days = is_on("timestamp", days_in(in_files, "timestamp"))
+    in_reach = stored.where(F.col("timestamp").isNull() | on_their_days)
     in_table = in_reach.groupBy(*_READING).agg(F.count("*").alias("in_table"))
     same_reading = [in_files[name].eqNullSafe(in_table[name]) for name in _READING]
     return in_files.join(in_table, same_reading, "left").select(in_files["*"], "in_table")

@@ -15,7 +15,7 @@ from emberline.plans.sensors.readings import (
     filter_normal_readings,
     project_for_load,
 )
-from emberline.sources.dated import days_in, is_on
+from emberline.sources.dated import days_in, on_days
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 
@@ -62,8 +62,8 @@ def merge_readings(lake: Lake, logs: DataFrame) -> int:
         "sensor_id", F.col("timestamp").try_cast("timestamp_ntz"), "ds", "temperature"
     )
     # Only stored rows of the same days can match, so the rest of the history is not shuffled.
-    table, day = lake.readings(), F.col("timestamp").cast("date")
-    in_reach = table.read().where(is_on(day, days_in(candidates, day)))
+    table = lake.readings()
+    in_reach = on_days(table.read(), "timestamp", days_in(candidates, "timestamp"))
     stored_keys = in_reach.select(*_READING_KEY).distinct()
     winners = latest_per_key(candidates, _READING_KEY, order_by=["ds", "temperature"])
     new = winners.join(stored_keys, _READING_KEY, "left_anti")

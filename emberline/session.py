@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The jobs run on any other session as well."""
+"""The Spark session that the command line uses. The jobs rely on none of its settings."""
 
 from collections.abc import Mapping
 

@@ -140,17 +140,18 @@ class DatedStore(Dataset):
         return schema, {layout.day_of(name): [f"{write}/{name}"] for name in batches}
 
 
-def days_in(rows: DataFrame, day: Column | str) -> list[str]:
-    """The distinct ISO dates of a column. Their number is bounded by the calendar."""
-    distinct = rows.select(day).toDF("day").dropna().distinct().select(F.col("day").cast("string"))
-    return sorted(row.day for row in distinct.collect())
+def days_in(rows: DataFrame, column: Column | str) -> list[str]:
+    """The distinct ISO dates of a column of dates or times; the calendar bounds their number."""
+    days = rows.select(column).toDF("day").select(F.col("day").cast("date")).dropna().distinct()
+    return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
 
 
-def is_on(day: Column, days: Iterable[Day]) -> Column:
-    """Whether a date is one of `days`, in a form that reaches the scan."""
-    return day.isin([F.lit(str(wanted)).cast("date") for wanted in days])
+def is_on(column: str, days: Iterable[Day]) -> Column:
+    """Whether a column's date or time falls on one of `days`. For dates this reaches the scan."""
+    listed = ", ".join(f"DATE {str(day)!r}" for day in days)
+    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
 
 
 def on_days(rows: DataFrame, column: str, days: Iterable[Day] | None) -> DataFrame:
     """The rows of these dates, or all rows for `None`."""
-    return rows if days is None else rows.where(is_on(F.col(column), days))
+    return rows if days is None else rows.where(is_on(column, days))

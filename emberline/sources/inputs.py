@@ -24,9 +24,9 @@ def stream_input(
     A backlog is worked off in micro-batches of about `bytes_per_batch`, each committed alone.
     """
     path = input_path(data_dir, name)
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option(
-        "maxBytesPerTrigger", bytes_per_batch
-    )
+    # By default Spark overlooks a new file that was last changed a week before the newest one.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**options)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"

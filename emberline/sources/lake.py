@@ -84,10 +84,16 @@ class Lake:
         self.table(name).append(stamped, label or self.run_label)
 
     def _core_table(self, name: str) -> Table:
-        origin = self.origin and input_path(self.origin, name)
-        if origin and not Location(self.spark, origin).exists():
-            origin = None
-        return self.table(name).create_if_absent(INPUT_TABLES[name], origin)
+        table = self.table(name)
+        if table.exists():
+            return table
+        if self.origin is None:
+            return table.create_if_absent(INPUT_TABLES[name])
+        if not Location(self.spark, self.origin).exists():
+            raise FileNotFoundError(f"there is no origin folder at {self.origin}")
+        rows = input_path(self.origin, name)
+        has_rows = Location(self.spark, rows).exists()
+        return table.create_if_absent(INPUT_TABLES[name], rows if has_rows else None)
 
 
 def tidy(job: _Job) -> _Job:

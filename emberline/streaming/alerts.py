@@ -34,7 +34,7 @@ def start_alerts(
         days = append_unseen(history, dated, hot.columns)
         seconds = history.read(days).groupBy("sensor_id", "read_at")
         fresh = bursts.pieces(seconds.agg(F.max("temperature").alias("peak_c")))
-        untouched = ~is_on(F.col("started_at").cast("date"), days)
+        untouched = ~is_on("started_at", days)
         pieces.create_if_absent(fresh.schema).rewrite(lambda old: old.where(untouched).union(fresh))
         lake.table(OVERHEAT_ALERTS).replace(
             bursts.stitch(pieces.read()).select(

@@ -51,6 +51,12 @@ def test_reading_an_absent_table_is_an_error(lake):
         lake.table("absent").read()
 
 
+def test_a_misspelt_origin_does_not_start_an_empty_table(lake, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        replace(lake, origin=str(tmp_path / "absent")).customers()
+    assert not lake.table("customers").exists()
+
+
 def test_a_dated_store_cannot_be_misread_as_a_table(spark, lake):
     lake.dated("logs").replace(logs(spark, (MONDAY, 1.0)))
     with pytest.raises(ValueError, match="holds a parquet store by ds, not a table"):
