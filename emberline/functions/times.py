@@ -87,6 +87,11 @@ def logical_date(
     return to_utc(wall_time, utc_offset + starts_at_hour).cast("date")
 
 
+def dates_between(start: Column, end: Column) -> Column:
+    """An array of the dates that the period from the time `start` to the time `end` touches."""
+    return F.sequence(start.cast("date"), end.cast("date"))
+
+
 def shift_date(day: Column, days: int) -> Column:
     """`day` moved by a signed number of calendar days."""
     return F.date_add(day, days)

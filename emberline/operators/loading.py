@@ -23,18 +23,19 @@ def append_rows(table: Table, new: Numbered, run_at: datetime, marks: Marks | No
     The last id handed out is kept with the table, so it is scanned for only once and the id of a
     removed row is never used again.
     """
-    last_id = table.marks().get("last_id")
+    version, last_id = table.version(), table.marks().get("last_id")
     if last_id is None:
         last_id = table.read().agg(F.max("id")).first()[0] or 0
     rows = new.rows.withColumn("id", F.col("row_no") + last_id).drop("row_no")
     marks = {**(marks or {}), "last_id": last_id + new.n_rows}
-    table.append(_with_defaults(table, rows, run_at), marks=marks)
+    table.append(_with_defaults(table, rows, run_at), marks=marks, if_version=version)
 
 
 def insert_unique(table: Table, rows: DataFrame, key: str, run_at: datetime) -> None:
     """Insert rows into a keyed table. One null, repeated or stored key refuses them all."""
+    version = table.version()
     require_new_keys(table.read(), rows, key)
-    table.append(_with_defaults(table, rows, run_at))
+    table.append(_with_defaults(table, rows, run_at), if_version=version)
 
 
 def truncate_reload(table: Table, rows: DataFrame, key: str, run_at: datetime) -> None:

@@ -27,10 +27,10 @@ class Runs:
 
     def find(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """The maximal runs in `rows`, or only those that meet the condition `keep`."""
-        return self.stitch(self.pieces(rows), keep)
+        return self._stitch(self._pieces(rows), F.lit(True) if keep is None else keep)
 
-    def pieces(self, rows: DataFrame) -> DataFrame:
-        """The runs within each slice. They depend on no other slice, so they can be stored."""
+    def _pieces(self, rows: DataFrame) -> DataFrame:
+        """The runs within each slice. A slice's last run has no `next_at` yet."""
         key, time, order = self.timeline.key, self.timeline.time, self.timeline.within_slice()
         marked = self.timeline.sliced(rows).withColumns(
             {"_starts": ~self._continues(order, time, time), "_next": F.lead(time).over(order)}
@@ -45,13 +45,13 @@ class Runs:
         )
         return pieces.withColumn("opens_slice", F.col("_run") == 1).drop("_run")
 
-    def stitch(self, pieces: DataFrame, keep: Column | None = None) -> DataFrame:
+    def _stitch(self, pieces: DataFrame, keep: Column) -> DataFrame:
         """Join the pieces that continue across slices.
 
         Only the first and last piece of a slice can, so only those meet in their key's window.
         The others are final; they stay with their slice, or are dropped early if unwanted.
         """
-        key, keep = self.timeline.key, F.lit(True) if keep is None else keep
+        key = self.timeline.key
         on_edge = F.col("opens_slice") | F.col("next_at").isNull()
         laned = pieces.where(on_edge | keep).withColumn("_lane", F.when(~on_edge, F.col(SLICE)))
         order = Window.partitionBy(key, "_lane").orderBy("started_at")

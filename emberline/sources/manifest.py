@@ -49,7 +49,12 @@ class Dataset:
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
-        return self._current().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many changes have been published."""
+        newest = Location(self.spark, f"{self.root}/_manifests").last_name("*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def schema(self) -> StructType:
         """The columns that the dataset was defined with."""
@@ -84,10 +89,9 @@ class Dataset:
         return current
 
     def _current(self) -> Manifest:
-        newest = Location(self.spark, f"{self.root}/_manifests").last_name("*.json")
-        if newest is None:
+        version = self.version()
+        if version == 0:
             return Manifest()
-        version = int(newest.removesuffix(".json"))
         stored = json.loads(self._manifest_file(version).read_text())
         if stored["kind"] != self.kind:
             raise ValueError(f"{self.root} holds a {stored['kind']}, not a {self.kind}")

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from emberline.errors import ConcurrentWriteError
 from emberline.operators.columns import apply_defaults, no_rows
 from emberline.sources.location import Location
 from emberline.sources.manifest import Dataset, Manifest, Marks
@@ -33,13 +34,21 @@ class Table(Dataset):
         """The rows as they are now. Later changes do not affect the returned frame."""
         return self._scan(self._published())
 
-    def append(self, rows: DataFrame, label: str | None = None, marks: Marks | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        marks: Marks | None = None,
+        if_version: int | None = None,
+    ) -> None:
         """Add rows, copies included. Columns left out are stored as null.
 
         A second append under the same `label` takes the place of the first, which makes it safe
-        to repeat.
+        to repeat. Rows that were checked against a version of the table name it in `if_version`.
         """
         base = self._current()
+        if if_version not in (None, base.version):
+            raise ConcurrentWriteError(f"{self.root} changed after version {if_version}")
         schema, folder = self._write(base, rows)
         self._publish(base, schema, {**base.parts, label or folder: [folder]}, marks)
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.temperature import is_hot
+from emberline.functions.times import add_seconds, dates_between
 from emberline.operators.loading import append_unseen
 from emberline.operators.runs import Runs
 from emberline.plans.sensors.readings import SENSOR_TIMELINE, timed_readings
-from emberline.sources.dated import BY_DAY, is_on
+from emberline.sources.dated import BY_DAY, days_in
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
 from emberline.streaming.runner import MicroBatch, for_each_batch
@@ -16,35 +17,45 @@ from emberline.streaming.runner import MicroBatch, for_each_batch
 OVERHEAT_ALERTS = "overheat_alerts"
 
 
+def find_bursts(hot: DataFrame, max_gap: int) -> DataFrame:
+    """Each sensor's runs of hot readings at most `max_gap` seconds apart, dated by their start."""
+    seconds = hot.groupBy("sensor_id", "read_at").agg(F.max("temperature").alias("peak_c"))
+    bursts = Runs(SENSOR_TIMELINE, peaks=["peak_c"], max_gap=max_gap).find(seconds)
+    return bursts.select(
+        F.col("started_at").cast("date").alias("day"),
+        "sensor_id",
+        "started_at",
+        F.col("ended_at").alias("last_hot_at"),
+        F.col("n_rows").alias("n_times"),
+        "peak_c",
+    )
+
+
 def start_alerts(
     lake: Lake, logs: DataFrame, every: str | None = None, max_gap: int = 900
 ) -> StreamingQuery:
-    """Keep a table of bursts: hot readings of one sensor at most `max_gap` seconds apart.
+    """Keep a table of bursts current, those still open included.
 
-    A late reading can join two alerts, so the hot readings are kept. A micro-batch works out anew
-    the bursts within the days that it touches, and these are then joined across midnight.
+    A late reading can join two alerts, so the hot readings are kept. A micro-batch can change only
+    the alerts that come within `max_gap` of its days, and just those are worked out anew.
     """
-    history, pieces = lake.dated("hot_readings", BY_DAY), lake.table("bursts_within_days")
-    bursts = Runs(SENSOR_TIMELINE, peaks=["peak_c"], max_gap=max_gap)
-    hot = timed_readings(logs.where(is_hot(F.col("temperature"))))
-    hot = hot.select("sensor_id", "read_at", "temperature")
+    history, alerts = lake.dated("hot_readings", BY_DAY), lake.dated(OVERHEAT_ALERTS, BY_DAY)
+    timed = timed_readings(logs.where(is_hot(F.col("temperature"))))
+    hot = timed.select("sensor_id", "read_at", "temperature")
+    reach = dates_between(
+        add_seconds(F.col("started_at"), -max_gap), add_seconds(F.col("last_hot_at"), max_gap)
+    )
 
     def update(batch: MicroBatch) -> None:
         dated = batch.rows.withColumn("day", F.col("read_at").cast("date"))
-        days = append_unseen(history, dated, hot.columns)
-        seconds = history.read(days).groupBy("sensor_id", "read_at")
-        fresh = bursts.pieces(seconds.agg(F.max("temperature").alias("peak_c")))
-        untouched = ~is_on("started_at", days)
-        pieces.create_if_absent(fresh.schema).rewrite(lambda old: old.where(untouched).union(fresh))
-        lake.table(OVERHEAT_ALERTS).replace(
-            bursts.stitch(pieces.read()).select(
-                "sensor_id",
-                "started_at",
-                F.col("ended_at").alias("last_hot_at"),
-                F.col("n_rows").alias("n_times"),
-                "peak_c",
-            )
-        )
+        touched = append_unseen(history, dated, hot.columns)
+        if not alerts.exists():
+            alerts.replace(find_bursts(history.read(), max_gap))
+            return
+        affected = F.arrays_overlap(reach, F.lit(touched).cast("array<date>"))
+        days = {*touched, *days_in(alerts.read().where(affected), F.explode(reach))}
+        renewed = find_bursts(history.read(days), max_gap).where(affected)
+        alerts.replace(alerts.read(days).where(~affected).unionByName(renewed), days)
 
     return for_each_batch(hot, update, lake, OVERHEAT_ALERTS, every)
 
@@ -53,4 +64,4 @@ def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts, open ones included, after the whole feed has streamed in."""
     lake = Lake.trial(spark, data_dir)
     start_alerts(lake, stream_input(spark, data_dir, "sensor_logs")).awaitTermination()
-    return lake.table(OVERHEAT_ALERTS).read()
+    return lake.dated(OVERHEAT_ALERTS, BY_DAY).read().drop("day")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.times import HOUR_SECONDS, add_seconds, seconds_between
+from emberline.functions.times import HOUR_SECONDS, add_seconds, dates_between, seconds_between
 from emberline.plans.credit.results import APPLICATION_TO_RESULT
 from emberline.sources.dated import BY_DAY, days_in
 from emberline.sources.inputs import stream_input
@@ -63,7 +63,7 @@ def start_matching(
 
 def _days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
     """Every date that some row's period from `start` to `end` touches."""
-    return days_in(rows, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+    return days_in(rows, F.explode(dates_between(start, end)))
 
 
 def stream_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:

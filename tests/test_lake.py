@@ -106,6 +106,14 @@ def test_a_rewrite_does_not_overrun_another_writer(spark, lake):
     assert_rows(table.read(), [(0,), (5,)])
 
 
+def test_an_append_can_insist_on_the_version_that_it_was_checked_against(spark, lake):
+    table = lake.customers()
+    checked = table.version()
+    table.append(users(spark, "a"), if_version=checked)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(users(spark, "a"), if_version=checked)
+
+
 def test_a_repeated_run_replaces_only_its_own_report(spark, lake):
     next_run = replace(lake, run_at=datetime(2024, 3, 19))
     for run, number in [(lake, 1), (next_run, 2), (next_run, 3)]:

@@ -64,7 +64,7 @@ CASES = {
         ["sensor_logs"], live_readings.LATEST_READINGS, False, sql.STREAM_LATEST_READINGS_SQL
     ),
     alerts.start_alerts: Case(
-        ["sensor_logs"], alerts.OVERHEAT_ALERTS, False, sql.STREAM_OVERHEAT_ALERTS_SQL
+        ["sensor_logs"], alerts.OVERHEAT_ALERTS, True, sql.STREAM_OVERHEAT_ALERTS_SQL
     ),
     live_credit.start_scoring: Case(
         ["applicants"], live_credit.SCORED_APPLICATIONS, True, sql.STREAM_SCORE_APPLICANTS_SQL
@@ -172,12 +172,25 @@ def test_a_late_reading_joins_two_alerts_of_a_running_stream(lake, feed):
         for rows, lengths in [([first, last], [1, 1]), ([late, first], [3])]:
             feed.deliver("sensor_logs", rows)
             running.processAllAvailable()
-            table = lake.table(alerts.OVERHEAT_ALERTS).read()
+            table = lake.dated(alerts.OVERHEAT_ALERTS, BY_DAY).read()
             assert_rows(table.select("n_times"), [(length,) for length in lengths])
     finally:
         running.stop()
 
 
+def test_alerts_that_last_for_days_are_joined_and_distant_ones_left_alone(lake, feed):
+    week = series("S", "2024-03-01 12:00:00", 900, [110] * 700)
+    others = series("T", "2024-02-28 23:00:00", 900, [120] * 200)
+    others += series("S", "2024-01-01 12:00:00", 1, [130])
+    store, distant = lake.dated(alerts.OVERHEAT_ALERTS, BY_DAY), []
+    for rows in (week[:350] + week[351:] + others, week[350:351], []):
+        feed.deliver("sensor_logs", rows)
+        alerts.start_alerts(lake, feed.stream("sensor_logs")).awaitTermination()
+        distant.append(store.locations(["2024-01-01"]))
+    assert_rows(store.read().select("sensor_id", "n_times"), [("S", 700), ("T", 200), ("S", 1)])
+    assert distant[0] == distant[-1]
+
+
 def test_a_waiting_application_takes_the_earliest_answer_across_midnight(lake, feed):
     def match():
         streams = feed.stream("applicants"), feed.stream("score_updates")
