@@ -8,11 +8,11 @@ def is_spread(scan: DataFrame) -> bool:
     return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition by the unique `key`, unless the scan `is_spread` already.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores, unless the scan `is_spread` already.
 
     Spark sizes splits by compressed bytes, and text bodies compress so well that minutes of
     parsing can fit into one.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if is_spread(scan) else scan.repartition(cores, key)
+    return scan if is_spread(scan) else scan.repartition(cores)

@@ -68,7 +68,7 @@ def answer_requests(lake: Lake, requests: DataFrame) -> DataFrame:
     A request without results is listed once, at position 0.
     """
     accepted = F.col("reason").isNull()
-    scored = score_bodies(spread(requests, "request_id"))
+    scored = score_bodies(spread(requests))
     answered = materialize(scored.withColumn("body", F.when(~accepted, F.col("body"))))
     unsound = F.exists(
         "results", lambda result: result_fault(result["credit_score"], result["grade"]).isNotNull()

@@ -32,7 +32,7 @@ def parse_load_files(files: DataFrame) -> DataFrame:
     """Swap each file's `body` for its typed `records`, or else for the `reason` to refuse it."""
     body, width = F.col("body"), len(CLEAN_READING)
     fields = F.transform(record_lines(body), lambda line: split_fields(line, width))
-    parsed = spread(files, "file_id").withColumn("records", F.transform(fields, _typed_record))
+    parsed = spread(files).withColumn("records", F.transform(fields, _typed_record))
     first_bad = F.array_position(F.transform("records", lambda record: record.isNull()), True)
     reason = F.when(~has_header(body, CLEAN_READING.names), "no header").when(
         first_bad > 0, F.format_string("record %d is invalid", first_bad)

@@ -66,7 +66,7 @@ def mark_overwritten(files: DataFrame) -> DataFrame:
     last = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
     ids = files.select("file_id", F.lit(True).alias("overwritten"))
     overwritten = materialize(ids.join(last, "file_id", "left_anti"))
-    marked = lookup(spread(files, "file_id"), overwritten, ["file_id"], "left")
+    marked = lookup(spread(files), overwritten, ["file_id"], "left")
     return marked.fillna({"overwritten": False})
 
 

@@ -17,7 +17,7 @@ def start_file_ingest(lake: Lake, files: DataFrame, every: str | None = None) ->
     """Append every record of each sound file to the raw table once, with its file and position."""
 
     def ingest(batch: MicroBatch) -> None:
-        accepted = accept_sensor_files(lake, spread(batch.rows, "file_id"), batch.label)
+        accepted = accept_sensor_files(lake, spread(batch.rows), batch.label)
         records = accepted.select("file_id", "ds", F.posexplode("records")).select(
             "file_id", (F.col("pos") + 1).alias("position"), "ds", "col.*"
         )

@@ -194,5 +194,5 @@ def test_packing_bounds_arrays_even_for_copies_and_spells_out_nulls(spark):
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 1000, 1, cores)
-    assert spread(wide, "id") is wide
-    assert spread(spark.range(0, 1000, 1, 1), "id").rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+    assert spread(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == cores
