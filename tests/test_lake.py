@@ -176,7 +176,7 @@ def test_only_unseen_rows_are_appended(spark, lake):
 
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, CSV], ids=lambda f: f.source)
 def test_text_and_numbers_survive_each_format(spark, lake, file_format):
-    texts = [None, " a ", "a\r\nb", "\r", "\n", '"', '\\"', "a\\", "#", "\0", "null", "﻿🔥"]
+    texts = [None, " a ", "a\r\nb", "\r", "\n", '"', '\\"', "a\\", "#", "\0", "null", "\ufeff🔥"]
     numbers = [None, nan, inf, -inf, 0.1 + 0.2, 5e-324, 1e23]
     rows = [(text, text, number, text, MONDAY) for text in texts for number in numbers]
     store = lake.dated("logs", BatchLayout(format=file_format))
