@@ -26,8 +26,11 @@ def split_fields(line: Column, count: int) -> Column:
     with its inner quotes doubled. `from_csv` would mend such lines silently.
     """
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, F.transform(fields, _unquote))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    # Most lines hold no quote, and are cut at their commas without either pattern.
+    has_quote, cut = line.contains('"'), F.split(line, ",")
+    fields = F.when(has_quote, F.when(well_formed, matched)).when(F.size(cut) == count, cut)
+    return F.transform(fields, _unquote)
 
 
 def _unquote(field: Column) -> Column:

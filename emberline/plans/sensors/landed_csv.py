@@ -1,6 +1,8 @@
 """CSV files handed to the load stage, each of which is loaded wholly or not at all."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +48,15 @@ def parse_load_files(files: DataFrame) -> DataFrame:
 
 def _typed_record(fields: Column) -> Column:
     """A line's fields as a clean reading, or null unless each of them is empty or valid."""
-    valid, values = fields.isNotNull(), []
-    for index, name in enumerate(CLEAN_READING.names):
-        value = _FIELD_READERS[name](fields[index])
-        valid &= fields[index].isNull() | value.isNotNull()
-        values.append(value.alias(name))
-    return F.when(valid, F.struct(*values))
+    texts = {name: fields[index] for index, name in enumerate(CLEAN_READING.names)}
+    typed = F.struct(*(_FIELD_READERS[name](text).alias(name) for name, text in texts.items()))
+
+    def is_valid(record: Column) -> Column:
+        passing = (text.isNull() | record[name].isNotNull() for name, text in texts.items())
+        return reduce(and_, passing, fields.isNotNull())
+
+    # Handing the record to a lambda keeps Spark from parsing each field again to check it.
+    return F.get(F.filter(F.array(typed), is_valid), 0)
 
 
 @tidy
