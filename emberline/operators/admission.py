@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import lookup, mark_matches
 from emberline.operators.totals import running_totals
 from emberline.sources.scratch import materialize
 
@@ -53,9 +53,9 @@ def _earliest(claims: DataFrame) -> DataFrame:
 def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
     """The claims of the batches that have no key in common with `winners`."""
     taken = materialize(lookup(claims, winners, ["batch"]).select("key"))
-    settled = lookup(claims, taken, ["key"]).select("batch", F.lit(True).alias("_settled"))
-    marked = lookup(claims, materialize(settled.distinct()), ["batch"], "left")
-    return materialize(marked.where(F.col("_settled").isNull()).drop("_settled"))
+    settled = materialize(lookup(claims, taken, ["key"]).select("batch").distinct())
+    marked = mark_matches(claims, settled, "_settled")
+    return materialize(marked.where(~F.col("_settled")).drop("_settled"))
 
 
 def _settle_in_order(claims: DataFrame) -> DataFrame:

@@ -61,6 +61,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: How = "i
     return _join_around_hot_keys(rows, needed, counts, how)
 
 
+def lookup_unique(rows: DataFrame, table: DataFrame, key: str, how: How = "inner") -> DataFrame:
+    """`lookup` for rows that hold each key once.
+
+    No key can be hot, so the keys are not counted and the rows' other columns are read only once.
+    """
+    entries = F.broadcast(table) if _fits(table) else narrowed(table, rows.select(key))
+    return rows.join(entries, key, how)
+
+
+def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether a row has one of the distinct `keys`. It is false for a null key."""
+    marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
 def _fits(table: DataFrame) -> bool:
     return measured_bytes(table) <= BROADCAST_BYTES
 

@@ -11,7 +11,7 @@ from emberline.operators.admission import outrun_batches
 from emberline.operators.guards import guard_non_empty
 from emberline.operators.keyed import latest_per_key
 from emberline.operators.loading import insert_unique, truncate_reload, upsert_rows
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import lookup, lookup_unique
 from emberline.plans.credit.applications import accept_applications, validate_applications
 from emberline.plans.credit.backfill import backfill_scores
 from emberline.plans.credit.scorers import Scorer, score_by_formula, score_customers
@@ -104,7 +104,7 @@ def merge_applications(
         "created_at",
         F.lit(True).alias("stored"),
     )
-    paired = lookup(_latest_figures(lake, applications), stored, ["user_id"], "left")
+    paired = lookup_unique(_latest_figures(lake, applications), stored, "user_id", "left")
     unchanged = (F.col("income") == F.col("old_income")) & (F.col("loan_amt") == F.col("old_loan"))
     changed = paired.where(fails(unchanged))
     created_at = F.when(F.col("stored").isNull(), time_literal(lake.run_at)).otherwise(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.json_records import json_number, json_string, parse_record_array
 from emberline.functions.temperature import is_normal
 from emberline.functions.times import parse_compact_date
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import lookup_unique
 from emberline.operators.partitioning import spread
 from emberline.plans.sensors.etl import RAW_LAYOUT, Locations, clean_batches
 from emberline.plans.sensors.readings import clean_readings
@@ -66,7 +66,7 @@ def mark_overwritten(files: DataFrame) -> DataFrame:
     last = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
     ids = files.select("file_id", F.lit(True).alias("overwritten"))
     overwritten = materialize(ids.join(last, "file_id", "left_anti"))
-    marked = lookup(spread(files), overwritten, ["file_id"], "left")
+    marked = lookup_unique(spread(files), overwritten, "file_id", "left")
     return marked.fillna({"overwritten": False})
 
 

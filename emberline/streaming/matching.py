@@ -2,7 +2,7 @@
 
 A stream-to-stream outer join needs a watermark, which would drop late rows, and it pairs every
 application of a user with every result in reach. So both streams are filed by day instead, and a
-micro-batch matches anew the days on which it can change an answer.
+micro-batch matches anew only its own users, on the days on which it can change an answer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.times import HOUR_SECONDS, add_seconds, dates_between, seconds_between
+from emberline.operators.lookup import mark_matches, narrowed
 from emberline.plans.credit.results import APPLICATION_TO_RESULT
 from emberline.sources.dated import BY_DAY, days_in
 from emberline.sources.inputs import stream_input
@@ -38,29 +39,46 @@ def start_matching(
         allowMissingColumns=True,
     )
 
+    def answers_in_reach(waiting: DataFrame) -> DataFrame:
+        days = _days_between(waiting, submitted_at, add_seconds(submitted_at, max_wait))
+        return answers.read(days).select(*_RESULT)
+
     def match(batch: MicroBatch) -> None:
         arrived = materialize(batch.rows)
         if not batch.is_in(answers):
             new_answers = arrived.where(scored_at.isNotNull()).select(*_RESULT)
             answers.append(new_answers.withColumn("day", scored_at.cast("date")), batch.mark)
 
-        # An application changes its own day, and a result the days of those that it can answer.
-        earliest = F.coalesce(submitted_at, add_seconds(scored_at, -max_wait))
         waiting = arrived.where(submitted_at.isNotNull()).select(*_APPLICATION)
-        if matches.exists():
-            touched = _days_between(arrived, earliest, F.coalesce(submitted_at, scored_at))
-            waiting = waiting.union(matches.read(touched).select(*_APPLICATION))
+        if not matches.exists():
+            matches.replace(_with_first_answer(waiting, answers_in_reach(waiting), max_wait))
+            return
 
-        in_reach = _days_between(waiting, submitted_at, add_seconds(submitted_at, max_wait))
-        matched = APPLICATION_TO_RESULT.first_within(
-            waiting.distinct(), answers.read(in_reach).select(*_RESULT), max_wait
-        )
-        timed = matched.withColumn("wait_seconds", seconds_between(submitted_at, scored_at))
-        matches.replace(timed.withColumn("day", submitted_at.cast("date")))
+        # An application changes its own day, and a result the days of those that it can answer.
+        earliest = F.coalesce(submitted_at, add_seconds(scored_at, -max_wait))
+        touched = _days_between(arrived, earliest, F.coalesce(submitted_at, scored_at))
+        users = materialize(arrived.select("user_id").distinct())
+        stored = mark_matches(matches.read(touched), users, "active")
+        # Applications without a user are never answered, but may have been delivered again.
+        reopened = F.col("active") | F.col("user_id").isNull()
+        waiting = waiting.unionByName(stored.where(reopened).select(*_APPLICATION))
+        renewed = _with_first_answer(waiting, narrowed(answers_in_reach(waiting), users), max_wait)
+        matches.replace(renewed.unionByName(stored.where(~reopened).drop("active")))
 
     return for_each_batch(events, match, lake, MATCHES, every)
 
 
+def _with_first_answer(waiting: DataFrame, answers: DataFrame, max_wait: int) -> DataFrame:
+    """Each application once, with its answer and waiting time, dated by its submission."""
+    submitted_at = F.col("submitted_at")
+    return APPLICATION_TO_RESULT.first_within(waiting.distinct(), answers, max_wait).withColumns(
+        {
+            "wait_seconds": seconds_between(submitted_at, F.col("scored_at")),
+            "day": submitted_at.cast("date"),
+        }
+    )
+
+
 def _days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
     """Every date that some row's period from `start` to `end` touches."""
     return days_in(rows, F.explode(dates_between(start, end)))

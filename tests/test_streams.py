@@ -203,3 +203,15 @@ def test_a_waiting_application_takes_the_earliest_answer_across_midnight(lake, f
     for update_id, (time, expected) in enumerate(answers):
         feed.deliver("score_updates", [(update_id, "C001", 500, None, at(f"2024-03-05 {time}"))])
         assert_rows(match(), [expected])
+
+
+def test_a_late_answer_leaves_other_users_matches_and_doubles_no_application(lake, feed):
+    noon, later = at("2024-03-04 12:00:00"), at("2024-03-04 12:01:00")
+    submitted = [(n, 1, user, None, None, noon) for n, user in enumerate([None, "A", "B", "C"])]
+    for applications, answer in [(submitted, (7, "A")), (submitted[:1], (8, "B"))]:
+        feed.deliver("applicants", applications)
+        feed.deliver("score_updates", [(*answer, 500, "C", later)])
+        streams = feed.stream("applicants"), feed.stream("score_updates")
+        matching.start_matching(lake, *streams).awaitTermination()
+    matches = lake.dated(matching.MATCHES, BY_DAY).read().select("application_id", "update_id")
+    assert_rows(matches, [(0, None), (1, 7), (2, 8), (3, None)])

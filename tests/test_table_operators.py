@@ -23,6 +23,7 @@ from emberline.operators.statistics import histogram, median_and_spread
 from emberline.operators.totals import running_totals
 from emberline.operators.validation import required, validate_records
 from emberline.schemas import SCORE_REQUEST
+from emberline.sources.scratch import materialize
 from tests.support import by_hand
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.tables import frame
@@ -45,6 +46,22 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, as_if_large, monkey
     assert "hashpartitioning" not in plan_of(found)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_with_unique_keys_are_read_once_for_a_large_lookup(spark, as_if_large, how):
+    rows = materialize(spark.range(100).withColumn("body", F.lit("text")))
+    table = spark.range(50, 500).withColumn("square", F.col("id") * F.col("id"))
+    found = lookup.lookup_unique(rows, table, "id", how)
+    assert plan_of(found).count("ReadSchema") == 1 and "Broadcast" not in plan_of(found)
+    assert_rows(found, rows_of(rows.join(table, "id", how)))
+
+
+def test_marking_keeps_every_row_and_never_marks_a_null_key(spark, as_if_large):
+    expected = [("hot", True)] * 50 + [(None, False)] * 50 + [("a", True), ("b", False)]
+    rows = frame(spark, [row[:1] for row in expected], "key string")
+    keys = frame(spark, [("hot",), ("a",), ("unused",), (None,)], "key string")
+    assert_rows(lookup.mark_matches(rows, keys, "found"), expected)
+
+
 def test_a_table_is_measured_by_its_texts_too(spark):
     table = spark.range(10).withColumn("text", F.repeat(F.lit("한"), 1000))
     assert 30_000 < lookup.measured_bytes(table) < 31_000
