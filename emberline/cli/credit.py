@@ -1,6 +1,6 @@
 """Commands for the credit jobs."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from emberline.cli.options import Commands, Run, data, database, lake, on_empty, option, scorer
 from emberline.plans.credit import applications, backfill, onboarding, request_bodies, results
@@ -9,6 +9,10 @@ from emberline.plans.models import default_risk
 
 command = Commands()
 
+test_from = option(
+    "--test-from", type=date.fromisoformat, required=True, help="first day of the held-out loans"
+)
+
 
 @command(data, lake, option("--strict", action="store_true", help="fail on one invalid row"))
 def validate_applications(run: Run) -> None:
@@ -40,6 +44,12 @@ def backfill_scores(run: Run) -> None:
     backfill.backfill_scores(run.lake, run.scorer, run.args.on_empty)
 
 
+@command(data, lake, test_from)
+def train_default_model(run: Run) -> None:
+    """Fit the default model to earlier loans, save it, and report its quality on later ones."""
+    default_risk.train_and_test(run.lake, run.read("loan_outcomes"), run.args.test_from)
+
+
 @command(data, lake)
 def backfill_with_model(run: Run) -> None:
     """Fit the default model to past loans, and score the unscored customers with it."""
@@ -75,6 +85,12 @@ def answer_requests(run: Run) -> None:
     request_bodies.answer_requests(run.lake, run.read("score_requests"))
 
 
+@command(lake, option("--max-records", type=int, default=500, help="records per request"))
+def compose_requests(run: Run) -> None:
+    """Pack the unscored customers into JSON request bodies for an outside scorer."""
+    request_bodies.compose_requests(run.lake, run.args.max_records)
+
+
 @command(data, database)
 def sql_reload_customers(run: Run) -> None:
     """Replace a SQL database's customers with those of the input."""

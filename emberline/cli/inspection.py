@@ -1,6 +1,7 @@
-"""Commands that show or export results."""
+"""Commands that show or export results, and that look after a lake."""
 
 import inspect
+import json
 import pkgutil
 from argparse import Action, ArgumentParser
 from collections.abc import Callable
@@ -9,11 +10,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import plans, streaming
-from emberline.cli.options import Commands, Run, data, lake, option
+from emberline.cli.options import Commands, Run, data, dates, lake, option
+from emberline.plans.inventory import dataset_names, open_dataset
+from emberline.sources.dated import DatedStore
 
 command = Commands()
 
 output = option("--output", help="new Parquet folder for all rows; default: show a few")
+table = option("table", help="a name that list-tables prints, such as customers")
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -48,10 +52,33 @@ def query(run: Run) -> None:
     _deliver(find_queries()[run.args.name](run.spark, run.args.data), run.args.output)
 
 
-@command(option("table", choices=["customers", "sensor_readings"]), lake, output)
+@command(lake)
+def list_tables(run: Run) -> None:
+    """List what a lake holds as JSON lines, with the folders that a retention job can reclaim."""
+    for name in dataset_names(run.lake):
+        dataset = open_dataset(run.lake, name)
+        entry = {
+            "name": name,
+            "kind": dataset.kind,
+            "version": dataset.version(),
+            "superseded": dataset.superseded_folders(),
+        }
+        print(json.dumps(entry))
+
+
+@command(table, lake, dates, output)
 def show(run: Run) -> None:
-    """Show or export the current rows of a lake's main tables."""
-    _deliver(run.lake.table(run.args.table).read(), run.args.output)
+    """Show or export the current rows of any table, quarantine, report or dated store."""
+    dataset = open_dataset(run.lake, run.args.table)
+    if run.days and not isinstance(dataset, DatedStore):
+        raise ValueError(f"{run.args.table} is not filed by date")
+    _deliver(dataset.read(run.days) if run.days else dataset.read(), run.args.output)
+
+
+@command(table, lake)
+def compact(run: Run) -> None:
+    """Merge the small files that appends have left. Run it while nothing else writes there."""
+    open_dataset(run.lake, run.args.table).compact()
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

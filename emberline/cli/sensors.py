@@ -1,9 +1,10 @@
 """Commands for the sensor jobs. Those that hand files on print the locations as JSON."""
 
 import json
+from datetime import datetime
 
 from emberline.cli.options import Commands, Run, data, database, dates, lake, on_empty, option
-from emberline.plans.models import anomalies
+from emberline.plans.models import anomalies, forecast
 from emberline.plans.sensors import (
     batches,
     daily,
@@ -21,6 +22,9 @@ command = Commands()
 
 again = option("--again", action="store_true", help="also append dates that were loaded before")
 location = option("location", help="folder of delivered files, or a .parquet table of them")
+test_from = option(
+    "--test-from", type=datetime.fromisoformat, required=True, help="first held-out wall-clock hour"
+)
 
 
 @command(data, lake, dates, again, on_empty)
@@ -57,6 +61,14 @@ def transform_files(run: Run) -> None:
     print(json.dumps(landed_json.transform_landed_files(run.lake, files)))
 
 
+@command(location, lake)
+def audit_files(run: Run) -> None:
+    """Report which delivered JSON files are sound, empty, malformed, misnamed or overwritten."""
+    files = read_landed_files(run.spark, run.args.location)
+    verdicts = landed_json.audit_sensor_files(files)
+    run.lake.report("audited_files", files.select("file_id", "path").join(verdicts, "file_id"))
+
+
 @command(location, lake)
 def load_files(run: Run) -> None:
     """Append delivered CSV files to the readings table."""
@@ -113,6 +125,13 @@ def flag_anomalies(run: Run) -> None:
     run.lake.report("anomalies", anomalies.flag_anomalies(run.lake, logs))
 
 
+@command(data, lake, test_from)
+def forecast_temperatures(run: Run) -> None:
+    """Learn from earlier hours, and report each later hour's forecast and the overall error."""
+    forecasts = forecast.train_and_forecast(run.lake, run.read("sensor_logs"), run.args.test_from)
+    run.lake.report("forecasts", forecasts)
+
+
 @command(lake, dates, database)
 def sql_load_readings(run: Run) -> None:
     """Append CSV batches to a SQL database's readings table."""

@@ -15,6 +15,8 @@ from emberline.sources.dated import BatchLayout, DatedStore, Day, days_in, on_da
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import Lake
 
+BY_EVENT_DATE = BatchLayout("event_ds")
+
 
 def store_batches(lake: Lake, logs: DataFrame, days: Sequence[Day] | None = None) -> DatedStore:
     """Store the readings of these dates, or of all, as one Parquet batch per date.
@@ -106,7 +108,7 @@ def refile_by_event_date(lake: Lake, logs: DataFrame) -> DatedStore:
     refiled = logs.withColumn("event_ds", event_ds).select(
         "event_ds", "ds", F.datediff("ds", "event_ds").alias("days_late"), *RAW_READING.names
     )
-    store = lake.dated("refiled_readings", BatchLayout("event_ds"))
+    store = lake.dated("refiled_readings", BY_EVENT_DATE)
     store.replace(refiled, store.days())
     return store
 

@@ -124,6 +124,14 @@ class DatedStore(Dataset):
         grown = {day: [*base.parts.get(day, []), *folders] for day, folders in written.items()}
         self._publish(base, schema, {**base.parts, **grown}, marks)
 
+    def compact(self) -> None:
+        """Merge the files of each date that was appended to. Other dates are not touched."""
+        base = self._published()
+        scattered = [day for day, folders in base.parts.items() if len(folders) > 1]
+        if scattered:
+            schema, written = self._write(base, self.read(scattered), clustered=False)
+            self._publish(base, schema, {**base.parts, **written})
+
     def _write(
         self, base: Manifest, rows: DataFrame, clustered: bool
     ) -> tuple[StructType, dict[str, list[str]]]:

@@ -56,6 +56,11 @@ class Dataset:
         newest = Location(self.spark, f"{self.root}/_manifests").last_name("*.json")
         return int(newest.removesuffix(".json")) if newest else 0
 
+    def stored_kind(self) -> str | None:
+        """The `kind` of what is published here, if anything is."""
+        version = self.version()
+        return json.loads(self._manifest_file(version).read_text())["kind"] if version else None
+
     def schema(self) -> StructType:
         """The columns that the dataset was defined with."""
         return self._published().schema

@@ -64,6 +64,20 @@ class Table(Dataset):
         schema, folder = self._write(base, change(self._scan(base)))
         self._publish(base, schema, {folder: [folder]})
 
+    def compact(self) -> None:
+        """Merge the files of earlier appends, which can then no longer be repeated by label.
+
+        The origin is left alone, and so is the newest append, which a stream may yet replay.
+        """
+        base = self._published()
+        labels = [label for label in base.parts if label != _ORIGIN][:-1]
+        if len(labels) < 2:
+            return
+        earlier = Manifest(schema=base.schema, parts={label: base.parts[label] for label in labels})
+        schema, folder = self._write(base, self._scan(earlier).hint("rebalance"))
+        kept = {label: part for label, part in base.parts.items() if label not in earlier.parts}
+        self._publish(base, schema, {folder: [folder], **kept})
+
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
         base = self._current()

@@ -77,15 +77,18 @@ def test_a_missing_file_is_found_and_repaired_once(run, lake, tmp_path):
         ("refile-readings DATA LAKE", "refiled_readings"),
         ("refresh-summary DATA LAKE", "daily_summary"),
         ("flag-anomalies DATA LAKE", "reports/anomalies"),
+        ("forecast-temperatures DATA LAKE --test-from 2024-03-05", "reports/forecast_quality"),
         ("validate-applications DATA LAKE", "valid_applications"),
         ("insert-scores DATA LAKE --seed 7", "reports/refused_batches"),
         ("upsert-customers DATA LAKE", "quarantine/applications"),
         ("reload-customers DATA LAKE", "customers"),
+        ("train-default-model DATA LAKE --test-from 2023-09-01", "reports/default_model_quality"),
         ("backfill-with-model DATA LAKE", "models/default_risk"),
         ("renew-scores DATA LAKE --days 30", "score_renewals"),
         ("apply-results DATA LAKE --screen", "quarantine/score_updates"),
         ("write-score-history DATA LAKE", "score_history"),
         ("answer-requests DATA LAKE", "score_responses"),
+        ("compose-requests LAKE --max-records 2", "request_bodies"),
         ("stream matching DATA LAKE", "application_matches"),
     ],
 )
@@ -100,6 +103,32 @@ def test_a_backfilled_table_can_be_exported(spark, run, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), CREDIT_SCORE_BACKFILL_SQL, odd_dir)
 
 
+def test_an_audit_names_each_file(run, lake, tmp_path):
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json/sensor_data_20240301.json").write_text("[]")
+    run(f"audit-files {tmp_path}/json LAKE")
+    [audited] = lake.table("reports/audited_files").read().collect()
+    assert audited.path.endswith("sensor_data_20240301.json") and audited.verdict == "empty"
+
+
+def test_whatever_a_lake_holds_can_be_listed_compacted_and_shown(spark, run, lake):
+    for number in range(3):
+        lake.quarantine("numbers", spark.range(700 + number, 701 + number, 1, 1), str(number))
+    run("extract DATA LAKE --date 2024-02-28")
+    run("compact quarantine/numbers LAKE")
+    listed = [json.loads(line) for line in run("list-tables LAKE").splitlines()]
+    superseded = {entry["name"]: len(entry["superseded"]) for entry in listed}
+    assert superseded == {"quarantine/numbers": 2, "raw_batches": 0}
+
+    assert "701" in run("show quarantine/numbers LAKE")
+    assert "2024-02-28" in run("show raw_batches LAKE")
+    assert "2024-02-28" not in run("show raw_batches LAKE --date 2024-02-29")
+    with pytest.raises(ValueError, match="not filed by date"):
+        run("show quarantine/numbers LAKE --date 2024-02-28")
+    with pytest.raises(FileNotFoundError):
+        run("show custmers LAKE")
+
+
 def test_the_database_commands(spark, run, odd_dir):
     run("extract DATA LAKE")
     run("transform LAKE")

@@ -121,6 +121,29 @@ def test_a_repeated_run_replaces_only_its_own_report(spark, lake):
     assert_rows(lake.table("reports/numbers").read(), [(1, lake.run_at), (3, next_run.run_at)])
 
 
+def test_compacting_keeps_rows_marks_and_the_last_append_repeatable(spark, lake):
+    table = lake.table("users")
+    for number, key in enumerate("aabc"):
+        table.append(users(spark, key), label=str(number), marks={"last": number})
+    table.compact()
+    table.append(users(spark, "c"), label="3")
+    assert_rows(table.read(), [(key, 700) for key in "aabc"])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    before = files_under(table.root)
+    table.compact()
+    assert files_under(table.root) == before and table.marks() == {"last": 3}
+
+
+def test_compacting_a_dated_store_rewrites_only_the_dates_that_grew(spark, lake):
+    store, entries = lake.dated("logs"), [(MONDAY, 1.0), (TUESDAY, 2.0), (TUESDAY, 2.0)]
+    store.append(logs(spark, *entries[:2]))
+    store.append(logs(spark, *entries[2:]))
+    monday = store.locations([MONDAY])
+    store.compact()
+    assert_rows(store.read().select("ds", "temperature"), entries)
+    assert store.locations([MONDAY]) == monday and len(store.read([TUESDAY]).inputFiles()) == 1
+
+
 def test_the_id_of_a_removed_row_is_not_used_again(spark, lake):
     table, rows = lake.readings(), frame(spark, [("S",)] * 2, "sensor_id string")
     append_rows(table, assign_identity(rows), lake.run_at)
