@@ -11,7 +11,7 @@ from emberline.operators.admission import outrun_batches
 from emberline.operators.guards import guard_non_empty
 from emberline.operators.keyed import latest_per_key
 from emberline.operators.loading import insert_unique, truncate_reload, upsert_rows
-from emberline.operators.lookup import lookup, lookup_unique
+from emberline.operators.lookup import lookup, lookup_unique, mark_matches
 from emberline.plans.credit.applications import accept_applications, validate_applications
 from emberline.plans.credit.backfill import backfill_scores
 from emberline.plans.credit.scorers import Scorer, score_by_formula, score_customers
@@ -138,14 +138,14 @@ def _keys_by_batch(applications: DataFrame) -> DataFrame:
 
 
 def _faults_by_batch(keys: DataFrame, customers: DataFrame) -> DataFrame:
-    stored = customers.select("user_id", F.lit(True).alias("stored"))
-    marked, keyless = lookup(keys, stored, ["user_id"], "left"), F.col("user_id").isNull()
+    marked = mark_matches(keys, customers.select("user_id"), "stored")
+    keyless = F.col("user_id").isNull()
     return marked.groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.when(keyless, F.col("n_rows")).otherwise(0)).alias("n_null_keys"),
         F.count("user_id").alias("n_keys"),
         F.count_if(~keyless & (F.col("n_rows") > 1)).alias("n_repeated_keys"),
-        F.count("stored").alias("n_stored_keys"),
+        F.count_if("stored").alias("n_stored_keys"),
         F.bool_and("valid").alias("valid"),
     )
 
