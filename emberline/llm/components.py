@@ -1,0 +1,60 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberline.llm.blocks import scramble
+from emberline.operators.lookup import lookup
+from emberline.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
+    """`node` and `root` for every end of the stored `links` (`a`, `b`); a root names a component.
+
+    Each pass deals the nodes out with their links, merges what is connected within a share, and
+    links the merged nodes anew. That removes a constant part of the nodes, so even a long chain
+    takes a logarithmic number of passes. A node's own links must fit a task.
+    """
+    merges = []
+    while count := links.count():
+        merged = materialize(_merge_within_shares(links, ceil(count / links_per_task), len(merges)))
+        merges.append(merged)
+        for end in ("a", "b"):
+            links = lookup(links, merged.toDF(end, "root"), [end])
+            links = links.withColumn(end, F.col("root")).drop("root")
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    roots = merges.pop() if merges else links.toDF("node", "root")
+    for merged in reversed(merges):
+        joined = lookup(merged.toDF("node", "via"), roots.toDF("via", "root"), ["via"], "left")
+        roots = materialize(joined.select("node", F.coalesce("root", "via").alias("root")))
+    return roots
+
+
+def _merge_within_shares(links: DataFrame, shares: int, seed: int) -> DataFrame:
+    def merge(share: pa.Table) -> pa.Table:
+        ends = np.concatenate([share["a"].to_numpy(), share["b"].to_numpy()])
+        # Nodes are numbered in a random order that all shares agree on; the lowest one wins.
+        _, first, numbers = np.unique(scramble(ends ^ seed), return_index=True, return_inverse=True)
+        own, other = np.split(numbers, 2)
+        nodes, lowest = ends[first], _lowest_reachable(own, other, len(first))
+        own = np.unique(own)
+        return pa.table({"node": nodes[own], "root": nodes[lowest[own]]})
+
+    both_ways = links.select("a", "b").union(links.select("b", "a"))
+    dealt = both_ways.withColumn("share", F.pmod(F.xxhash64("a", F.lit(seed)), F.lit(shares)))
+    return dealt.groupBy("share").applyInArrow(merge, "node long, root long")
+
+
+def _lowest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    parent = np.arange(count)
+    while (apart := parent[left] != parent[right]).any():
+        left, right = parent[left[apart]], parent[right[apart]]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != (above := parent[parent])).any():
+            parent = above
+    return parent
