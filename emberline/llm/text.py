@@ -39,6 +39,17 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def windows(words: Column, width: int) -> Column:
+    """A struct of `width` words from each word on, with nulls where the text has ended."""
+    tails = (F.slice(words, skip + 1, F.size(words)) for skip in range(width))
+    return F.arrays_zip(*tails)
+
+
+def phrase(window: Column, width: int) -> Column:
+    """The first `width` words of one of the `windows`, joined by spaces."""
+    return F.concat_ws(" ", *(window[str(place)] for place in range(width)))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums, maxima or the like of an array, by doubling, in n log n steps."""
 
