@@ -1,12 +1,21 @@
 """Each corpus operator applied to its whole table, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.credentials import STRONG_KINDS, find_secrets
+from emberline.llm.decontamination import find_leaks
 from emberline.llm.language import identify_languages, learn_prototypes
+from emberline.llm.main_text import extract_main_text
 from emberline.llm.pieces import encode_documents, load_model
+from emberline.llm.pii import KINDS, find_personal_data
+from emberline.llm.quality import judge_quality
 from emberline.llm.simhash import near_duplicate_classes
+from emberline.llm.spans import listed
 from emberline.llm.tables import read_corpus, tokenizer_file
+from emberline.llm.text import named
 from emberline.llm.token_counts import count_tokens, load_tokenizer
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -14,18 +23,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 
-def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, and whether they decode to its text."""
-    docs = read_corpus(spark, data_dir, "documents")
-    return encode_documents(docs, load_model(tokenizer_file(PIECE_MODEL)))
-
-
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bytes and tokens, and whether it is longer than the context."""
-    docs = read_corpus(spark, data_dir, "documents")
-    counts = count_tokens(docs, load_tokenizer(tokenizer_file(BYTE_TOKENIZER)))
-    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length, and how much text around it was removed."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    length = F.length("text").cast("long").alias("n_chars")
+    removed = ["n_boilerplate_chars", "n_furniture_chars"]
+    return texts.select("page_id", "url", "text", length, *removed)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,53 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it is kept under the cutoffs of its language."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return judge_quality(docs, read_corpus(spark, data_dir, "labels"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near copies."""
     classes = near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those found by rule."""
+    return _span_report(find_personal_data(read_corpus(spark, data_dir, "documents")), KINDS)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of secrets, with counts and a digest of the strong ones."""
+    return _span_report(find_secrets(read_corpus(spark, data_dir, "documents")), STRONG_KINDS)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than the context."""
+    docs = read_corpus(spark, data_dir, "documents")
+    counts = count_tokens(docs, load_tokenizer(tokenizer_file(BYTE_TOKENIZER)))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return encode_documents(docs, load_model(tokenizer_file(PIECE_MODEL)))
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    rows = found.withColumn("base", F.filter("spans", lambda span: ~span["inferred"]))
+    lists = named(base_sha256=F.sha2(listed(F.col("base")), 256), spans=listed(F.col("spans")))
+    return rows.select("doc_id", *map(count, kinds), *lists)

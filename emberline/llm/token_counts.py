@@ -120,7 +120,8 @@ def _encode_chunks(
     rows: DataFrame, tokenizer: ByteTokenizer, stride: int, overlap: int
 ) -> DataFrame:
     """Cut each text every `stride` bytes, spread the chunks out, and encode them with offsets."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - overlap - 1, F.lit(0)), F.lit(stride))
+    last_start = F.greatest(F.col("n_bytes") - overlap - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_start, F.lit(stride))
     raw = rows.withColumn("text", F.col("text").cast("binary")).withColumn("at", F.explode(starts))
     chunk = F.substring("text", (F.col("at") + 1).cast("int"), F.lit(stride + overlap))
     chunks = raw.withColumn("text", chunk).repartition("doc_id", "key", "at")
