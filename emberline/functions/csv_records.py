@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LINE_END = r"\r?\n"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def has_header(body: Column, names: Sequence[str]) -> Column:
@@ -22,8 +22,8 @@ def record_lines(body: Column) -> Column:
 def split_fields(line: Column, count: int) -> Column:
     """The unquoted fields of `line`, with null for empty ones.
 
-    Null unless the line has exactly `count` fields, each either free of quotes or wholly quoted
-    with its inner quotes doubled. `from_csv` would mend such lines silently.
+    Null unless the line has exactly `count` fields, each either wholly quoted with its inner
+    quotes doubled, or not begun by a quote. `from_csv` would mend other lines silently.
     """
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
     matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

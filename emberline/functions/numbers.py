@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _WHOLE_NUMBER = r"\A[+-]?\d+(?:\.0+)?\z"
+_SCIENTIFIC = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+_LONG_DIGITS = 19
 _LARGEST_EXACT_INTEGER = 2.0**53
 _HALF_PRECISION_SPLITTER = 2.0**27 + 1
 
@@ -17,6 +19,16 @@ def parse_whole_number(text: Column, as_type: str = "int") -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(as_type))
 
 
+def parse_whole_scientific(text: Column) -> Column:
+    """The number in `text`, such as `5e3` or `50.00e+2`, if it is exactly a 64-bit integer."""
+    sign, whole, fraction, power = (F.regexp_extract(text, _SCIENTIFIC, n) for n in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("long")
+    zeros = exponent + F.length(whole) - F.length(digits)
+    padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("long")
+    return F.when((whole != "") & (digits == ""), 0).when(zeros.between(0, _LONG_DIGITS), padded)
+
+
 def parse_decimal(text: Column) -> Column:
     """The decimal number in `text`, which may have an exponent. Null for `NaN` and other words."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -8,6 +8,7 @@ from emberline.functions.draws import DEFAULT_SEED
 from emberline.functions.json_records import (
     json_string,
     json_whole_number,
+    parse_number_texts,
     parse_record_array,
     write_record_array,
 )
@@ -22,11 +23,7 @@ from emberline.sources.lake import Lake, tidy
 from emberline.sources.scratch import materialize
 from emberline.sources.table import Table
 
-_FIELD_READERS = {
-    "user_id": json_string,
-    "income": json_whole_number,
-    "loan_amt": json_whole_number,
-}
+_AMOUNTS = ["income", "loan_amt"]
 
 
 def score_bodies(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,11 +33,12 @@ def score_bodies(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     is shuffled.
     """
 
-    def typed(record: Column) -> Column:
-        return F.struct(*(read(record[name]).alias(name) for name, read in _FIELD_READERS.items()))
+    def typed(record: Column, spelled: Column) -> Column:
+        amounts = (json_whole_number(record[name], spelled[name]).alias(name) for name in _AMOUNTS)
+        return F.struct(json_string(record["user_id"]).alias("user_id"), *amounts)
 
     def fault(record: Column, index: Column) -> Column:
-        field = F.coalesce(*(F.when(record[name].isNull(), name) for name in _FIELD_READERS))
+        field = F.coalesce(*(F.when(record[name].isNull(), name) for name in SCORE_REQUEST.names))
         return F.concat(F.lit("invalid "), field, F.lit(" in record "), (index + 1).cast("string"))
 
     def scored(record: Column) -> Column:
@@ -50,7 +48,8 @@ def score_bodies(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     def graded(result: Column) -> Column:
         return result.withField("grade", grade_band(result["credit_score"]))
 
-    records = F.transform(parse_record_array(F.col("body"), SCORE_REQUEST.names), typed)
+    parsed = parse_record_array(F.col("body"), SCORE_REQUEST.names)
+    records = F.zip_with(parsed, parse_number_texts(F.col("body"), _AMOUNTS), typed)
     first_fault = F.get(F.array_compact(F.transform("records", fault)), 0)
     reason = F.when(F.col("records").isNull(), "not a JSON array of objects").otherwise(first_fault)
     results = F.when(F.col("reason").isNull(), F.transform(F.transform("records", scored), graded))

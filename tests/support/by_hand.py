@@ -103,6 +103,13 @@ def transformed(files):
             yield ds, sensor or None, exact_time(time), celsius, status or None, celsius * 1.8 + 32
 
 
+def loaded_deliveries(files):
+    for file in files:
+        for _, sensor, time, celsius, _, fahrenheit in transformed([file]):
+            if len(sensor or "") <= 50:
+                yield sensor, time, narrowed(celsius), narrowed(fahrenheit), RUN_AT
+
+
 def csv_records(body):
     """A CSV file's readings as they would be stored, or None if it must be refused."""
     header, *lines = re.split(r"\r?\n", body)

@@ -1,8 +1,10 @@
 """Hand-made input tables. Every id, amount and broken text here is made up for the tests."""
 
 import json
+import random
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import count
 from math import inf, nan
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberline.schemas import INPUT_TABLES
+from emberline.sources.inputs import stream_input
 
 at = datetime.fromisoformat
 
@@ -115,6 +118,8 @@ def _sensor_files() -> list[tuple]:
     bodies += [one[:-1] + end for end in (",]", ",1]", ",null]", ",[]]", ',""]')]
     bodies += ['[{"temperature": NaN}]', "[{'temperature': 1}]", '[{"temperature": 01}]']
     bodies += ['[{"temperature": 120, "temperature": 2.5e1}]', '[{"status": "a\nb"}]']
+    bodies += ['[{"temperature": 1, "status": {"a": 1, "a": 2}}]', '[]], "items": [[{}], [{}]']
+    bodies += ['[{"temperature": 1, "_seal": {}, "fault": 1}]']
     files = [(f"line_{index}/sensor_data_20240301.json", body) for index, body in enumerate(bodies)]
     names = ["sensor_data_20240229.json", "sensor_data_20240230.json", "Sensor_data_20240301.json"]
     names += ["a/sensor_data_20240301.json.tmp", "a/xsensor_data_20240301.json", ""]
@@ -129,7 +134,7 @@ def _load_files() -> list[tuple]:
     twice = "SENSOR_3,2024-02-12 12:00:00,25.03,on,77.054"
     never = '"a,""b""",2024-03-10 02:30:00,-1.5e1,"",.5'
     good = [[once], [twice], [twice, twice], [never], [once, never]]
-    good += [[",,,,"], [f"{FIFTY},,+7.,\r,1"]]
+    good += [[",,,,"], [f"{FIFTY},,+7.,\r,1"], ['a"",,1,5" probe,2']]
     bad = ["a,,1,on", "a,,1,on,2,3", f"{TOO_LONG},,1,on,2", "a,2024-02-30 00:00:00,1,on,2", " "]
     bad += ["a,,NaN,on,2", "a,,1,on, 2", 'a,,"1,5",on,2', '"a"b,,1,on,2', 'a,,1,"x\ny",2']
     bad += ["a,,1d,,"]
@@ -183,6 +188,8 @@ def _score_requests() -> list[tuple]:
     amounts = ["5000", "5000.0", "5e3", "-1", '"+5000.00"', str(2**63 - 1), str(-(2**63)), "-0"]
     amounts += [str(2**63), "1e19", "5000.5", "55e-1", '"5e3"', '" 1"', '""', "true", "null", "[1]"]
     amounts += ["9007199254740993.0", "5000.0000000000000001", "1e999"]
+    amounts += ["1e-400", f"5000.{'0' * 39}1", f"5000.{'0' * 40}", "-0.0e99", "0.005E+3", "50e-1"]
+    amounts += [f"{sign}9.22337203685477580{last}e18" for sign in ("", "-") for last in "789"]
     good = '{"user_id": "C001", "income": 5000, "loan_amt": 1, "memo": {"income": "x"}}'
     bodies = [f'[{good}, {{"user_id": "", "income": {text}, "loan_amt": 1}}]' for text in amounts]
     bodies += [None, "[]", good, f"[{good}", f"[{good}, null]", f"[\n{good},\n{good}\n]"]
@@ -230,3 +237,26 @@ ODD_ROWS = {
     "score_updates": _score_updates(),
     "loan_outcomes": _loan_outcomes(),
 }
+
+
+class Feed:
+    """Input tables that grow by one file per delivery."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.numbers = spark, folder, count()
+        for name in INPUT_TABLES:
+            Path(folder, f"{name}.parquet").mkdir(parents=True)
+
+    def deliver(self, name, rows):
+        file = Path(self.folder, f"{name}.parquet", f"{next(self.numbers)}.parquet")
+        # A running stream must not see a file before it is complete.
+        draft = file.with_name(f"_{file.name}")
+        pq.write_table(arrow_table(rows, INPUT_TABLES[name]), draft)
+        return draft.rename(file)
+
+    def deliver_third(self, name, which):
+        shuffled = random.Random(name).sample(ODD_ROWS[name], len(ODD_ROWS[name]))
+        self.deliver(name, shuffled[which::3])
+
+    def stream(self, name):
+        return stream_input(self.spark, str(self.folder), name)

@@ -86,6 +86,7 @@ def test_the_daily_top_ten_is_cut_before_the_shuffle(spark, small_dir):
 
 def test_a_body_is_checked_once_and_its_fields_are_read_once(spark, small_dir):
     audit = plan_of(landed_json.sensor_file_audit(spark, small_dir))
-    assert audit.count("StructField(_seal,") == audit.count("StructField(sensor_id,Variant") == 1
+    assert audit.count("StructField(sensor_id,Variant") == 1
+    assert audit.count("from_json(") == 1 + audit.count(".fault) OR exists(array(from_json(") == 2
     parsed = landed_csv.parse_load_files(read_input(spark, small_dir, "load_files"))
     assert plan_of(parsed).count("regexp_extract_all(") == 1
