@@ -23,3 +23,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class StagingError(RuntimeError):
     """Rows could not be brought into a database exactly once."""
+
+
+class ConvergenceError(RuntimeError):
+    """A model did not settle within the passes that it was allowed."""

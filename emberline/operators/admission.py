@@ -5,36 +5,42 @@ keys, and a refused batch holds nothing. So a batch's fate can hang on a chain o
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import floor_divide
+from emberline.operators.columns import no_rows
+from emberline.operators.components import connected_components
 from emberline.operators.lookup import lookup, mark_matches
 from emberline.operators.totals import running_totals
-from emberline.sources.scratch import materialize
+from emberline.sources.location import Location
+from emberline.sources.scratch import materialize, new_folder
 
-# The most claims that a single task is given to settle in order.
-MAX_CLAIMS_PER_TASK = 100_000
+# A single task is given about so many claims to settle in order, and never twice as many.
+MAX_CLAIMS_PER_TASK = 250_000
+
+_ADMITTED = -1
 
 
 def outrun_batches(claims: DataFrame, batch: str, key: str) -> DataFrame:
-    """The batches that lose a key to an earlier batch. `claims` holds distinct non-null pairs.
+    """The batches that lose a key to an earlier one. `claims` are stored, distinct and non-null.
 
-    Only keys that several batches claim matter. While those claims are many, each pass admits
-    every batch that is first for all its keys and refuses its rivals, which settles most of them
-    (Blelloch, Fineman and Shun, 2012). It also settles the earliest claims one by one, so that a
-    long chain cannot hold progress to one batch per pass.
+    While the claims are many, a pass admits every batch that is first for all its keys and
+    refuses its rivals, which settles most of them (Blelloch, Fineman and Shun, 2012). Passes go
+    on as long as each halves the claims. What is left then are chains, settled group by group.
     """
     claims = claims.select(F.col(batch).alias("batch"), F.col(key).alias("key"))
-    shared_keys = claims.groupBy("key").count().where(F.col("count") > 1).select("key")
-    contested = materialize(lookup(claims, materialize(shared_keys), ["key"]))
-
-    admitted, pending = contested.select("batch").limit(0), contested
-    while pending.count() > MAX_CLAIMS_PER_TASK:
-        winners = _unrivalled(pending).union(_settle_in_order(_earliest(pending)))
-        winners = materialize(winners.distinct())
+    pending, count = claims, claims.count()
+    if count <= MAX_CLAIMS_PER_TASK:
+        return _settle(claims).where(~F.col("admitted")).select("batch").toDF(batch)
+    admitted, before = claims.select("batch").limit(0), 2 * count
+    while 0 < 2 * count <= before:
+        winners = materialize(_unrivalled(pending))
         admitted, pending = admitted.union(winners), _still_open(pending, winners)
-    admitted = admitted.union(_settle_in_order(pending))
-    return contested.select("batch").distinct().join(admitted, "batch", "left_anti").toDF(batch)
+        before, count = count, pending.count()
+    if count:
+        admitted = admitted.union(_settle_groups(pending))
+    return claims.select("batch").distinct().join(admitted, "batch", "left_anti").toDF(batch)
 
 
 def _unrivalled(claims: DataFrame) -> DataFrame:
@@ -43,32 +49,74 @@ def _unrivalled(claims: DataFrame) -> DataFrame:
     return leads.intersect(claims.groupBy("batch").count()).select("batch")
 
 
-def _earliest(claims: DataFrame) -> DataFrame:
-    """The claims of the first whole batches that fit one task. No later batch can affect them."""
-    sizes = running_totals(claims.groupBy("batch").count(), ["batch"], ["count"]).rows
-    fitting = sizes.where(F.col("count_before") + F.col("count") <= MAX_CLAIMS_PER_TASK)
-    return claims.where(F.col("batch") <= fitting.agg(F.max("batch")).first()[0])
-
-
 def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
     """The claims of the batches that have no key in common with `winners`."""
     taken = materialize(lookup(claims, winners, ["batch"]).select("key"))
-    settled = materialize(lookup(claims, taken, ["key"]).select("batch").distinct())
-    marked = mark_matches(claims, settled, "_settled")
-    return materialize(marked.where(~F.col("_settled")).drop("_settled"))
+    return materialize(_without_claimants(claims, taken))
+
 
+def _without_claimants(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    claimants = materialize(lookup(claims, taken, ["key"]).select("batch").distinct())
+    return mark_matches(claims, claimants, "_settled").where(~F.col("_settled")).drop("_settled")
 
-def _settle_in_order(claims: DataFrame) -> DataFrame:
-    """The admitted batches among at most `MAX_CLAIMS_PER_TASK` claims."""
 
-    def admit(group: pa.Table) -> pa.Table:
-        wanted, taken, admitted = {}, set(), []
-        for batch, key in zip(group["batch"].to_pylist(), group["key"].to_pylist()):
+def _settle_groups(claims: DataFrame) -> DataFrame:
+    """The admitted batches. Groups that no key connects are settled side by side."""
+    firsts = materialize(claims.groupBy("key").agg(F.min("batch").alias("first")))
+    links = lookup(claims, firsts, ["key"]).select("batch", "first").distinct().toDF("a", "b")
+    groups = connected_components(materialize(links)).toDF("batch", "group")
+    grouped = lookup(claims, groups, ["batch"])
+    sizes, _ = running_totals(grouped.groupBy("group").count(), ["group"], ["count"])
+    fits = F.col("count") <= MAX_CLAIMS_PER_TASK
+    share = F.when(fits, floor_divide(F.col("count_before"), MAX_CLAIMS_PER_TASK)).alias("share")
+    dealt = materialize(lookup(grouped, sizes.select("group", share), ["group"]).drop("group"))
+    admitted = _settle(dealt.dropna(), "share").where("admitted").select("batch")
+    oversized = dealt.where(F.col("share").isNull()).drop("share")
+    return admitted if oversized.isEmpty() else admitted.union(_settle_range_by_range(oversized))
+
+
+def _settle_range_by_range(claims: DataFrame) -> DataFrame:
+    """The admitted batches of groups that fit no task, from consecutive ranges of batches.
+
+    A range hands each taken key to the next range that claims it, so a claim is read only once.
+    """
+    spark = claims.sparkSession
+    sizes, totals = running_totals(claims.groupBy("batch").count(), ["batch"], ["count"])
+    turn = floor_divide(F.col("count_before"), MAX_CLAIMS_PER_TASK).alias("turn")
+    ranged = materialize(lookup(claims, sizes.select("batch", turn), ["batch"]), ["turn"])
+    next_turn = F.lead("turn").over(Window.partitionBy("key").orderBy("turn"))
+    uses = materialize(ranged.groupBy("key", "turn").count().withColumn("to", next_turn), ["turn"])
+    folder = new_folder(spark, "turns")
+
+    def handed_to(number: int) -> DataFrame:
+        if not Location(spark, f"{folder}/to={number}").exists():
+            return no_rows(spark, claims.schema)
+        return spark.read.schema(claims.schema).parquet(f"{folder}/to={number}")
+
+    for number in range((totals["count"] - 1) // MAX_CLAIMS_PER_TASK + 1):
+        here, taken = uses.where(F.col("turn") == number), handed_to(number).select("key")
+        free = _without_claimants(ranged.where(F.col("turn") == number), taken)
+        # Only keys with a rival in the range go to the task, so the last batch may be any size.
+        rivalled = free.join(here.where(F.col("count") > 1), "key", "left_semi")
+        won = materialize(free.join(_settle(rivalled).where("NOT admitted"), "batch", "left_anti"))
+        onward = here.dropna().join(taken.union(won.select("key")), "key", "left_semi")
+        winners = won.select("batch", F.lit(_ADMITTED).alias("to")).distinct()
+        handed = onward.select("key", "to").unionByName(winners, allowMissingColumns=True)
+        handed.write.partitionBy("to").parquet(folder, mode="append")
+    return handed_to(_ADMITTED).select("batch")
+
+
+def _settle(claims: DataFrame, *shares: str) -> DataFrame:
+    """Each `batch` and whether it is `admitted`, with one task for each bounded share of claims."""
+
+    def admit(share: pa.Table) -> pa.Table:
+        wanted, taken, admitted = {}, set(), {}
+        for batch, key in zip(share["batch"].to_pylist(), share["key"].to_pylist()):
             wanted.setdefault(batch, []).append(key)
         for batch in sorted(wanted):
-            if taken.isdisjoint(wanted[batch]):
+            admitted[batch] = taken.isdisjoint(wanted[batch])
+            if admitted[batch]:
                 taken.update(wanted[batch])
-                admitted.append(batch)
-        return pa.table({"batch": pa.array(admitted, group["batch"].type)})
+        return pa.table({"batch": list(admitted), "admitted": list(admitted.values())})
 
-    return claims.groupBy().applyInArrow(admit, claims.select("batch").schema)
+    return claims.groupBy(*shares).applyInArrow(admit, "batch long, admitted boolean")

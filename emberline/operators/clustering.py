@@ -6,19 +6,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.errors import ConvergenceError
 from emberline.operators.totals import running_totals
 
 _Centres = list[tuple[float, ...]]
 
 
 def cluster_points(
-    points: DataFrame, key: str, axes: Sequence[str], k: int, max_passes: int = 100
+    points: DataFrame, key: str, axes: Sequence[str], k: int, max_passes: int = 10_000
 ) -> DataFrame:
     """Add `cluster`, from 1 to `k`, numbered by rising average of the first of `axes`.
 
     The search starts from `k` equally large groups along that axis. Each pass can only lower the
     sum of squared distances, so the result is never worse than that simple split; a random start,
-    as in MLlib, gives no such promise. A pass collects only the `k` centres.
+    as in MLlib, gives no such promise. A pass collects only the `k` centres. If they still move
+    after `max_passes`, the search fails.
     """
     counted = points.withColumn("_one", F.lit(1))
     ranked, totals = running_totals(counted, [axes[0], key], ["_one"])
@@ -30,8 +32,8 @@ def cluster_points(
         settled = len(moved) == len(centres) and np.allclose(moved, centres, rtol=1e-12)
         centres = moved
         if settled:
-            break
-    return points.withColumn("cluster", _nearest(axes, centres))
+            return points.withColumn("cluster", _nearest(axes, centres))
+    raise ConvergenceError(f"the clusters still move after {max_passes} passes")
 
 
 def _equal_group(rank: Column, n_points: int, k: int) -> Column:

@@ -19,6 +19,8 @@ BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 10_000
 
 _FIELD_BYTES = 16
+# Files this small are measured by one task, which saves a stage.
+_ONE_TASK_BYTES = 2**20
 
 How = Literal["inner", "left"]
 
@@ -33,30 +35,46 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is measured to be small. One whose files alone are too large is not read."""
+    on_disk = _scanned_bytes(table)
+    if on_disk is not None and on_disk > BROADCAST_BYTES:
+        return False
+    is_tiny = on_disk is not None and on_disk <= _ONE_TASK_BYTES
+    return measured_bytes(table.coalesce(1) if is_tiny else table) <= BROADCAST_BYTES
+
+
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a join with `wanted`, a frame of keys, from shuffling all of a large `table`.
 
     If the keys are few, the rows that match none are dropped where they are read. Otherwise the
     table is returned as it is.
     """
-    if not _fits(wanted):
+    if not fits_broadcast(wanted):
         return table
     return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: How = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: How = "inner",
+    is_small: bool | None = None,
+) -> DataFrame:
     """Add to each of `rows` the columns of the one row of `table` that has its keys.
 
     The rows stay where they are if the table is small, or if the part of it that they need is.
+    A caller that knows whether the table `fits_broadcast` passes that as `is_small`.
     """
     keys = list(keys)
-    if _fits(table):
+    if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), keys, how)
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     needed = narrowed(table, counts.select(*keys))
     if needed is not table:
         needed = materialize(needed)
-        if _fits(needed):
+        if fits_broadcast(needed):
             return rows.join(F.broadcast(needed), keys, how)
     return _join_around_hot_keys(rows, needed, counts, how)
 
@@ -66,7 +84,7 @@ def lookup_unique(rows: DataFrame, table: DataFrame, key: str, how: How = "inner
 
     No key can be hot, so the keys are not counted and the rows' other columns are read only once.
     """
-    entries = F.broadcast(table) if _fits(table) else narrowed(table, rows.select(key))
+    entries = F.broadcast(table) if fits_broadcast(table) else narrowed(table, rows.select(key))
     return rows.join(entries, key, how)
 
 
@@ -76,8 +94,12 @@ def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _fits(table: DataFrame) -> bool:
-    return measured_bytes(table) <= BROADCAST_BYTES
+def _scanned_bytes(table: DataFrame) -> int | None:
+    """The chosen columns' share of the files, if the table is nothing but a scan of them."""
+    node = plan = table._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() == "Project":
+        node = node.child()
+    return int(str(plan.stats().sizeInBytes())) if node.nodeName() == "LogicalRelation" else None
 
 
 def _join_around_hot_keys(

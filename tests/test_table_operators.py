@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from emberline.errors import EmptyBatchError, InvalidRecordError
+from emberline.errors import ConvergenceError, EmptyBatchError, InvalidRecordError
 from emberline.operators import admission, clipping, lookup
 from emberline.operators.clustering import cluster_points
 from emberline.operators.columns import apply_defaults
+from emberline.operators.components import connected_components
 from emberline.operators.guards import guard_non_empty
 from emberline.operators.identity import assign_identity
 from emberline.operators.keyed import latest_per_key, update_by_key
@@ -87,6 +88,11 @@ CLAIMS = {
     "chain": [(batch, key) for batch in range(40) for key in (batch, batch + 1)],
     "hot_key": [(batch, key) for batch in range(40) for key in (-1, batch // 2)],
     "huge_batch": [(7, key) for key in range(60)] + [(2 * key, key) for key in range(60)],
+    "short_chains": [(b, b // 12 + key) for b in range(72) for key in (b, b + 1)],
+    "chain_with_far_keys": [(b, key) for b in range(45) for key in (b, b + 1, -1 - b % 13)],
+    "chain_with_huge_batch": sorted(
+        {(b, key) for b in range(40) for key in (b, b + 1)} | {(20, k) for k in range(36, 99)}
+    ),
     "random": sorted({(n // 3, random.Random(n).randrange(90)) for n in range(150)}),
 }
 
@@ -141,6 +147,21 @@ def test_clustering_finds_groups_of_very_different_size(spark):
     assert_rows(cluster_points(points, "id", ["x"], 4).drop("id"), labelled)
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = frame(spark, [(n, float(n**3)) for n in range(30)], "id int, x double")
+    with pytest.raises(ConvergenceError):
+        cluster_points(points, "id", ["x"], 3, max_passes=1)
+
+
+def test_chains_and_hubs_are_joined_across_shares(spark):
+    parts = [range(-40, 40), range(1000, 1050), range(2000, 2002)]
+    links = [(n, n + 1) for part in parts[::2] for n in part[:-1]]
+    links += [(1000, n) for n in parts[1][1:]]
+    roots = connected_components(frame(spark, links, "a long, b long"), links_per_task=25)
+    members = by_hand.grouped(rows_of(roots.select("root", "node"))).values()
+    assert sorted(sorted(node for (node,) in nodes) for nodes in members) == list(map(list, parts))
+
+
 def test_clustering_fewer_points_than_clusters(spark):
     points = frame(spark, [(1, 9.0), (2, 1.0), (3, 1.0)], "id int, x double")
     assert_rows(cluster_points(points, "id", ["x"], 4), [(1, 9.0, 2), (2, 1.0, 1), (3, 1.0, 1)])
