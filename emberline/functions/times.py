@@ -70,6 +70,11 @@ def period_number(time: Column, period_seconds: int) -> Column:
     return F.floor(epoch_seconds(time) / period_seconds)
 
 
+def hour_number(time: Column) -> Column:
+    """Which clock hour, counted from the start of 1970, holds `time`."""
+    return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
+
+
 def hour_start(time: Column) -> Column:
     """The first instant of the clock hour that holds `time`."""
     return from_epoch_seconds(period_number(time, HOUR_SECONDS) * HOUR_SECONDS)
@@ -87,11 +92,6 @@ def logical_date(
     return to_utc(wall_time, utc_offset + starts_at_hour).cast("date")
 
 
-def dates_between(start: Column, end: Column) -> Column:
-    """An array of the dates that the period from the time `start` to the time `end` touches."""
-    return F.sequence(start.cast("date"), end.cast("date"))
-
-
 def shift_date(day: Column, days: int) -> Column:
     """`day` moved by a signed number of calendar days."""
     return F.date_add(day, days)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.errors import KeyConflictError
 from emberline.operators.guards import forbid
+from emberline.operators.lookup import lookup_unique
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -20,21 +21,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def changed_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The rows of `target` that `update_by_key` changes, with their new values."""
+    columns = [name for name in updates.columns if name != key]
+    new = {name: F.col(f"_new_{name}") for name in columns}
+    renamed = updates.withColumnsRenamed({name: f"_new_{name}" for name in columns})
+    differs = ~F.struct(*columns).eqNullSafe(F.struct(*new.values()))
+    changed = lookup_unique(target, renamed, key).where(differs)
+    return changed.withColumns(new).select(*target.columns)
+
+
 def update_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """`target` with the other columns of `updates` set, even to null, where the key matches.
 
     `updates` holds at most one row per key. Its unknown keys are ignored: nothing is inserted.
     """
-    columns = [name for name in updates.columns if name != key]
-    changes = updates.select(key, F.struct(*columns).alias("_new"))
-    new = F.col("_new")
-    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-    return target.join(changes, key, "left").withColumns(values).select(*target.columns)
+    return upsert_by_key(target, changed_by_key(target, updates, key), key)
 
 
 def upsert_by_key(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """`target` with `rows` added, each in place of the stored row that has its key."""
-    return target.join(rows.select(key), key, "left_anti").unionByName(rows)
+    return target.join(rows.select(key), key, "left_anti").unionByName(rows).select(*target.columns)
 
 
 def require_new_keys(stored: DataFrame, rows: DataFrame, key: str) -> None:

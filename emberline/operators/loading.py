@@ -9,25 +9,33 @@ from pyspark.sql import functions as F
 from emberline.functions.times import time_literal
 from emberline.operators.columns import apply_defaults
 from emberline.operators.identity import Numbered
-from emberline.operators.keyed import require_new_keys, update_by_key, upsert_by_key
+from emberline.operators.keyed import changed_by_key, require_new_keys
 from emberline.operators.lookup import narrowed
 from emberline.sources.dated import DatedStore, days_in
+from emberline.sources.hours import Hours
 from emberline.sources.manifest import Marks
 from emberline.sources.scratch import materialize
 from emberline.sources.table import Table
 
+_LAST_ID = "last_id"
 
-def append_rows(table: Table, new: Numbered, run_at: datetime, marks: Marks | None = None) -> None:
-    """Append rows under the next values of the table's `id`, stamped with `created_at`.
 
-    The last id handed out is kept with the table, so it is scanned for only once and the id of a
-    removed row is never used again.
+def id_marks(table: Table) -> Marks:
+    """The last id that the table has handed out, as a mark to keep with it.
+
+    Once kept, it is not scanned for again, and the id of a removed row is never used again.
     """
-    version, last_id = table.version(), table.marks().get("last_id")
+    last_id = table.marks().get(_LAST_ID)
     if last_id is None:
         last_id = table.read().agg(F.max("id")).first()[0] or 0
+    return {_LAST_ID: last_id}
+
+
+def append_rows(table: Table, new: Numbered, run_at: datetime, marks: Marks | None = None) -> None:
+    """Append rows under the next values of the table's `id`, stamped with `created_at`."""
+    version, last_id = table.version(), id_marks(table)[_LAST_ID]
     rows = new.rows.withColumn("id", F.col("row_no") + last_id).drop("row_no")
-    marks = {**(marks or {}), "last_id": last_id + new.n_rows}
+    marks = {**(marks or {}), _LAST_ID: last_id + new.n_rows}
     table.append(_with_defaults(table, rows, run_at), marks=marks, if_version=version)
 
 
@@ -45,18 +53,22 @@ def truncate_reload(table: Table, rows: DataFrame, key: str, run_at: datetime) -
 
 
 def update_rows(table: Table, updates: DataFrame, key: str) -> None:
-    """Apply at most one update per key to a table. Without updates it is not even rewritten.
+    """Apply at most one update per key to a table, writing only the rows that change.
 
-    `updates` is read twice, so it should be stored.
+    `updates` is read more than once, so it should be stored.
     """
-    if not updates.isEmpty():
-        table.rewrite(lambda stored: update_by_key(stored, updates, key))
+    version = table.version()
+    changed = materialize(changed_by_key(table.read(), updates, key))
+    upsert_rows(table, changed, key, version)
 
 
-def upsert_rows(table: Table, rows: DataFrame, key: str) -> None:
-    """Like `update_rows`, but with whole rows, of which those with a new key are inserted."""
-    if not rows.isEmpty():
-        table.rewrite(lambda stored: upsert_by_key(stored, rows.select(*stored.columns), key))
+def upsert_rows(table: Table, rows: DataFrame, key: str, if_version: int | None = None) -> int:
+    """Store whole rows in place of those with their key, if any; return the table's version."""
+    version = table.version() if if_version is None else if_version
+    if rows.isEmpty():
+        return version
+    table.upsert(rows.select(*table.schema().names), key, version)
+    return version + 1
 
 
 def unseen_rows(
@@ -64,15 +76,16 @@ def unseen_rows(
 ) -> tuple[DataFrame, list[str]]:
     """One copy of each row whose `keys` the store lacks, and the dates of all `rows`.
 
-    Rows with equal keys must be copies. As copies share their date, only the batches of those
-    dates are searched, however long the history is.
+    Rows with equal keys must be copies. As copies share their time, only those hours are searched,
+    or those dates in a store without hours, however long the history is.
     """
-    distinct = materialize(rows.distinct())
-    days = days_in(distinct, store.layout.date_column)
+    distinct, layout = materialize(rows.distinct()), store.layout
+    hours = Hours.of(distinct, F.col(layout.time_column)) if layout.time_column else None
+    days = hours.days() if hours else days_in(distinct, layout.date_column)
     if not store.exists():
         return distinct, days
-    seen = narrowed(store.read(days), distinct.select(*keys))
-    return distinct.join(seen, list(keys), "left_anti"), days
+    in_reach = store.read_hours(hours) if hours else store.read(days)
+    return distinct.join(narrowed(in_reach, distinct.select(*keys)), list(keys), "left_anti"), days
 
 
 def append_unseen(store: DatedStore, rows: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def is_spread(scan: DataFrame) -> bool:
-    """Whether a scan has enough splits to keep most cores busy, as any large one has."""
-    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores, unless the scan `is_spread` already.
+    """Deal the rows out to all cores, unless the scan keeps most busy, as any large one does.
 
     Spark sizes splits by compressed bytes, and text bodies compress so well that minutes of
     parsing can fit into one.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if is_spread(scan) else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -17,13 +17,15 @@ class Runs:
     """A run lasts while the `same` columns are equal and rows are at most `max_gap` seconds apart.
 
     Each run is reported with its key, its `same` columns, the highest value of each column in
-    `peaks`, and `started_at`, `ended_at`, `n_rows` and `next_at`, the time of the row after it.
+    `peaks`, the total of each in `sums`, and `started_at`, `ended_at`, `n_rows` and `next_at`, the
+    time of the row after it.
     """
 
     timeline: Timeline
     same: Sequence[str] = ()
     peaks: Sequence[str] = ()
     max_gap: int | None = None
+    sums: Sequence[str] = ()
 
     def find(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """The maximal runs in `rows`, or only those that meet the condition `keep`."""
@@ -41,7 +43,7 @@ class Runs:
             F.max(time).alias("ended_at"),
             F.count("*").alias("n_rows"),
             F.max_by("_next", time).alias("next_at"),
-            *(F.max(name).alias(name) for name in self.peaks),
+            *self._figures(),
         )
         return pieces.withColumn("opens_slice", F.col("_run") == 1).drop("_run")
 
@@ -65,10 +67,14 @@ class Runs:
             F.max("ended_at").alias("ended_at"),
             F.sum("n_rows").alias("n_rows"),
             F.max_by("_next", "ended_at").alias("next_at"),
-            *(F.max(name).alias(name) for name in self.peaks),
+            *self._figures(),
         )
         return runs.drop("_lane", "_run").where(keep)
 
+    def _figures(self) -> list[Column]:
+        peaks = [F.max(name).alias(name) for name in self.peaks]
+        return peaks + [F.sum(name).alias(name) for name in self.sums]
+
     def _continues(self, order: WindowSpec, ended: str, started: str) -> Column:
         """Whether a row belongs to the same run as the one before it; never null."""
         previous_end = F.lag(ended).over(order)

@@ -1,6 +1,7 @@
 """Stores that hold one batch per date, so that a date is read and replaced on its own."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,25 +11,39 @@ from pyspark.sql.types import StructType
 
 from emberline.functions.times import compact_date
 from emberline.operators.columns import no_rows
-from emberline.schemas import DATE, TEXT, schema_of
+from emberline.schemas import DATE, LONG, TEXT, schema_of
 from emberline.sources.formats import PARQUET, FileFormat
+from emberline.sources.hours import HOUR, Hours, ordered_by_hour
 from emberline.sources.location import Location
 from emberline.sources.manifest import WRITE_COLUMN, Dataset, Manifest, Marks
 
 # A date, or its ISO spelling. Broken clocks give dates that only the spelling can hold.
 Day = date | str
 
+_Parts = Mapping[str, list[str]]
+
 
 @dataclass(frozen=True)
 class BatchLayout:
     """How batches are stored: their format, and how a folder's name gives its date.
 
     Folders are named like `ds=2024-02-19`, or with a `prefix` like `batch=<prefix>20240219`.
+    With a `time_column`, whose calendar date is the batch's, single hours can be read. With
+    `combine`, an append holds only partial figures or revisions, which that function folds into
+    the date's other rows when they are read or compacted.
     """
 
     date_column: str = "ds"
     format: FileFormat = PARQUET
     prefix: str | None = None
+    time_column: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def kind(self) -> str:
+        """Tells this layout from those that would misread its files."""
+        content = f" of {self.combine.__name__}" if self.combine else ""
+        return f"{self.format.source} store{content} by {self.time_column or self.date_column}"
 
     @property
     def folder_column(self) -> str:
@@ -75,7 +90,7 @@ class DatedStore(Dataset):
     """Batches by date. A write changes all its dates at once, and leaves other files untouched."""
 
     def __init__(self, spark: SparkSession, root: str, layout: BatchLayout = BatchLayout()):
-        super().__init__(spark, root, f"{layout.format.source} store by {layout.date_column}")
+        super().__init__(spark, root, layout.kind)
         self.layout = layout
 
     def days(self) -> list[str]:
@@ -88,15 +103,16 @@ class DatedStore(Dataset):
         wanted = sorted(parts if days is None else set(map(str, days)))
         return {day: [self._resolve(folder) for folder in parts.get(day, [])] for day in wanted}
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The batches of these dates, or all. Other dates' folders are not even listed."""
-        schema = self.schema()
-        folders = [folder for found in self.locations(days).values() for folder in found]
-        if not folders:
-            return no_rows(self.spark, schema)
-        stored = schema_of(self.layout.on_disk(schema), **{WRITE_COLUMN: TEXT})
-        reader = self.layout.format.reader(self.spark, stored).option("basePath", self.root)
-        return self.layout.from_folders(reader.load(folders)).select(*schema.names)
+    def read(self, days: Iterable[Day] | None = None, where: Column | None = None) -> DataFrame:
+        """The batches of these dates, or all. Other dates' folders are not even listed.
+
+        `where` picks stored rows before any are combined, so that it reaches the scan.
+        """
+        return self._scan(self.schema(), self.locations(days), where)
+
+    def read_hours(self, hours: Hours) -> DataFrame:
+        """All rows of these hours, and few others."""
+        return self.read(hours.days(), hours.may_hold(self.layout.time_column))
 
     def replace(
         self,
@@ -120,9 +136,15 @@ class DatedStore(Dataset):
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows to the batches of their dates."""
         base = self._current()
+        self._extend(base, *self._write(base, rows, clustered=False), marks)
+
+    @contextmanager
+    def appending(self, rows: DataFrame, marks: Marks | None = None) -> Iterator[DataFrame]:
+        """Like `append`, but the block reads the new files first, and they count only after it."""
+        base = self._current()
         schema, written = self._write(base, rows, clustered=False)
-        grown = {day: [*base.parts.get(day, []), *folders] for day, folders in written.items()}
-        self._publish(base, schema, {**base.parts, **grown}, marks)
+        yield self._scan(schema, written)
+        self._extend(base, schema, written, marks)
 
     def compact(self) -> None:
         """Merge the files of each date that was appended to. Other dates are not touched."""
@@ -132,6 +154,24 @@ class DatedStore(Dataset):
             schema, written = self._write(base, self.read(scattered), clustered=False)
             self._publish(base, schema, {**base.parts, **written})
 
+    def _extend(
+        self, base: Manifest, schema: StructType, written: _Parts, marks: Marks | None
+    ) -> None:
+        grown = {day: [*base.parts.get(day, []), *folders] for day, folders in written.items()}
+        self._publish(base, schema, {**base.parts, **grown}, marks)
+
+    def _scan(self, schema: StructType, parts: _Parts, where: Column | None = None) -> DataFrame:
+        layout, folders = self.layout, [self._resolve(f) for found in parts.values() for f in found]
+        if not folders:
+            return no_rows(self.spark, schema)
+        hidden = {HOUR: LONG} if layout.time_column else {}
+        stored = schema_of(layout.on_disk(schema), **hidden, **{WRITE_COLUMN: TEXT})
+        rows = layout.format.reader(self.spark, stored).option("basePath", self.root).load(folders)
+        rows = layout.from_folders(rows if where is None else rows.where(where))
+        if layout.combine and any(len(found) > 1 for found in parts.values()):
+            rows = layout.combine(rows.select(*schema.names))
+        return rows.select(*schema.names)
+
     def _write(
         self, base: Manifest, rows: DataFrame, clustered: bool
     ) -> tuple[StructType, dict[str, list[str]]]:
@@ -141,8 +181,8 @@ class DatedStore(Dataset):
         if not clustered:
             # Unlike a plain repartition, a rebalance splits a large date over many tasks.
             rows = rows.hint("rebalance", layout.date_column)
-        writer = layout.format.writer(layout.to_folders(rows)).partitionBy(layout.folder_column)
-        writer.save(self._resolve(write))
+        rows = ordered_by_hour(layout.to_folders(rows), layout.time_column, layout.folder_column)
+        layout.format.writer(rows).partitionBy(layout.folder_column).save(self._resolve(write))
         names = Location(self.spark, self._resolve(write)).names()
         batches = [name for name in names if name.startswith(f"{layout.folder_column}=")]
         return schema, {layout.day_of(name): [f"{write}/{name}"] for name in batches}

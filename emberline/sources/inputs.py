@@ -5,6 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.schemas import INPUT_TABLES
 from emberline.sources.location import Location
 
+# A backlog is worked off in micro-batches of about so many bytes, each committed alone.
+BYTES_PER_BATCH = 2**38
+
+
+def file_stream_options(bytes_per_batch: int = BYTES_PER_BATCH) -> dict[str, int | str]:
+    """Options for a stream of files. By default Spark overlooks new ones that are a week old."""
+    return {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in `data_dir`."""
@@ -17,15 +25,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**38
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its files.
-
-    A backlog is worked off in micro-batches of about `bytes_per_batch`, each committed alone.
-    """
-    path = input_path(data_dir, name)
-    # By default Spark overlooks a new file that was last changed a week before the newest one.
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    """An input table as a stream of its files."""
+    path, options = input_path(data_dir, name), file_stream_options(bytes_per_batch)
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**options)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a single file.

@@ -21,9 +21,16 @@ TRIAL_RUN_AT = datetime(2024, 3, 18)
 
 _Job = TypeVar("_Job", bound=Callable)
 
+# The tables that are stored in order of time.
+_TIME_COLUMNS = {"sensor_readings": "timestamp"}
+
+
+class _ClockTime(datetime):
+    """A UTC time that was read from the clock, as opposed to one that a caller chose."""
+
 
 def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return _ClockTime.now(UTC).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -32,13 +39,14 @@ class Lake:
 
     `run_at` is the run's UTC time, with which it stamps new rows and reports. `origin` is a folder
     of input tables; when the customer or readings table is first created, it starts with the rows
-    of its namesake there.
+    of its namesake there. A retry has the `run_id` of its run, or without ids its `run_at`.
     """
 
     spark: SparkSession
     root: str
     run_at: datetime = field(default_factory=_now)
     origin: str | None = None
+    run_id: str | None = None
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, run_at: datetime = TRIAL_RUN_AT) -> Self:
@@ -48,7 +56,11 @@ class Lake:
     @property
     def run_label(self) -> str:
         """Names this run's part of a table, so that a repeat of the run replaces it."""
-        return self.run_at.isoformat()
+        return self.run_id or self.run_at.isoformat()
+
+    def now(self) -> datetime:
+        """`run_at` if it was given, else the clock, which in a stream has long moved on."""
+        return _now() if isinstance(self.run_at, _ClockTime) else self.run_at
 
     def path(self, name: str) -> str:
         """The location of `name` in the lake."""
@@ -56,7 +68,7 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), _TIME_COLUMNS.get(name))
 
     def dated(self, name: str, layout: BatchLayout = BatchLayout()) -> DatedStore:
         """The dated store of that name, which need not exist yet."""

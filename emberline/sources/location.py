@@ -51,7 +51,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> bool:
-        """Create a small file that readers see whole or not at all. False if it exists."""
+        """Create a small file that readers see whole or not at all. False if it exists.
+
+        Two calls at the same instant are told apart only where a rename refuses to overwrite.
+        """
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:

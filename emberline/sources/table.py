@@ -1,22 +1,36 @@
 """A Parquet table in the lake whose every change happens wholly or not at all."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.errors import ConcurrentWriteError
 from emberline.operators.columns import apply_defaults, no_rows
+from emberline.operators.keyed import latest_per_key, upsert_by_key
+from emberline.schemas import LONG, schema_of
+from emberline.sources.hours import HOUR, Hours, ordered_by_hour
 from emberline.sources.location import Location
 from emberline.sources.manifest import Dataset, Manifest, Marks
 
 _ORIGIN = "origin"
+_CHANGES = "changes"
+_CHANGE_KEY = "change_key"
+_VERSION = "_version"
 
 
 class Table(Dataset):
-    """Rows are written by column name. A first write to an absent table defines its schema."""
+    """Rows are written by column name. A first write to an absent table defines its schema.
+
+    A table with a `time_column` is stored so that some hours can be read without the others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, time_column: str | None = None):
+        super().__init__(spark, root)
+        self.time_column = time_column
 
     def create_if_absent(self, schema: StructType, origin: str | None = None) -> Self:
         """Define the table; one that exists keeps its definition and its rows.
@@ -30,9 +44,12 @@ class Table(Dataset):
             self._publish(base, schema.toNullable(), parts)
         return self
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned frame."""
-        return self._scan(self._published())
+    def read(self, hours: Hours | None = None) -> DataFrame:
+        """The rows as they are now. Later changes do not affect the returned frame.
+
+        With `hours`, rows of other times may be left out; those without a time never are.
+        """
+        return self._scan(self._published(), hours)
 
     def append(
         self,
@@ -46,30 +63,44 @@ class Table(Dataset):
         A second append under the same `label` takes the place of the first, which makes it safe
         to repeat. Rows that were checked against a version of the table name it in `if_version`.
         """
-        base = self._current()
-        if if_version not in (None, base.version):
-            raise ConcurrentWriteError(f"{self.root} changed after version {if_version}")
+        base = self._unchanged_since(if_version)
         schema, folder = self._write(base, rows)
         self._publish(base, schema, {**base.parts, label or folder: [folder]}, marks)
 
+    def upsert(self, rows: DataFrame, key: str, if_version: int | None = None) -> None:
+        """Let each of `rows`, which hold a `key` once, take the place of any row with that key.
+
+        Only these rows are written. Readers apply them, until `compact` folds them in.
+        """
+        base = self._unchanged_since(if_version)
+        if base.marks.get(_CHANGE_KEY, key) != key:
+            raise ValueError(f"the key of {self.root} is {base.marks[_CHANGE_KEY]}, not {key}")
+        schema, folder = self._write(base, rows, is_change=True)
+        changes = [*base.parts.get(_CHANGES, []), folder]
+        self._publish(base, schema, {**base.parts, _CHANGES: changes}, {_CHANGE_KEY: key})
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
         base = self._current()
         schema, folder = self._write(base, rows)
         self._publish(base, schema, {folder: [folder]})
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
         """Replace the rows with `change` of them. Fails if another run writes in the meantime."""
         base = self._published()
         schema, folder = self._write(base, change(self._scan(base)))
-        self._publish(base, schema, {folder: [folder]})
+        self._publish(base, schema, {folder: [folder]}, marks)
 
     def compact(self) -> None:
         """Merge the files of earlier appends, which can then no longer be repeated by label.
 
-        The origin is left alone, and so is the newest append, which a stream may yet replay.
+        The origin is left alone, and so is the newest append, which a stream may yet replay. Only
+        a table with upserts is rewritten whole, to fold those in.
         """
         base = self._published()
+        if _CHANGES in base.parts:
+            self.rewrite(lambda rows: rows.hint("rebalance"))
+            return
         labels = [label for label in base.parts if label != _ORIGIN][:-1]
         if len(labels) < 2:
             return
@@ -84,18 +115,39 @@ class Table(Dataset):
         if base.parts:
             self._publish(base, base.schema, {})
 
-    def _scan(self, version: Manifest) -> DataFrame:
-        parts = dict(version.parts)
+    def _unchanged_since(self, version: int | None) -> Manifest:
+        base = self._current()
+        if version not in (None, base.version):
+            raise ConcurrentWriteError(f"{self.root} changed after version {version}")
+        return base
+
+    def _scan(self, version: Manifest, hours: Hours | None = None) -> DataFrame:
+        names, parts = version.schema.names, dict(version.parts)
+        reader = self.spark.read.schema(schema_of(version.schema, **{HOUR: LONG, _VERSION: LONG}))
+
+        def load(folders: Sequence[str]) -> DataFrame:
+            return reader.parquet(*map(self._resolve, folders))
+
         # The origin is scanned apart because it may be partitioned, which own writes are not.
-        origin = parts.pop(_ORIGIN, [])
-        written = [self._resolve(folder) for folders in parts.values() for folder in folders]
-        reader = self.spark.read.schema(version.schema)
-        scans = [reader.parquet(*folders) for folders in (origin, written) if folders]
-        if not scans:
-            return no_rows(self.spark, version.schema)
-        return reduce(DataFrame.unionByName, scans).select(*version.schema.names)
-
-    def _write(self, base: Manifest, rows: DataFrame) -> tuple[StructType, str]:
+        origin, changes = parts.pop(_ORIGIN, []), parts.pop(_CHANGES, [])
+        written = [folder for folders in parts.values() for folder in folders]
+        rows = no_rows(self.spark, version.schema)
+        if scans := [load(folders) for folders in (origin, written) if folders]:
+            rows = reduce(DataFrame.unionByName, scans)
+            rows = (rows.where(hours.may_hold(self.time_column)) if hours else rows).select(*names)
+        if not changes:
+            return rows
+        key, changed = version.marks[_CHANGE_KEY], load(changes).select(*names, _VERSION)
+        if len(changes) > 1:
+            changed = latest_per_key(changed, [key], [_VERSION])
+        return upsert_by_key(rows, changed.drop(_VERSION), key)
+
+    def _write(
+        self, base: Manifest, rows: DataFrame, is_change: bool = False
+    ) -> tuple[StructType, str]:
         schema, folder = base.schema or rows.schema.toNullable(), self._new_write(base)
-        apply_defaults(rows, schema).write.parquet(self._resolve(folder))
+        stored = apply_defaults(rows, schema)
+        if is_change:
+            stored = stored.withColumn(_VERSION, F.lit(base.version + 1).cast(LONG))
+        ordered_by_hour(stored, self.time_column).write.parquet(self._resolve(folder))
         return schema, folder
