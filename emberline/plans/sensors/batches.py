@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from emberline.functions.logic import fails
 from emberline.functions.temperature import is_hot, is_measured, is_normal
 from emberline.functions.times import logical_date, parse_time
-from emberline.operators.partitioning import is_spread
 from emberline.schemas import RAW_READING
 from emberline.sources.dated import BatchLayout, DatedStore, Day, days_in, on_days
 from emberline.sources.inputs import read_input
@@ -18,13 +17,16 @@ from emberline.sources.lake import Lake
 BY_EVENT_DATE = BatchLayout("event_ds")
 
 
-def store_batches(lake: Lake, logs: DataFrame, days: Sequence[Day] | None = None) -> DatedStore:
+def store_batches(
+    lake: Lake, logs: DataFrame, days: Sequence[Day] | None = None, in_date_order: bool = False
+) -> DatedStore:
     """Store the readings of these dates, or of all, as one Parquet batch per date.
 
-    Each of the dates is replaced, also by nothing, and no other date is touched.
+    Each of the dates is replaced, also by nothing, and no other date is touched. Logs whose files
+    are `in_date_order` are not shuffled.
     """
     store, raw = lake.dated("sensor_logs"), on_days(logs, "ds", days)
-    store.replace(raw.select("ds", *RAW_READING.names), days or (), clustered=is_spread(raw))
+    store.replace(raw.select("ds", *RAW_READING.names), days or (), clustered=in_date_order)
     return store
 
 

@@ -215,3 +215,9 @@ SELECT sensor_id, count(*) AS estimated_rows, sum(count(*)) OVER ()::BIGINT AS t
 FROM sensor_logs WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 QUALIFY 100 * estimated_rows >= total_rows
 """
+
+ARCHIVE_OLD_READINGS_SQL = """
+SELECT *, coalesce(timestamp - INTERVAL 9 HOUR, created_at)::DATE AS day,
+       CASE WHEN day < DATE '2024-02-16' THEN 'archive' ELSE 'table' END AS store
+FROM sensor_readings
+"""

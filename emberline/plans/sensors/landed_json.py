@@ -75,11 +75,12 @@ def transform_landed_files(lake: Lake, files: DataFrame) -> Locations:
     """Replace the CSV batch of each date in `files` with the normal readings delivered for it.
 
     Only a path's last delivery counts, even if it is empty or broken. A date that is left without
-    readings is cleared.
+    readings is cleared. The batches are kept apart from the daily job's, as the feed `files`.
     """
     current = mark_overwritten(files).where(~F.col("overwritten")).drop("overwritten")
     accepted = accept_sensor_files(lake, current)
-    store, clean = clean_batches(lake), clean_readings(accepted.select("ds", F.inline("records")))
+    store = clean_batches(lake, "files")
+    clean = clean_readings(accepted.select("ds", F.inline("records")))
     return store.locations(store.replace(clean, days_in(accepted, "ds")))
 
 
@@ -100,7 +101,7 @@ def sensor_transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal readings of the landed JSON files, read back from their CSV batches."""
     lake = Lake.trial(spark, data_dir)
     transform_landed_files(lake, read_input(spark, data_dir, "sensor_files"))
-    return clean_batches(lake).read()
+    return clean_batches(lake, "files").read()
 
 
 def sensor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

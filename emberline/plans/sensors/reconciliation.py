@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from emberline.operators.identity import assign_identity
 from emberline.operators.loading import append_rows
+from emberline.operators.lookup import lookup
 from emberline.plans.sensors.landed_csv import parse_load_files
 from emberline.plans.sensors.readings import project_for_load
-from emberline.sources.dated import days_in, is_on
+from emberline.sources.hours import Hours
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 from emberline.sources.scratch import materialize
+from emberline.sources.table import Table
 
 # A file's record and a stored row are the same reading if these agree, nulls included.
 _READING = ["sensor_id", "timestamp", "temperature_c"]
 
 
-def reconcile(files: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile(files: DataFrame, table: Table) -> DataFrame:
     """Tell from the readings table whether each file was loaded once, twice, in part or never."""
 
     def records_where(condition: Column) -> Column:
@@ -26,7 +28,7 @@ def reconcile(files: DataFrame, stored: DataFrame) -> DataFrame:
         return F.when(F.col("n_records").isNotNull(), counted)
 
     per_file = (
-        _count_on_both_sides(files, stored)
+        _count_on_both_sides(files, table)
         .groupBy("file_id", "n_records")
         .agg(
             records_where(F.col("in_table") > 0).alias("n_stored"),
@@ -53,7 +55,7 @@ def append_missing_readings(lake: Lake, files: DataFrame) -> int:
     """
     table = lake.readings()
     missing = (
-        _count_on_both_sides(files, table.read())
+        _count_on_both_sides(files, table)
         .where((F.col("in_file") > 0) & F.col("in_table").isNull())
         .groupBy(*_READING)
         .agg(F.max("temperature_f").alias("temperature_f"))
@@ -64,11 +66,11 @@ def append_missing_readings(lake: Lake, files: DataFrame) -> int:
     return numbered.n_rows
 
 
-def _count_on_both_sides(files: DataFrame, stored: DataFrame) -> DataFrame:
+def _count_on_both_sides(files: DataFrame, table: Table) -> DataFrame:
     """Per file and reading, how often it is `in_file` and, unless never, `in_table`.
 
     A file without records gets one row that counts nothing. Both sides are counted before they are
-    joined, so copies never multiply, and stored rows of other days are left out before that.
+    joined, so copies never multiply, and stored rows of other hours are not read.
     """
     n_records = F.array_size("records").cast("long").alias("n_records")
     records = parse_load_files(files).select("file_id", n_records, F.inline_outer("records"))
@@ -80,17 +82,18 @@ def _count_on_both_sides(files: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("temperature_f").alias("temperature_f"),
         )
     )
-    on_their_days = is_on("timestamp", days_in(in_files, "timestamp"))
-    in_reach = stored.where(F.col("timestamp").isNull() | on_their_days)
-    in_table = in_reach.groupBy(*_READING).agg(F.count("*").alias("in_table"))
-    same_reading = [in_files[name].eqNullSafe(in_table[name]) for name in _READING]
-    return in_files.join(in_table, same_reading, "left").select(in_files["*"], "in_table")
+    in_reach = table.read(Hours.of(in_files, F.col("timestamp")))
+    counted = in_reach.groupBy(*_READING).agg(F.count("*").alias("in_table"))
+    # As one text, a reading with nulls is an ordinary key, which `lookup` splits if it is hot.
+    reading = F.to_json(F.array(*(F.col(name).cast("string") for name in _READING)))
+    in_table = materialize(counted.select(reading.alias("reading"), "in_table"))
+    return lookup(in_files.withColumn("reading", reading), in_table, ["reading"], "left")
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each handed-over CSV file, with how much of it the readings table holds."""
     files = read_input(spark, data_dir, "load_files")
-    return reconcile(files, read_input(spark, data_dir, "sensor_readings"))
+    return reconcile(files, Lake.trial(spark, data_dir).readings())
 
 
 def repair_failed_loads(

@@ -15,7 +15,7 @@ from emberline.plans.sensors.readings import (
     filter_normal_readings,
     project_for_load,
 )
-from emberline.sources.dated import days_in, on_days
+from emberline.sources.hours import Hours
 from emberline.sources.inputs import read_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake, tidy
 
@@ -61,9 +61,9 @@ def merge_readings(lake: Lake, logs: DataFrame) -> int:
     candidates = normal.where(F.col("reason").isNull()).select(
         "sensor_id", F.col("timestamp").try_cast("timestamp_ntz"), "ds", "temperature"
     )
-    # Only stored rows of the same days can match, so the rest of the history is not shuffled.
+    # Only stored rows of the same hours can match, so the rest of the history is not read.
     table = lake.readings()
-    in_reach = on_days(table.read(), "timestamp", days_in(candidates, "timestamp"))
+    in_reach = table.read(Hours.of(candidates, F.col("timestamp")))
     stored_keys = in_reach.select(*_READING_KEY).distinct()
     winners = latest_per_key(candidates, _READING_KEY, order_by=["ds", "temperature"])
     new = winners.join(stored_keys, _READING_KEY, "left_anti")
