@@ -214,3 +214,32 @@ SELECT credit_score, bad + good AS n_loans, bad AS n_defaults, caught AS default
        refused AS repaid_refused, sum(area) OVER () AS auc
 FROM strips
 """
+
+APPLICANT_DRIFT_SQL = f"""
+WITH past AS (
+    UNPIVOT (SELECT income, loan_amt FROM loan_outcomes
+             WHERE income > 0 AND loan_amt > 0 AND defaulted IN (0, 1))
+    ON income, loan_amt INTO NAME feature VALUE amount),
+applied AS (
+    UNPIVOT (SELECT DISTINCT application_id, submitted_at::DATE AS day, income, loan_amt
+             FROM {_TYPED} WHERE income > 0 AND loan_amt > 0)
+    ON income, loan_amt INTO NAME feature VALUE amount),
+bins AS (
+    SELECT feature, bin::INT AS bin,
+           if(bin = 1, 0, sorted[ceil((bin - 1) * len(sorted) / 10)::INT]) AS above,
+           if(bin = 10, 2147483647, sorted[ceil(bin * len(sorted) / 10)::INT]) AS up_to
+    FROM (SELECT feature, list(amount ORDER BY amount) AS sorted FROM past GROUP BY ALL),
+         range(1, 11) numbers(bin)),
+counted AS (
+    SELECT day, feature, bin,
+           (SELECT count(*) FROM past
+            WHERE past.feature = bins.feature AND amount > above AND amount <= up_to) AS n_baseline,
+           count(*) FILTER (amount > above AND amount <= up_to) AS n_applications
+    FROM bins JOIN applied USING (feature) GROUP BY day, feature, bin, above, up_to),
+shares AS (
+    SELECT *, (n_baseline + 0.5) / (sum(n_baseline) OVER ten + 5) AS p,
+           (n_applications + 0.5) / (sum(n_applications) OVER ten + 5) AS q
+    FROM counted WINDOW ten AS (PARTITION BY day, feature))
+SELECT * EXCLUDE (p, q), sum((q - p) * ln(q / p)) OVER (PARTITION BY day, feature) AS psi
+FROM shares
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.logic import fails
 from emberline.functions.times import time_literal
 from emberline.operators.admission import outrun_batches
-from emberline.operators.guards import guard_non_empty
+from emberline.operators.guards import OnEmpty, guard_non_empty
 from emberline.operators.keyed import latest_per_key
 from emberline.operators.loading import insert_unique, truncate_reload, upsert_rows
 from emberline.operators.lookup import lookup, lookup_unique, mark_matches
@@ -54,16 +54,19 @@ def find_key_conflicts(applications: DataFrame, customers: DataFrame) -> DataFra
 
 @tidy
 def insert_scored_batches(
-    lake: Lake, applications: DataFrame, scorer: Scorer = score_by_formula
+    lake: Lake,
+    applications: DataFrame,
+    scorer: Scorer = score_by_formula,
+    on_empty: OnEmpty = "error",
 ) -> None:
     """Insert key, score and grade of each batch in turn, every batch wholly or not at all.
 
     A batch is refused if a row is invalid, a key repeats in it, or a key is in the table by its
-    turn. Refused batches are reported and block nobody. Having nobody to score is an error.
+    turn. Refused batches are reported and block nobody. Having nobody to score is an error, raised
+    once the report is written; a deliberate repeat of a load passes `on_empty="pass"`.
     """
     table = lake.customers()
     keys = _keys_by_batch(applications)
-    guard_non_empty(keys.where("valid"), "error", "the list of valid applications")
     reason = (
         F.when(~F.col("valid"), "invalid_row")
         .when(F.col("n_repeated_keys") > 0, "repeated_key")
@@ -71,11 +74,13 @@ def insert_scored_batches(
     )
     faults = _faults_by_batch(keys, table.read())
     faulty = materialize(faults.select("batch_id", reason.alias("reason")).dropna())
-    outrun = outrun_batches(_outside(keys, faulty), "batch_id", "user_id")
+    claims = materialize(_outside(keys, faulty).select("batch_id", "user_id"))
+    outrun = outrun_batches(claims, "batch_id", "user_id")
     refused = materialize(faulty.union(outrun.withColumn("reason", F.lit("key_of_earlier_batch"))))
     lake.report("refused_batches", refused)
 
     scored = score_customers(_outside(keys, refused).select(*SCORE_REQUEST.names), scorer)
+    guard_non_empty(scored, on_empty, "the list of new scores")
     insert_unique(table, scored.select("user_id", *SCORE.names), "user_id", lake.run_at)
 
 

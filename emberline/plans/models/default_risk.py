@@ -10,40 +10,69 @@ from pyspark.sql import functions as F
 from emberline.functions.logic import fails
 from emberline.functions.scoring import SCORE_CAP, grade_band
 from emberline.operators.guards import guard_non_empty
+from emberline.plans.credit.applications import validate_applications
 from emberline.plans.credit.backfill import select_unscored, store_scores
-from emberline.plans.credit.scorers import Scorer, score_customers
+from emberline.plans.credit.scorers import Scorer, score_by_formula, score_customers
 from emberline.plans.models.linear import Features, LinearModel
 from emberline.schemas import SCORE
 from emberline.sources.inputs import read_input
-from emberline.sources.lake import Lake
+from emberline.sources.lake import Lake, tidy
+from emberline.sources.scratch import materialize
+from emberline.sources.table import Table
 
 MODEL_TABLE = "models/default_risk"
 POINTS_FOR_NO_RISK = 1000
+MAX_STEPS = 100
+TRIAL_TEST_FROM = date(2023, 9, 1)
 
 # No loan is ever certain to default or to be repaid, whatever rounding makes of the odds.
 _LEAST_CHANCE = 1e-15
 
 
+def has_amounts() -> Column:
+    """Whether a row has the positive `income` and `loan_amt` that the model needs."""
+    return (F.col("income") > 0) & (F.col("loan_amt") > 0)
+
+
+def learnable_loans(loans: DataFrame) -> DataFrame:
+    """The loans with both amounts and a known outcome."""
+    return loans.where(has_amounts() & _has_outcome())
+
+
 def fit_default_model(lake: Lake, loans: DataFrame) -> LinearModel:
     """Fit by unpenalized maximum likelihood on loans with a known outcome, and save the fit."""
-    known = loans.where(_has_amounts() & _has_outcome())
+    known = learnable_loans(loans)
     guard_non_empty(known, "error", "the list of loans to learn from")
     # This estimator takes Newton steps, so a few passes reach the optimum to full precision.
-    estimator = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=50)
+    estimator = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=MAX_STEPS)
     model = LinearModel.fit(estimator, known, _features(), F.col("defaulted"))
     model.save(lake.table(MODEL_TABLE))
     return model
 
 
+def load_default_model(spark: SparkSession, location: str) -> LinearModel:
+    """The model that `fit_default_model` saved there. Anything else is an error."""
+    table = Table(spark, location)
+    if table.schema().names != ["term", "weight"]:
+        raise ValueError(f"{location} holds no model")
+    model = LinearModel.load(table)
+    if model.weights.keys() != _features().keys():
+        raise ValueError(f"{location} holds a model of {sorted(model.weights)}, not of defaults")
+    return model
+
+
 def default_chance(model: LinearModel) -> Column:
     """The model's chance of default for a row's positive `income` and `loan_amt`; else null."""
     chance = 1 / (1 + F.exp(-model.predict(_features())))
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-    return F.when(_has_amounts(), bounded)
+    return F.when(has_amounts(), bounded)
 
 
 def model_scorer(model: LinearModel) -> Scorer:
-    """A scorer that gives points for the chance of repayment, and adds `default_chance` too."""
+    """A scorer that gives points for the chance of repayment, and adds `default_chance` too.
+
+    It has no answer for a request without two positive amounts; see `model_or_formula`.
+    """
 
     def score(requests: DataFrame) -> DataFrame:
         points = F.floor(POINTS_FOR_NO_RISK * (1 - F.col("default_chance"))).cast("int")
@@ -56,17 +85,48 @@ def model_scorer(model: LinearModel) -> Scorer:
     return score
 
 
+def model_or_formula(model: LinearModel, formula: Scorer = score_by_formula) -> Scorer:
+    """A scorer for any job: the model, and the `formula` for the requests that it cannot take."""
+
+    def score(requests: DataFrame) -> DataFrame:
+        modelled = model_scorer(model)(requests.where(has_amounts())).drop("default_chance")
+        return modelled.unionByName(formula(requests.where(fails(has_amounts()))))
+
+    return score
+
+
+@tidy
+def score_with_model(lake: Lake, location: str, applications: DataFrame) -> Table:
+    """Store each application once, scored by the model that is saved at `location`.
+
+    No loan is read and the model is not changed. An application that it cannot take keeps a null
+    score and is reported.
+    """
+    scorer = model_scorer(load_default_model(lake.spark, location))
+    checked = validate_applications(materialize(applications.distinct())).checked
+    reason = F.when(~F.col("valid"), F.concat(F.lit("invalid "), "errors"))
+    judged = checked.withColumn("reason", reason.when(~has_amounts(), "an amount is not positive"))
+    named = ["application_id", "user_id"]
+    outside = judged.where(F.col("reason").isNotNull()).select(*named, "reason")
+    lake.report("applications_outside_model", outside)
+    scored = score_customers(judged.where(F.col("reason").isNull()), scorer)
+    results = scored.select(*named, "default_chance", *SCORE.names)
+    table = lake.table("model_scores")
+    table.replace(results.unionByName(outside.select(*named), allowMissingColumns=True))
+    return table
+
+
 def train_and_test(lake: Lake, loans: DataFrame, test_from: date) -> DataFrame:
     """Learn from the loans opened before `test_from`; predict the later ones and report on them."""
-    earlier = loans.where((F.col("opened_on") < test_from) & _has_amounts())
-    later = loans.where((F.col("opened_on") >= test_from) & _has_amounts())
+    earlier = loans.where((F.col("opened_on") < test_from) & has_amounts())
+    later = loans.where((F.col("opened_on") >= test_from) & has_amounts())
     chance = default_chance(fit_default_model(lake, earlier))
     predicted = later.select("loan_id", "defaulted", chance.alias("default_chance"))
 
     labelled = predicted.where(_has_outcome())
     base_rate = earlier.where(_has_outcome()).agg(F.avg("defaulted")).first()[0]
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="default_chance", labelCol="defaulted"
+        rawPredictionCol="default_chance", labelCol="defaulted", numBins=0
     )
     quality = labelled.agg(
         F.count("*").alias("n_loans"),
@@ -83,10 +143,10 @@ def backfill_with_model(lake: Lake) -> DataFrame:
 
     Customers without two positive amounts are outside the model, and are reported instead.
     """
+    scorer = model_scorer(load_default_model(lake.spark, lake.path(MODEL_TABLE)))
     unscored = select_unscored(lake.customers().read())
-    lake.report("customers_outside_model", unscored.where(fails(_has_amounts())))
-    scorer = model_scorer(LinearModel.load(lake.table(MODEL_TABLE)))
-    scored = score_customers(unscored.where(_has_amounts()), scorer)
+    lake.report("customers_outside_model", unscored.where(fails(has_amounts())))
+    scored = score_customers(unscored.where(has_amounts()), scorer)
     store_scores(lake, scored)
     return scored.select("user_id", "default_chance", *SCORE.names)
 
@@ -95,10 +155,6 @@ def _features() -> Features:
     return {"log_income": F.log("income"), "log_loan_amt": F.log("loan_amt")}
 
 
-def _has_amounts() -> Column:
-    return (F.col("income") > 0) & (F.col("loan_amt") > 0)
-
-
 def _has_outcome() -> Column:
     return F.col("defaulted").isin(0, 1)
 
@@ -108,7 +164,7 @@ def _log_loss(chance: Column) -> Column:
 
 
 def train_default_model(
-    spark: SparkSession, data_dir: str, test_from: date = date(2023, 9, 1)
+    spark: SparkSession, data_dir: str, test_from: date = TRIAL_TEST_FROM
 ) -> DataFrame:
     """Each later loan's chance of default, by a model that has seen only the earlier loans."""
     loans = read_input(spark, data_dir, "loan_outcomes")
@@ -120,3 +176,13 @@ def model_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, data_dir)
     fit_default_model(lake, read_input(spark, data_dir, "loan_outcomes"))
     return backfill_with_model(lake)
+
+
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, test_from: date = TRIAL_TEST_FROM
+) -> DataFrame:
+    """Every application, scored in a run of its own by the model that a training run saved."""
+    training, loans = Lake.trial(spark, data_dir), read_input(spark, data_dir, "loan_outcomes")
+    fit_default_model(training, loans.where(F.col("opened_on") < test_from))
+    scoring, applications = Lake.trial(spark, data_dir), read_input(spark, data_dir, "applicants")
+    return score_with_model(scoring, training.path(MODEL_TABLE), applications).read()

@@ -10,9 +10,11 @@ from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.errors import ConvergenceError
 from emberline.operators.columns import one_row
 from emberline.sources.table import Table
 
@@ -28,13 +30,16 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, rows: DataFrame, features: Features, label: Column) -> Self:
-        """Fit one of MLlib's linear estimators."""
+        """Fit one of MLlib's linear estimators. A fit that uses up its steps is an error."""
         vectors = array_to_vector(F.array(*features.values()))
         examples = rows.select(vectors.alias("features"), label.cast("double").alias("label"))
         try:
             fitted = estimator.fit(examples.persist())
         finally:
             examples.unpersist()
+        is_iterated = isinstance(fitted, GeneralizedLinearRegressionModel)
+        if is_iterated and fitted.summary.numIterations >= fitted.getMaxIter():
+            raise ConvergenceError(f"the weights still move after {fitted.getMaxIter()} steps")
         return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
 
     @classmethod

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.errors import EmptyBatchError, InvalidRecordError
 from emberline.plans.credit import applications, backfill, onboarding, request_bodies, results
@@ -22,6 +23,7 @@ JOBS = {
     onboarding.merge_applications: ["applicants"],
     onboarding.reload_and_score: ["applicants"],
 }
+REPEATS = {onboarding.insert_scored_batches: {"on_empty": "pass"}}
 
 
 @pytest.fixture
@@ -47,7 +49,7 @@ def test_a_stopped_run_and_two_more_equal_a_single_run(lake, read, tmp_path, job
     if job is not onboarding.reload_and_score:
         assert_rows(lake.customers().read(), ODD_ROWS["customers"])
     for _ in range(2):
-        job(lake, *inputs)
+        job(lake, *inputs, **REPEATS.get(job, {}))
         assert_rows(lake.customers().read(), rows_of(undisturbed.customers().read()))
 
 
@@ -85,6 +87,29 @@ def test_refused_batches_are_reported_and_block_nobody(spark, lake):
     assert lake.customers().read().count() == len(ODD_ROWS["customers"]) + 5
 
 
+def test_a_load_whose_batches_are_all_refused_fails_after_its_report(spark, lake):
+    refused = frame(spark, [(1, 1, "C001", "1", "1", LANDED)], APPLICANTS)
+    with pytest.raises(EmptyBatchError):
+        onboarding.insert_scored_batches(lake, refused)
+    assert_rows(lake.table("reports/refused_batches").read().drop("run_at"), [(1, "stored_key")])
+
+
+def test_chunks_that_are_stored_are_not_sent_again(spark, lake):
+    lake, sent = replace(lake, origin=None), []
+    amounts = "1 AS income", "1 AS loan_amt"
+    lake.customers().append(spark.range(90).selectExpr("string(id) AS user_id", *amounts))
+
+    def fails_once(requests):
+        sent.append({row[0] for row in rows_of(requests)})
+        return failing_scorer(requests) if len(sent) == 3 else score_by_formula(requests)
+
+    with expect_fault():
+        backfill.backfill_scores(lake, fails_once, chunk_rows=30)
+    backfill.backfill_scores(lake, fails_once, chunk_rows=30)
+    assert set().union(*sent[3:]) == sent[2] and sum(map(len, sent[:3])) == 90
+    assert_rows(lake.customers().read().select(F.count("*"), F.count("grade")), [(90, 90)])
+
+
 def test_screening_splits_applications_between_table_and_quarantine(lake, read):
     applications.screen_applications(lake, read("applicants"))
     valid = lake.table("valid_applications").read()
