@@ -6,9 +6,15 @@ from emberline.sources.dated import BY_DAY, BatchLayout, DatedStore
 from emberline.sources.lake import Lake
 from emberline.sources.location import Location
 from emberline.sources.table import Table
+from emberline.streaming.alerts import ALERT_LAYOUT, HOT_TIMES_LAYOUT
+from emberline.streaming.live_credit import SCORED_LAYOUT
+from emberline.streaming.live_readings import FEED_LAYOUT, HOURLY_LAYOUT
+from emberline.streaming.matching import ANSWER_LAYOUT, MATCH_LAYOUT
 
 # Every layout in which a job files dated rows, and the folders that hold several datasets.
 _LAYOUTS = [BatchLayout(), BY_DAY, BY_EVENT_DATE, RAW_LAYOUT, CLEAN_LAYOUT]
+_LAYOUTS += [ALERT_LAYOUT, HOT_TIMES_LAYOUT, FEED_LAYOUT, HOURLY_LAYOUT]
+_LAYOUTS += [SCORED_LAYOUT, ANSWER_LAYOUT, MATCH_LAYOUT]
 _GROUPS = ["models/", "quarantine/", "reports/"]
 
 

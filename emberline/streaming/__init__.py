@@ -2,6 +2,6 @@
 
 Rows can arrive days late and clocks can run months ahead, so a watermark would drop good rows.
 None is set. Spark's state store holds only what is bounded by the number of sensors or customers;
-history that grows with time is kept in dated stores, of which a micro-batch changes just the days
-that it touches.
+history that grows with time is kept in dated stores, of which a micro-batch reads just the hours
+that it touches. It appends only its own rows, partial figures or revisions.
 """

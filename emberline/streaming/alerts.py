@@ -1,34 +1,67 @@
 """One alert per burst of hot readings on the live feed, rather than one per reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.temperature import is_hot
-from emberline.functions.times import add_seconds, dates_between
-from emberline.operators.loading import append_unseen
+from emberline.functions.times import add_seconds
+from emberline.operators.keyed import latest_per_key
+from emberline.operators.loading import unseen_rows
+from emberline.operators.lookup import narrowed
 from emberline.operators.runs import Runs
 from emberline.plans.sensors.readings import SENSOR_TIMELINE, timed_readings
-from emberline.sources.dated import BY_DAY, days_in
+from emberline.sources.dated import BatchLayout, DatedStore
+from emberline.sources.hours import Hours
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
+from emberline.sources.scratch import materialize
 from emberline.streaming.runner import MicroBatch, for_each_batch
 
 OVERHEAT_ALERTS = "overheat_alerts"
 
+_TIME = ["sensor_id", "read_at"]
+_LONGEST = "longest_days"
 
-def find_bursts(hot: DataFrame, max_gap: int) -> DataFrame:
-    """Each sensor's runs of hot readings at most `max_gap` seconds apart, dated by their start."""
-    seconds = hot.groupBy("sensor_id", "read_at").agg(F.max("temperature").alias("peak_c"))
-    bursts = Runs(SENSOR_TIMELINE, peaks=["peak_c"], max_gap=max_gap).find(seconds)
-    return bursts.select(
-        F.col("started_at").cast("date").alias("day"),
-        "sensor_id",
-        "started_at",
-        F.col("ended_at").alias("last_hot_at"),
-        F.col("n_rows").alias("n_times"),
-        "peak_c",
+
+def current_alerts(revisions: DataFrame) -> DataFrame:
+    """Each alert's last revision. One without any times says that another alert absorbed it."""
+    latest = latest_per_key(revisions, ["day", "sensor_id", "started_at"], ["revision"])
+    return latest.where(F.col("n_times") > 0)
+
+
+ALERT_LAYOUT = BatchLayout("day", combine=current_alerts)
+HOT_TIMES_LAYOUT = BatchLayout("day", time_column="read_at")
+
+
+def find_bursts(times: DataFrame, max_gap: int) -> DataFrame:
+    """Each sensor's runs of distinct hot `times` at most `max_gap` seconds apart."""
+    runs = Runs(SENSOR_TIMELINE, peaks=["peak_c"], sums=["n_times"], max_gap=max_gap).find(times)
+    last_hot_at = F.col("ended_at").alias("last_hot_at")
+    return runs.select("sensor_id", "started_at", last_hot_at, "n_times", "peak_c")
+
+
+def merge_bursts(bursts: DataFrame, stored: DataFrame, max_gap: int) -> DataFrame:
+    """The revisions that new bursts cause: alerts that are new or grown, and those absorbed."""
+    both = bursts.withColumn("is_new", F.lit(True)).unionByName(
+        stored.select(*bursts.columns, F.lit(False).alias("is_new"))
+    )
+    # Bursts lie `max_gap` apart, so the calendar bounds how many even a hot sensor has.
+    in_order = Window.partitionBy("sensor_id").orderBy("started_at", "is_new")
+    reach = F.max("last_hot_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = both.withColumn("opens", F.col("started_at") > add_seconds(reach, max_gap))
+    numbered = marked.withColumn("alert", F.count_if("opens").over(in_order))
+    alert = Window.partitionBy("sensor_id", "alert")
+    leads = F.row_number().over(alert.orderBy("started_at", "is_new")) == 1
+    merged = numbered.withColumns(
+        {
+            "last_hot_at": F.max("last_hot_at").over(alert),
+            "n_times": F.when(leads, F.sum("n_times").over(alert)).otherwise(0),
+            "peak_c": F.max("peak_c").over(alert),
+            "is_revised": F.bool_or("is_new").over(alert) & (leads | ~F.col("is_new")),
+        }
     )
+    return merged.where("is_revised").select(*bursts.columns)
 
 
 def start_alerts(
@@ -36,32 +69,43 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep a table of bursts current, those still open included.
 
-    A late reading can join two alerts, so the hot readings are kept. A micro-batch can change only
-    the alerts that come within `max_gap` of its days, and just those are worked out anew.
+    A micro-batch is merged into those alerts of its sensors that it comes near, and only their
+    revisions are written. The hot times are kept as well, so that a resent one counts once.
     """
-    history, alerts = lake.dated("hot_readings", BY_DAY), lake.dated(OVERHEAT_ALERTS, BY_DAY)
-    timed = timed_readings(logs.where(is_hot(F.col("temperature"))))
-    hot = timed.select("sensor_id", "read_at", "temperature")
-    reach = dates_between(
-        add_seconds(F.col("started_at"), -max_gap), add_seconds(F.col("last_hot_at"), max_gap)
-    )
+    history = lake.dated("hot_times", HOT_TIMES_LAYOUT)
+    alerts = lake.dated(OVERHEAT_ALERTS, ALERT_LAYOUT)
+    hot = timed_readings(logs.where(is_hot(F.col("temperature")))).select(*_TIME, "temperature")
 
     def update(batch: MicroBatch) -> None:
-        dated = batch.rows.withColumn("day", F.col("read_at").cast("date"))
-        touched = append_unseen(history, dated, hot.columns)
-        if not alerts.exists():
-            alerts.replace(find_bursts(history.read(), max_gap))
-            return
-        affected = F.arrays_overlap(reach, F.lit(touched).cast("array<date>"))
-        days = {*touched, *days_in(alerts.read().where(affected), F.explode(reach))}
-        renewed = find_bursts(history.read(days), max_gap).where(affected)
-        alerts.replace(alerts.read(days).where(~affected).unionByName(renewed), days)
+        times = materialize(batch.rows.groupBy(*_TIME).agg(F.max("temperature").alias("peak_c")))
+        dated = times.select(*_TIME, F.col("read_at").cast("date").alias("day"))
+        unseen, _ = unseen_rows(history, dated, _TIME)
+        # The times are stored last, so that a replay finds the same ones unseen.
+        if not batch.is_in(alerts):
+            counted = times.join(unseen.select(*_TIME, F.lit(1).alias("n_times")), _TIME, "left")
+            _revise(alerts, find_bursts(counted.fillna({"n_times": 0}), max_gap), max_gap, batch)
+        history.append(unseen)
 
     return for_each_batch(hot, update, lake, OVERHEAT_ALERTS, every)
 
 
+def _revise(alerts: DatedStore, bursts: DataFrame, max_gap: int, batch: MicroBatch) -> None:
+    start, end = F.col("started_at"), F.col("last_hot_at")
+    revised, longest = materialize(bursts), alerts.marks().get(_LONGEST, 0)
+    if alerts.exists():
+        hours = Hours.of(revised, add_seconds(start, -max_gap), add_seconds(end, max_gap))
+        # An alert only grows, so its last revision passes this filter if any does.
+        near = alerts.read(hours.days(earlier=longest), hours.may_overlap(start, end))
+        stored = narrowed(near, revised.select("sensor_id"))
+        revised = materialize(merge_bursts(revised, stored, max_gap))
+    days_long = F.max(F.datediff(end.cast("date"), start.cast("date")))
+    marks = {**batch.mark, _LONGEST: max(longest, revised.agg(days_long).first()[0] or 0)}
+    labels = {"day": start.cast("date"), "revision": F.lit(alerts.version() + 1)}
+    alerts.append(revised.withColumns(labels), marks)
+
+
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts, open ones included, after the whole feed has streamed in."""
     lake = Lake.trial(spark, data_dir)
     start_alerts(lake, stream_input(spark, data_dir, "sensor_logs")).awaitTermination()
-    return lake.dated(OVERHEAT_ALERTS, BY_DAY).read().drop("day")
+    return lake.dated(OVERHEAT_ALERTS, ALERT_LAYOUT).read().drop("day", "revision")

@@ -1,16 +1,26 @@
 """Ingesting JSON sensor files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberline.operators.identity import with_file
 from emberline.operators.partitioning import spread
+from emberline.plans.sensors.etl import CLEAN_LAYOUT
 from emberline.plans.sensors.landed_json import accept_sensor_files
+from emberline.plans.sensors.readings import clean_readings
+from emberline.plans.sensors.targets import target_of
+from emberline.sources.database import Database
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
+from emberline.sources.landing import find_empty_files, stream_landed_files
+from emberline.sources.scratch import materialize
 from emberline.streaming.runner import MicroBatch, for_each_batch
 
 RAW_RECORDS = "raw_records"
+WATCHED_BATCHES = "watched_batches"
 
 
 def start_file_ingest(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -26,6 +36,39 @@ def start_file_ingest(lake: Lake, files: DataFrame, every: str | None = None) ->
     return for_each_batch(files, ingest, lake, "file_ingest", every)
 
 
+def start_folder_etl(
+    lake: Lake, folder: str, every: str | None = None, database: Database | None = None
+) -> StreamingQuery:
+    """Carry each new JSON-array file under `folder` through CSV into the readings table, once.
+
+    A delivery is known by its path, so one that repeats a name needs a subfolder of its own. It
+    must appear whole, as by a rename. Its CSV is added to that of its date's other deliveries.
+    """
+    store, target = lake.dated(WATCHED_BATCHES, CLEAN_LAYOUT), target_of(lake, database)
+
+    def carry(batch: MicroBatch) -> None:
+        if batch.is_in(store):
+            return
+        accepted = accept_sensor_files(lake, batch.rows, batch.label)
+        _quarantine_empty_files(lake, folder)
+        clean = clean_readings(accepted.select("ds", F.inline("records")))
+        set_aside = partial(lake.quarantine, "unloadable_deliveries", label=batch.label)
+        with store.appending(clean, batch.mark) as written:
+            if not target.taken(batch.mark):
+                target.append(with_file(written), batch.mark, set_aside)
+
+    return for_each_batch(stream_landed_files(lake.spark, folder), carry, lake, "folder_etl", every)
+
+
+def _quarantine_empty_files(lake: Lake, folder: str) -> None:
+    """Spark's file stream passes over files of zero bytes, so they are taken from a listing."""
+    quarantine = lake.table("quarantine/sensor_files")
+    known = quarantine.read().where(F.col("body") == "")
+    new = materialize(find_empty_files(lake.spark, folder).join(known, "path", "left_anti"))
+    if not new.isEmpty():
+        accept_sensor_files(lake, new, f"empty/{quarantine.version()}")
+
+
 def stream_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after all landed files have streamed into it."""
     lake = Lake.trial(spark, data_dir)

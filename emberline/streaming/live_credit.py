@@ -1,23 +1,26 @@
 """Applications and scoring results as they arrive."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.operators.keyed import latest_per_key
 from emberline.operators.loading import unseen_rows
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import fits_broadcast, lookup
 from emberline.plans.credit.applications import validate_applications
 from emberline.plans.credit.backfill import store_scores
 from emberline.plans.credit.scorers import Scorer, score_by_formula, score_customers
 from emberline.schemas import SCORE, SCORE_REQUEST
-from emberline.sources.dated import BY_DAY
+from emberline.sources.dated import BatchLayout
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
 from emberline.sources.scratch import materialize
 from emberline.streaming.runner import MicroBatch, for_each_batch
 
 SCORED_APPLICATIONS = "scored_applications"
+SCORED_LAYOUT = BatchLayout("day", time_column="submitted_at")
 
 
 def start_scoring(
@@ -30,22 +33,26 @@ def start_scoring(
 
     Invalid applications are quarantined. A redelivered one is not even sent to the scorer.
     """
-    store = lake.dated(SCORED_APPLICATIONS, BY_DAY)
+    store = lake.dated(SCORED_APPLICATIONS, SCORED_LAYOUT)
 
-    def score(batch: MicroBatch) -> None:
-        validated = validate_applications(batch.rows)
-        lake.quarantine("applications", validated.invalid.distinct(), batch.label)
-        day = F.col("submitted_at").cast("date").alias("day")
-        requests = validated.valid.select(day, "application_id", *SCORE_REQUEST.names)
-        new, _ = unseen_rows(store, requests, ["application_id"])
+    @lru_cache(maxsize=1)
+    def stored_scores(version: int) -> tuple[DataFrame, bool]:
+        """The customers' scores, listed and measured only once for a version of their table."""
         stored = lake.customers().read().select(
             "user_id", F.lit(True).alias("known"), F.col("credit_score").alias("stored_score")
         )
-        scored = lookup(score_customers(new, scorer), stored, ["user_id"], "left")
+        return stored, fits_broadcast(stored)
+
+    def score(batch: MicroBatch) -> None:
+        validated = validate_applications(batch.rows)
+        lake.quarantine("applications", validated.invalid.distinct(), batch.label)
+        dated = validated.valid.withColumn("day", F.col("submitted_at").cast("date"))
+        labels = ["day", "submitted_at", "application_id"]
+        new, _ = unseen_rows(store, dated.select(*labels, *SCORE_REQUEST.names), ["application_id"])
+        stored, is_small = stored_scores(lake.customers().version())
+        scored = lookup(score_customers(new, scorer), stored, ["user_id"], "left", is_small)
         known = F.col("known").isNotNull().alias("known_customer")
-        store.append(
-            scored.select("day", "application_id", "user_id", *SCORE.names, known, "stored_score")
-        )
+        store.append(scored.select(*labels, "user_id", *SCORE.names, known, "stored_score"))
 
     return for_each_batch(applications, score, lake, SCORED_APPLICATIONS, every)
 
@@ -69,7 +76,7 @@ def stream_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid application's score beside the stored one, after all have streamed in."""
     lake = Lake.trial(spark, data_dir)
     start_scoring(lake, stream_input(spark, data_dir, "applicants")).awaitTermination()
-    return lake.dated(SCORED_APPLICATIONS, BY_DAY).read().drop("day")
+    return lake.dated(SCORED_APPLICATIONS, SCORED_LAYOUT).read().drop("day", "submitted_at")
 
 
 def stream_apply_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:

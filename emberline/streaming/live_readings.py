@@ -14,7 +14,7 @@ from emberline.plans.sensors.readings import (
     plausible_readings,
     timed_readings,
 )
-from emberline.sources.dated import BY_DAY, days_in
+from emberline.sources.dated import BatchLayout
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
 from emberline.sources.scratch import materialize
@@ -25,6 +25,22 @@ HOURLY_FIGURES = "hourly_figures"
 LATEST_READINGS = "latest_readings"
 
 
+def hourly_totals(figures: DataFrame) -> DataFrame:
+    """Add up the partial figures of each sensor and hour."""
+    return figures.groupBy("day", "sensor_id", "hour_start").agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_hot").alias("n_hot"),
+        F.min("min_c").alias("min_c"),
+        F.max("max_c").alias("max_c"),
+        F.sum("sum_c").alias("sum_c"),
+        (F.sum("sum_c") / F.sum("n_readings")).alias("mean_c"),
+    )
+
+
+FEED_LAYOUT = BatchLayout("day", time_column="timestamp")
+HOURLY_LAYOUT = BatchLayout("day", combine=hourly_totals)
+
+
 def start_clean_feed(lake: Lake, logs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each normal reading, with Fahrenheit, when it is first seen and never again."""
     normal = timed_readings(filter_normal_readings(logs)).select(
@@ -33,14 +49,14 @@ def start_clean_feed(lake: Lake, logs: DataFrame, every: str | None = None) -> S
     clean = derive_fahrenheit(normal).withColumn("day", F.col("timestamp").cast("date"))
 
     def append(batch: MicroBatch) -> None:
-        append_unseen(lake.dated(CLEAN_FEED, BY_DAY), batch.rows, normal.columns)
+        append_unseen(lake.dated(CLEAN_FEED, FEED_LAYOUT), batch.rows, normal.columns)
 
     return for_each_batch(clean, append, lake, CLEAN_FEED, every)
 
 
 def start_hourly_figures(lake: Lake, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Fold each micro-batch into the hourly figures of the days that it touches."""
-    store, celsius = lake.dated(HOURLY_FIGURES, BY_DAY), F.col("temperature")
+    """Append each micro-batch's own hourly figures, without reading any earlier ones."""
+    store, celsius = lake.dated(HOURLY_FIGURES, HOURLY_LAYOUT), F.col("temperature")
     singles = plausible_readings(logs).select(
         F.col("read_at").cast("date").alias("day"),
         "sensor_id",
@@ -51,28 +67,12 @@ def start_hourly_figures(lake: Lake, logs: DataFrame, every: str | None = None)
     )
 
     def fold(batch: MicroBatch) -> None:
-        if batch.is_in(store):
-            return
-        figures = _combine_hours(batch.rows)
-        if store.exists():
-            figures = materialize(figures)
-            figures = _combine_hours(store.read(days_in(figures, "day")).unionByName(figures))
-        store.replace(figures, marks=batch.mark)
+        if not batch.is_in(store):
+            store.append(hourly_totals(batch.rows), batch.mark)
 
     return for_each_batch(singles, fold, lake, HOURLY_FIGURES, every)
 
 
-def _combine_hours(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("day", "sensor_id", "hour_start").agg(
-        F.sum("n_readings").alias("n_readings"),
-        F.sum("n_hot").alias("n_hot"),
-        F.min("min_c").alias("min_c"),
-        F.max("max_c").alias("max_c"),
-        F.sum("sum_c").alias("sum_c"),
-        (F.sum("sum_c") / F.sum("n_readings")).alias("mean_c"),
-    )
-
-
 def start_latest_board(lake: Lake, logs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per sensor with its newest temperature.
 
@@ -98,14 +98,14 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's normal readings with Fahrenheit, each once however often it was sent."""
     lake = Lake.trial(spark, data_dir)
     start_clean_feed(lake, stream_input(spark, data_dir, "sensor_logs")).awaitTermination()
-    return lake.dated(CLEAN_FEED, BY_DAY).read().drop("day")
+    return lake.dated(CLEAN_FEED, FEED_LAYOUT).read().drop("day")
 
 
 def stream_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly figures per sensor after the whole feed has streamed in."""
     lake = Lake.trial(spark, data_dir)
     start_hourly_figures(lake, stream_input(spark, data_dir, "sensor_logs")).awaitTermination()
-    return lake.dated(HOURLY_FIGURES, BY_DAY).read().drop("day", "sum_c")
+    return lake.dated(HOURLY_FIGURES, HOURLY_LAYOUT).read().drop("day", "sum_c")
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Matching the stream of applications with the stream of scoring results.
 
 A stream-to-stream outer join needs a watermark, which would drop late rows, and it pairs every
-application of a user with every result in reach. So both streams are filed by day instead, and a
-micro-batch matches anew only its own users, on the days on which it can change an answer.
+application of a user with every result in reach. So both streams are filed by time instead, and a
+micro-batch reads only its own users in the hours in which it can change an answer. It appends the
+matches that it finds; an answer can only get earlier, so readers take the earliest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.times import HOUR_SECONDS, add_seconds, dates_between, seconds_between
-from emberline.operators.lookup import mark_matches, narrowed
+from emberline.functions.times import HOUR_SECONDS, add_seconds, seconds_between
+from emberline.operators.lookup import narrowed
 from emberline.plans.credit.results import APPLICATION_TO_RESULT
-from emberline.sources.dated import BY_DAY, days_in
+from emberline.sources.dated import BatchLayout, DatedStore
+from emberline.sources.hours import Hours
 from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
 from emberline.sources.scratch import materialize
@@ -24,6 +26,18 @@ _APPLICATION = ["application_id", "user_id", "submitted_at"]
 _RESULT = ["update_id", "user_id", "scored_at"]
 
 
+def earliest_answers(matches: DataFrame) -> DataFrame:
+    """Each application once, with the earliest of the answers that were found for it."""
+    answer = F.struct("scored_at", "update_id", "wait_seconds")
+    earliest = F.min(F.when(F.col("scored_at").isNotNull(), answer)).alias("answer")
+    by_application = matches.groupBy("day", *_APPLICATION)
+    return by_application.agg(earliest).select("day", *_APPLICATION, "answer.*")
+
+
+MATCH_LAYOUT = BatchLayout("day", time_column="submitted_at", combine=earliest_answers)
+ANSWER_LAYOUT = BatchLayout("day", time_column="scored_at")
+
+
 def start_matching(
     lake: Lake,
     applications: DataFrame,
@@ -32,56 +46,36 @@ def start_matching(
     max_wait: int = HOUR_SECONDS,
 ) -> StreamingQuery:
     """Keep each application beside its user's first result within `max_wait` seconds, if any."""
-    matches, answers = lake.dated(MATCHES, BY_DAY), lake.dated("scoring_answers", BY_DAY)
+    matches = lake.dated(MATCHES, MATCH_LAYOUT)
+    answers = lake.dated("scoring_answers", ANSWER_LAYOUT)
     submitted_at, scored_at = F.col("submitted_at"), F.col("scored_at")
     events = applications.select(*_APPLICATION).unionByName(
         results.dropna(subset=["user_id", "credit_score"]).select(*_RESULT),
         allowMissingColumns=True,
     )
 
-    def answers_in_reach(waiting: DataFrame) -> DataFrame:
-        days = _days_between(waiting, submitted_at, add_seconds(submitted_at, max_wait))
-        return answers.read(days).select(*_RESULT)
-
     def match(batch: MicroBatch) -> None:
+        if batch.is_in(matches):
+            return
         arrived = materialize(batch.rows)
+        new_answers = arrived.where(scored_at.isNotNull()).select(*_RESULT)
         if not batch.is_in(answers):
-            new_answers = arrived.where(scored_at.isNotNull()).select(*_RESULT)
             answers.append(new_answers.withColumn("day", scored_at.cast("date")), batch.mark)
-
         waiting = arrived.where(submitted_at.isNotNull()).select(*_APPLICATION)
-        if not matches.exists():
-            matches.replace(_with_first_answer(waiting, answers_in_reach(waiting), max_wait))
-            return
-
-        # An application changes its own day, and a result the days of those that it can answer.
-        earliest = F.coalesce(submitted_at, add_seconds(scored_at, -max_wait))
-        touched = _days_between(arrived, earliest, F.coalesce(submitted_at, scored_at))
-        users = materialize(arrived.select("user_id").distinct())
-        stored = mark_matches(matches.read(touched), users, "active")
-        # Applications without a user are never answered, but may have been delivered again.
-        reopened = F.col("active") | F.col("user_id").isNull()
-        waiting = waiting.unionByName(stored.where(reopened).select(*_APPLICATION))
-        renewed = _with_first_answer(waiting, narrowed(answers_in_reach(waiting), users), max_wait)
-        matches.replace(renewed.unionByName(stored.where(~reopened).drop("active")))
+        if matches.exists():
+            reopened = _in_reach(matches, new_answers, add_seconds(scored_at, -max_wait), scored_at)
+            waiting = materialize(waiting.unionByName(reopened.select(*_APPLICATION)))
+        known = _in_reach(answers, waiting, submitted_at, add_seconds(submitted_at, max_wait))
+        found = APPLICATION_TO_RESULT.first_within(waiting.distinct(), known.drop("day"), max_wait)
+        timed = found.withColumn("wait_seconds", seconds_between(submitted_at, scored_at))
+        matches.append(timed.withColumn("day", submitted_at.cast("date")), batch.mark)
 
     return for_each_batch(events, match, lake, MATCHES, every)
 
 
-def _with_first_answer(waiting: DataFrame, answers: DataFrame, max_wait: int) -> DataFrame:
-    """Each application once, with its answer and waiting time, dated by its submission."""
-    submitted_at = F.col("submitted_at")
-    return APPLICATION_TO_RESULT.first_within(waiting.distinct(), answers, max_wait).withColumns(
-        {
-            "wait_seconds": seconds_between(submitted_at, F.col("scored_at")),
-            "day": submitted_at.cast("date"),
-        }
-    )
-
-
-def _days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """Every date that some row's period from `start` to `end` touches."""
-    return days_in(rows, F.explode(dates_between(start, end)))
+def _in_reach(store: DatedStore, rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """At least the stored rows of the users of `rows`, in their periods from `start` to `end`."""
+    return narrowed(store.read_hours(Hours.of(rows, start, end)), rows.select("user_id"))
 
 
 def stream_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +84,5 @@ def stream_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = stream_input(spark, data_dir, "applicants")
     results = stream_input(spark, data_dir, "score_updates")
     start_matching(lake, applications, results).awaitTermination()
-    matches = lake.dated(MATCHES, BY_DAY).read()
+    matches = lake.dated(MATCHES, MATCH_LAYOUT).read()
     return matches.select("application_id", "user_id", "update_id", "wait_seconds")

@@ -2,17 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from emberline.operators.loading import append_rows
-from emberline.plans.sensors.etl import CLEAN_LAYOUT, RAW_LAYOUT, prepare_load
+from emberline.operators.identity import with_file
+from emberline.plans.sensors.etl import CLEAN_LAYOUT, RAW_LAYOUT
 from emberline.plans.sensors.readings import clean_readings
+from emberline.plans.sensors.targets import target_of
 from emberline.schemas import CLEAN_READING, RAW_READING
+from emberline.sources.database import Database
 from emberline.sources.dated import BatchLayout
-from emberline.sources.inputs import stream_input
+from emberline.sources.inputs import file_stream_options, stream_input
 from emberline.sources.lake import TRIAL_RUN_AT, Lake
 from emberline.sources.location import Location
 from emberline.streaming.runner import MicroBatch, for_each_batch, start
@@ -39,7 +42,8 @@ class HandOff:
         """The rows handed over, with their logical date. The stage before need not have run."""
         Location(lake.spark, lake.path(self.folder)).make_folder()
         reader = self.layout.format.stream_reader(lake.spark, self.layout.on_disk(self.schema))
-        return self.layout.from_folders(reader.load(lake.path(self.folder)))
+        files = reader.options(**file_stream_options()).load(lake.path(self.folder))
+        return self.layout.from_folders(files)
 
 
 RAW = HandOff("hand_offs/raw", RAW_LAYOUT, RAW_READING)
@@ -56,24 +60,26 @@ def start_transform(lake: Lake, every: str | None = None) -> StreamingQuery:
     return start(CLEAN.writer(lake, clean_readings(RAW.stream(lake))), lake, "transform", every)
 
 
-def start_load(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append new CSV files to the readings table, each exactly once."""
-    table = lake.readings()
+def start_load(
+    lake: Lake, every: str | None = None, database: Database | None = None
+) -> StreamingQuery:
+    """Append new CSV files to the lake's or a `database`'s readings table, each exactly once."""
+    target = target_of(lake, database)
 
     def load(batch: MicroBatch) -> None:
-        if not batch.is_in(table):
-            loadable, set_aside = prepare_load(batch.rows)
-            lake.quarantine("unloadable_hand_offs", set_aside, batch.label)
-            append_rows(table, loadable, lake.run_at, batch.mark)
+        if not target.taken(batch.mark):
+            set_aside = partial(lake.quarantine, "unloadable_hand_offs", label=batch.label)
+            target.append(batch.rows, batch.mark, set_aside)
 
-    return for_each_batch(CLEAN.stream(lake), load, lake, "load", every)
+    name = "load_database" if database else "load"
+    return for_each_batch(with_file(CLEAN.stream(lake)), load, lake, name, every)
 
 
-def run_stages(lake: Lake, logs: DataFrame) -> None:
+def run_stages(lake: Lake, logs: DataFrame, database: Database | None = None) -> None:
     """Let each stage in turn work off what has arrived."""
     start_extract(lake, logs).awaitTermination()
     start_transform(lake).awaitTermination()
-    start_load(lake).awaitTermination()
+    start_load(lake, database=database).awaitTermination()
 
 
 def sensor_etl_staged(

@@ -1,79 +1,54 @@
 """Streams end up the same whatever the order of arrival, and whichever batch is replayed."""
 
 import os
-import random
 from dataclasses import replace
-from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from emberline.plans.sensors.duckdb_sql import ROWS_AFTER_LOAD_SQL
-from emberline.schemas import INPUT_TABLES
-from emberline.sources.dated import BY_DAY
+from emberline.plans.inventory import open_dataset
+from emberline.plans.sensors.duckdb_sql import LOADABLE_ROWS_SQL, ROWS_AFTER_LOAD_SQL
+from emberline.plans.sensors.targets import READINGS_TABLE
+from emberline.sources.embedded import embedded_database
 from emberline.sources.inputs import stream_input
+from emberline.sources.lake import Lake
 from emberline.sources.manifest import Dataset
 from emberline.streaming import alerts, landing, live_credit, live_readings, matching, staged_etl
 from emberline.streaming import duckdb_sql as sql
 from tests.support import by_hand, faults
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
-from tests.support.tables import ODD_ROWS, TOO_LONG, arrow_table, at, series
-
-
-class Feed:
-    """Input tables that grow by one file per delivery."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.numbers = spark, folder, count()
-        for name in INPUT_TABLES:
-            Path(folder, f"{name}.parquet").mkdir(parents=True)
-
-    def deliver(self, name, rows):
-        file = Path(self.folder, f"{name}.parquet", f"{next(self.numbers)}.parquet")
-        # A running stream must not see a file before it is complete.
-        draft = file.with_name(f"_{file.name}")
-        pq.write_table(arrow_table(rows, INPUT_TABLES[name]), draft)
-        return draft.rename(file)
-
-    def deliver_third(self, name, which):
-        shuffled = random.Random(name).sample(ODD_ROWS[name], len(ODD_ROWS[name]))
-        self.deliver(name, shuffled[which::3])
-
-    def stream(self, name):
-        return stream_input(self.spark, str(self.folder), name)
+from tests.support.tables import ODD_ROWS, TOO_LONG, Feed, at, series
 
 
 class Case(NamedTuple):
     inputs: list[str]
     output: str
-    dated: bool
     sql: str
 
 
 CASES = {
     live_readings.start_clean_feed: Case(
-        ["sensor_logs"], live_readings.CLEAN_FEED, True, sql.STREAM_DEDUPE_READINGS_SQL
+        ["sensor_logs"], live_readings.CLEAN_FEED, sql.STREAM_DEDUPE_READINGS_SQL
     ),
     live_readings.start_hourly_figures: Case(
-        ["sensor_logs"], live_readings.HOURLY_FIGURES, True, sql.STREAM_HOURLY_TEMPERATURE_SQL
+        ["sensor_logs"], live_readings.HOURLY_FIGURES, sql.STREAM_HOURLY_TEMPERATURE_SQL
     ),
     live_readings.start_latest_board: Case(
-        ["sensor_logs"], live_readings.LATEST_READINGS, False, sql.STREAM_LATEST_READINGS_SQL
+        ["sensor_logs"], live_readings.LATEST_READINGS, sql.STREAM_LATEST_READINGS_SQL
     ),
     alerts.start_alerts: Case(
-        ["sensor_logs"], alerts.OVERHEAT_ALERTS, True, sql.STREAM_OVERHEAT_ALERTS_SQL
+        ["sensor_logs"], alerts.OVERHEAT_ALERTS, sql.STREAM_OVERHEAT_ALERTS_SQL
     ),
     live_credit.start_scoring: Case(
-        ["applicants"], live_credit.SCORED_APPLICATIONS, True, sql.STREAM_SCORE_APPLICANTS_SQL
+        ["applicants"], live_credit.SCORED_APPLICATIONS, sql.STREAM_SCORE_APPLICANTS_SQL
     ),
     live_credit.start_score_updates: Case(
-        ["score_updates"], "customers", False, sql.STREAM_APPLY_SCORE_UPDATES_SQL
+        ["score_updates"], "customers", sql.STREAM_APPLY_SCORE_UPDATES_SQL
     ),
     matching.start_matching: Case(
-        ["applicants", "score_updates"], matching.MATCHES, True, sql.STREAM_MATCH_RESPONSES_SQL
+        ["applicants", "score_updates"], matching.MATCHES, sql.STREAM_MATCH_RESPONSES_SQL
     ),
 }
 
@@ -122,9 +97,11 @@ def test_order_of_arrival_and_crashes_do_not_matter(lake, feed, odd_dir, run_wit
         run_with_crashes(lambda: start(lake, *map(feed.stream, case.inputs)))
     start(lake, *map(feed.stream, case.inputs)).awaitTermination()
 
-    output = lake.dated(case.output, BY_DAY) if case.dated else lake.table(case.output)
+    output = open_dataset(lake, case.output)
     columns = [name for name, _ in run_sql(case.sql, odd_dir)[0]]
-    assert_matches_sql(output.read().select(columns), case.sql, odd_dir)
+    for _ in range(2):
+        assert_matches_sql(output.read().select(columns), case.sql, odd_dir)
+        output.compact()
 
 
 def test_each_landed_file_is_ingested_or_quarantined_once(lake, feed, run_with_crashes):
@@ -157,12 +134,57 @@ def test_the_stages_run_in_any_order_and_load_each_row_once(lake, feed, odd_dir,
     assert Path(lake.path("hand_offs/clean/batch=preprocessing_data_DAG20240228")).is_dir()
 
 
+def test_the_load_stage_can_end_in_a_database(spark, lake, feed, odd_dir, monkeypatch):
+    with embedded_database(spark) as database:
+        append = database.append
+        for which in range(3):
+            feed.deliver_third("sensor_logs", which)
+        with monkeypatch.context() as patch, faults.expect_fault():
+            patch.setattr(database, "append", lambda *args: faults.fail(append(*args)))
+            staged_etl.run_stages(lake, feed.stream("sensor_logs"), database)
+        staged_etl.run_stages(lake, feed.stream("sensor_logs"), database)
+        loaded = database.read(READINGS_TABLE).drop("id", "created_at")
+        assert_matches_sql(loaded, LOADABLE_ROWS_SQL, odd_dir)
+
+
+def test_without_a_run_time_each_micro_batch_is_stamped_with_its_own(spark, feed, tmp_path):
+    lake = Lake(spark, str(tmp_path / "live"))
+    feed.deliver("sensor_logs", series("S", "2024-03-04 10:00:00", 1, [40]))
+    staged_etl.run_stages(lake, feed.stream("sensor_logs"))
+    assert lake.run_at < lake.readings().read().first().created_at < lake.now()
+
+
+def test_each_file_of_a_watched_folder_is_loaded_or_quarantined_once(
+    lake, tmp_path, run_with_crashes
+):
+    files, folder = [file for file in ODD_ROWS["sensor_files"] if file[1]], tmp_path / "landing"
+    only_empty = [(7, "a b+/sensor_data_20240301.json", None, "")]
+    for wave in (files[::2], only_empty, files[1::2]):
+        for file_id, path, _, body in wave:
+            (folder / str(file_id) / path).parent.mkdir(parents=True)
+            (folder / str(file_id) / path).write_bytes(body.encode())
+        run_with_crashes(lambda: landing.start_folder_etl(lake, str(folder)))
+
+    loaded = lake.readings().read()
+    new = loaded.where(loaded.id > max(row[0] for row in ODD_ROWS["sensor_readings"]))
+    assert_rows(new.drop("id"), by_hand.loaded_deliveries(files))
+    assert loaded.select("id").distinct().count() == loaded.count()
+    assert open_dataset(lake, landing.WATCHED_BATCHES).read().count() == new.count() + 1
+    assert lake.table("quarantine/unloadable_deliveries").read().first().sensor_id == TOO_LONG
+    unusable = [
+        (f"file:{folder}/{file_id}/{path}", body)
+        for file_id, path, _, body in files + only_empty
+        if None in by_hand.sensor_file(path, body)
+    ]
+    assert_rows(lake.table("quarantine/sensor_files").read().select("path", "body"), unusable)
+
+
 def test_a_file_counts_however_old_it_is_when_it_lands(lake, feed):
     rows = series("S", "2024-03-04 10:00:00", 1, [40, 50])
     for row, changed_at in zip(rows, [2_000_000_000, 1]):
         os.utime(feed.deliver("sensor_logs", [row]), (changed_at, changed_at))
         live_readings.start_clean_feed(lake, feed.stream("sensor_logs")).awaitTermination()
-    assert lake.dated(live_readings.CLEAN_FEED, BY_DAY).read().count() == 2
+    assert lake.dated(live_readings.CLEAN_FEED, live_readings.FEED_LAYOUT).read().count() == 2
 
 
 def test_a_late_reading_joins_two_alerts_of_a_running_stream(lake, feed):
@@ -172,7 +194,7 @@ def test_a_late_reading_joins_two_alerts_of_a_running_stream(lake, feed):
         for rows, lengths in [([first, last], [1, 1]), ([late, first], [3])]:
             feed.deliver("sensor_logs", rows)
             running.processAllAvailable()
-            table = lake.dated(alerts.OVERHEAT_ALERTS, BY_DAY).read()
+            table = lake.dated(alerts.OVERHEAT_ALERTS, alerts.ALERT_LAYOUT).read()
             assert_rows(table.select("n_times"), [(length,) for length in lengths])
     finally:
         running.stop()
@@ -182,7 +204,7 @@ def test_alerts_that_last_for_days_are_joined_and_distant_ones_left_alone(lake,
     week = series("S", "2024-03-01 12:00:00", 900, [110] * 700)
     others = series("T", "2024-02-28 23:00:00", 900, [120] * 200)
     others += series("S", "2024-01-01 12:00:00", 1, [130])
-    store, distant = lake.dated(alerts.OVERHEAT_ALERTS, BY_DAY), []
+    store, distant = lake.dated(alerts.OVERHEAT_ALERTS, alerts.ALERT_LAYOUT), []
     for rows in (week[:350] + week[351:] + others, week[350:351], []):
         feed.deliver("sensor_logs", rows)
         alerts.start_alerts(lake, feed.stream("sensor_logs")).awaitTermination()
@@ -195,7 +217,7 @@ def test_a_waiting_application_takes_the_earliest_answer_across_midnight(lake, f
     def match():
         streams = feed.stream("applicants"), feed.stream("score_updates")
         matching.start_matching(lake, *streams).awaitTermination()
-        return lake.dated(matching.MATCHES, BY_DAY).read().select("update_id", "wait_seconds")
+        return open_dataset(lake, matching.MATCHES).read().select("update_id", "wait_seconds")
 
     feed.deliver("applicants", [(1, 1, "C001", None, None, at("2024-03-04 23:30:00"))])
     assert_rows(match(), [(None, None)])
@@ -213,5 +235,5 @@ def test_a_late_answer_leaves_other_users_matches_and_doubles_no_application(lak
         feed.deliver("score_updates", [(*answer, 500, "C", later)])
         streams = feed.stream("applicants"), feed.stream("score_updates")
         matching.start_matching(lake, *streams).awaitTermination()
-    matches = lake.dated(matching.MATCHES, BY_DAY).read().select("application_id", "update_id")
+    matches = open_dataset(lake, matching.MATCHES).read().select("application_id", "update_id")
     assert_rows(matches, [(0, None), (1, 7), (2, 8), (3, None)])
