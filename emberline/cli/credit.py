@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from emberline.cli.options import Commands, Run, data, database, lake, on_empty, option, scorer
 from emberline.plans.credit import applications, backfill, onboarding, request_bodies, results
 from emberline.plans.credit import database as in_database
-from emberline.plans.models import default_risk
+from emberline.plans.models import default_risk, drift
 
 command = Commands()
 
@@ -20,10 +20,11 @@ def validate_applications(run: Run) -> None:
     applications.screen_applications(run.lake, run.read("applicants"), run.args.strict)
 
 
-@command(data, lake, scorer)
+@command(data, lake, scorer, option("--repeat", action="store_true", help="allow inserting nobody"))
 def insert_scores(run: Run) -> None:
     """Score batches of applicants and insert each batch wholly or not at all."""
-    onboarding.insert_scored_batches(run.lake, run.read("applicants"), run.scorer)
+    policy = "pass" if run.args.repeat else "error"
+    onboarding.insert_scored_batches(run.lake, run.read("applicants"), run.scorer, policy)
 
 
 @command(data, lake, scorer)
@@ -40,8 +41,9 @@ def reload_customers(run: Run) -> None:
 
 @command(lake, scorer, on_empty)
 def backfill_scores(run: Run) -> None:
-    """Score the customers who have no score."""
-    backfill.backfill_scores(run.lake, run.scorer, run.args.on_empty)
+    """Score the customers who have no score. A service's answers are stored chunk by chunk."""
+    chunk_rows = backfill.REMOTE_CHUNK_ROWS if run.args.service_url else None
+    backfill.backfill_scores(run.lake, run.scorer, run.args.on_empty, chunk_rows)
 
 
 @command(data, lake, test_from)
@@ -50,13 +52,26 @@ def train_default_model(run: Run) -> None:
     default_risk.train_and_test(run.lake, run.read("loan_outcomes"), run.args.test_from)
 
 
-@command(data, lake)
+@command(lake)
 def backfill_with_model(run: Run) -> None:
-    """Fit the default model to past loans, and score the unscored customers with it."""
-    default_risk.fit_default_model(run.lake, run.read("loan_outcomes"))
+    """Score the unscored customers with the model that train-default-model saved in the lake."""
     default_risk.backfill_with_model(run.lake)
 
 
+@command(data, lake, option("--model", help="saved model; default: that of this lake"))
+def score_applications(run: Run) -> None:
+    """Score the applications with a saved model, and report those that it cannot take."""
+    location = run.args.model or run.lake.path(default_risk.MODEL_TABLE)
+    default_risk.score_with_model(run.lake, location, run.read("applicants"))
+
+
+@command(data, lake)
+def measure_drift(run: Run) -> None:
+    """Report for each day how far the applicants' amounts are from those of the past loans."""
+    figures = drift.measure_drift(run.read("loan_outcomes"), run.read("applicants"))
+    run.lake.report("applicant_drift", figures)
+
+
 @command(data, lake, scorer, option("--days", type=int, default=365, help="how long a score lasts"))
 def renew_scores(run: Run) -> None:
     """Score the customers whose score is missing or due for renewal."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.draws import DEFAULT_SEED
 from emberline.plans.credit.scorers import Scorer, remote_scorer, score_by_formula
+from emberline.plans.models.default_risk import load_default_model, model_or_formula
 from emberline.sources.database import Database
 from emberline.sources.inputs import read_input, stream_input
 from emberline.sources.lake import Lake
@@ -35,6 +36,7 @@ def lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="folder in which the jobs keep their tables")
     parser.add_argument("--origin", help="folder with the rows that new lake tables start with")
     parser.add_argument("--run-at", type=datetime.fromisoformat, help="UTC time; default: now")
+    parser.add_argument("--run-id", help="the same for a run and its retries; default: its time")
 
 
 def dates(parser: ArgumentParser) -> None:
@@ -51,20 +53,27 @@ def on_empty(parser: ArgumentParser) -> None:
 
 
 def scorer(parser: ArgumentParser) -> None:
-    """Who scores: the formula, or a service."""
+    """Who scores: the formula, a saved model or a service."""
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the formula")
-    parser.add_argument("--service-url", help="ask this service instead of using the formula")
+    instead = parser.add_mutually_exclusive_group()
+    instead.add_argument("--model", help="saved model, used wherever both amounts are positive")
+    instead.add_argument("--service-url", help="ask this service instead of using the formula")
     parser.add_argument("--timeout", type=float, default=30.0, help="seconds per request")
     parser.add_argument("--retries", type=int, default=1, help="further attempts per request")
 
 
-def database(parser: ArgumentParser) -> None:
+def database(parser: ArgumentParser, required: bool = True) -> None:
     """Which SQL database to use."""
-    parser.add_argument("--jdbc-url", required=True, help="a jdbc:mysql: or jdbc:derby: URL")
+    parser.add_argument("--jdbc-url", required=required, help="a jdbc:mysql: or jdbc:derby: URL")
     parser.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password etc.")
     parser.add_argument("--max-connections", type=int, default=8, help="open at the same time")
 
 
+def target(parser: ArgumentParser) -> None:
+    """A SQL database that takes the readings in place of the lake."""
+    database(parser, required=False)
+
+
 @dataclass(frozen=True)
 class Run:
     """A command's session and arguments."""
@@ -75,7 +84,7 @@ class Run:
     @cached_property
     def lake(self) -> Lake:
         """The lake that the arguments name."""
-        named = Lake(self.spark, self.args.lake, origin=self.args.origin)
+        named = Lake(self.spark, self.args.lake, origin=self.args.origin, run_id=self.args.run_id)
         return replace(named, run_at=self.args.run_at) if self.args.run_at else named
 
     @property
@@ -91,14 +100,19 @@ class Run:
     @property
     def scorer(self) -> Scorer:
         """The scorer that the arguments choose."""
+        formula = partial(score_by_formula, seed=self.args.seed)
+        if self.args.model:
+            return model_or_formula(load_default_model(self.spark, self.args.model), formula)
         if not self.args.service_url:
-            return partial(score_by_formula, seed=self.args.seed)
+            return formula
         transport = HttpTransport(self.args.service_url, self.args.timeout)
         return remote_scorer(ScoringClient(transport, self.args.retries))
 
     @property
-    def database(self) -> Database:
+    def database(self) -> Database | None:
         """The database that the arguments name. Secrets come from a file, not the command line."""
+        if not self.args.jdbc_url:
+            return None
         file = self.args.jdbc_properties
         properties = json.loads(file.read_text()) if file else {}
         return Database(self.spark, self.args.jdbc_url, properties, self.args.max_connections)

@@ -1,11 +1,12 @@
 """Commands for the sensor jobs. Those that hand files on print the locations as JSON."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
-from emberline.cli.options import Commands, Run, data, database, dates, lake, on_empty, option
+from emberline.cli.options import Commands, Run, data, dates, lake, on_empty, option, target
 from emberline.plans.models import anomalies, forecast
 from emberline.plans.sensors import (
+    archive,
     batches,
     daily,
     etl,
@@ -14,31 +15,34 @@ from emberline.plans.sensors import (
     reconciliation,
     upkeep,
 )
-from emberline.plans.sensors.database import load_into_database
 from emberline.sources.dated import on_days
 from emberline.sources.landing import read_landed_files
 
 command = Commands()
 
-again = option("--again", action="store_true", help="also append dates that were loaded before")
+feed = option("--feed", choices=["logs", "files"], default="logs", help="which CSV batches to load")
+in_date_order = option("--in-date-order", action="store_true", help="the logs need no shuffle")
 location = option("location", help="folder of delivered files, or a .parquet table of them")
 test_from = option(
     "--test-from", type=datetime.fromisoformat, required=True, help="first held-out wall-clock hour"
 )
 
 
-@command(data, lake, dates, again, on_empty)
+@command(data, lake, dates, on_empty, target, in_date_order)
 def sensor_etl(run: Run) -> None:
-    """Extract, transform and load logical dates."""
-    logs = run.read("sensor_logs")
-    loaded = etl.run_daily_job(run.lake, logs, run.days, run.args.again, run.args.on_empty)
+    """Extract, transform and load logical dates. A retry with the same --run-id doubles nothing."""
+    logs, args = run.read("sensor_logs"), run.args
+    loaded = etl.run_daily_job(
+        run.lake, logs, run.days, args.on_empty, run.database, args.in_date_order
+    )
     print(json.dumps({"loaded": loaded}))
 
 
-@command(data, lake, dates)
+@command(data, lake, dates, in_date_order)
 def extract(run: Run) -> None:
     """Write the raw readings of logical dates as JSON batches."""
-    print(json.dumps(etl.extract(run.lake, run.read("sensor_logs"), run.days)))
+    logs = run.read("sensor_logs")
+    print(json.dumps(etl.extract(run.lake, logs, run.days, run.args.in_date_order)))
 
 
 @command(lake, dates)
@@ -47,11 +51,14 @@ def transform(run: Run) -> None:
     print(json.dumps(etl.transform(run.lake, run.days or etl.raw_batches(run.lake).days())))
 
 
-@command(lake, dates, again, on_empty)
+@command(lake, dates, on_empty, target, feed)
 def load(run: Run) -> None:
-    """Append CSV batches to the readings table."""
-    days = run.days or etl.clean_batches(run.lake).days()
-    print(json.dumps({"loaded": etl.load(run.lake, days, run.args.again, run.args.on_empty)}))
+    """Append the CSV batches of dates to the readings table of the lake or of a SQL database."""
+    if not (run.days or run.args.run_id or run.args.run_at):
+        raise ValueError("without --date or --run-id, every call would append all history again")
+    days = run.days or etl.clean_batches(run.lake, run.args.feed).days()
+    loaded = etl.load(run.lake, days, run.args.on_empty, run.database, run.args.feed)
+    print(json.dumps({"loaded": loaded}))
 
 
 @command(location, lake)
@@ -82,7 +89,7 @@ def reconcile_files(run: Run) -> None:
     files = read_landed_files(run.spark, run.args.location)
     if run.args.repair:
         reconciliation.append_missing_readings(run.lake, files)
-    verdicts = reconciliation.reconcile(files, run.lake.readings().read())
+    verdicts = reconciliation.reconcile(files, run.lake.readings())
     run.lake.report("reconciled_files", files.select("file_id", "path").join(verdicts, "file_id"))
 
 
@@ -99,6 +106,12 @@ def dedupe_readings(run: Run) -> None:
     upkeep.remove_stored_copies(run.lake)
 
 
+@command(lake, option("--before", type=date.fromisoformat, required=True, help="first day to keep"))
+def archive_readings(run: Run) -> None:
+    """Move the readings of earlier days from the table to the archive."""
+    print(json.dumps({"archived": archive.archive_readings(run.lake, run.args.before)}))
+
+
 @command(data, lake, dates)
 def quarantine_rejects(run: Run) -> None:
     """Keep the readings that are not normal, each with its reason."""
@@ -130,9 +143,3 @@ def forecast_temperatures(run: Run) -> None:
     """Learn from earlier hours, and report each later hour's forecast and the overall error."""
     forecasts = forecast.train_and_forecast(run.lake, run.read("sensor_logs"), run.args.test_from)
     run.lake.report("forecasts", forecasts)
-
-
-@command(lake, dates, database)
-def sql_load_readings(run: Run) -> None:
-    """Append CSV batches to a SQL database's readings table."""
-    load_into_database(run.lake, run.database, etl.clean_batches(run.lake).read(run.days))

@@ -1,10 +1,14 @@
-"""The command that runs a stream."""
+"""The commands that run streams."""
 
-from emberline.cli.options import Commands, Run, lake, option
+from functools import partial
+
+from emberline.cli.options import Commands, Run, lake, option, target
 from emberline.streaming import alerts, landing, live_credit, live_readings, matching, staged_etl
 
 command = Commands()
 
+every = option("--every", help="keep running at this interval, such as '1 minute'")
+
 # Each stream's starter, and the input tables that it reads.
 STREAMS = {
     "extract": (staged_etl.start_extract, ["sensor_logs"]),
@@ -25,11 +29,23 @@ STREAMS = {
     option("name", choices=STREAMS),
     option("--data", help="folder of input tables; not needed to transform or load"),
     lake,
-    option("--every", help="keep running at this interval, such as '1 minute'"),
+    every,
+    target,
 )
 def stream(run: Run) -> None:
     """Resume a stream and work off what has arrived since its last run."""
     start, inputs = STREAMS[run.args.name]
     if inputs and not run.args.data:
         raise ValueError(f"the stream {run.args.name} needs --data")
+    if run.database:
+        if start is not staged_etl.start_load:
+            raise ValueError("only the stream load can end in a database")
+        start = partial(start, database=run.database)
     start(run.lake, *map(run.stream, inputs), every=run.args.every).awaitTermination()
+
+
+@command(option("folder", help="where JSON-array files are delivered"), lake, every, target)
+def watch_folder(run: Run) -> None:
+    """Carry each new file of a landing folder through CSV into the readings table, once."""
+    running = landing.start_folder_etl(run.lake, run.args.folder, run.args.every, run.database)
+    running.awaitTermination()

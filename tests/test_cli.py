@@ -9,11 +9,13 @@ import pytest
 from emberline.cli import main
 from emberline.plans.credit.database import CUSTOMERS_TABLE
 from emberline.plans.credit.duckdb_sql import CREDIT_SCORE_BACKFILL_SQL, SCORE_RANGES_SQL
-from emberline.plans.sensors.database import READINGS_TABLE
 from emberline.plans.sensors.duckdb_sql import LOADABLE_ROWS_SQL, ROWS_AFTER_LOAD_SQL
-from emberline.plans.sensors.etl import clean_batches, raw_batches
+from emberline.plans.sensors.etl import clean_batches
+from emberline.plans.sensors.targets import READINGS_TABLE
 from emberline.sources.embedded import embedded_database
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support import by_hand
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.faults import files_under
 from tests.support.tables import CSV_HEADER
 
 
@@ -56,7 +58,11 @@ def test_folders_of_delivered_files_are_transformed_and_loaded(run, lake, tmp_pa
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(body)
     run(f"transform-files {tmp_path}/json LAKE")
-    assert_rows(clean_batches(lake).read().select("ds", "temperature_f"), [(date(2024, 3, 1), 50)])
+    clean = clean_batches(lake, "files").read()
+    assert_rows(clean.select("ds", "temperature_f"), [(date(2024, 3, 1), 50)])
+    assert json.loads(run("load LAKE --feed files")) == {"loaded": ["2024-03-01"]}
+    run(f"watch-folder {tmp_path}/json LAKE")
+    assert lake.readings().read().where("temperature_f = 50").count() == 2
     assert json.loads(run(f"load-files {tmp_path}/csv LAKE")) == {"rows": 1}
 
 
@@ -83,7 +89,8 @@ def test_a_missing_file_is_found_and_repaired_once(run, lake, tmp_path):
         ("upsert-customers DATA LAKE", "quarantine/applications"),
         ("reload-customers DATA LAKE", "customers"),
         ("train-default-model DATA LAKE --test-from 2023-09-01", "reports/default_model_quality"),
-        ("backfill-with-model DATA LAKE", "models/default_risk"),
+        ("measure-drift DATA LAKE", "reports/applicant_drift"),
+        ("archive-readings LAKE --before 2024-03-01", "archived_readings"),
         ("renew-scores DATA LAKE --days 30", "score_renewals"),
         ("apply-results DATA LAKE --screen", "quarantine/score_updates"),
         ("write-score-history DATA LAKE", "score_history"),
@@ -133,8 +140,8 @@ def test_the_database_commands(spark, run, odd_dir):
     run("extract DATA LAKE")
     run("transform LAKE")
     with embedded_database(spark) as database:
-        for line in ("reload-customers DATA", "backfill-scores LAKE", "load-readings LAKE"):
-            run(f"sql-{line} --jdbc-url {database.url} --max-connections 2")
+        for line in ("sql-reload-customers DATA", "sql-backfill-scores LAKE", *["load LAKE"] * 2):
+            run(f"{line} --jdbc-url {database.url} --max-connections 2")
         assert_matches_sql(database.read(CUSTOMERS_TABLE), CREDIT_SCORE_BACKFILL_SQL, odd_dir)
         readings = database.read(READINGS_TABLE).drop("id", "created_at")
         assert_matches_sql(readings, LOADABLE_ROWS_SQL, odd_dir)
@@ -149,10 +156,20 @@ def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path, capsy
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), SCORE_RANGES_SQL, odd_dir)
 
 
-def test_a_made_up_sample_feeds_both_daily_jobs(run, lake, tmp_path):
-    sample = tmp_path / "sample"
-    run(f"make-sample {sample} --date 2026-04-09 --sensors 3 --step 3600")
-    run(f"sensor-etl --data {sample} --lake {lake.root} --date 2026-04-09")
-    run(f"backfill-scores --lake {lake.root} --origin {sample}")
-    assert raw_batches(lake).read().count() == 72 > lake.readings().read().count() > 0
-    assert lake.customers().read().where("credit_score BETWEEN 330 AND 700").count() == 50
+def test_a_saved_model_serves_every_scoring_command_without_a_refit(run, lake):
+    run("train-default-model DATA LAKE --test-from 2023-09-01")
+    model = lake.path("models/default_risk")
+    before = files_under(model)
+    for line in ("backfill-with-model LAKE", "score-applications DATA LAKE"):
+        run(line)
+    for line in ("insert-scores DATA LAKE", "backfill-scores LAKE"):
+        run(f"{line} --model {model}")
+    scores = dict(rows_of(lake.customers().read().select("user_id", "credit_score")))
+    modelled = rows_of(lake.table("model_scores").read().select("user_id", "credit_score"))
+    assert ("N5", scores["N5"]) in modelled and scores["C001 "] == by_hand.score("C001 ", -1)[0]
+    assert files_under(model) == before
+
+
+def test_all_history_is_not_loaded_by_a_run_without_a_name(run, lake):
+    with pytest.raises(ValueError, match="--run-id"):
+        run(f"load --lake {lake.root}")

@@ -7,7 +7,6 @@ from datetime import timedelta
 import pytest
 
 from emberline.errors import EmptyBatchError
-from emberline.plans import stand_ins
 from emberline.plans.credit import applications, onboarding, request_bodies
 from emberline.plans.credit.duckdb_sql import SQL_READ_UNSCORED_SQL
 from emberline.plans.sensors import (
@@ -141,19 +140,12 @@ def test_applicant_estimates_are_close(spark, data_dir):
         assert users_week == pytest.approx(len(week), rel=0.03)
 
 
-def test_made_up_readings_look_like_real_ones(spark, small_dir):
-    rows = rows_of(stand_ins.generate_sensor_readings(spark, small_dir))
-    temperatures = [celsius for _, _, celsius, _ in rows]
-    assert len({row[:2] for row in rows}) == len(rows) > 1000
-    assert all(by_hand.exact_time(time) and status == "on" for _, time, _, status in rows)
-    assert all(20 <= celsius == round(celsius, 2) <= 150 for celsius in temperatures)
-    assert sum(temperatures) / len(rows) == pytest.approx(85, abs=3)
+def test_a_database_takes_no_retry_but_every_new_run(spark, odd_dir):
+    last_batch = "(FROM sensor_logs WHERE ds = (SELECT max(ds) FROM sensor_logs))"
+    again = duckdb_sql.LOADABLE_ROWS_SQL.replace("sensor_logs", last_batch)
+    table = database.sql_sensor_etl(spark, odd_dir).drop("id", "created_at")
+    assert_matches_sql(table, f"({duckdb_sql.LOADABLE_ROWS_SQL}) UNION ALL ({again})", odd_dir)
 
 
-def test_made_up_customers_depend_on_their_number_alone(spark, small_dir):
-    drawn = stand_ins.draw_customers(spark.range(0, 5000, 1, 3).toDF("number"))
-    by_id = {row[0]: row for row in rows_of(drawn)}
-    assert {"C001", "C050", "C1234"} <= by_id.keys()
-    assert all(3000 <= a <= 10000 and 1000 <= b <= 5000 for _, a, b in by_id.values())
-    generated = rows_of(stand_ins.generate_customers(spark, small_dir))
-    assert generated and set(generated) <= set(by_id.values())
+def test_a_database_gets_its_table_even_without_readings(spark, empty_dir):
+    assert database.sql_sensor_etl(spark, empty_dir).count() == 0
