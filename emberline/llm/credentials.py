@@ -17,6 +17,7 @@ _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.
 _VALUE = r"""[^\s"'<>,;]"""
 _TOKEN = "[A-Za-z0-9+/_-]"
 _URL_FIELD = r"[^\s:/@]"
+_URL_LOGIN = f"{_URL_FIELD}{{1,64}}:{_URL_FIELD}{{1,128}}@"
 
 
 def _has_long_value(assignment: Column) -> Column:
@@ -46,7 +47,8 @@ WEAK = (
     ),
     Detector(
         "endpoint",
-        rf"(?<![a-z0-9+])[a-z][a-z0-9+]*+://{_VALUE}++"
+        rf"(?<![a-z0-9+])[a-z][a-z0-9+]*+://(?!{_URL_LOGIN}){_VALUE}++"
+        rf"|(?<=@)(?<=://{_URL_LOGIN}){_VALUE}++"
         rf"|(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){_IS}"
         rf"(?={_VALUE}{{0,64}}?[.:]\w){_VALUE}++",
     ),
