@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -152,22 +153,41 @@ def _main_text(page: tuple[list[_Sentence], int], rule: Boilerplate) -> tuple[st
         if _size([s for s in article if s.pages < template]) < rule.min_remainder * _size(article):
             template = host_pages + 1
     copies = min((sentence.pages for sentence in article), default=1)
-    kept, repeated, furniture = [], [], []
+    runs, repeated = [[]], []
     for sentence, is_in in zip(sentences, inside):
         block = sentence.block
-        if sentence.pages > copies and (not is_in or sentence.pages >= template):
-            repeated.append(sentence)
-        elif block.context.furniture or (not is_in if is_declared else block.is_links):
-            furniture.append(sentence)
+        is_repeated = sentence.pages > copies and (not is_in or sentence.pages >= template)
+        if is_repeated or block.context.furniture or (not is_in if is_declared else block.is_links):
+            repeated += [sentence] * is_repeated
+            runs.append([])
         else:
-            kept.append(sentence.text)
-    return " ".join(kept), _size(repeated), _size(furniture)
+            runs[-1].append(sentence)
+    kept = list(chain.from_iterable(runs if is_declared else _around(article, runs)))
+    furniture = _size(sentences) - _size(kept) - _size(repeated)
+    return " ".join(sentence.text for sentence in kept), _size(repeated), furniture
+
+
+def _around(article: Sequence[_Sentence], runs: list[list[_Sentence]]) -> list[list[_Sentence]]:
+    """The runs from the first to the last that has the title or is built like the article.
+
+    Unique text beyond them is cut off from the article by boilerplate, as comments are.
+    """
+    shapes = {sentence.block.context.shape for sentence in article}
+    contexts = ((n, sentence.block.context) for n, run in enumerate(runs) for sentence in run)
+    own = [n for n, context in contexts if context.title or context.shape in shapes]
+    return runs[own[0] : own[-1] + 1] if own else runs
 
 
 def _article_element(sentences: Sequence[_Sentence], template: float) -> tuple[str, int]:
-    """The element with the most text of its own: an article, a main element or any container."""
+    """The element with the most text of its own: an article, a main element or any container.
+
+    Among several articles, one with a title comes first.
+    """
     shown = [sentence for sentence in sentences if not sentence.block.context.furniture]
     own = [s for s in shown if s.pages < template and not s.block.is_links]
+    titled = {0, *(s.block.context.article for s in own if s.block.context.title)}
+    if len(titled) > 1:
+        own = [sentence for sentence in own if sentence.block.context.article in titled]
     for field in ("article", "main", "container"):
         for candidates in (own, shown):
             sizes = Counter()

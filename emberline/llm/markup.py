@@ -41,17 +41,22 @@ _DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[
 
 
 class Context(NamedTuple):
-    """What the open elements say about a text. Elements go by number, and 0 is none."""
+    """What the open elements say about a text. Elements go by number, and 0 is none.
+
+    Containers have the same `shape` if the same tags and classes lead to them.
+    """
 
     container: int = 0
+    shape: int = 0
     article: int = 0
     main: int = 0
     furniture: bool = False
     link: bool = False
+    title: bool = False
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and whether it is mostly links."""
+    """A run of text between block-level tags, and whether it is mostly links and no title."""
 
     text: str
     context: Context
@@ -69,7 +74,8 @@ def page_blocks(html: str) -> list[Block]:
         if words := "".join(text for text, _ in shown).split():
             context = next(context for text, context in shown if text.strip())
             linked = sum(len("".join(text.split())) for text, context in shown if context.link)
-            blocks.append(Block(" ".join(words), context, 2 * linked > sum(map(len, words))))
+            is_links = linked > 0 and not context.title and 2 * linked > sum(map(len, words))
+            blocks.append(Block(" ".join(words), context, is_links))
         parts.clear()
 
     def close(name: str) -> None:
@@ -110,12 +116,15 @@ def _enter(outer: Context, name: str, attributes: str, number: int) -> Context:
     is_named = name not in ("html", "body") and (is_header or bool(words & _FURNITURE_WORDS))
     # The main element is content even if a wrapper around it is a form or has a misleading name.
     furniture = not is_main and (outer.furniture or name in _FURNITURE or is_named or is_hidden)
+    is_container = name in _CONTAINERS
     return Context(
-        number if name in _CONTAINERS else outer.container,
-        outer.article or number * (name == "article" or "articlebody" in words),
+        number if is_container else outer.container,
+        hash((outer.shape, name, words)) if is_container else outer.shape,
+        number if name == "article" else outer.article or number * ("articlebody" in words),
         outer.main or number * is_main,
         furniture,
         outer.link or name == "a",
+        outer.title or name == "h1",
     )
 
 

@@ -101,6 +101,17 @@ def test_a_repeat_is_cut_out_of_the_block_that_it_shares_with_a_unique_run(spark
     assert texts_of(spark, rows) == [f"{prose(n, 9)}. {prose(-n, 9)}" for n in (1, 2)]
 
 
+def test_unmarked_comments_go_and_an_interrupted_article_stays_whole(spark):
+    def page(n, outer):
+        title, first, second, comment = (prose((n, words), words) for words in (5, 30, 20, 25))
+        parts = f"<div class=k>{first}</div><div>{NOTICE}</div><div class=k>{second}</div>"
+        talk = f"<div class=q><h3>Your views</h3><{outer}>{comment}</{outer}></div>"
+        return f"<{outer}><h1><a>{title}</a></h1>{parts}{talk}", f"{title} {first} {second}"
+
+    pages = [page(n, outer) for n, outer in enumerate(["div", "article"] * 3)]
+    assert texts_of(spark, [("//a.invalid", html) for html, _ in pages]) == [p[1] for p in pages]
+
+
 def test_a_declared_article_loses_only_what_most_of_its_host_has(spark):
     stories = [[prose(n, 30), QUOTE][: 1 + (n < 3)] for n in range(8)]
     bodies = [
