@@ -27,6 +27,7 @@ _LETTER_BITS = 21
 _SPACE = 0x20
 _TEXTS_AT_ONCE = 1024
 _GRAMS_AT_ONCE = 512
+_STRETCH = 2 * BLOCK_BYTES
 
 
 @dataclass(frozen=True)
@@ -157,24 +158,42 @@ def trigram_vectors(grams: np.ndarray, dimensions: int) -> np.ndarray:
 def _count_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
     """The distinct trigrams, and (trigram number, text number, count) in order of trigram.
 
-    Letters are put in lower case, and each run of other characters counts as one space.
+    They are counted stretch by stretch, so a very long text needs little beyond its own size.
     """
+    stream, owners = _letter_stream(texts)
+    stretches = (slice(at, at + _STRETCH + 2) for at in range(0, len(stream), _STRETCH))
+    counted = [_count_stretch(stream[part], owners[part], len(texts)) for part in stretches]
+    if len(counted) == 1:
+        return counted[0]
+    codes, text, counts = map(np.concatenate, zip(*((c[0][c[1]], *c[2:]) for c in counted)))
+    grams, gram = np.unique(codes, return_inverse=True)
+    pairs, pair = np.unique(gram * len(texts) + text, return_inverse=True)
+    return grams, *np.divmod(pairs, len(texts)), np.bincount(pair, counts)
+
+
+def _count_stretch(stream: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
+    wide, within = stream.astype(np.int64), owners[:-2] == owners[2:]
+    codes = (wide[:-2] << (2 * _LETTER_BITS)) | (wide[1:-1] << _LETTER_BITS) | wide[2:]
+    grams = pa.array(codes[within]).dictionary_encode()
+    pairs = grams.indices.to_numpy().astype(np.int64) * n_texts + owners[2:][within]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return grams.dictionary.to_numpy(), *np.divmod(pairs, n_texts), counts
+
+
+def _letter_stream(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All letters in lower case, with one space for each run of anything else, and their texts."""
     padded = [f" {text.lower()} " for text in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
-    is_letter = np.bincount(points) > 0
-    is_letter[is_letter] = [chr(point).isalpha() for point in np.flatnonzero(is_letter)]
+    present = pa.array(points).unique().to_numpy()
+    is_letter = np.zeros(present.max() + 1, bool)
+    is_letter[present] = [chr(point).isalpha() for point in present]
     letters = is_letter[points]
     starts = np.cumsum([0, *map(len, padded[:-1])])
     kept = letters | np.roll(letters, 1)
     kept[starts] = True
-    stream = np.where(letters, points, _SPACE)[kept].astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), np.add.reduceat(kept, starts, dtype=np.int64))
-    codes = (stream[:-2] << (2 * _LETTER_BITS)) | (stream[1:-1] << _LETTER_BITS) | stream[2:]
-    within = owner[:-2] == owner[2:]
-    grams = pa.array(codes[within]).dictionary_encode()
-    pairs = grams.indices.to_numpy().astype(np.int64) * len(texts) + owner[2:][within]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return grams.dictionary.to_numpy(), *np.divmod(pairs, len(texts)), counts
+    sizes = [np.count_nonzero(part) for part in np.split(kept, starts[1:])]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    return np.where(letters, points, _SPACE)[kept], owners
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -37,7 +37,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert np.mean([truth[i] == predicted for i, held, predicted, _ in found if held]) > 0.97
 
 
-def test_bundles_equal_a_sum_over_each_text_alone():
+@pytest.mark.parametrize("stretch", [7, 10**6])
+def test_bundles_equal_a_sum_over_each_text_alone(monkeypatch, stretch):
+    monkeypatch.setattr(language, "_STRETCH", stretch)
     many_grams = "".join(map(chr, range(0x4E00, 0x5400)))
     texts = [text or "" for text in ODD_TEXTS] + [GERMAN, "İx", many_grams, prose(1, 500)]
     bundles = language.bundle(texts, np.arange(len(texts)), 256)
