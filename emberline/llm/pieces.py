@@ -48,9 +48,12 @@ class UnigramModel:
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.processor.unk_id())
         data, ends = raw_bytes(self.surfaces.take(known))
         bounds = ends[np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])]
-        prefix = self._normalise("a").removesuffix("a")
         texts = (data[a:b].tobytes().decode(errors="replace") for a, b in zip(bounds, bounds[1:]))
-        return pa.array((text.removeprefix(prefix) for text in texts), pa.string())
+        # The marker that the model puts before a text goes again; any other leading space stays.
+        first = np.append(known, 0)[np.searchsorted(ends, bounds[:-1], "right") - 1]
+        is_marked = ~np.isin(first, [self.processor.unk_id(), *self.byte_ids])
+        prefixes = np.where(is_marked, self._normalise("a").removesuffix("a"), "")
+        return pa.array(map(str.removeprefix, texts, prefixes), pa.string())
 
     def _normalise(self, text: str) -> str:
         """The text as the model sees it, with spaces for markers.
