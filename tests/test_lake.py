@@ -233,9 +233,12 @@ def test_landed_files_are_numbered_in_the_order_of_arrival(spark, tmp_path):
     for name, arrived in [("a.json", 200), ("b c.json", 100)]:
         (tmp_path / name).write_text(f"오븐 {name}")
         os.utime(tmp_path / name, (arrived, arrived))
+    (tmp_path / "empty.json").touch()
+    os.utime(tmp_path / "empty.json", (100, 100))
     files = landing.read_landed_files(spark, str(tmp_path))
     first, second = at("1970-01-01 00:01:40"), at("1970-01-01 00:03:20")
-    assert_rows(files.drop("path"), [(1, first, "오븐 b c.json"), (2, second, "오븐 a.json")])
+    expected = [(1, first, "오븐 b c.json"), (2, first, ""), (3, second, "오븐 a.json")]
+    assert_rows(files.drop("path"), expected)
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
