@@ -64,7 +64,7 @@ class Block(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space made single spaces."""
+    """The blocks in page order, with entities decoded and white space made single spaces."""
     blocks, parts = [], []
     stack, open_names = [("", Context())], Counter()
 

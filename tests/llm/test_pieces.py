@@ -67,6 +67,28 @@ def test_any_text_takes_the_best_path_and_comes_back(model, best_score, texts):
         assert model.processor.decode(path) == text
 
 
+@pytest.mark.parametrize("is_plain", [True, False])
+def test_a_unigram_model_gives_the_pieces_of_the_sentencepiece_package(model, tmp_path, is_plain):
+    spec = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    spec.ParseFromString(model.processor.serialized_model_proto())
+    # Made up for the test: the same pieces under random log scores, and other settings.
+    spec.trainer_spec.model_type, chance = spec.trainer_spec.UNIGRAM, random.Random(12)
+    for piece in spec.pieces:
+        piece.score = -chance.uniform(2, 14)
+    if not is_plain:
+        spec.pieces[-1].piece, spec.pieces[-1].score = "▁of▁the", -2
+        spec.normalizer_spec.add_dummy_prefix = False
+        spec.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "unigram.model").write_bytes(spec.SerializeToString())
+
+    unigram = load_model(str(tmp_path / "unigram.model"))
+    texts = [f"{prose(n, 12)} of the  Straße,\n𠜎 {n}" for n in range(200)]
+    expected = unigram.processor.encode(texts)
+    assert unigram.spans_words != is_plain
+    assert unigram.encode(pa.array(texts)).to_pylist() == expected
+    assert unigram.decode(pa.array(expected)).to_pylist() == unigram.processor.decode(expected)
+
+
 def test_the_size_of_the_lattice_changes_nothing(model, monkeypatch):
     texts = pa.array([*HARD_TEXTS, prose(1, 300), prose(2, 300).replace(" ", "")])
     whole = model.encode(texts)
