@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberline.errors import KeyConflictError
 from emberline.operators.guards import forbid
-from emberline.operators.lookup import lookup_unique
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -27,7 +26,7 @@ def changed_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame
     new = {name: F.col(f"_new_{name}") for name in columns}
     renamed = updates.withColumnsRenamed({name: f"_new_{name}" for name in columns})
     differs = ~F.struct(*columns).eqNullSafe(F.struct(*new.values()))
-    changed = lookup_unique(target, renamed, key).where(differs)
+    changed = target.join(renamed, key).where(differs)
     return changed.withColumns(new).select(*target.columns)
 
 

@@ -58,7 +58,7 @@ def update_rows(table: Table, updates: DataFrame, key: str) -> None:
     `updates` is read more than once, so it should be stored.
     """
     version = table.version()
-    changed = materialize(changed_by_key(table.read(), updates, key))
+    changed = materialize(changed_by_key(table.read_keys(updates.select(key)), updates, key))
     upsert_rows(table, changed, key, version)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from emberline.errors import ConcurrentWriteError
 from emberline.operators.columns import apply_defaults, no_rows
 from emberline.operators.keyed import latest_per_key, upsert_by_key
+from emberline.operators.lookup import fits_broadcast
 from emberline.schemas import LONG, schema_of
 from emberline.sources.hours import HOUR, Hours, ordered_by_hour
 from emberline.sources.location import Location
@@ -51,6 +52,14 @@ class Table(Dataset):
         """
         return self._scan(self._published(), hours)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows with one of the `wanted` keys.
+
+        If those are few, all others are dropped where they are read, before changes are applied.
+        """
+        keys = F.broadcast(wanted) if fits_broadcast(wanted) else None
+        return self._scan(self._published(), None, keys)
+
     def append(
         self,
         rows: DataFrame,
@@ -121,12 +130,15 @@ class Table(Dataset):
             raise ConcurrentWriteError(f"{self.root} changed after version {version}")
         return base
 
-    def _scan(self, version: Manifest, hours: Hours | None = None) -> DataFrame:
+    def _scan(
+        self, version: Manifest, hours: Hours | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         names, parts = version.schema.names, dict(version.parts)
         reader = self.spark.read.schema(schema_of(version.schema, **{HOUR: LONG, _VERSION: LONG}))
 
         def load(folders: Sequence[str]) -> DataFrame:
-            return reader.parquet(*map(self._resolve, folders))
+            scan = reader.parquet(*map(self._resolve, folders))
+            return scan if keys is None else scan.join(keys, keys.columns, "left_semi")
 
         # The origin is scanned apart because it may be partitioned, which own writes are not.
         origin, changes = parts.pop(_ORIGIN, []), parts.pop(_CHANGES, [])

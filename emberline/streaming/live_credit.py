@@ -33,15 +33,12 @@ def start_scoring(
 
     Invalid applications are quarantined. A redelivered one is not even sent to the scorer.
     """
-    store = lake.dated(SCORED_APPLICATIONS, SCORED_LAYOUT)
+    store, customers = lake.dated(SCORED_APPLICATIONS, SCORED_LAYOUT), lake.customers()
 
     @lru_cache(maxsize=1)
-    def stored_scores(version: int) -> tuple[DataFrame, bool]:
-        """The customers' scores, listed and measured only once for a version of their table."""
-        stored = lake.customers().read().select(
-            "user_id", F.lit(True).alias("known"), F.col("credit_score").alias("stored_score")
-        )
-        return stored, fits_broadcast(stored)
+    def is_small(version: int) -> bool:
+        """Whether the stored scores fit a broadcast, measured once for a version of their table."""
+        return fits_broadcast(_stored_scores(customers.read()))
 
     def score(batch: MicroBatch) -> None:
         validated = validate_applications(batch.rows)
@@ -49,14 +46,20 @@ def start_scoring(
         dated = validated.valid.withColumn("day", F.col("submitted_at").cast("date"))
         labels = ["day", "submitted_at", "application_id"]
         new, _ = unseen_rows(store, dated.select(*labels, *SCORE_REQUEST.names), ["application_id"])
-        stored, is_small = stored_scores(lake.customers().version())
-        scored = lookup(score_customers(new, scorer), stored, ["user_id"], "left", is_small)
+        scored, fits = score_customers(new, scorer), is_small(customers.version())
+        stored = customers.read() if fits else customers.read_keys(scored.select("user_id"))
+        scored = lookup(scored, _stored_scores(stored), ["user_id"], "left", fits)
         known = F.col("known").isNotNull().alias("known_customer")
         store.append(scored.select(*labels, "user_id", *SCORE.names, known, "stored_score"))
 
     return for_each_batch(applications, score, lake, SCORED_APPLICATIONS, every)
 
 
+def _stored_scores(customers: DataFrame) -> DataFrame:
+    score = F.col("credit_score").alias("stored_score")
+    return customers.select("user_id", F.lit(True).alias("known"), score)
+
+
 def start_score_updates(lake: Lake, results: DataFrame, every: str | None = None) -> StreamingQuery:
     """Give each stored customer their newest complete result, in whatever order results arrive.
 
