@@ -45,7 +45,7 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def require_new_keys(stored: DataFrame, rows: DataFrame, key: str) -> None:
     """Raise unless every key of `rows` is non-null, occurs once and is not yet `stored`."""
-    unfit = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
-    taken = stored.join(rows.select(key).distinct(), key, "left_semi")
-    conflicts = unfit.select(key).union(taken.select(key))
+    keys = rows.select(key)
+    uses = keys.union(stored.select(key).join(keys, key, "left_semi")).groupBy(key).count()
+    conflicts = uses.where(F.col(key).isNull() | (F.col("count") > 1)).select(key)
     forbid(conflicts, KeyConflictError, f"{key} is null, repeated or already stored")

@@ -39,7 +39,8 @@ _STRICT = {"mode": "FAILFAST"}
 # Readers go without: Spark's default parser takes this format too, and is far quicker.
 _PLAIN_TIMES = {"timestampNTZFormat": TIME_FORMAT}
 
-PARQUET = FileFormat("parquet")
+# These folders are read only once their write has returned, so a success marker adds nothing.
+PARQUET = FileFormat("parquet", {}, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
 
 # One record per line, so that a large file is read by many tasks.
 JSON_LINES = FileFormat("json", _STRICT, {**_PLAIN_TIMES, "ignoreNullFields": "false"})

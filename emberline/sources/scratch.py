@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.sources.formats import PARQUET
 from emberline.sources.location import Location
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -51,5 +52,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     planner gets true sizes.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    PARQUET.writer(rows).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,6 +13,7 @@ from emberline.operators.columns import apply_defaults, no_rows
 from emberline.operators.keyed import latest_per_key, upsert_by_key
 from emberline.operators.lookup import fits_broadcast
 from emberline.schemas import LONG, schema_of
+from emberline.sources.formats import PARQUET
 from emberline.sources.hours import HOUR, Hours, ordered_by_hour
 from emberline.sources.location import Location
 from emberline.sources.manifest import Dataset, Manifest, Marks
@@ -161,5 +162,5 @@ class Table(Dataset):
         stored = apply_defaults(rows, schema)
         if is_change:
             stored = stored.withColumn(_VERSION, F.lit(base.version + 1).cast(LONG))
-        ordered_by_hour(stored, self.time_column).write.parquet(self._resolve(folder))
+        PARQUET.writer(ordered_by_hour(stored, self.time_column)).parquet(self._resolve(folder))
         return schema, folder
