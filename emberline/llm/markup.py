@@ -4,7 +4,7 @@ The scanner is forgiving: tags may be left open, and the page may end anywhere.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "summary table tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+_STRUCTURAL = _BLOCKS | _FURNITURE
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alertdialog banner breadcrumb breadcrumbs comment "
@@ -51,6 +52,7 @@ class Context(NamedTuple):
     article: int = 0
     main: int = 0
     furniture: bool = False
+    wrapped: bool = False
     link: bool = False
     title: bool = False
 
@@ -66,34 +68,27 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with entities decoded and white space made single spaces."""
     blocks, parts = [], []
-    stack, open_names = [("", Context())], Counter()
-
-    def end_block() -> None:
-        shown = [part for part in parts if not part[1].furniture]
-        shown = shown if any(text.strip() for text, _ in shown) else parts
-        if words := "".join(text for text, _ in shown).split():
-            context = next(context for text, context in shown if text.strip())
-            linked = sum(len("".join(text.split())) for text, context in shown if context.link)
-            is_links = linked > 0 and not context.title and 2 * linked > sum(map(len, words))
-            blocks.append(Block(" ".join(words), context, is_links))
-        parts.clear()
+    stack, depths = [("", Context())], defaultdict(list)
 
     def close(name: str) -> None:
-        closed = None
-        while open_names[name] and closed != name:
-            closed = stack.pop()[0]
-            open_names[closed] -= 1
+        if depths[name]:
+            depth = depths[name][-1]
+            # An inline element that was left open does not end the containers inside it.
+            if name in _STRUCTURAL or stack[depth][1].container == stack[-1][1].container:
+                while len(stack) > depth:
+                    depths[stack.pop()[0]].pop()
 
     pieces = _MARKUP.split(html)
     for number in range(0, len(pieces), 5):
         if pieces[number]:
             parts.append((unescape(pieces[number]), stack[-1][1]))
-        slash, name, attributes = pieces[number + 2 : number + 5] or (None, None, None)
+        slash, name, attributes = pieces[number + 2 : number + 5] or ("/", "html", "")
         if not name:
             continue
         name = name.lower()
         if parts and name in _BLOCKS:
-            end_block()
+            blocks += _as_block(parts)
+            parts = []
         if name == "br":
             parts.append((" ", stack[-1][1]))
         elif slash:
@@ -103,28 +98,47 @@ def page_blocks(html: str) -> list[Block]:
                 close("p")
             if name == "a" or name == stack[-1][0] in ("li", "dd", "dt", "td", "th"):
                 close(name)
+            depths[name].append(len(stack))
             stack.append((name, _enter(stack[-1][1], name, attributes, number + 1)))
-            open_names[name] += 1
-    end_block()
-    return blocks
+    titled = {block.context.article for block in blocks if block.context.title}
+    return [
+        block._replace(context=block.context._replace(furniture=True))
+        if block.context.wrapped and block.context.article not in titled
+        else block
+        for block in blocks
+    ]
+
+
+def _as_block(parts: list[tuple[str, Context]]) -> list[Block]:
+    """The parts as one block, less any furniture that is inlined in other text; none if blank."""
+    shown = [part for part in parts if not part[1].furniture]
+    shown = shown if any(text.strip() for text, _ in shown) else parts
+    if not (words := "".join(text for text, _ in shown).split()):
+        return []
+    context = next(context for text, context in shown if text.strip())
+    linked = sum(len("".join(text.split())) for text, context in shown if context.link)
+    is_links = linked > 0 and not context.title and 2 * linked > sum(map(len, words))
+    return [Block(" ".join(words), context, is_links)]
 
 
 def _enter(outer: Context, name: str, attributes: str, number: int) -> Context:
     words, is_hidden = _hints(attributes) if attributes else (frozenset(), False)
-    is_main = name == "main" or "role:main" in words
+    is_main, is_container = name == "main" or "role:main" in words, name in _CONTAINERS
     is_header = (name == "header" or "header" in words) and not (outer.article or outer.main)
     is_named = name not in ("html", "body") and (is_header or bool(words & _FURNITURE_WORDS))
-    # The main element is content even if a wrapper around it is a form or has a misleading name.
-    furniture = not is_main and (outer.furniture or name in _FURNITURE or is_named or is_hidden)
-    is_container = name in _CONTAINERS
+    # A form or a misleading name may wrap the whole page. The main element is content even so,
+    # and an article is if it turns out to have a title.
+    is_wrapped = name == "article" and outer.furniture
+    is_furniture = (outer.furniture and not is_wrapped) or name in _FURNITURE or is_named
     return Context(
-        number if is_container else outer.container,
-        hash((outer.shape, name, words)) if is_container else outer.shape,
-        number if name == "article" else outer.article or number * ("articlebody" in words),
-        outer.main or number * is_main,
-        furniture,
-        outer.link or name == "a",
-        outer.title or name == "h1",
+        container=number if is_container else outer.container,
+        shape=hash((outer.shape, name, words)) if is_container else outer.shape,
+        article=number if name == "article" else outer.article or number * ("articlebody" in words),
+        main=outer.main or number * is_main,
+        furniture=not is_main and (is_furniture or is_hidden),
+        wrapped=not is_main and (outer.wrapped or is_wrapped),
+        link=outer.link or (name == "a" and "href" in attributes.lower()),
+        title=outer.title or name == "h1",
     )
 
 
