@@ -102,7 +102,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     candidates = tallied.where(F.col("count") >= F.col("needs")).select("doc_id", "key", "item")
     candidates = materialize(candidates)
 
-    suspects = narrowed(texts.drop("doc_id"), candidates.select("key"))
+    suspects = narrowed(texts.drop("doc_id"), candidates.select("key").distinct())
     present = narrowed(_shingled(suspects, widths), shingles.select("shingle")).distinct()
     wanted = lookup(candidates.select("key", "item").distinct(), shingles, ["item"])
     pair = ["key", "item", "item_id", "n_shingles"]
