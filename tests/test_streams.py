@@ -12,7 +12,6 @@ from emberline.plans.inventory import open_dataset
 from emberline.plans.sensors.duckdb_sql import LOADABLE_ROWS_SQL, ROWS_AFTER_LOAD_SQL
 from emberline.plans.sensors.targets import READINGS_TABLE
 from emberline.sources.embedded import embedded_database
-from emberline.sources.inputs import stream_input
 from emberline.sources.lake import Lake
 from emberline.sources.manifest import Dataset
 from emberline.streaming import alerts, landing, live_credit, live_readings, matching, staged_etl
