@@ -37,8 +37,7 @@ class Hours:
     def of(cls, rows: DataFrame, start: Column, end: Column | None = None) -> Self:
         """The hours that each row's time `start`, or its period up to `end`, touches."""
         touched = F.sequence(hour_number(start), hour_number(start if end is None else end))
-        found = rows.select(F.explode(touched)).distinct().collect()
-        return cls(np.array(sorted(number for (number,) in found), np.int64))
+        return cls(np.sort(rows.select(F.explode(touched)).distinct().toArrow()[0].to_numpy()))
 
     def days(self, earlier: int = 0) -> list[str]:
         """The ISO dates of these hours, and so many `earlier` ones before each."""
