@@ -91,6 +91,8 @@ def reload_and_score(
     """Replace all customers with each applicant's latest figures, unscored, then score them."""
     truncate_reload(lake.customers(), _latest_figures(lake, applications), "user_id", lake.run_at)
     backfill_scores(lake, scorer)
+    # Every row has changed, which is too much to leave to each reader.
+    lake.customers().compact()
 
 
 @tidy
