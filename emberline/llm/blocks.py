@@ -1,15 +1,17 @@
-"""Handing texts to NumPy in blocks of bounded size, whatever Spark's batch size is."""
+"""Handing texts to NumPy in blocks of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 11 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = 0x20
 # The last but one UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -40,6 +42,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Co
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in block_slices(texts, BLOCK_BYTES)])
 
+    _bound_batches(SparkSession.active())
     # The mark keeps Catalyst from running the kernel a second time for a filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(text)
 
@@ -58,6 +61,7 @@ def map_texts(
                 columns = [*block.select(others.names).columns, *kernel(block["text"])]
                 yield pa.record_batch(columns, schema.names)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -86,3 +90,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the heap, and long texts fill the default size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
