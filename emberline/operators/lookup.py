@@ -17,10 +17,10 @@ from emberline.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 10_000
+# Files this small may be mostly footers. They are always measured, by a single task.
+TINY_FILE_BYTES = 2**20
 
 _FIELD_BYTES = 16
-# Files this small are measured by one task, which saves a stage.
-_ONE_TASK_BYTES = 2**20
 
 How = Literal["inner", "left"]
 
@@ -38,10 +38,11 @@ def measured_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is measured to be small. One whose files alone are too large is not read."""
     on_disk = _scanned_bytes(table)
-    if on_disk is not None and on_disk > BROADCAST_BYTES:
+    if on_disk is not None and on_disk <= TINY_FILE_BYTES:
+        table = table.coalesce(1)
+    elif on_disk is not None and on_disk > BROADCAST_BYTES:
         return False
-    is_tiny = on_disk is not None and on_disk <= _ONE_TASK_BYTES
-    return measured_bytes(table.coalesce(1) if is_tiny else table) <= BROADCAST_BYTES
+    return measured_bytes(table) <= BROADCAST_BYTES
 
 
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
