@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from emberline.operators.sieve import Sieve
 from emberline.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -48,12 +49,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a join with `wanted`, a frame of keys, from shuffling all of a large `table`.
 
-    If the keys are few, the rows that match none are dropped where they are read. Otherwise the
-    table is returned as it is.
+    If the keys are few, the rows that match none are dropped where they are read. If only a `Sieve`
+    of the keys fits a broadcast, most of those rows are. Otherwise the table is returned as it is.
     """
-    if not fits_broadcast(wanted):
-        return table
-    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    sieve = Sieve.of(wanted, BROADCAST_BYTES)
+    return sieve.split(table)[0] if sieve else table
 
 
 def lookup(
@@ -72,12 +74,28 @@ def lookup(
     if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), keys, how)
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    needed = narrowed(table, counts.select(*keys))
-    if needed is not table:
-        needed = materialize(needed)
-        if fits_broadcast(needed):
-            return rows.join(F.broadcast(needed), keys, how)
-    return _join_around_hot_keys(rows, needed, counts, how)
+    if fits_broadcast(wanted := counts.select(*keys)):
+        table = materialize(table.join(F.broadcast(wanted), keys, "left_semi"))
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), keys, how)
+    return _join_around_hot_keys(rows, table, counts, how)
+
+
+def lookup_sparse(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: How = "inner"
+) -> DataFrame:
+    """`lookup` for many rows, most of which match nothing.
+
+    A table that is too large to broadcast sends a `Sieve` of its keys ahead. Only the rows that
+    pass it are stored and joined; all others stay where they are read.
+    """
+    is_small = fits_broadcast(table)
+    sieve = None if is_small else Sieve.of(table.select(*keys), BROADCAST_BYTES)
+    if sieve is None:
+        return lookup(rows, table, keys, how, is_small)
+    passing, unmatched = sieve.split(rows)
+    joined = lookup(materialize(passing), table, keys, how, is_small)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
 
 
 def lookup_unique(rows: DataFrame, table: DataFrame, key: str, how: How = "inner") -> DataFrame:
