@@ -9,7 +9,7 @@ from functools import reduce
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -127,16 +127,40 @@ def _join_around_hot_keys(
     """Broadcast only the entries of the hot keys, and shuffle the rows of all other keys.
 
     A key is hot if it holds over 1 / `MAX_HOT_KEYS` of the rows, so there cannot be more of them.
-    Spark's own skew handling would not do: it stands back when an aggregate on the same keys
-    precedes or follows the join.
+    Their entries may still be long, and then the keys are salted instead. Spark's own skew handling
+    would not do: it stands back when an aggregate on the same keys precedes or follows the join.
     """
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    hot_keys = F.broadcast(counts.where(F.col("_rows") > total / MAX_HOT_KEYS).drop("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 1
+    hot = counts.where(F.col("_rows") > total / MAX_HOT_KEYS)
+    hot_keys = F.broadcast(hot.drop("_rows"))
     keys = hot_keys.columns
+    hot_entries = table.join(hot_keys, keys, "left_semi")
+    if not fits_broadcast(hot_entries):
+        n_salts = F.least("_rows", F.ceil(F.col("_rows") / total * MAX_HOT_KEYS))
+        return _join_salted(rows, table, hot.select(*keys, n_salts.alias("_salts")), how)
     marked = rows.join(hot_keys.withColumn("_hot", F.lit(True)), keys, "left")
-    # Null keys match nothing, and would all be shuffled to the same task.
-    stays = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
-    hot_entries = F.broadcast(table.join(hot_keys, keys, "left_semi"))
-    in_place = marked.where(stays).join(hot_entries, keys, how)
+    stays = _lacks_key(keys) | F.col("_hot").isNotNull()
+    in_place = marked.where(stays).join(F.broadcast(hot_entries), keys, how)
     shuffled = marked.where(~stays).join(table, keys, how)
     return in_place.unionByName(shuffled).drop("_hot")
+
+
+def _join_salted(rows: DataFrame, table: DataFrame, salts: DataFrame, how: How) -> DataFrame:
+    """Deal each hot key's rows out to so many `_salts`, each of which gets a copy of its entries.
+
+    A row's salt follows from its partition, so a task that is run again deals its rows alike.
+    """
+    keys, n_salts = salts.drop("_salts").columns, F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(salts), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = F.when(_lacks_key(keys), MAX_HOT_KEYS).otherwise(n_salts)
+    dealt = salted(rows, F.spark_partition_id() % spread)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _lacks_key(keys: Sequence[str]) -> Column:
+    """Rows with a null key match nothing, but would all be shuffled to the same task."""
+    return reduce(or_, (F.col(key).isNull() for key in keys))

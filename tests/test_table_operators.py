@@ -39,6 +39,22 @@ def test_lookup_equals_a_join_when_the_table_is_too_large_to_broadcast(spark, as
     assert_rows(lookup.lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("hot_width, is_salted", [(1, False), (5000, True)])
+def test_a_hot_key_is_salted_if_its_entry_is_too_long_to_broadcast(
+    spark, as_if_large, monkeypatch, hot_width, is_salted
+):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(0, 3000, 1, 20).withColumn("key", key)
+    entries = [(0, "x" * hot_width), *((n, "cold") for n in range(2, 3000, 2))]
+    table = frame(spark, entries, "key long, value string")
+    found = lookup.lookup(rows, table, ["key"], "left")
+    assert ("_salt" in plan_of(found)) == is_salted
+    assert_rows(found, rows_of(rows.join(table, "key", "left")))
+    placed = set(rows_of(found.select("key", "value", F.spark_partition_id())))
+    assert all(sum(key == crowded for key, *_ in placed) > 1 for crowded in (0, None))
+
+
 def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
     table = spark.range(10_000).withColumn("square", F.col("id") * F.col("id"))
