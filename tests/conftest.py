@@ -20,6 +20,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Jobs on a few rows end long before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
