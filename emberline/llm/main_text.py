@@ -25,7 +25,7 @@ from emberline.llm.blocks import block_slices
 from emberline.llm.markup import Block, page_blocks
 from emberline.llm.suffix_array import long_substrings
 from emberline.llm.text import content_key, named, whole_text
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import lookup, lookup_sparse
 from emberline.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?(?:www\.)?([^/:?#]*)"
@@ -84,7 +84,7 @@ def repeated_substrings(rows: DataFrame, min_words: int) -> DataFrame:
     intervals = materialize(streams.mapInArrow(partial(_intervals, min_words), schema))
     totals = intervals.groupBy("label").agg(F.sum(F.size("places")).alias("uses"))
     recurring = materialize(totals.where(F.col("uses") > 1).select("label"))
-    places = lookup(intervals, recurring, ["label"]).select("label", F.inline("places"))
+    places = lookup_sparse(intervals, recurring, ["label"]).select("label", F.inline("places"))
     places = materialize(places.distinct())
     support = places.groupBy("label").agg(F.count_distinct("page").alias("pages"))
     return lookup(places, materialize(support.where(F.col("pages") > 1)), ["label"])
