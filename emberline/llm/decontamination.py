@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.text import content_key, matches, named, packed, phrase, whole_text, windows
-from emberline.operators.lookup import lookup, mark_matches, narrowed
+from emberline.operators.lookup import lookup, lookup_sparse, narrowed
 from emberline.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -55,9 +55,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows, repeated or not and with all their columns, whose text leaks no item."""
-    leaking = materialize(_leaks(docs, items, rule).select("key").distinct())
-    judged = mark_matches(packed(docs, key=content_key(whole_text())), leaking, "leaks")
-    return judged.where(~F.col("leaks")).select("row.*")
+    leaking = materialize(_leaks(docs, items, rule).groupBy("key").count())
+    judged = lookup_sparse(packed(docs, key=content_key(whole_text())), leaking, ["key"], "left")
+    return judged.where(F.col("count").isNull()).select("row.*")
 
 
 def item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
@@ -97,7 +97,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     texts = docs.select("doc_id", "text", content_key(whole_text()).alias("key"))
 
     hashes = _shingled(texts, widths).select("doc_id", "key", F.xxhash64("shingle").alias("hash"))
-    hits = lookup(hashes.where(F.col("hash") <= ceiling), sketches.drop("width"), ["hash"])
+    hits = lookup_sparse(hashes.where(F.col("hash") <= ceiling), sketches.drop("width"), ["hash"])
     tallied = hits.distinct().groupBy("doc_id", "key", "item", "needs").count()
     candidates = tallied.where(F.col("count") >= F.col("needs")).select("doc_id", "key", "item")
     candidates = materialize(candidates)

@@ -20,7 +20,7 @@ from emberline.llm.blocks import text_function
 from emberline.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
 from emberline.llm.text import content_key, named, packed, whole_text
 from emberline.operators.components import connected_components
-from emberline.operators.lookup import lookup, mark_matches
+from emberline.operators.lookup import lookup, lookup_sparse, mark_matches
 from emberline.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -80,7 +80,8 @@ def drop_near_duplicates(
     shared = lookup(rows, materialize(groups.where(F.col("n") > 1)), ["root"])
     copies = shared.groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays"))
     surplus = copies.count().where(~F.col("stays") | (F.col("count") > 1)).drop("count")
-    judged = lookup(packed(docs, identity=identity), materialize(surplus), ["identity"], "left")
+    whole_rows = packed(docs, identity=identity)
+    judged = lookup_sparse(whole_rows, materialize(surplus), ["identity"], "left")
     repeated = judged.where("stays").dropDuplicates(["identity"])
     return judged.where(F.col("stays").isNull()).unionByName(repeated).select("row.*")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.text import let, matches, named, running
-from emberline.operators.lookup import lookup
+from emberline.operators.lookup import lookup_sparse
 from emberline.sources.scratch import materialize
 
 SPANS = "array<struct<start: int, end: int, kind: string, inferred: boolean>>"
@@ -64,7 +64,7 @@ def add_inferred(rows: DataFrame, inferred: DataFrame, kinds: Sequence[str]) ->
     """
     span = F.struct("start", "end", "kind", F.lit(True).alias("inferred"))
     by_text = inferred.groupBy("key").agg(F.to_json(F.collect_set(span)).alias("added"))
-    joined = lookup(rows, materialize(by_text), ["key"], "left")
+    joined = lookup_sparse(rows, materialize(by_text), ["key"], "left")
     spans = F.concat("spans", F.coalesce(F.from_json("added", SPANS), F.array()))
 
     def with_order(span: Column) -> Column:
