@@ -1,37 +1,27 @@
 """The main text of web pages: what is left once a host's repeated text is taken away.
 
-A page is a stream of tokens, one per sentence or shorter block. Each task concatenates the streams
-of its pages and sorts them into a suffix array, whose intervals are the long substrings. Tokens
-are hashed with their host, so hosts never mix. Spark merges the intervals of all tasks, which
-gives the exact number of distinct pages for every substring, though no task holds a whole host.
+Suffix arrays tell how many pages of the host have each sentence (see `repeats`). What the long
+repeats cover is boilerplate, and the unique runs between them are the page's own text.
 """
 
-import json
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from emberline.llm.blocks import block_slices
-from emberline.llm.markup import Block, page_blocks
-from emberline.llm.suffix_array import long_substrings
+from emberline.llm.repeats import Page, Sentence, counted_pages, find_repeats
 from emberline.llm.text import content_key, named, whole_text
-from emberline.operators.lookup import lookup, lookup_sparse
-from emberline.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?(?:www\.)?([^/:?#]*)"
-_SENTENCE_END = re.compile(r" (?<=[.!?] )")
-_EDGE_WORDS = 3
-_BLOCK_BYTES = 4 * 2**20
+_DECLARING = ("article", "main")
+# A teaser or comment may be marked as an article while the real one is not.
+_MIN_ARTICLE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -42,7 +32,8 @@ class Boilerplate:
     three. Outside the article, text goes as soon as another page has it. Articles do quote each
     other, so inside one it goes only if `template_share` of the host's pages have it. An article
     that the markup declares gets more trust: it takes `min_template_pages` to remove anything,
-    and if less than `min_remainder` would be left, the page is a near copy and stays whole.
+    and if less than `min_remainder` would be left, the page is a near copy and stays whole. All
+    text around such an article goes, and counts as repeated if it is part of the template.
     """
 
     min_words: int = 7
@@ -51,12 +42,6 @@ class Boilerplate:
     min_remainder: float = 0.3
 
 
-class _Sentence(NamedTuple):
-    text: str
-    block: Block
-    pages: int
-
-
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """`page_id`, `url` and the main `text` from the whole `html` of every row, repeated or not.
 
@@ -69,85 +54,29 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
     rows = pages.select("page_id", "url", *named(host=host, html=whole_text("html")))
     rows = rows.withColumn("page", content_key(F.concat_ws("/", "host", "html")))
-    places = F.to_json(F.collect_list(F.array("start", "length", "pages")))
-    by_page = repeated_substrings(rows, rule.min_words).groupBy("page").agg(places.alias("repeats"))
-    covered = lookup(rows, materialize(by_page), ["page"], "left")
+    common, rows = find_repeats(rows, rule.min_words, rule.template_share, _declares_article)
     schema = pages.select("page_id", "url").schema.toDDL()
     schema += ", text string, n_boilerplate_chars long, n_furniture_chars long"
-    return covered.drop("page", "host").mapInArrow(partial(_extract, rule), schema)
-
-
-def repeated_substrings(rows: DataFrame, min_words: int) -> DataFrame:
-    """`page`, `start` and `length` of each long substring that several `pages` of a host have."""
-    schema = "label long, places array<struct<page: binary, start: long, length: long>>"
-    streams = rows.select("page", "host", "html")
-    intervals = materialize(streams.mapInArrow(partial(_intervals, min_words), schema))
-    totals = intervals.groupBy("label").agg(F.sum(F.size("places")).alias("uses"))
-    recurring = materialize(totals.where(F.col("uses") > 1).select("label"))
-    places = lookup_sparse(intervals, recurring, ["label"]).select("label", F.inline("places"))
-    places = materialize(places.distinct())
-    support = places.groupBy("label").agg(F.count_distinct("page").alias("pages"))
-    return lookup(places, materialize(support.where(F.col("pages") > 1)), ["label"])
-
-
-def _intervals(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in block_slices(batch["html"], _BLOCK_BYTES):
-            block = batch[part]
-            pages = zip(block["host"].to_pylist(), block["html"].to_pylist())
-            streams = [list(_tokens(host, html, min_words)) for host, html in pages]
-            hashes, weights = zip(*(token for stream in streams for token in stream))
-            sizes = np.array([len(stream) for stream in streams])
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-            joined = np.array(hashes, np.uint64)
-            found = long_substrings(joined, np.array(weights), owners, min_words)
-            owner = owners[found.starts]
-            starts = found.starts - (np.cumsum(sizes) - sizes)[owner]
-            fields = [block["page"].take(owner), starts, found.lengths]
-            places = pa.StructArray.from_arrays(fields, ["page", "start", "length"])
-            grouped = pa.ListArray.from_arrays(found.bounds, places)
-            yield pa.record_batch({"label": found.labels, "places": grouped})
-
-
-def _tokens(host: str, html: str, min_words: int) -> Iterator[tuple[int, int]]:
-    """Hash and weight of each token. All pages of a host share the first, which so counts them."""
-    seed = xxh64_intdigest(host.encode())
-    yield seed, min_words
-    for block in page_blocks(html):
-        sentences = _SENTENCE_END.split(block.text)
-        for place, sentence in enumerate(sentences, 1):
-            edges = (place == 1) + (place == len(sentences))
-            weight = sentence.count(" ") + 1 + _EDGE_WORDS * edges
-            yield xxh64_intdigest(sentence.encode(), seed ^ weight), weight
-
-
-def _extract(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return rows.drop("page").mapInArrow(partial(_extract, rule, common), schema)
+
+
+def _extract(
+    rule: Boilerplate, common: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     names = ["page_id", "url", "text", "n_boilerplate_chars", "n_furniture_chars"]
-    for batch in batches:
-        for part in block_slices(batch["html"], _BLOCK_BYTES):
-            block = batch[part]
-            pages = zip(block["html"].to_pylist(), block["repeats"].to_pylist())
-            results = (_main_text(_sentences(html, repeats), rule) for html, repeats in pages)
-            columns = [pa.array(column) for column in zip(*results)]
-            yield pa.record_batch([block["page_id"], block["url"], *columns], names)
-
-
-def _sentences(html: str, repeats: str | None) -> tuple[list[_Sentence], int]:
-    """Each sentence with the most pages that a substring over it is on, and the host's pages."""
-    parts = [(text, b) for b in page_blocks(html) for text in _SENTENCE_END.split(b.text)]
-    support = [1] * (1 + len(parts))
-    for start, length, pages in sorted(json.loads(repeats or "[]"), key=lambda place: place[2]):
-        support[start : start + length] = [pages] * length
-    return [_Sentence(*part, pages) for part, pages in zip(parts, support[1:])], support[0]
-
-
-def _main_text(page: tuple[list[_Sentence], int], rule: Boilerplate) -> tuple[str, int, int]:
-    sentences, host_pages = page
+    for rows, pages in counted_pages(batches, common, rule.min_words):
+        columns = map(pa.array, zip(*(_main_text(page, rule) for page in pages)))
+        yield pa.record_batch([rows["page_id"], rows["url"], *columns], names)
+
+
+def _main_text(page: Page, rule: Boilerplate) -> tuple[str, int, int]:
+    host_pages, sentences = page
     template = max(2, rule.template_share * host_pages)
     field, element = _article_element(sentences, template)
     inside = [getattr(sentence.block.context, field) == element for sentence in sentences]
     article = [s for s, is_in in zip(sentences, inside) if is_in and not s.block.context.furniture]
-    is_declared = field != "container"
+    is_declared = field in _DECLARING
+    outside = template if is_declared else 2
     if is_declared:
         template = max(template, rule.min_template_pages)
         if _size([s for s in article if s.pages < template]) < rule.min_remainder * _size(article):
@@ -156,7 +85,7 @@ def _main_text(page: tuple[list[_Sentence], int], rule: Boilerplate) -> tuple[st
     runs, repeated = [[]], []
     for sentence, is_in in zip(sentences, inside):
         block = sentence.block
-        is_repeated = sentence.pages > copies and (not is_in or sentence.pages >= template)
+        is_repeated = sentence.pages > copies and sentence.pages >= (template if is_in else outside)
         if is_repeated or block.context.furniture or (not is_in if is_declared else block.is_links):
             repeated += [sentence] * is_repeated
             runs.append([])
@@ -167,7 +96,7 @@ def _main_text(page: tuple[list[_Sentence], int], rule: Boilerplate) -> tuple[st
     return " ".join(sentence.text for sentence in kept), _size(repeated), furniture
 
 
-def _around(article: Sequence[_Sentence], runs: list[list[_Sentence]]) -> list[list[_Sentence]]:
+def _around(article: Sequence[Sentence], runs: list[list[Sentence]]) -> list[list[Sentence]]:
     """The runs from the first to the last that has the title or is built like the article.
 
     Unique text beyond them is cut off from the article by boilerplate, as comments are.
@@ -178,28 +107,46 @@ def _around(article: Sequence[_Sentence], runs: list[list[_Sentence]]) -> list[l
     return runs[own[0] : own[-1] + 1] if own else runs
 
 
-def _article_element(sentences: Sequence[_Sentence], template: float) -> tuple[str, int]:
+def _article_element(sentences: Sequence[Sentence], template: float) -> tuple[str, int]:
     """The element with the most text of its own: an article, a main element or any container.
 
     Among several articles, one with a title comes first.
     """
-    shown = [sentence for sentence in sentences if not sentence.block.context.furniture]
+    shown = _shown(sentences)
     own = [s for s in shown if s.pages < template and not s.block.is_links]
     titled = {0, *(s.block.context.article for s in own if s.block.context.title)}
     if len(titled) > 1:
         own = [sentence for sentence in own if sentence.block.context.article in titled]
-    for field in ("article", "main", "container"):
+    for field in (*_DECLARING, "container"):
         for candidates in (own, shown):
-            sizes = Counter()
-            for sentence in candidates:
-                sizes[getattr(sentence.block.context, field)] += len(sentence.text)
-            if field != "container":
-                del sizes[0]
-            # A teaser or comment may be marked as an article while the real one is not.
-            if sizes and (field == "container" or 5 * max(sizes.values()) >= _size(own)):
-                return field, max(sizes, key=sizes.get)
+            if (element := _largest(candidates, field, _size(own))) is not None:
+                return field, element
     return "container", 0
 
 
-def _size(sentences: Sequence[_Sentence]) -> int:
+def _declares_article(sentences: Sequence[Sentence]) -> bool:
+    """Whether the article is a declared one, whichever sentences turn out to be repeated.
+
+    Only the host's template can change the result for such a page.
+    """
+    shown = _shown(sentences)
+    return any(_largest(shown, field, _size(shown)) for field in _DECLARING)
+
+
+def _largest(sentences: Sequence[Sentence], field: str, own_size: int) -> int | None:
+    """The element with the most text. A declared one must have its share of the page's own."""
+    sizes = Counter()
+    for sentence in sentences:
+        sizes[getattr(sentence.block.context, field)] += len(sentence.text)
+    if field in _DECLARING:
+        least = _MIN_ARTICLE_SHARE * own_size
+        sizes = {element: size for element, size in sizes.items() if element and size >= least}
+    return max(sizes, key=sizes.get, default=None)
+
+
+def _shown(sentences: Sequence[Sentence]) -> list[Sentence]:
+    return [sentence for sentence in sentences if not sentence.block.context.furniture]
+
+
+def _size(sentences: Sequence[Sentence]) -> int:
     return sum(len(sentence.text) for sentence in sentences)

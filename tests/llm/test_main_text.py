@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberline.llm.main_text import extract_main_text
+from emberline.llm import repeats
+from emberline.llm.main_text import Boilerplate, _declares_article, _main_text, extract_main_text
 from emberline.llm.markup import page_blocks
 from emberline.llm.queries import page_texts
 from emberline.llm.suffix_array import long_substrings, suffix_array
@@ -85,8 +86,11 @@ def test_the_query_gives_each_page_its_whole_article(spark, sample_dir):
     assert_rows(found.select("page_id", "url", "text", "n_chars"), expected)
 
 
-@pytest.mark.parametrize("partitions", [1, 9])
-def test_repeats_alone_strip_pages_whose_markup_says_nothing(spark, as_if_large, partitions):
+@pytest.mark.parametrize("partitions, max_common", [(1, repeats.MAX_COMMON), (9, 1), (3, 15)])
+def test_repeats_alone_strip_pages_whose_markup_says_nothing(
+    spark, as_if_large, monkeypatch, partitions, max_common
+):
+    monkeypatch.setattr(repeats, "MAX_COMMON", max_common)
     stories = [[prose(n, 30), QUOTE, prose(-n, 30)][:: 1 + (n > 2)] for n in range(1, 9)]
     teasers = [f"<div>{prose(n // 2, 8)} now</div>" for n in range(100, 108)]
     bodies = [
@@ -98,6 +102,34 @@ def test_repeats_alone_strip_pages_whose_markup_says_nothing(spark, as_if_large,
     assert found == [*map(" ".join, stories), f"{NOTICE} {QUOTE}"]
 
 
+def test_only_pages_that_need_a_rare_repeat_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_COMMON", 10)
+    large = [paragraphs(NOTICE, prose(n, 30), *[QUOTE] * (n < 3)) for n in range(12)]
+    small = [f"<article>{paragraphs(NOTICE, prose(n, 30))}" for n in range(2)]
+    hosts = {"a": [f"<article>{large[0]}", *large[1:]], "b": small}
+    rows = [(f"{h}{n}".encode(), h, html) for h in hosts for n, html in enumerate(hosts[h])]
+    pages = frame(spark, rows + rows[:2], "page binary, host string, html string")
+    common, joined = repeats.find_repeats(
+        pages.repartition(3), 7, 0.6, lambda page: page[0].block.context.article > 0
+    )
+    assert common[:, 1].tolist() == [12, 12]
+    assert sorted(row.page for row in joined.dropna().collect()) == b"a1 a1 a2 b0 b1".split()
+
+
+OPENINGS = ["<article>", "<main>", "<div>", "<nav>", "<h1>", "<p><a href>", "</article>", "</main>"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(OPENINGS), st.integers(1, 60), st.integers(1, 20))))
+def test_only_the_template_matters_to_a_declared_article(parts):
+    blocks = page_blocks("".join(tag + "x" * size for tag, size, _ in parts))
+    sentences = [repeats.Sentence(b.text, b, pages) for b, (*_, pages) in zip(blocks, parts)]
+    if _declares_article(sentences):
+        template = [s if s.pages >= 12 else s._replace(pages=1) for s in sentences]
+        told, spared = (repeats.Page(20, known) for known in (sentences, template))
+        assert _main_text(spared, Boilerplate()) == _main_text(told, Boilerplate())
+
+
 def test_a_repeat_is_cut_out_of_the_block_that_it_shares_with_a_unique_run(spark):
     rows = [("//a.invalid", f"{prose(n, 9)}. {NOTICE} {prose(-n, 9)}") for n in (1, 2)]
     assert texts_of(spark, rows) == [f"{prose(n, 9)}. {prose(-n, 9)}" for n in (1, 2)]
@@ -114,7 +146,9 @@ def test_unmarked_comments_go_and_an_interrupted_article_stays_whole(spark):
     assert texts_of(spark, [("//a.invalid", html) for html, _ in pages]) == [p[1] for p in pages]
 
 
-def test_a_declared_article_loses_only_what_most_of_its_host_has(spark):
+@pytest.mark.parametrize("max_common", [repeats.MAX_COMMON, 1])
+def test_a_declared_article_loses_only_what_most_of_its_host_has(spark, monkeypatch, max_common):
+    monkeypatch.setattr(repeats, "MAX_COMMON", max_common)
     stories = [[prose(n, 30), QUOTE][: 1 + (n < 3)] for n in range(8)]
     bodies = [
         f"<article>{paragraphs(*story, NOTICE)}</article><div>{prose(-n - 1, 40)}</div>"
