@@ -1,14 +1,14 @@
 """The main text of web pages: what is left once a host's repeated text is taken away.
 
-Suffix arrays tell how many pages of the host have each sentence (see `repeats`). What the long
+Suffix arrays tell how many pages of the host have each run of words (see `repeats`). What the long
 repeats cover is boilerplate, and the unique runs between them are the page's own text.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -82,18 +82,45 @@ def _main_text(page: Page, rule: Boilerplate) -> tuple[str, int, int]:
         if _size([s for s in article if s.pages < template]) < rule.min_remainder * _size(article):
             template = host_pages + 1
     copies = min((sentence.pages for sentence in article), default=1)
+    bars = [max(copies + 1, template if is_in else outside) for is_in in inside]
+    repeats = _repeats(sentences, bars, rule.min_words)
     runs, repeated = [[]], []
-    for sentence, is_in in zip(sentences, inside):
+    for sentence, is_in, is_repeated in zip(sentences, inside, repeats):
         block = sentence.block
-        is_repeated = sentence.pages > copies and sentence.pages >= (template if is_in else outside)
         if is_repeated or block.context.furniture or (not is_in if is_declared else block.is_links):
             repeated += [sentence] * is_repeated
             runs.append([])
         else:
             runs[-1].append(sentence)
-    kept = list(chain.from_iterable(runs if is_declared else _around(article, runs)))
-    furniture = _size(sentences) - _size(kept) - _size(repeated)
-    return " ".join(sentence.text for sentence in kept), _size(repeated), furniture
+    kept = runs if is_declared else _around(article, runs)
+    furniture = _size(sentences) - _size(list(chain.from_iterable(kept))) - _size(repeated)
+    texts = ("".join(s.text + " " * s.ends for s in run).rstrip(" ") for run in kept if run)
+    return " ".join(texts), _size(repeated), furniture
+
+
+def _repeats(sentences: Sequence[Sentence], bars: Sequence[float], min_words: int) -> list[bool]:
+    """Whether each part is on its bar of pages, and is in a long run or most of its sentence.
+
+    A few words beside a tag or a notice, such as an opening "The", recur by chance and stay.
+    """
+    reached = [sentence.pages >= bar for sentence, bar in zip(sentences, bars)]
+    numbers = list(accumulate((sentence.ends for sentence in sentences), initial=0))
+    lead = Counter()
+    for sentence, number, is_reached in zip(sentences, numbers, reached):
+        lead[number] += len(sentence.text) if is_reached else -len(sentence.text)
+    in_sentence = _run_words(sentences, zip(numbers, reached))
+    in_block = _run_words(sentences, ((id(s.block), s.pages) for s in sentences))
+    return [
+        is_reached and (lead[number] > 0 or max(words) >= min_words)
+        for is_reached, number, *words in zip(reached, numbers, in_sentence, in_block)
+    ]
+
+
+def _run_words(sentences: Sequence[Sentence], keys: Iterable) -> Iterator[float]:
+    """For each part, the words in the run of neighbours that have its key."""
+    for _, run in groupby(zip(sentences, keys), lambda pair: pair[1]):
+        words = [sentence.words for sentence, _ in run]
+        yield from [round(sum(words), 3)] * len(words)
 
 
 def _around(article: Sequence[Sentence], runs: list[list[Sentence]]) -> list[list[Sentence]]:

@@ -1,9 +1,9 @@
-"""How many pages of its host have each sentence of a page, found by suffix arrays.
+"""How many pages of its host have each word of a page in a long run, found by suffix arrays.
 
-A page is a stream of tokens, one per sentence or shorter block. Each task concatenates the streams
-of its pages and sorts them into a suffix array, whose intervals are the long substrings. Tokens
-are hashed with their host, so hosts never mix. Spark merges the intervals of all tasks, which
-gives the exact number of distinct pages for every substring, though no task holds a whole host.
+A page is a stream of tokens, one per word and per edge of a block. Each task concatenates the
+streams of its pages and sorts them into a suffix array, whose intervals are the long substrings.
+Tokens are hashed with their host, so hosts never mix. Spark merges the intervals of all tasks,
+which gives the exact number of distinct pages for every substring, though no task holds a host.
 
 These numbers go back to the pages in two ways. Those of common substrings, such as the templates
 of large hosts, are sent to every task. Only a page that also needs a rare one is joined.
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from emberline.llm.blocks import BLOCK_BYTES, block_slices
+from emberline.llm.blocks import BLOCK_BYTES, block_slices, scramble
 from emberline.llm.markup import Block, page_blocks
-from emberline.llm.suffix_array import Intervals, long_substrings
+from emberline.llm.suffix_array import Intervals, long_substrings, sorted_distinct
+from emberline.llm.words import WORD_WEIGHT, Words, split_words
 from emberline.operators.lookup import lookup, lookup_sparse
 from emberline.sources.scratch import materialize
 
@@ -32,17 +33,22 @@ MAX_COMMON = 100_000
 
 _SENTENCE_END = re.compile(r" (?<=[.!?] )")
 _EDGE_WORDS = 3
-
-# A sentence, its block and its weight in words.
-_Token = tuple[str, Block, int]
+# No block holds these characters.
+_HOST, _EDGE = "\t", "\n"
 
 
 class Sentence(NamedTuple):
-    """A token of a page, and the most `pages` that a long substring over it is on."""
+    """A sentence, and the most `pages` that a long substring over each of its words is on.
+
+    It comes in parts where that number changes. A part that `ends` no sentence keeps the space
+    after it, if there is one. Its length in `words` allows for scripts written without spaces.
+    """
 
     text: str
     block: Block
     pages: int
+    words: float = 0
+    ends: bool = True
 
 
 class Page(NamedTuple):
@@ -56,10 +62,12 @@ PageTest = Callable[[Sequence[Sentence]], bool]
 
 
 class _Index(NamedTuple):
-    """Some rows, the tokens of each, the row of each place in their stream, and its intervals."""
+    """Some rows, their blocks, text and tokens, the row of each token, and the intervals."""
 
     rows: pa.RecordBatch
-    tokens: list[list[_Token]]
+    blocks: list[list[Block]]
+    text: str
+    tokens: Words
     owners: np.ndarray
     intervals: Intervals
 
@@ -70,23 +78,19 @@ def find_repeats(
     """Label and number of pages of each long substring that several pages of a host have.
 
     `rows` have `html`, `host` and the key `page`. Returns the common pairs, and the rows with
-    their other pairs in `rare`, which is null if there are none. A substring is common if it makes
-    up over 1 / `MAX_COMMON` of all uses of substrings, so there cannot be more of them. A page that
-    passes `template_only` gets just the rare ones that `template_share` of its host's pages have.
+    their other pairs in `rare`, which is null if there are none. The common ones are those on the most
+    pages, up to `MAX_COMMON` of them. A page that passes `template_only` gets just the rare ones
+    that `template_share` of its host's pages have.
     """
-    schema = "label long, host string, holders array<struct<page: binary, template_only: boolean>>"
+    schema = "label long, host long, page binary, template_only boolean"
     streams = rows.select("page", "host", "html")
-    intervals = streams.mapInArrow(partial(_holders, min_words, template_only), schema)
-    intervals = materialize(intervals.withColumn("host", F.xxhash64("host")))
-    uses = F.sum(F.size("holders")).alias("uses")
-    totals = intervals.groupBy("label").agg(uses)
-    recurring = materialize(totals.where(F.col("uses") > 1).select("label"))
-    shared = lookup_sparse(intervals, recurring, ["label"])
-    places = materialize(shared.select("label", "host", F.inline("holders")))
+    uses = materialize(streams.mapInArrow(partial(_holders, min_words, template_only), schema))
+    recurring = materialize(uses.groupBy("label").count().where(F.col("count") > 1).select("label"))
+    places = materialize(lookup_sparse(uses, recurring, ["label"]))
     support = places.groupBy("label", "host").agg(F.count_distinct("page").alias("pages"))
     support = materialize(support.where(F.col("pages") > 1))
 
-    is_common = F.col("pages") > (intervals.agg(uses).first()[0] or 0) / MAX_COMMON
+    is_common = F.col("pages") > _most_rare_pages(support)
     common = _as_pairs(support.where(is_common).select("label", "pages").collect())
     rare = _pairs_by_page(places, support, ~is_common, template_share)
     return common, lookup_sparse(rows, materialize(rare), ["page"], "left")
@@ -102,6 +106,16 @@ def counted_pages(
         yield index.rows, _pages(index, np.concatenate([common, rare]))
 
 
+def _most_rare_pages(support: DataFrame) -> int:
+    """The lowest number of pages that at most `MAX_COMMON` substrings exceed."""
+    room = MAX_COMMON
+    for pages, count in sorted(support.groupBy("pages").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return pages
+    return 1
+
+
 def _pairs_by_page(
     places: DataFrame, support: DataFrame, is_wanted: Column, template_share: float
 ) -> DataFrame:
@@ -121,55 +135,67 @@ def _pages(index: _Index, pairs: np.ndarray) -> Iterator[Page]:
     by_place = np.repeat(by_label.to_numpy(), np.diff(found.bounds))
     by_token = np.ones(len(index.owners), np.int64)
     for step in range(found.lengths.max()):
-        reaches = found.lengths > step
+        reaches = (found.lengths > step) & (by_place > 1)
         np.maximum.at(by_token, found.starts[reaches] + step, by_place[reaches])
-    support = iter(by_token.tolist())
-    for tokens in index.tokens:
-        host_pages = next(support)
-        yield Page(host_pages, [Sentence(text, block, next(support)) for text, block, _ in tokens])
+
+    starts, initials, _, weights = index.tokens
+    opens = np.isin(initials, [ord(_HOST), ord(_EDGE)])
+    opens = opens | np.roll(opens, 1)
+    sentence_starts = [end.end() for end in _SENTENCE_END.finditer(index.text)]
+    opens |= np.isin(starts, sentence_starts)
+    cuts = np.flatnonzero(opens | (np.diff(by_token, prepend=0) != 0))
+    stops, ends = np.append(starts[cuts[1:]], len(index.text)), np.append(opens[cuts[1:]], True)
+    parts = starts[cuts], stops, by_token[cuts], np.add.reduceat(weights, cuts) / WORD_WEIGHT, ends
+    pages = []
+    for start, stop, count, words, is_end in zip(*(column.tolist() for column in parts)):
+        text = index.text[start:stop]
+        if text == _HOST:
+            blocks = iter(index.blocks[len(pages)])
+            pages.append(Page(count, []))
+        elif text == _EDGE:
+            block = next(blocks, None)
+        else:
+            text = text.rstrip(" ") if is_end else text
+            pages[-1].sentences.append(Sentence(text, block, count, words, is_end))
+    return iter(pages)
 
 
 def _holders(
     min_words: int, template_only: PageTest, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Label and host of each interval, with the distinct pages that its suffixes start in."""
-    for rows, tokens, owners, found in _indexed(batches, min_words):
+    """Label and host of each interval, once for each distinct page that its suffixes start in."""
+    for rows, blocks, _, _, owners, found in _indexed(batches, min_words):
         first_copy = pc.index_in(rows["page"], rows["page"]).to_numpy()
         interval = np.repeat(np.arange(len(found.labels)), np.diff(found.bounds))
-        uses = np.unique(interval * len(rows) + first_copy[owners[found.starts]])
+        uses = sorted_distinct(interval * len(rows) + first_copy[owners[found.starts]])
         interval, row = np.divmod(uses, len(rows))
-        bounds = np.searchsorted(interval, np.arange(len(found.labels) + 1))
-        uncounted = ([Sentence(text, block, 1) for text, block, _ in page] for page in tokens)
-        fields = [rows["page"], pa.array(map(template_only, uncounted), pa.bool_())]
-        pages = pa.StructArray.from_arrays(fields, ["page", "template_only"])
-        holders = pa.ListArray.from_arrays(bounds, pages.take(row))
-        hosts = rows["host"].take(row[bounds[:-1]])
-        yield pa.record_batch({"label": found.labels, "host": hosts, "holders": holders})
+        uncounted = ([Sentence(block.text, block, 1) for block in page] for page in blocks)
+        tested = pa.array(map(template_only, uncounted), pa.bool_())
+        pages = {"host": _hosts(rows).view(np.int64), "page": rows["page"], "template_only": tested}
+        yield pa.record_batch(pages).take(row).add_column(0, "label", found.labels[interval])
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[_Index]:
     """Every page's stream opens with a token for its host, which so counts the host's pages."""
+    min_weight = min_words * WORD_WEIGHT
     for batch in batches:
         for part in block_slices(batch["html"], BLOCK_BYTES):
-            rows, hashes, weights = batch[part], [], []
-            pages = [list(_tokens(html)) for html in rows["html"].to_pylist()]
-            for host, tokens in zip(rows["host"].to_pylist(), pages):
-                seed = xxh64_intdigest(host.encode())
-                own = [xxh64_intdigest(text.encode(), seed ^ weight) for text, _, weight in tokens]
-                hashes += [seed, *own]
-                weights += [min_words, *(weight for _, _, weight in tokens)]
-            owners = np.repeat(np.arange(len(pages)), [1 + len(tokens) for tokens in pages])
-            stream = np.array(hashes, np.uint64)
-            found = long_substrings(stream, np.array(weights), owners, min_words)
-            yield _Index(rows, pages, owners, found)
-
-
-def _tokens(html: str) -> Iterator[_Token]:
-    for block in page_blocks(html):
-        sentences = _SENTENCE_END.split(block.text)
-        for place, sentence in enumerate(sentences, 1):
-            edges = (place == 1) + (place == len(sentences))
-            yield sentence, block, sentence.count(" ") + 1 + _EDGE_WORDS * edges
+            rows = batch[part]
+            pages = [page_blocks(html) for html in rows["html"].to_pylist()]
+            text = "".join(_EDGE.join([_HOST, *(b.text for b in page), ""]) for page in pages)
+            tokens = split_words(text)
+            is_host, is_edge = tokens.initials == ord(_HOST), tokens.initials == ord(_EDGE)
+            tokens.weights[is_host], tokens.weights[is_edge] = min_weight, _EDGE_WORDS * WORD_WEIGHT
+            owners = np.cumsum(is_host) - 1
+            stream = scramble(tokens.hashes ^ _hosts(rows)[owners])
+            # The host's token is kept apart, or a page's first word would be long with it.
+            found = long_substrings(stream, tokens.weights, 2 * owners - is_host, min_weight)
+            yield _Index(rows, pages, text, tokens, owners, found)
+
+
+def _hosts(rows: pa.RecordBatch) -> np.ndarray:
+    hashes = [xxh64_intdigest(host.encode()) for host in rows["host"].to_pylist()]
+    return np.array(hashes, np.uint64)
 
 
 def _as_pairs(pairs: list) -> np.ndarray:

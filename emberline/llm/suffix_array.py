@@ -37,8 +37,8 @@ def long_substrings(
     and their label depends only on their tokens, so intervals of different arrays can be merged.
     """
     starts, lengths = _shortest_runs(weights, owners, min_weight)
-    rank = np.argsort(suffix_array(stream, min_weight))
-    order = np.lexsort((rank[starts], lengths))
+    rank = np.argsort(suffix_array(stream, lengths.max(initial=1)))
+    order = np.argsort(lengths * len(stream) + rank[starts])
     starts, lengths = starts[order], lengths[order]
     is_new = np.diff(lengths, prepend=0) != 0
     labels = np.zeros(len(starts), np.uint64)
@@ -51,6 +51,12 @@ def long_substrings(
     return Intervals(labels[is_new].view(np.int64), bounds, starts, lengths)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ones of non-negative numbers, in order. It is fast if they nearly are."""
+    values = np.sort(values, kind="stable")
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _shortest_runs(
     weights: np.ndarray, owners: np.ndarray, min_weight: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -60,4 +66,4 @@ def _shortest_runs(
     inside = (starts >= 0) & (stops <= len(weights))
     starts, stops = starts[inside], stops[inside]
     runs = (starts * (min_weight + 1) + stops - starts)[owners[starts] == owners[stops - 1]]
-    return np.divmod(np.unique(runs), min_weight + 1)
+    return np.divmod(sorted_distinct(runs), min_weight + 1)

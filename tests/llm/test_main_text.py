@@ -102,8 +102,9 @@ def test_repeats_alone_strip_pages_whose_markup_says_nothing(
     assert found == [*map(" ".join, stories), f"{NOTICE} {QUOTE}"]
 
 
-def test_only_pages_that_need_a_rare_repeat_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "MAX_COMMON", 10)
+@pytest.mark.parametrize("max_common", [10, 12])
+def test_only_pages_that_need_a_rare_repeat_are_joined(spark, monkeypatch, max_common):
+    monkeypatch.setattr(repeats, "MAX_COMMON", max_common)
     large = [paragraphs(NOTICE, prose(n, 30), *[QUOTE] * (n < 3)) for n in range(12)]
     small = [f"<article>{paragraphs(NOTICE, prose(n, 30))}" for n in range(2)]
     hosts = {"a": [f"<article>{large[0]}", *large[1:]], "b": small}
@@ -112,8 +113,11 @@ def test_only_pages_that_need_a_rare_repeat_are_joined(spark, monkeypatch):
     common, joined = repeats.find_repeats(
         pages.repartition(3), 7, 0.6, lambda page: page[0].block.context.article > 0
     )
-    assert common[:, 1].tolist() == [12, 12]
-    assert sorted(row.page for row in joined.dropna().collect()) == b"a1 a1 a2 b0 b1".split()
+    # The large host's template is its own token and the eleven long runs of the notice.
+    fits = max_common >= 12
+    needing = b"a1 a1 a2 b0 b1".split() if fits else sorted(row[0] for row in rows + rows[:2])
+    assert common[:, 1].tolist() == ([12] * 12 if fits else [])
+    assert sorted(row.page for row in joined.dropna().collect()) == needing
 
 
 OPENINGS = ["<article>", "<main>", "<div>", "<nav>", "<h1>", "<p><a href>", "</article>", "</main>"]
@@ -135,6 +139,33 @@ def test_a_repeat_is_cut_out_of_the_block_that_it_shares_with_a_unique_run(spark
     assert texts_of(spark, rows) == [f"{prose(n, 9)}. {prose(-n, 9)}" for n in (1, 2)]
 
 
+@pytest.mark.parametrize("tag, max_common", [("article", 1), ("div", repeats.MAX_COMMON)])
+def test_repeats_are_found_inside_sentences(spark, monkeypatch, tag, max_common):
+    monkeypatch.setattr(repeats, "MAX_COMMON", max_common)
+    masthead = "You are reading Example News, the paper of record for the whole county, updated"
+    chinese = "本网站所有内容未经书面许可不得转载或复制。"
+    rows, expected = [], []
+    for n in range(1, 9):
+        story, more = prose(n, 30), prose(-n, 30)
+        ideographs = "".join(chr(0x4E00 + 50 * n + place) for place in range(50))
+        cases = {
+            "changing": (paragraphs(f"{masthead} 12:0{n}", story), f"12:0{n} {story}"),
+            "adjoining": (f"{story} Note this. {NOTICE[:-1]} {more}", f"{story} {more}"),
+            "unspaced": (ideographs + chinese, ideographs),
+            "chance": (paragraphs(NOTICE, f"The {story}"), f"The {story}"),
+            "idiom": (f"{ideographs}ということです。{ideographs}",) * 2,
+        }
+        rows += [(f"//{host}.invalid", f"<{tag}>{html}") for host, (html, _) in cases.items()]
+        expected += [text for _, text in cases.values()]
+    assert texts_of(spark, rows, 3) == expected
+
+
+def test_a_passage_that_stays_keeps_its_spacing(spark):
+    shared = "两篇文章都引用了这一句相当长的话"
+    texts = [f"{prose(n, 20)}{shared * (n < 2)}{prose(-n - 1, 20)}" for n in range(8)]
+    assert texts_of(spark, [("//a.invalid", text) for text in texts]) == texts
+
+
 def test_unmarked_comments_go_and_an_interrupted_article_stays_whole(spark):
     def page(n, outer):
         title, first, second, comment = (prose((n, words), words) for words in (5, 30, 20, 25))
