@@ -34,6 +34,9 @@ class Boilerplate:
     that the markup declares gets more trust: it takes `min_template_pages` to remove anything,
     and if less than `min_remainder` would be left, the page is a near copy and stays whole. All
     text around such an article goes, and counts as repeated if it is part of the template.
+
+    A guessed container may hold notices too. Before and after its own text, what is on
+    `min_template_pages` goes whatever the host's size, unless the page is a near copy.
     """
 
     min_words: int = 7
@@ -84,6 +87,9 @@ def _main_text(page: Page, rule: Boilerplate) -> tuple[str, int, int]:
     copies = min((sentence.pages for sentence in article), default=1)
     bars = [max(copies + 1, template if is_in else outside) for is_in in inside]
     repeats = _repeats(sentences, bars, rule.min_words)
+    if not is_declared:
+        for place in _notices(sentences, inside, repeats, copies, rule):
+            repeats[place] = True
     runs, repeated = [[]], []
     for sentence, is_in, is_repeated in zip(sentences, inside, repeats):
         block = sentence.block
@@ -98,6 +104,35 @@ def _main_text(page: Page, rule: Boilerplate) -> tuple[str, int, int]:
     return " ".join(texts), _size(repeated), furniture
 
 
+def _notices(
+    sentences: Sequence[Sentence],
+    inside: Sequence[bool],
+    removed: Sequence[bool],
+    copies: int,
+    rule: Boilerplate,
+) -> list[int]:
+    """The places of the repeats before and after a guessed container's own text.
+
+    That text spans its long unique runs, so a title or a changing date does not shield a notice.
+    """
+    bars = [max(copies + 1, rule.min_template_pages)] * len(sentences)
+    shared = _repeats(sentences, bars, rule.min_words)
+    left = {
+        place: s
+        for place, s in enumerate(sentences)
+        if inside[place] and not (removed[place] or s.block.context.furniture or s.block.is_links)
+    }
+    body = [place for place, sentence in left.items() if not sentence.block.context.title]
+    unique = [list(run) for is_shared, run in groupby(body, shared.__getitem__) if not is_shared]
+    own = [run for run in unique if sum(left[n].words for n in run) >= rule.min_words] or unique
+    if not own:
+        return []
+    notices = [place for place in body if shared[place] and not own[0][0] < place < own[-1][-1]]
+    size = _size(list(left.values()))
+    remainder = size - _size([left[place] for place in notices])
+    return notices if remainder >= rule.min_remainder * size else []
+
+
 def _repeats(sentences: Sequence[Sentence], bars: Sequence[float], min_words: int) -> list[bool]:
     """Whether each part is on its bar of pages, and is in a long run or most of its sentence.
 

@@ -166,6 +166,18 @@ def test_a_passage_that_stays_keeps_its_spacing(spark):
     assert texts_of(spark, [("//a.invalid", text) for text in texts]) == texts
 
 
+def test_the_notices_of_a_small_section_go_from_the_edges_of_flat_pages(spark):
+    closing = "All results are given without any guarantee of being right."
+    stories = [
+        [prose(n, 8), f"{opening} {prose(-n, 30)}", QUOTE, prose(n + 99, 30)]
+        for n, opening in enumerate(["The"] * 6 + ["One"], 1)
+    ]
+    section = [f"<h1>{s[0]}</h1>{paragraphs(f'{NOTICE} {s[1]}', *s[2:], closing)}" for s in stories]
+    near_copies = [f"{prose('copied', 90)}. {prose(n + 200, 8)}" for n in range(7)]
+    rows = [("//a.invalid", html) for html in section + near_copies]
+    assert texts_of(spark, rows) == [*map(" ".join, stories), *near_copies]
+
+
 def test_unmarked_comments_go_and_an_interrupted_article_stays_whole(spark):
     def page(n, outer):
         title, first, second, comment = (prose((n, words), words) for words in (5, 30, 20, 25))
