@@ -16,19 +16,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.text import content_key, matches, named, packed, phrase, whole_text, windows
+from emberline.llm.words import UNSPACED
 from emberline.operators.lookup import lookup, lookup_sparse, narrowed
 from emberline.sources.scratch import materialize
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+_UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED)
+_BEYOND = rf"\x{{{min(UNSPACED)[0]:X}}}-\x{{10FFFF}}"
+# The first choice is a special case of the second, and spares most words the list of scripts.
+WORD = (
+    rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_BEYOND}]]++(?![{_BEYOND}])"
+    rf"|[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]++"
+    r"|[\p{L}\p{N}\p{M}]\p{M}*+"
+)
 
 
 @dataclass(frozen=True)
 class Containment:
     """A document leaks an item if it has `threshold` of the item's distinct word shingles.
 
-    Words are runs of letters and digits, in lower case. An item shorter than a shingle must occur
-    whole. One of fewer than `min_words` words, such as "yes", is no sign of a leak and matches
-    nothing. A leak shares at least `min_hits` values with its item's sketch, if it has so many.
+    Words are runs of letters and digits, in lower case. In scripts written without spaces, each
+    character with its marks is a word. An item shorter than a shingle must occur whole. One of
+    fewer than `min_words` words, such as "yes", is no sign of a leak and matches nothing. A leak
+    shares at least `min_hits` values with its item's sketch, if it has so many.
     """
 
     threshold: float = 0.8

@@ -87,6 +87,17 @@ def test_only_leaking_rows_go_even_under_a_shared_id(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # These questions and texts are made up for the test.
+    items = ["世界上最高的山是哪一座？", "日本でいちばん長い川は？", "แม่น้ำสายใดยาวที่สุด", "DNA是什么", "是的"]
+    texts = ["他问世界上最高的山是哪一座呢", "では日本でいちばん長い川はどこ", "ถามว่าแม่น้ำสายใดยาวที่สุดครับ"]
+    docs = documents(spark, list(enumerate([*texts, "请问dna是什么呢", "是的"])))
+    sought = benchmark(spark, list(enumerate(items)))
+    expected = [(n, n, size, size, 1.0) for n, size in enumerate([7, 7, 11, 1])]
+    assert_rows(find_leaks(docs, sought), expected)
+    assert_rows(drop_leaks(docs, sought).select("doc_id"), [(4,)])
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     rows = [(0, prose(0, 20))]
     assert find_leaks(documents(spark, rows), benchmark(spark, [])).count() == 0
