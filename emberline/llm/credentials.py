@@ -2,7 +2,7 @@
 
 Strong matches are always reported. A user name, a random-looking string or an address proves
 nothing alone, so it is reported only where it completes a credential: a secret beside an
-identifier or an endpoint, close together in one paragraph or configuration section.
+identifier or an endpoint, anywhere in one paragraph or configuration section.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,14 +59,16 @@ WEAK_KINDS = tuple(detector.kind for detector in WEAK)
 _SECRET_KINDS = ("assign", "hex", "secret")
 _SCOPE_BREAK = Detector("break", r"\n(?:[ \t\r]*+\n|\[[^\]\n]*+\](?=[ \t\r]*+\n))")
 _TELLTALE = rf"[:=]|{_TOKEN}{{20}}"
+_BIN_CHARS = 256
 
 
-def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """`doc_id` and the `spans` of secrets in the whole text of every row, repeated or not.
 
-    Parts are linked if at most `reach` characters part them. Only offsets are shuffled, once for
-    each distinct text. Null and empty texts have no spans, a null id is handed on, and no rows
-    give no rows. Spans with one start come in the order of `STRONG` and `WEAK`.
+    Parts are linked over their whole scope, unless a `reach` limits the characters between them.
+    Only offsets are shuffled, once for each distinct text. Null and empty texts have no spans, a
+    null id is handed on, and no rows give no rows. Spans with one start come in the order of
+    `STRONG` and `WEAK`.
     """
     text = whole_text()
     parts = detect(text, (*STRONG, *WEAK, _SCOPE_BREAK), _TELLTALE)
@@ -78,33 +80,44 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     return add_inferred(rows, linked, STRONG_KINDS + WEAK_KINDS).select("doc_id", "spans")
 
 
-def link_parts(parts: DataFrame, reach: int) -> DataFrame:
+def link_parts(parts: DataFrame, reach: int | None = None) -> DataFrame:
     """The weak `parts` with a complementary one in their scope, unless a strong one covers them.
 
-    This is an interval join on bins of `reach` characters. A bin holds few parts however many a
-    text has, and each candidate meets only the bins around it.
+    Each candidate meets the first end and last start of its scope's complementary parts. Covering
+    parts, and those within a `reach`, are found by an interval join on bins of characters. A bin
+    holds few parts however many a text has, and each candidate meets only the bins around it.
     """
     in_order = Window.partitionBy("key").orderBy("start")
     is_break = F.col("kind") == _SCOPE_BREAK.kind
     scoped = parts.distinct().withColumn("scope", F.count_if(is_break).over(in_order))
-    start, end = F.col("start"), F.col("end")
+    scoped = scoped.where(~is_break)
+    start, end, is_secret = F.col("start"), F.col("end"), F.col("kind").isin(*_SECRET_KINDS)
+    width = reach or _BIN_CHARS
 
     def binned(rows: DataFrame, margin: int) -> DataFrame:
-        bins = F.sequence(F.floor((start - margin) / reach), F.floor((end + margin) / reach))
+        bins = F.sequence(F.floor((start - margin) / width), F.floor((end + margin) / width))
         return rows.withColumn("bin", F.explode(bins))
 
+    def scope_has(is_partner: Column) -> Column:
+        scope = Window.partitionBy("key", "scope")
+        first_end, last_start = F.min(F.when(is_partner, end)), F.max(F.when(is_partner, start))
+        return (first_end.over(scope) <= start) | (last_start.over(scope) >= end)
+
     def completes(other: Column) -> Column:
         gap = F.greatest(other["start"] - end, start - other["end"])
-        differs = other["kind"].isin(*_SECRET_KINDS) != F.col("kind").isin(*_SECRET_KINDS)
-        return differs & gap.between(0, reach)
+        return (other["kind"].isin(*_SECRET_KINDS) != is_secret) & gap.between(0, reach)
 
     def covers(other: Column) -> Column:
         return other["kind"].isin(*STRONG_KINDS) & (other["start"] < end) & (other["end"] >= end)
 
+    has_partner = F.when(is_secret, scope_has(~is_secret)).otherwise(scope_has(is_secret))
+    linked = scoped.withColumn("has_partner", has_partner).where("has_partner")
     place = ["key", "scope", "bin"]
     neighbours = F.collect_list(F.struct("start", "end", "kind")).alias("neighbours")
-    bins = binned(scoped.where(~is_break), 0).groupBy(*place).agg(neighbours)
-    met = binned(scoped.where(F.col("kind").isin(*WEAK_KINDS)), reach).join(bins, place)
-    linked, covered = (F.bool_or(F.exists("neighbours", test)) for test in (completes, covers))
-    judged = met.groupBy("key", "start", "end", "kind").agg((linked & ~covered).alias("is_new"))
+    bins = binned(scoped, 0).groupBy(*place).agg(neighbours)
+    met = binned(linked.where(F.col("kind").isin(*WEAK_KINDS)), reach or 0).join(bins, place)
+    is_new = ~F.bool_or(F.exists("neighbours", covers))
+    if reach is not None:
+        is_new &= F.bool_or(F.exists("neighbours", completes))
+    judged = met.groupBy("key", "start", "end", "kind").agg(is_new.alias("is_new"))
     return judged.where("is_new").drop("is_new")

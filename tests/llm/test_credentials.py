@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from emberline.llm.credentials import find_secrets, link_parts
 from emberline.llm.queries import document_secrets
 from tests.llm.corpus import cluttered, documents, table_rows, with_odd_rows
@@ -50,6 +52,7 @@ def test_odd_rows_equal_the_plain_rules(spark):
 
 def test_weak_parts_are_reported_only_where_they_complete_a_credential(spark, as_if_large):
     url = "mysql://ann:made-up@db.invalid/shop"
+    settings = "DEBUG=1\n" * 2000
     cases = {
         f"🔥 {ACCESS}\n{RANDOM}": [RANDOM],
         "host=db.invalid;uid=ann;pwd=m4de": ["host=db.invalid", "uid=ann", "pwd=m4de"],
@@ -61,7 +64,9 @@ def test_weak_parts_are_reported_only_where_they_complete_a_credential(spark, as
         f"{ACCESS}\n \n{RANDOM}": [],
         "user=ann\n[other]\npwd=m4de": [],
         f"{ACCESS}{' ' * 256}{RANDOM}": [RANDOM],
-        f"{ACCESS}{' ' * 257}{RANDOM}": [],
+        f"{ACCESS}{' ' * 257}{RANDOM}": [RANDOM],
+        f"user=ann\n{settings}pwd=m4de": ["user=ann", "pwd=m4de"],
+        f"user=ann\n{settings}\npwd=m4de": [],
     }
     texts = [*cases] * 2
     found = rows_of(find_secrets(documents(spark, list(enumerate(texts)))))
@@ -71,7 +76,8 @@ def test_weak_parts_are_reported_only_where_they_complete_a_credential(spark, as
         assert [text[s["start"] : s["end"]] for s in spans if s["inferred"]] == cases[text]
 
 
-def test_the_interval_join_equals_comparing_all_parts(spark):
+@pytest.mark.parametrize("reach", [25, None])
+def test_the_interval_join_equals_comparing_all_parts(spark, reach):
     chance = random.Random(10)
     kinds = ["identifier", "secret", "endpoint", "access", "break"]
     parts = [
@@ -85,13 +91,14 @@ def test_the_interval_join_equals_comparing_all_parts(spark):
         near = [p for p in parts if p[0] == key and p[3] != "break"]
         near = [p for p in near if not any(min(start, p[1]) < b < max(start, p[1]) for b in breaks)]
         partners = [p for p in near if (p[3] == "secret") != (kind == "secret")]
-        linked = any(0 <= max(p[1] - end, start - p[2]) <= 25 for p in partners)
+        gaps = [max(p[1] - end, start - p[2]) for p in partners]
+        linked = any(gap >= 0 and (reach is None or gap <= reach) for gap in gaps)
         return linked and not any(p[3] == "access" and p[1] < end <= p[2] for p in near)
 
     expected = [part for part in parts if part[3] in kinds[:3] and is_reported(*part)]
     rows = frame(spark, parts, "key int, start int, end int, kind string")
     assert len(expected) > 20
-    assert_rows(link_parts(rows, 25), expected)
+    assert_rows(link_parts(rows, reach), expected)
 
 
 def test_no_rows_give_no_spans(spark):
