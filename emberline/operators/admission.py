@@ -25,14 +25,12 @@ _ADMITTED = -1
 def outrun_batches(claims: DataFrame, batch: str, key: str) -> DataFrame:
     """The batches that lose a key to an earlier one. `claims` are stored, distinct and non-null.
 
-    While the claims are many, a pass admits every batch that is first for all its keys and
-    refuses its rivals, which settles most of them (Blelloch, Fineman and Shun, 2012). Passes go
-    on as long as each halves the claims. What is left then are chains, settled group by group.
+    A pass admits every batch that is first for all its keys and refuses its rivals, which settles
+    most of them (Blelloch, Fineman and Shun, 2012). Passes go on as long as each halves the
+    claims. What is left then are chains, settled group by group.
     """
     claims = claims.select(F.col(batch).alias("batch"), F.col(key).alias("key"))
     pending, count = claims, claims.count()
-    if count <= MAX_CLAIMS_PER_TASK:
-        return _settle(claims).where(~F.col("admitted")).select("batch").toDF(batch)
     admitted, before = claims.select("batch").limit(0), 2 * count
     while 0 < 2 * count <= before:
         winners = materialize(_unrivalled(pending))

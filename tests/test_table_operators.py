@@ -127,6 +127,21 @@ def test_admission_equals_taking_batches_in_turn(spark, monkeypatch, shape, per_
     assert_rows(admission.outrun_batches(claims, "batch_id", "user_id"), refused)
 
 
+def test_only_contested_chains_are_settled_in_order(spark, monkeypatch):
+    settle, settled = admission._settle, set()
+
+    def record(claims, *shares):
+        settled.update(row.batch for row in claims.collect())
+        return settle(claims, *shares)
+
+    monkeypatch.setattr(admission, "_settle", record)
+    chain = [(batch, batch + step) for batch in range(10) for step in (0, 1)]
+    claims = frame(spark, [*chain, (50, 50), (51, 51)], "batch_id long, user_id long")
+    refused = admission.outrun_batches(claims, "batch_id", "user_id")
+    assert_rows(refused, [(batch,) for batch in range(1, 10, 2)])
+    assert settled == set(range(2, 10))
+
+
 @pytest.mark.parametrize("per_task", [20, 10_000])
 def test_clipping_equals_a_loop_for_small_and_large_keys(spark, monkeypatch, per_task):
     monkeypatch.setattr(clipping, "MAX_VALUES_PER_TASK", per_task)
