@@ -1,7 +1,12 @@
-"""Giving every core a share of the work without shuffling large inputs."""
+"""Giving every core a share of the work, and no task more than it can hold in memory."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+# So many narrow rows can be grouped and sorted several times over in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows out to all cores, unless the scan keeps most busy, as any large one does.
@@ -11,3 +16,18 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """Count `rows`, and give the tasks that they need, in whole waves. None if one is enough.
+
+    Spark sizes shuffle partitions by compressed bytes, and only ever merges them. Narrow rows take
+    many times that in a sort or hash table, so left to Spark, tasks grow until they spill.
+    """
+    cores, n_rows = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
+    return cores * ceil(n_rows / ROWS_PER_TASK / cores) if n_rows > ROWS_PER_TASK else None
+
+
+def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` to so many `tasks`, or to as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

@@ -47,10 +47,9 @@ def _echoed(rows: DataFrame, timeline: Timeline, seconds: int) -> DataFrame:
     periods_per_slice = max(1, timeline.slice_seconds // seconds)
     own_period = F.floor(F.col("_second") / seconds)
     slices = F.sequence(*(F.floor((own_period + step) / periods_per_slice) for step in (0, 1)))
+    timed = rows.withColumn("_second", epoch_seconds(F.col(timeline.time)))
     return (
-        rows.withColumn("_second", epoch_seconds(F.col(timeline.time)))
-        .select(*rows.columns, F.explode(slices).alias(SLICE))
-        .repartition(SLICE, timeline.key)
+        timeline.gathered(timed.select(*rows.columns, F.explode(slices).alias(SLICE)))
         .withColumn("_second", epoch_seconds(F.col(timeline.time)))
         .withColumn("_offset", F.pmod("_second", F.lit(seconds)))
         .withColumn("_echo", F.explode(F.lit([0, 1])))

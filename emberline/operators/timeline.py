@@ -5,13 +5,15 @@ into slices of time. Rows are ordered only within their slice, and what crosses
 out on one summary row per slice, of which a key has no more than the calendar allows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.times import DAY_SECONDS, period_number
+from emberline.operators.partitioning import deal
 
 SLICE = "time_slice"
 
@@ -21,18 +23,35 @@ _DIRECTIONS = [("previous", "lag", F.max_by), ("next", "lead", F.min_by)]
 
 @dataclass(frozen=True)
 class Timeline:
-    """Describes rows that are non-null in, and unique by, the columns `key` and `time`."""
+    """Describes rows that are non-null in, and unique by, the columns `key` and `time`.
+
+    With `merge`, an aggregate such as `F.max`, a key may have several rows at one time. They count
+    as one row, with that aggregate of each other column. The slices are dealt to so many `tasks`.
+    """
 
     key: str
     time: str
     slice_seconds: int = DAY_SECONDS
+    merge: Callable[[str], Column] | None = None
+    tasks: int | None = None
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """`rows` with their slice's number, shuffled by key and slice."""
         # A column that cannot be null keeps joins from pushing a null check into one side only,
         # which would stop Spark from sharing this shuffle between the rows and their summaries.
         number = F.coalesce(period_number(F.col(self.time), self.slice_seconds), F.lit(0))
-        return rows.withColumn(SLICE, number).repartition(SLICE, self.key)
+        return self.gathered(rows.withColumn(SLICE, number))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that have their slice's number by key and slice, and merge them there.
+
+        Merging before the shuffle would hold a whole input split in memory, to save a few rows.
+        """
+        dealt, instant = deal(rows, self.tasks, SLICE, self.key), [SLICE, self.key, self.time]
+        if self.merge is None:
+            return dealt
+        merged = [self.merge(name).alias(name) for name in rows.columns if name not in instant]
+        return dealt.groupBy(*instant).agg(*merged) if merged else dealt.distinct()
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice in time order."""

@@ -9,14 +9,15 @@ from emberline.functions.temperature import is_hot
 from emberline.functions.times import HOUR_SECONDS, logical_date, seconds_between, time_literal
 from emberline.operators.runs import Runs
 from emberline.operators.timeline import with_neighbours
-from emberline.plans.sensors.readings import SENSOR_TIMELINE, temperature_series, timed_readings
+from emberline.plans.sensors.readings import temperature_series, timed_readings, timeline_of
 from emberline.sources.inputs import read_input
 
 
 def find_overheat_episodes(logs: DataFrame) -> DataFrame:
     """Each sensor's runs of hot readings. Only a normal reading ends one, not silence."""
-    series = temperature_series(logs).withColumn("hot", is_hot(F.col("temperature")))
-    episodes = Runs(SENSOR_TIMELINE, same=["hot"], peaks=["temperature"])
+    readings, timeline = temperature_series(logs)
+    series = readings.withColumn("hot", is_hot(F.col("temperature")))
+    episodes = Runs(timeline, same=["hot"], peaks=["temperature"])
     return episodes.find(series, keep=F.col("hot")).select(
         "sensor_id",
         "started_at",
@@ -29,8 +30,9 @@ def find_overheat_episodes(logs: DataFrame) -> DataFrame:
 
 def find_stuck_probes(logs: DataFrame, min_readings: int = 5) -> DataFrame:
     """Runs in which a sensor reports exactly the same temperature at least `min_readings` times."""
-    plateaus = Runs(SENSOR_TIMELINE, same=["temperature"])
-    return plateaus.find(temperature_series(logs), keep=F.col("n_rows") >= min_readings).select(
+    series, timeline = temperature_series(logs)
+    plateaus = Runs(timeline, same=["temperature"])
+    return plateaus.find(series, keep=F.col("n_rows") >= min_readings).select(
         "sensor_id", "started_at", "ended_at", F.col("n_rows").alias("n_readings"), "temperature"
     )
 
@@ -41,8 +43,8 @@ def find_silences(logs: DataFrame, cut_off: datetime, longer_than: int = HOUR_SE
     A sensor that never came back has a last gap without `resumed_at`, measured to the cut-off.
     """
     read_at, end = F.col("read_at"), time_literal(cut_off)
-    times = timed_readings(logs).where(read_at <= end).select("sensor_id", read_at).distinct()
-    gaps = with_neighbours(times, SENSOR_TIMELINE, "read_at").select(
+    times = timed_readings(logs).where(read_at <= end).select("sensor_id", read_at)
+    gaps = with_neighbours(times, timeline_of(logs), "read_at").select(
         "sensor_id",
         read_at.alias("last_seen_at"),
         F.col("next_read_at").alias("resumed_at"),
@@ -58,13 +60,11 @@ def measure_uptime(logs: DataFrame, max_seconds: int = 900) -> DataFrame:
     second has both states, `off` wins.
     """
     read_at, on, state = F.col("read_at"), F.col("on"), F.lower(F.trim("status"))
-    states = (
-        timed_readings(logs.where(state.isin("on", "off")))
-        .groupBy("sensor_id", read_at)
-        .agg(F.bool_and(state == "on").alias("on"))
+    states = timed_readings(logs.where(state.isin("on", "off"))).select(
+        "sensor_id", read_at, (state == "on").alias("on")
     )
     until_next = seconds_between(read_at, F.coalesce("next_read_at", read_at))
-    timed = with_neighbours(states, SENSOR_TIMELINE, "read_at", "on").withColumn(
+    timed = with_neighbours(states, timeline_of(logs, F.bool_and), "read_at", "on").withColumn(
         "seconds", F.least(until_next, F.lit(max_seconds))
     )
     return timed.groupBy("sensor_id", logical_date(read_at).alias("day")).agg(

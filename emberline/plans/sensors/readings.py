@@ -1,10 +1,14 @@
 """The selections and conversions of raw readings on which all sensor jobs agree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.temperature import HOT_FROM, fahrenheit, is_normal, is_plausible
 from emberline.functions.times import is_time, parse_time
+from emberline.operators.partitioning import tasks_for
 from emberline.operators.timeline import Timeline
 
 # Times are whole seconds, so a sensor's day holds at most 86,400 distinct ones.
@@ -56,7 +60,14 @@ def distinct_readings(logs: DataFrame) -> DataFrame:
     return plausible_readings(logs).distinct()
 
 
-def temperature_series(logs: DataFrame) -> DataFrame:
-    """One plausible reading per sensor and second: the hottest, to stay on the safe side."""
-    by_second = plausible_readings(logs).groupBy("sensor_id", "read_at")
-    return by_second.agg(F.max("temperature").alias("temperature"))
+def timeline_of(logs: DataFrame, merge: Callable[[str], Column] = F.max) -> Timeline:
+    """A timeline with enough tasks for `logs`, which merges a sensor's rows of one second."""
+    return replace(SENSOR_TIMELINE, merge=merge, tasks=tasks_for(logs))
+
+
+def temperature_series(logs: DataFrame) -> tuple[DataFrame, Timeline]:
+    """The plausible readings, and a timeline on which one counts per sensor and second.
+
+    That is the hottest, to stay on the safe side.
+    """
+    return plausible_readings(logs), timeline_of(logs, F.max)

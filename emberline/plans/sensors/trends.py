@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.times import HOUR_SECONDS
 from emberline.operators.signals import resample, smooth_exponentially, trailing_figures
-from emberline.plans.sensors.readings import SENSOR_TIMELINE, temperature_series
+from emberline.plans.sensors.readings import temperature_series
 from emberline.sources.inputs import read_input
 
 
@@ -12,8 +12,8 @@ def rolling_temperature(
     spark: SparkSession, data_dir: str, seconds: int = HOUR_SECONDS
 ) -> DataFrame:
     """Each reading with the count, mean and peak of its sensor's trailing hour."""
-    series = temperature_series(read_input(spark, data_dir, "sensor_logs"))
-    return trailing_figures(series, SENSOR_TIMELINE, "temperature", seconds).withColumnsRenamed(
+    series, timeline = temperature_series(read_input(spark, data_dir, "sensor_logs"))
+    return trailing_figures(series, timeline, "temperature", seconds).withColumnsRenamed(
         {"window_rows": "n_readings", "window_mean": "mean_c", "window_max": "max_c"}
     )
 
@@ -22,12 +22,12 @@ def resample_readings(
     spark: SparkSession, data_dir: str, step: int = 300, max_gap: int = 1800
 ) -> DataFrame:
     """Each sensor's temperature on a five-minute grid, with gaps up to half an hour bridged."""
-    series = temperature_series(read_input(spark, data_dir, "sensor_logs"))
-    return resample(series, SENSOR_TIMELINE, "temperature", step, max_gap)
+    series, timeline = temperature_series(read_input(spark, data_dir, "sensor_logs"))
+    return resample(series, timeline, "temperature", step, max_gap)
 
 
 def smooth_temperature(spark: SparkSession, data_dir: str, weight: float = 0.2) -> DataFrame:
     """Each reading with its sensor's exponentially smoothed temperature, to show lasting heat."""
-    series = temperature_series(read_input(spark, data_dir, "sensor_logs"))
-    smoothed = smooth_exponentially(series, SENSOR_TIMELINE, "temperature", weight)
+    series, timeline = temperature_series(read_input(spark, data_dir, "sensor_logs"))
+    smoothed = smooth_exponentially(series, timeline, "temperature", weight)
     return smoothed.withColumnRenamed("smoothed", "smoothed_c")
