@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.times import add_seconds
+from emberline.operators.partitioning import deal
 from emberline.operators.timeline import SLICE, Timeline
 
 
@@ -58,7 +59,7 @@ class Runs:
         laned = pieces.where(on_edge | keep).withColumn("_lane", F.when(~on_edge, F.col(SLICE)))
         order = Window.partitionBy(key, "_lane").orderBy("started_at")
         joins = F.col("opens_slice") & self._continues(order, "ended_at", "started_at")
-        marked = laned.withColumns(
+        marked = deal(laned, self.timeline.tasks, key, "_lane").withColumns(
             {"_starts": ~joins, "_next": F.coalesce("next_at", F.lead("started_at").over(order))}
         )
         numbered = marked.withColumn("_run", F.count_if("_starts").over(order))
