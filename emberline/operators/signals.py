@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.times import epoch_seconds, from_epoch_seconds
+from emberline.operators.partitioning import deal
 from emberline.operators.timeline import SLICE, Timeline, with_neighbours
 
 # Far below what a double can resolve, while its reciprocal is still far from overflowing.
@@ -120,7 +121,7 @@ def _starting_levels(sliced: DataFrame, timeline: Timeline, value: str, weight:
         F.sum(weight * F.col(value) * F.pow(decay, "_age")).alias("_gain"),
         F.max_by(value, "_age").alias("_opening"),
     )
-    slices = slices.withColumns(
+    slices = deal(slices, timeline.tasks, timeline.key).withColumns(
         {"_seen": F.sum("_rows").over(across), "_origin": F.first("_opening").over(across)}
     )
     summed = _with_decayed_sum(slices, [timeline.key], "_seen", F.col("_gain"), decay)
