@@ -11,6 +11,7 @@ from emberline.operators.columns import apply_defaults
 from emberline.operators.identity import Numbered
 from emberline.operators.keyed import changed_by_key, require_new_keys
 from emberline.operators.lookup import narrowed
+from emberline.operators.partitioning import distinct_rows, tasks_for
 from emberline.sources.dated import DatedStore, days_in
 from emberline.sources.hours import Hours
 from emberline.sources.manifest import Marks
@@ -91,7 +92,7 @@ def unseen_rows(
 def append_unseen(store: DatedStore, rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Append the `unseen_rows`, so that a repeat adds nothing. Returns the dates of all `rows`."""
     if not store.exists():
-        return store.replace(rows.distinct())
+        return store.replace(distinct_rows(rows, tasks_for(rows)))
     new, days = unseen_rows(store, rows, keys)
     store.append(new)
     return days

@@ -31,3 +31,8 @@ def tasks_for(rows: DataFrame) -> int | None:
 def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Shuffle `rows` by `keys` to so many `tasks`, or to as many as Spark chooses."""
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def distinct_rows(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """The distinct rows. Many are dealt to their `tasks` first, so none holds a whole split."""
+    return (deal(rows, tasks, *rows.columns) if tasks else rows).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.temperature import HOT_FROM, fahrenheit, is_normal, is_plausible
 from emberline.functions.times import is_time, parse_time
-from emberline.operators.partitioning import tasks_for
+from emberline.operators.partitioning import distinct_rows, tasks_for
 from emberline.operators.timeline import Timeline
 
 # Times are whole seconds, so a sensor's day holds at most 86,400 distinct ones.
@@ -57,7 +57,7 @@ def plausible_readings(logs: DataFrame) -> DataFrame:
 
 def distinct_readings(logs: DataFrame) -> DataFrame:
     """`plausible_readings` without resent copies."""
-    return plausible_readings(logs).distinct()
+    return distinct_rows(plausible_readings(logs), tasks_for(logs))
 
 
 def timeline_of(logs: DataFrame, merge: Callable[[str], Column] = F.max) -> Timeline:
