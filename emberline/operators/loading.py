@@ -80,7 +80,7 @@ def unseen_rows(
     Rows with equal keys must be copies. As copies share their time, only those hours are searched,
     or those dates in a store without hours, however long the history is.
     """
-    distinct, layout = materialize(rows.distinct()), store.layout
+    distinct, layout = materialize(distinct_rows(rows, tasks_for(rows))), store.layout
     hours = Hours.of(distinct, F.col(layout.time_column)) if layout.time_column else None
     days = hours.days() if hours else days_in(distinct, layout.date_column)
     if not store.exists():
