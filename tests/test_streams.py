@@ -178,6 +178,22 @@ def test_each_file_of_a_watched_folder_is_loaded_or_quarantined_once(
     assert_rows(lake.table("quarantine/sensor_files").read().select("path", "body"), unusable)
 
 
+def test_a_watched_folder_is_not_listed_with_a_task_per_file(spark, lake, tmp_path):
+    n_files, folder = 300, tmp_path / "landing"
+    for line in range(n_files):
+        (folder / str(line)).mkdir(parents=True)
+        (folder / str(line) / "sensor_data_20240301.json").write_text('[{"temperature": 50}]')
+    stored = lake.readings().read().count()
+    running = landing.start_folder_etl(lake, str(folder))
+    running.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(running.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files
+    assert lake.readings().read().count() == stored + n_files
+
+
 def test_a_file_counts_however_old_it_is_when_it_lands(lake, feed):
     rows = series("S", "2024-03-04 10:00:00", 1, [40, 50])
     for row, changed_at in zip(rows, [2_000_000_000, 1]):
