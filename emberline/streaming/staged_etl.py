@@ -13,6 +13,7 @@ from emberline.plans.sensors.etl import CLEAN_LAYOUT, RAW_LAYOUT
 from emberline.plans.sensors.readings import clean_readings
 from emberline.plans.sensors.targets import target_of
 from emberline.schemas import CLEAN_READING, RAW_READING
+from emberline.session import prefer
 from emberline.sources.database import Database
 from emberline.sources.dated import BatchLayout
 from emberline.sources.inputs import file_stream_options, stream_input
@@ -20,6 +21,9 @@ from emberline.sources.lake import TRIAL_RUN_AT, Lake
 from emberline.sources.location import Location
 from emberline.streaming.runner import MicroBatch, for_each_batch, start
 
+# A task writes to the files of so many dates at once, and sorts its rows only if it meets more.
+OPEN_DATES = 64
+
 
 @dataclass(frozen=True)
 class HandOff:
@@ -34,7 +38,11 @@ class HandOff:
     schema: StructType
 
     def writer(self, lake: Lake, rows: DataFrame) -> DataStreamWriter:
-        """A writer of dated `rows` to this folder."""
+        """A writer of dated `rows` to this folder.
+
+        By default Spark sorts each task's whole split by date in memory, to keep one file open.
+        """
+        prefer(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_DATES)
         writer = self.layout.format.stream_writer(self.layout.to_folders(rows))
         return writer.partitionBy(self.layout.folder_column).option("path", lake.path(self.folder))
 
