@@ -1,6 +1,7 @@
 """Commands for the sensor jobs. Those that hand files on print the locations as JSON."""
 
 import json
+from argparse import BooleanOptionalAction
 from datetime import date, datetime
 
 from emberline.cli.options import Commands, Run, data, dates, lake, on_empty, option, target
@@ -22,27 +23,28 @@ command = Commands()
 
 feed = option("--feed", choices=["logs", "files"], default="logs", help="which CSV batches to load")
 in_date_order = option("--in-date-order", action="store_true", help="the logs need no shuffle")
+gzip = option("--gzip", action=BooleanOptionalAction, help="compress batches (default: if large)")
 location = option("location", help="folder of delivered files, or a .parquet table of them")
 test_from = option(
     "--test-from", type=datetime.fromisoformat, required=True, help="first held-out wall-clock hour"
 )
 
 
-@command(data, lake, dates, on_empty, target, in_date_order)
+@command(data, lake, dates, on_empty, target, in_date_order, gzip)
 def sensor_etl(run: Run) -> None:
     """Extract, transform and load logical dates. A retry with the same --run-id doubles nothing."""
     logs, args = run.read("sensor_logs"), run.args
     loaded = etl.run_daily_job(
-        run.lake, logs, run.days, args.on_empty, run.database, args.in_date_order
+        run.lake, logs, run.days, args.on_empty, run.database, args.in_date_order, args.gzip
     )
     print(json.dumps({"loaded": loaded}))
 
 
-@command(data, lake, dates, in_date_order)
+@command(data, lake, dates, in_date_order, gzip)
 def extract(run: Run) -> None:
     """Write the raw readings of logical dates as JSON batches."""
     logs = run.read("sensor_logs")
-    print(json.dumps(etl.extract(run.lake, logs, run.days, run.args.in_date_order)))
+    print(json.dumps(etl.extract(run.lake, logs, run.days, run.args.in_date_order, run.args.gzip)))
 
 
 @command(lake, dates)
