@@ -4,7 +4,7 @@ Suffix arrays tell how many pages of the host have each run of words (see `repea
 repeats cover is boilerplate, and the unique runs between them are the page's own text.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -139,12 +139,24 @@ def _repeats(sentences: Sequence[Sentence], bars: Sequence[float], min_words: in
     A few words beside a tag or a notice, such as an opening "The", recur by chance and stay.
     """
     reached = [sentence.pages >= bar for sentence, bar in zip(sentences, bars)]
+    start = 0
+    for _, run in groupby([id(sentence.block) for sentence in sentences]):
+        block = slice(start, start := start + len(list(run)))
+        if any(reached[block]) and not all(reached[block]):
+            reached[block] = _long_or_leading(sentences[block], reached[block], min_words)
+    return reached
+
+
+def _long_or_leading(
+    sentences: Sequence[Sentence], reached: Sequence[bool], min_words: int
+) -> list[bool]:
+    """`_repeats` within a block of which only some parts have `reached` their bar."""
     numbers = list(accumulate((sentence.ends for sentence in sentences), initial=0))
     lead = Counter()
     for sentence, number, is_reached in zip(sentences, numbers, reached):
         lead[number] += len(sentence.text) if is_reached else -len(sentence.text)
     in_sentence = _run_words(sentences, zip(numbers, reached))
-    in_block = _run_words(sentences, ((id(s.block), s.pages) for s in sentences))
+    in_block = _run_words(sentences, (sentence.pages for sentence in sentences))
     return [
         is_reached and (lead[number] > 0 or max(words) >= min_words)
         for is_reached, number, *words in zip(reached, numbers, in_sentence, in_block)
@@ -197,7 +209,7 @@ def _declares_article(sentences: Sequence[Sentence]) -> bool:
 
 def _largest(sentences: Sequence[Sentence], field: str, own_size: int) -> int | None:
     """The element with the most text. A declared one must have its share of the page's own."""
-    sizes = Counter()
+    sizes = defaultdict(int)
     for sentence in sentences:
         sizes[getattr(sentence.block.context, field)] += len(sentence.text)
     if field in _DECLARING:
@@ -211,4 +223,4 @@ def _shown(sentences: Sequence[Sentence]) -> list[Sentence]:
 
 
 def _size(sentences: Sequence[Sentence]) -> int:
-    return sum(len(sentence.text) for sentence in sentences)
+    return sum([len(sentence.text) for sentence in sentences])

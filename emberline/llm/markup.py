@@ -5,6 +5,7 @@ The scanner is forgiving: tags may be left open, and the page may end anywhere.
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ _BLOCKS = _CONTAINERS | frozenset(
 )
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _STRUCTURAL = _BLOCKS | _FURNITURE
+# Only these say something about their text even without attributes.
+_TELLING = _CONTAINERS | _FURNITURE | {"h1"}
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alertdialog banner breadcrumb breadcrumbs comment "
@@ -39,6 +42,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
+_SHORT_ATTRIBUTES = 200
 
 
 class Context(NamedTuple):
@@ -93,8 +97,8 @@ def page_blocks(html: str) -> list[Block]:
             parts.append((" ", stack[-1][1]))
         elif slash:
             close(name)
-        elif name not in _VOID and not _SELF_CLOSING.search(attributes):
-            if name in _BLOCKS:
+        elif name not in _VOID and not ("/" in attributes and _SELF_CLOSING.search(attributes)):
+            if name in _BLOCKS and depths["p"]:
                 close("p")
             if name == "a" or name == stack[-1][0] in ("li", "dd", "dt", "td", "th"):
                 close(name)
@@ -111,6 +115,10 @@ def page_blocks(html: str) -> list[Block]:
 
 def _as_block(parts: list[tuple[str, Context]]) -> list[Block]:
     """The parts as one block, less any furniture that is inlined in other text; none if blank."""
+    texts, contexts = zip(*parts)
+    if contexts.count(context := contexts[0]) == len(parts):
+        text = " ".join("".join(texts).split())
+        return [Block(text, context, context.link and not context.title)] if text else []
     shown = [part for part in parts if not part[1].furniture]
     shown = shown if any(text.strip() for text, _ in shown) else parts
     if not (words := "".join(text for text, _ in shown).split()):
@@ -122,7 +130,10 @@ def _as_block(parts: list[tuple[str, Context]]) -> list[Block]:
 
 
 def _enter(outer: Context, name: str, attributes: str, number: int) -> Context:
-    words, is_hidden = _hints(attributes) if attributes else (frozenset(), False)
+    if not attributes and name not in _TELLING:
+        return outer
+    hints = _short_hints if len(attributes) <= _SHORT_ATTRIBUTES else _hints
+    words, is_hidden = hints(attributes) if attributes else (frozenset(), False)
     is_main, is_container = name == "main" or "role:main" in words, name in _CONTAINERS
     is_header = (name == "header" or "header" in words) and not (outer.article or outer.main)
     is_named = name not in ("html", "body") and (is_header or bool(words & _FURNITURE_WORDS))
@@ -149,3 +160,9 @@ def _hints(attributes: str) -> tuple[frozenset[str], bool]:
     own = " ".join(name for name in names if not _DESCRIBES_LAYOUT.search(name))
     words = frozenset([*re.findall("[a-z0-9]+", own), f"role:{given.get('role')}"])
     return words, "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+
+
+@lru_cache(2**14)
+def _short_hints(attributes: str) -> tuple[frozenset[str], bool]:
+    """`_hints`, remembered because the pages of a site repeat most of their attributes."""
+    return _hints(attributes)

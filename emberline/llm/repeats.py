@@ -4,6 +4,7 @@ A page is a stream of tokens, one per word and per edge of a block. Each task co
 streams of its pages and sorts them into a suffix array, whose intervals are the long substrings.
 Tokens are hashed with their host, so hosts never mix. Spark merges the intervals of all tasks,
 which gives the exact number of distinct pages for every substring, though no task holds a host.
+Most substrings occur once. A first pass finds that out (see `recurrence`), so they are not stored.
 
 These numbers go back to the pages in two ways. Those of common substrings, such as the templates
 of large hosts, are sent to every task. Only a page that also needs a rare one is joined.
@@ -13,26 +14,30 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from emberline.llm.blocks import BLOCK_BYTES, block_slices, scramble
 from emberline.llm.markup import Block, page_blocks
-from emberline.llm.suffix_array import Intervals, long_substrings, sorted_distinct
+from emberline.llm.recurrence import LabelFilter, recurring_labels
+from emberline.llm.suffix_array import Intervals, labelled_runs, long_substrings, sorted_distinct
 from emberline.llm.words import WORD_WEIGHT, Words, split_words
-from emberline.operators.lookup import lookup, lookup_sparse
+from emberline.operators.lookup import lookup, lookup_sparse, mark_matches
 from emberline.sources.scratch import materialize
 
 MAX_COMMON = 100_000
 
-_SENTENCE_END = re.compile(r" (?<=[.!?] )")
+_SENTENCE_END = re.compile(r"[.!?] ")
 _EDGE_WORDS = 3
+# Even dense text has about so many bytes for each of its long substrings.
+_BYTES_PER_LABEL = 3
 # No block holds these characters.
 _HOST, _EDGE = "\t", "\n"
 
@@ -62,14 +67,36 @@ PageTest = Callable[[Sequence[Sentence]], bool]
 
 
 class _Index(NamedTuple):
-    """Some rows, their blocks, text and tokens, the row of each token, and the intervals."""
+    """Some rows, their blocks, text and tokens, the row of each token, and the tokens' stream.
+
+    The stream comes with its weights, its parts and the weight of a long substring.
+    """
 
     rows: pa.RecordBatch
     blocks: list[list[Block]]
     text: str
     tokens: Words
     owners: np.ndarray
-    intervals: Intervals
+    stream: tuple[np.ndarray, np.ndarray, np.ndarray, int]
+
+
+class _Counts(NamedTuple):
+    """Labels in order, the number of pages of each, and a filter of them."""
+
+    labels: np.ndarray
+    pages: np.ndarray
+    filter: LabelFilter
+
+    @classmethod
+    def of(cls, pairs: np.ndarray) -> Self:
+        labels, pages = pairs[np.argsort(pairs[:, 0])].T.copy()
+        return cls(labels, pages, LabelFilter.of(labels))
+
+    def pages_of(self, labels: np.ndarray) -> np.ndarray:
+        if not len(self.labels):
+            return np.ones_like(labels)
+        nearest = np.searchsorted(self.labels[:-1], labels)
+        return np.where(self.labels[nearest] == labels, self.pages[nearest], 1)
 
 
 def find_repeats(
@@ -78,17 +105,21 @@ def find_repeats(
     """Label and number of pages of each long substring that several pages of a host have.
 
     `rows` have `html`, `host` and the key `page`. Returns the common pairs, and the rows with
-    their other pairs in `rare`, which is null if there are none. The common ones are those on the most
-    pages, up to `MAX_COMMON` of them. A page that passes `template_only` gets just the rare ones
-    that `template_share` of its host's pages have.
+    their other pairs in `rare`, which is null if there are none. The common ones are those on the
+    most pages, up to `MAX_COMMON` of them. A page that passes `template_only` gets just the rare
+    ones that `template_share` of its host's pages have.
     """
     schema = "label long, host long, page binary, template_only boolean"
     streams = rows.select("page", "host", "html")
-    uses = materialize(streams.mapInArrow(partial(_holders, min_words, template_only), schema))
-    recurring = materialize(uses.groupBy("label").count().where(F.col("count") > 1).select("label"))
-    places = materialize(lookup_sparse(uses, recurring, ["label"]))
-    support = places.groupBy("label", "host").agg(F.count_distinct("page").alias("pages"))
-    support = materialize(support.where(F.col("pages") > 1))
+    sizes = materialize(streams.groupBy("page", F.octet_length("html").alias("bytes")).count())
+    n_bytes = sizes.agg(F.sum(F.col("bytes") * F.col("count"))).first()[0] or 0
+    recurring = recurring_labels(
+        streams.drop("page"), partial(_labels, min_words), n_bytes // _BYTES_PER_LABEL
+    )
+    sent = rows.sparkSession.sparkContext.broadcast(recurring.words)
+    holders = partial(_holders, min_words, template_only, sent)
+    places = materialize(streams.mapInArrow(holders, schema))
+    support = materialize(_support(places, sizes.where(F.col("count") > 1).select("page")))
 
     is_common = F.col("pages") > _most_rare_pages(support)
     common = _as_pairs(support.where(is_common).select("label", "pages").collect())
@@ -100,10 +131,20 @@ def counted_pages(
     batches: Iterator[pa.RecordBatch], common: np.ndarray, min_words: int
 ) -> Iterator[tuple[pa.RecordBatch, Iterator[Page]]]:
     """The rows of `find_repeats` in blocks of bounded size, each with a `Page` per row."""
+    everywhere = _Counts.of(common)
     for index in _indexed(batches, min_words):
         lists = index.rows["rare"].drop_null().unique().to_pylist()
         rare = _as_pairs([pair for pairs in lists for pair in json.loads(pairs)])
-        yield index.rows, _pages(index, np.concatenate([common, rare]))
+        counts = _Counts.of(np.concatenate([common, rare])) if len(rare) else everywhere
+        yield index.rows, _pages(index, counts)
+
+
+def _support(places: DataFrame, copied: DataFrame) -> DataFrame:
+    """The distinct `pages` of each label that has several. Only a `copied` page can come twice."""
+    marked = mark_matches(places.drop("template_only"), copied, "is_copied")
+    distinct = marked.where(~F.col("is_copied")).unionByName(marked.where("is_copied").distinct())
+    support = distinct.groupBy("label", "host").agg(F.count("*").alias("pages"))
+    return support.where(F.col("pages") > 1)
 
 
 def _most_rare_pages(support: DataFrame) -> int:
@@ -122,27 +163,28 @@ def _pairs_by_page(
     hosts = materialize(support.groupBy("host").agg(F.max("pages").alias("host_pages")))
     is_template = (F.col("pages") >= template_share * F.col("host_pages")).alias("is_template")
     wanted = lookup(support.where(is_wanted), hosts, ["host"]).select("label", "pages", is_template)
-    placed = lookup(places.drop("host"), wanted, ["label"])
-    needed = placed.where(F.col("is_template") | ~F.col("template_only"))
+    places, template_only = places.drop("host"), F.col("template_only")
+    templates = lookup(places.where(template_only), wanted.where("is_template"), ["label"])
+    # Most rare substrings are of no use to these pages, so they are narrowed before they are sent.
+    others = lookup(places.where(~template_only), wanted, ["label"], is_small=False)
     pairs = F.to_json(F.collect_set(F.array("label", "pages")))
-    return needed.groupBy("page").agg(pairs.alias("rare"))
+    return templates.unionByName(others).groupBy("page").agg(pairs.alias("rare"))
 
 
-def _pages(index: _Index, pairs: np.ndarray) -> Iterator[Page]:
-    found = index.intervals
-    labels, counts = map(pa.array, pairs.T)
-    by_label = counts.take(pc.index_in(pa.array(found.labels), labels)).fill_null(1)
-    by_place = np.repeat(by_label.to_numpy(), np.diff(found.bounds))
+def _pages(index: _Index, counts: _Counts) -> Iterator[Page]:
+    found = long_substrings(*index.stream, counts.filter.passes)
+    by_place = np.repeat(counts.pages_of(found.labels), np.diff(found.bounds))
     by_token = np.ones(len(index.owners), np.int64)
-    for step in range(found.lengths.max()):
+    for step in range(found.lengths.max(initial=0)):
         reaches = (found.lengths > step) & (by_place > 1)
         np.maximum.at(by_token, found.starts[reaches] + step, by_place[reaches])
 
     starts, initials, _, weights = index.tokens
     opens = np.isin(initials, [ord(_HOST), ord(_EDGE)])
     opens = opens | np.roll(opens, 1)
-    sentence_starts = [end.end() for end in _SENTENCE_END.finditer(index.text)]
-    opens |= np.isin(starts, sentence_starts)
+    starts_sentence = np.zeros(len(index.text) + 1, bool)
+    starts_sentence[[end.end() for end in _SENTENCE_END.finditer(index.text)]] = True
+    opens |= starts_sentence[starts]
     cuts = np.flatnonzero(opens | (np.diff(by_token, prepend=0) != 0))
     stops, ends = np.append(starts[cuts[1:]], len(index.text)), np.append(opens[cuts[1:]], True)
     parts = starts[cuts], stops, by_token[cuts], np.add.reduceat(weights, cuts) / WORD_WEIGHT, ends
@@ -160,11 +202,17 @@ def _pages(index: _Index, pairs: np.ndarray) -> Iterator[Page]:
     return iter(pages)
 
 
+def _labels(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for index in _indexed(batches, min_words):
+        yield labelled_runs(*index.stream)[-1]
+
+
 def _holders(
-    min_words: int, template_only: PageTest, batches: Iterator[pa.RecordBatch]
+    min_words: int, template_only: PageTest, recurring: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Label and host of each interval, once for each distinct page that its suffixes start in."""
-    for rows, blocks, _, _, owners, found in _indexed(batches, min_words):
+    """Label and host of each interval that may recur, once for each distinct page that has it."""
+    for rows, blocks, _, _, owners, stream in _indexed(batches, min_words):
+        found = long_substrings(*stream, LabelFilter(recurring.value).passes)
         first_copy = pc.index_in(rows["page"], rows["page"]).to_numpy()
         interval = np.repeat(np.arange(len(found.labels)), np.diff(found.bounds))
         uses = sorted_distinct(interval * len(rows) + first_copy[owners[found.starts]])
@@ -189,8 +237,8 @@ def _indexed(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[_Ind
             owners = np.cumsum(is_host) - 1
             stream = scramble(tokens.hashes ^ _hosts(rows)[owners])
             # The host's token is kept apart, or a page's first word would be long with it.
-            found = long_substrings(stream, tokens.weights, 2 * owners - is_host, min_weight)
-            yield _Index(rows, pages, text, tokens, owners, found)
+            parted = stream, tokens.weights, 2 * owners - is_host, min_weight
+            yield _Index(rows, pages, text, tokens, owners, parted)
 
 
 def _hosts(rows: pa.RecordBatch) -> np.ndarray:

@@ -1,11 +1,14 @@
 """The long substrings of concatenated token streams, grouped by a suffix array."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 from emberline.llm.blocks import scramble
 
+_LABEL_BASE = np.uint64(0xD1342543DE82EF95)
+
 
 class Intervals(NamedTuple):
     """Substring `labels[i]` occurs at the `starts` and `lengths` of `bounds[i]:bounds[i + 1]`."""
@@ -28,27 +31,51 @@ def suffix_array(stream: np.ndarray, depth: int) -> np.ndarray:
 
 
 def long_substrings(
-    stream: np.ndarray, weights: np.ndarray, owners: np.ndarray, min_weight: int
+    stream: np.ndarray,
+    weights: np.ndarray,
+    owners: np.ndarray,
+    min_weight: int,
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Intervals:
     """Group the shortest substrings of `min_weight` that start or end at each token.
 
     Every longer repeat is tiled by these, so they cover just what the long repeats cover. None
     reaches from one of the `owners` into the next. Equal ones are neighbours in the suffix array,
     and their label depends only on their tokens, so intervals of different arrays can be merged.
+    With a test for `wanted` labels, the text that only other substrings cover is not sorted.
     """
-    starts, lengths = _shortest_runs(weights, owners, min_weight)
-    rank = np.argsort(suffix_array(stream, lengths.max(initial=1)))
+    runs = labelled_runs(stream, weights, owners, min_weight)
+    is_wanted = wanted(runs[-1]) if wanted else slice(None)
+    starts, lengths, labels = (column[is_wanted] for column in runs)
+    opened = np.bincount(starts, minlength=len(stream) + 1)
+    closed = np.bincount(starts + lengths, minlength=len(stream) + 1)
+    is_covered = np.cumsum(opened - closed)[:-1] > 0
+    rank = np.zeros(len(stream), np.int64)
+    rank[is_covered] = np.argsort(suffix_array(stream[is_covered], lengths.max(initial=1)))
     order = np.argsort(lengths * len(stream) + rank[starts])
-    starts, lengths = starts[order], lengths[order]
+    starts, lengths, labels = starts[order], lengths[order], labels[order]
     is_new = np.diff(lengths, prepend=0) != 0
-    labels = np.zeros(len(starts), np.uint64)
     for place in range(lengths.max(initial=0)):
         longer = np.searchsorted(lengths, place, "right")
         tokens = stream[starts[longer:] + place]
         is_new[longer + 1 :] |= tokens[1:] != tokens[:-1]
-        labels[longer:] = scramble(labels[longer:] ^ tokens)
     bounds = np.append(np.flatnonzero(is_new), len(starts))
-    return Intervals(labels[is_new].view(np.int64), bounds, starts, lengths)
+    return Intervals(labels[is_new], bounds, starts, lengths)
+
+
+def labelled_runs(
+    stream: np.ndarray, weights: np.ndarray, owners: np.ndarray, min_weight: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and label of each substring that `long_substrings` groups."""
+    starts, lengths = _shortest_runs(weights, owners, min_weight)
+    order = np.argsort(lengths.astype(np.min_scalar_type(min_weight)), kind="stable")
+    starts, lengths = starts[order], lengths[order]
+    labels = lengths.astype(np.uint64)
+    for place in range(lengths.max(initial=0)):
+        longer = np.searchsorted(lengths, place, "right")
+        labels[longer:] *= _LABEL_BASE
+        labels[longer:] += stream[place:][starts[longer:]]
+    return starts, lengths, scramble(labels).view(np.int64)
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -60,10 +87,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def _shortest_runs(
     weights: np.ndarray, owners: np.ndarray, min_weight: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    before, places = np.append(0, np.cumsum(weights)), np.arange(len(weights))
-    starts = np.append(places, np.searchsorted(before, before[1:] - min_weight, "right") - 1)
-    stops = np.append(np.searchsorted(before, before[:-1] + min_weight), places + 1)
-    inside = (starts >= 0) & (stops <= len(weights))
-    starts, stops = starts[inside], stops[inside]
-    runs = (starts * (min_weight + 1) + stops - starts)[owners[starts] == owners[stops - 1]]
-    return np.divmod(sorted_distinct(runs), min_weight + 1)
+    after, places = np.cumsum(weights), np.arange(len(weights))
+    token_at = np.repeat(places, weights)
+    ahead, behind = after - weights + min_weight - 1, after - min_weight
+    ends_of, starts_of = token_at[ahead[ahead < len(token_at)]], token_at[behind[behind >= 0]]
+    ends = places[len(places) - len(starts_of) :]
+    is_new = ends_of[starts_of] != ends
+    starts = np.append(places[: len(ends_of)], starts_of[is_new])
+    ends = np.append(ends_of, ends[is_new])
+    inside = owners[starts] == owners[ends]
+    return starts[inside], (ends + 1 - starts)[inside]

@@ -42,15 +42,20 @@ class Words(NamedTuple):
 def split_words(text: str) -> Words:
     """The words of a text that starts with one. Each tab and line feed is a word of its own."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    weights = _weights()[codes]
+    weights = _weights().take(codes)
     is_space = codes == _SPACE
     is_alone = (weights < WORD_WEIGHT) | (codes == ord("\t")) | (codes == ord("\n"))
     opens = (is_alone | np.roll(is_alone | is_space, 1)) & ~is_space & (weights > 0)
     opens[1:] |= codes[:-1] == ord("\n")
     opens[0] = True
     starts = np.flatnonzero(opens)
-    places = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
-    hashes = np.add.reduceat(scramble(places << 21 | codes) * ~is_space, starts)
+    sizes = np.diff(starts, append=len(codes))
+    steps = np.ones(len(codes), np.int64)
+    steps[starts] = np.append(0, 1 - sizes[:-1])
+    # Each place in a word has a random factor, and spaces count as zero.
+    terms = scramble(np.arange(sizes.max())).take(np.cumsum(steps, out=steps))
+    terms *= codes ^ _SPACE
+    hashes = scramble(np.add.reduceat(terms, starts))
     return Words(starts, codes[starts], hashes, np.maximum(weights[starts], 1).astype(np.int64))
 
 

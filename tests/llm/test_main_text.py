@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberline.llm import repeats
+from emberline.llm import recurrence, repeats
 from emberline.llm.main_text import Boilerplate, _declares_article, _main_text, extract_main_text
 from emberline.llm.markup import page_blocks
 from emberline.llm.queries import page_texts
@@ -120,6 +120,34 @@ def test_only_pages_that_need_a_rare_repeat_are_joined(spark, monkeypatch, max_c
     assert sorted(row.page for row in joined.dropna().collect()) == needing
 
 
+def test_substrings_of_a_single_page_are_not_stored(spark, monkeypatch):
+    stored, materialize = [], repeats.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(repeats, "materialize", recording)
+    stories = [" ".join(f"w{n}x{place}" for place in range(2000)) for n in range(8)]
+    assert texts_of(spark, [("//a.invalid", paragraphs(NOTICE, s)) for s in stories]) == stories
+    assert sum(rows.count() for rows in stored) < 8 * 2000 / 20
+
+
+@pytest.mark.parametrize("max_words", [1, recurrence.MAX_FILTER_WORDS])
+def test_every_label_that_recurs_passes_however_full_the_filter_is(spark, monkeypatch, max_words):
+    monkeypatch.setattr(recurrence, "MAX_FILTER_WORDS", max_words)
+    drawn = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 5000)
+    once, twice = drawn[500:], np.append(drawn[:500], [0, -1, 2**63 - 1, -(2**63)])
+    labels = np.concatenate([twice, once, twice, twice[:1].repeat(100)])
+    rows = frame(spark, [(label,) for label in labels.tolist()], "label long").repartition(3)
+    found = recurrence.recurring_labels(
+        rows, lambda batches: (batch["label"].to_numpy() for batch in batches), len(labels)
+    )
+    assert found.passes(twice).all()
+    assert len(found.words) <= max_words
+    assert max_words == 1 or found.passes(once).mean() < 0.02
+
+
 OPENINGS = ["<article>", "<main>", "<div>", "<nav>", "<h1>", "<p><a href>", "</article>", "</main>"]
 
 
