@@ -6,9 +6,11 @@ import pytest
 
 from emberline.plans.sensors import etl
 from emberline.schemas import SENSOR_LOGS
+from emberline.sources.inputs import read_input
 from emberline.streaming import staged_etl
 from tests.support.compare import assert_rows
 from tests.support.faults import expect_fault, fail
+from tests.support.stages import stages_run
 from tests.support.tables import TOO_LONG, Feed, at, frame, series
 
 DAY, TIME = date(2024, 3, 4), "2024-03-04 10:00:00"
@@ -65,3 +67,30 @@ def test_parsed_rows_wait_on_disk_and_are_released_even_if_the_load_fails(spark,
         etl.run_daily_job(lake, frame(spark, series("S", TIME, 1, [50]), SENSOR_LOGS))
     assert [(level.useDisk(), level.useMemory()) for level in held] == [(True, False)]
     assert cached().keys() <= before.keys()
+
+
+def test_the_extract_stops_counting_once_it_knows_that_a_run_is_large(
+    spark, lake, feed, monkeypatch, request
+):
+    monkeypatch.setattr(etl, "MAX_PLAIN_READINGS", 5)
+    spark.conf.set("spark.sql.files.minPartitionNum", "8")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    for _ in range(8):
+        feed.deliver("sensor_logs", series("S", TIME, 1, [50] * 10))
+    with stages_run(spark) as stages:
+        etl.extract(lake, read_input(spark, str(feed.folder), "sensor_logs"))
+    assert sum(stage.inputRecords() for stage in stages) == 10 + 80
+    assert etl.raw_batches(lake).read().count() == 80
+
+
+@pytest.mark.parametrize("n_rows, endings", [(0, set()), (3, {"json"}), (4, {"gz"})])
+def test_copies_and_empty_readings_count_towards_a_large_run_but_other_dates_do_not(
+    spark, lake, monkeypatch, n_rows, endings
+):
+    monkeypatch.setattr(etl, "MAX_PLAIN_READINGS", 3)
+    earlier = series("S", "2024-03-01 10:00:00", 1, [50] * 5)
+    rows = earlier + [(None, None, None, None, DAY)] * n_rows
+    etl.extract(lake, frame(spark, rows, SENSOR_LOGS), [DAY])
+    written = etl.raw_batches(lake).read()
+    assert {file.rpartition(".")[2] for file in written.inputFiles()} == endings
+    assert written.count() == n_rows
