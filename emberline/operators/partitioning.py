batch_quality_report: count repeats in tasks of bounded size

Symptom: The report spilled to disk as the logs grew.
Evidence: Grouping by every column kept 5,908,506 of 6,000,000 rows, so each scan task held its whole split, and a fixed number of tasks then held all rows. On 60 million readings these two stages spilled 830 and 993 MB.
Fix: Deal the rows out by batch, sensor and hour before grouping them, to a number of tasks that follows their count, with a parsed time in place of its text. A key too frequent for one task is still grouped where it is read.
Effect: at 1 GB of input CPU 614 -> 514 s, shuffle 1.68 -> 1.29 GB, spill 0.90 -> 0.00 GB, read 0.30 -> 0.48 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 3540 -> 1847 s, shuffle 11.83 -> 7.56 GB, spill 5.26 -> 0.00 GB, read 1.82 -> 2.90 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 746 -> 441 s, shuffle 1.62 -> 1.26 GB, spill 0.90 -> 0.00 GB, read 0.30 -> 0.48 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -3,9 +3,12 @@
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # So many narrow rows can be grouped and sorted several times over in a few hundred megabytes.
 ROWS_PER_TASK = 400_000
+# Keys are counted in so many buckets, which bounds what the count holds and returns.
+KEY_BUCKETS = 4096
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -36,3 +39,27 @@ def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
 def distinct_rows(rows: DataFrame, tasks: int | None) -> DataFrame:
     """The distinct rows. Many are dealt to their `tasks` first, so none holds a whole split."""
     return (deal(rows, tasks, *rows.columns) if tasks else rows).distinct()
+
+
+def count_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct row, with its number of `copies` in place of `key`, a hash that copies share.
+
+    If most rows come once, grouping them where they are read holds a whole split in memory and
+    saves nothing. So they are first dealt out by `key`, except those of a key that is too frequent
+    for one task. The keys are read once more, to count them.
+    """
+    bucket, names = F.pmod(key, KEY_BUCKETS), rows.drop(key).columns
+    copies = F.count("*").alias("copies")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    if n_rows <= ROWS_PER_TASK:
+        return rows.groupBy(*names).agg(copies)
+
+    # A task holds its groups twice, in Spark's partial aggregate and in the final one.
+    per_task = ROWS_PER_TASK / 2
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * ceil(n_rows / per_task / cores)
+    is_hot = bucket.isin([b for b, size in sizes.items() if size > n_rows / KEY_BUCKETS + per_task])
+    placed = rows.where(~is_hot).withColumn(key, F.pmod(key, tasks).cast("int"))
+    dealt = placed.repartitionById(tasks, key).groupBy(key, *names).agg(copies).drop(key)
+    return dealt.unionByName(rows.where(is_hot).groupBy(*names).agg(copies))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.logic import fails
 from emberline.functions.temperature import is_hot, is_measured, is_normal
 from emberline.functions.times import logical_date, parse_time
+from emberline.operators.partitioning import count_copies
 from emberline.schemas import RAW_READING
 from emberline.sources.dated import BatchLayout, DatedStore, Day, days_in, on_days
 from emberline.sources.inputs import read_input
@@ -69,8 +70,15 @@ def report_batch_quality(logs: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    distinct = logs.groupBy("ds", *RAW_READING.names).agg(F.count("*").alias("copies"))
-    dated = distinct.withColumn("measured_on", logical_date(parse_time(F.col("timestamp"))))
+    # Whole hours spread a busy sensor over many tasks, yet leave few rows to count the sensors by.
+    sensor_hour = F.xxhash64("ds", "sensor_id", F.substring("timestamp", 1, len("yyyy-MM-dd HH")))
+    timed = logs.select("ds", *RAW_READING.names).withColumns(
+        {"sensor_hour": sensor_hour, "read_at": parse_time(F.col("timestamp"))}
+    )
+    # A real time has one spelling, so only bad ones need their text to be told apart.
+    narrow = timed.withColumn("timestamp", F.when(F.col("read_at").isNull(), F.col("timestamp")))
+    distinct = count_copies(narrow, "sensor_hour")
+    dated = distinct.withColumn("measured_on", logical_date(F.col("read_at")))
     return dated.groupBy("ds").agg(
         F.sum("copies").alias("n_rows"),
         F.count_distinct("sensor_id").alias("n_sensors"),
